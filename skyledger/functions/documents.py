@@ -5,6 +5,7 @@ to an unknown depth, and the variant type forgets the key order that settles a c
 """
 
 import json
+import re
 from collections.abc import Mapping
 from typing import Any, NoReturn
 
@@ -14,44 +15,46 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.columns import ColumnOrName
 
+_STRING_OR_INFINITY = re.compile(r'("(?:[^"\\]|\\.)*")|Infinity')
+
 
 def flatten_json(
     text: ColumnOrName, separator: str = "_", prefix: str = "", overrides: Mapping[str, Column] | None = None
 ) -> Column:
-    """One JSON object flattened to any depth, as a struct of ``payload`` text and ``field_count``.
+    """One JSON object flattened to any depth, as JSON text.
 
-    A leaf is named by its key path. Arrays and nulls are leaves, empty objects vanish, and of equal
-    names the last in the document wins. ``overrides`` are set afterwards, replacing leaves of the same
-    name. Anything but one JSON object gives the payload ``null`` with no fields.
+    A leaf is named by its key path. Arrays and nulls are leaves, empty objects vanish, and of equal names the
+    last in the document wins. ``overrides`` are set afterwards, replacing leaves of the same name. Anything
+    but one JSON object gives the text ``null``.
     """
     overrides = overrides or {}
     override_names = tuple(overrides)
 
-    @F.arrow_udf("payload string, field_count int")
+    @F.arrow_udf("string")
     def flattened(texts: pa.Array, *override_values: pa.Array) -> pa.Array:
-        decoder = json.JSONDecoder(object_pairs_hook=_in_order_of_last_use, parse_constant=_refuse_constant)
-        encoder = json.JSONEncoder(separators=(",", ":"), check_circular=False)
-        payloads, counts = [], []
-        for body, *values in zip(texts.to_pylist(), *(array.to_pylist() for array in override_values)):
-            document = _decode_object(decoder, body)
-            leaves = None
-            if document is not None:
-                leaves = _leaves(document, separator, prefix)
-                leaves.update(zip(override_names, values))
-            payloads.append(encoder.encode(leaves))
-            counts.append(len(leaves or ()))
-        arrays = [pa.array(payloads, pa.string()), pa.array(counts, pa.int32())]
-        return pa.StructArray.from_arrays(arrays, ["payload", "field_count"])
+        decode = json.JSONDecoder(object_pairs_hook=_in_order_of_last_use, parse_constant=_refuse_constant).decode
+
+        def flatten_one(body: str | None, *values: Any) -> str:
+            try:
+                document = decode(body or "")
+                if isinstance(document, dict):
+                    return _encode(_leaves(document, separator, prefix) | dict(zip(override_names, values)))
+            except (ValueError, RecursionError):
+                pass
+            return "null"
+
+        columns = [column.to_pylist() for column in (texts, *override_values)]
+        return pa.array(list(map(flatten_one, *columns)), pa.string())
 
     return flattened(text, *overrides.values())
 
 
-def _decode_object(decoder: json.JSONDecoder, text: str | None) -> dict[str, Any] | None:
-    try:
-        value = decoder.decode(text or "")
-    except (ValueError, RecursionError):
-        return None
-    return value if isinstance(value, dict) else None
+def _encode(leaves: dict[str, Any]) -> str:
+    """Python writes a number beyond floating point as ``Infinity``, which no JSON reader need accept."""
+    text = json.dumps(leaves, separators=(",", ":"), check_circular=False)
+    if "Infinity" not in text:
+        return text
+    return _STRING_OR_INFINITY.sub(lambda found: found[1] or "1e999", text)
 
 
 def _refuse_constant(name: str) -> NoReturn:

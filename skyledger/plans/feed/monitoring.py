@@ -79,6 +79,30 @@ def lag_by_hour(messages: DataFrame, late_after: int = HOUR) -> DataFrame:
     return percentiles.withColumnRenamed("size", "message_count").join(tails, "hour_epoch")
 
 
+def service_health(responses: DataFrame) -> DataFrame:
+    """Per poll, how many calls were refused or went unanswered, and exact percentiles of how long they took."""
+    status = F.col("http_status")
+    durations = materialize(
+        responses.groupBy("poll_round", "elapsed_ms").agg(
+            F.count("*").alias("calls"),
+            F.count_if(status != 200).alias("refused"),
+            F.count_if(status.isNull()).alias("unanswered"),
+        )
+    )
+    failures = durations.groupBy("poll_round").agg(
+        F.sum("refused").alias("refused_count"), F.sum("unanswered").alias("unanswered_count")
+    )
+    positions = {f"p{percent}_ms": percentile_position(percent) for percent in (50, 95, 99)}
+    percentiles = values_at(durations, ["poll_round"], "elapsed_ms", "calls", positions)
+    return percentiles.withColumnRenamed("size", "call_count").join(failures, "poll_round")
+
+
+@job
+def service_health_by_poll(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for every poll how fast and how reliably the service answered."""
+    return service_health(read_table(spark, data_dir, "api_responses"))
+
+
 @job
 def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report what the sender delivered to each partition and which errors it met."""

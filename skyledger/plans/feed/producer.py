@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skyledger.errors import SPARK_ERRORS, headline
 from skyledger.functions.clock import utc_stamp
 from skyledger.functions.documents import flatten_json
 from skyledger.jobs import job
 from skyledger.operators.flatten import flatten_structs
 from skyledger.operators.parsing import parse_json
 from skyledger.schema import DOCUMENT_SCHEMA, STAMP
-from skyledger.sources.datasets import read_table
+from skyledger.sources.datasets import SCHEMAS, read_table
 from skyledger.sources.service import RecordedService, WeatherService
+from skyledger.sources.tables import VersionedTable
 from skyledger.sources.topics import FolderTopic, Topic
 from skyledger.workspace import output_folder
 
@@ -23,12 +25,28 @@ def response_messages(responses: DataFrame) -> DataFrame:
     JSON object becomes the JSON text ``null``, which lets readers count failed fetches.
     """
     flat = flatten_json("body", overrides={STAMP: utc_stamp("fetched_at")})
-    return responses.select(F.col("request_id").alias("message_id"), flat["payload"].cast("binary").alias("msg_value"))
+    return responses.select(F.col("request_id").alias("message_id"), flat.cast("binary").alias("msg_value"))
 
 
-def publish_responses(responses: DataFrame, topic: Topic) -> DataFrame:
-    """Publish the replies, and give each delivered message's envelope with its ``request_id``."""
-    return topic.publish(response_messages(responses)).withColumnRenamed("message_id", "request_id")
+def publish_responses(responses: DataFrame, topic: Topic, receipts: VersionedTable | None = None) -> DataFrame:
+    """Publish the replies, and give each delivered message's envelope with its ``request_id``.
+
+    ``receipts`` gets a row per reply, under its request's id: where it was delivered, or why the send failed.
+    A failure is raised as well, and some of its messages may have reached the topic all the same.
+    """
+
+    def report(outcomes: DataFrame) -> None:
+        if receipts:
+            reported = outcomes.withColumns({"receipt_id": F.col("request_id"), "reported_at": F.current_timestamp()})
+            receipts.create_if_absent(SCHEMAS["delivery_receipts"]).append(reported)
+
+    try:
+        delivered = topic.publish(response_messages(responses)).withColumnRenamed("message_id", "request_id")
+    except SPARK_ERRORS as error:
+        report(responses.select("request_id", F.lit(headline(error)).alias("failure")))
+        raise
+    report(delivered)
+    return delivered
 
 
 def flatten_responses(responses: DataFrame, schema: StructType = DOCUMENT_SCHEMA) -> DataFrame:
@@ -53,8 +71,9 @@ def fetch_locations(spark: SparkSession, data_dir: str, service: WeatherService
 @job
 def produce_observations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish every recorded reply as a flat, stamped message, and show what reached the topic."""
-    topic = FolderTopic(f"{output_folder(spark, output_dir)}/topic")
-    delivered = publish_responses(read_table(spark, data_dir, "api_responses"), topic)
+    folder = output_folder(spark, output_dir)
+    topic, receipts = FolderTopic(f"{folder}/topic"), VersionedTable(spark, f"{folder}/receipts")
+    delivered = publish_responses(read_table(spark, data_dir, "api_responses"), topic, receipts)
     payload = F.col("msg_value").cast("string")
     return delivered.select(
         "request_id",

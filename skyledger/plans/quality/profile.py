@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType
 
 from skyledger.functions.columns import quoted
+from skyledger.functions.documents import flatten_json
 from skyledger.functions.numbers import finite
 from skyledger.functions.text import decode_utf8
 from skyledger.jobs import job
 from skyledger.operators.joins import union_all
 from skyledger.operators.parsing import json_shapes, shape_members
 from skyledger.schema import WEATHER_COLUMNS
-from skyledger.sources.datasets import read_messages, read_weather
+from skyledger.sources.datasets import read_messages, read_table, read_weather
 
 
 def profile_columns(table: DataFrame) -> DataFrame:
@@ -71,6 +72,14 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_columns(read_weather(spark, data_dir))
 
 
+@job
+def response_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the flat fields and value types that the service's replies would bring, before any is published."""
+    flat = flatten_json("body").cast("binary").alias("msg_value")
+    responses = read_table(spark, data_dir, "api_responses")
+    return report_schema_drift(responses.select(flat, F.col("fetched_at").alias("record_time")))
+
+
 @job
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every key and value type seen on the topic, to reveal new, misspelled and mistyped fields."""

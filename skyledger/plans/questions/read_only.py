@@ -14,12 +14,12 @@ from uuid import uuid4
 
 import pyarrow as pa
 from py4j.java_gateway import JavaObject
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import ParseException, PySparkException
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from skyledger.errors import SPARK_ERRORS, headline
 from skyledger.schema import STRING, struct_of
 from skyledger.workspace import scratch_folder
 
@@ -92,8 +92,8 @@ class ReadOnlySql:
                     return {"sql_text": text, "status": "ran", **measure(self.query(text))}
             except RejectedStatementError as error:
                 return {"sql_text": text, "status": "rejected", "error": str(error)}
-            except (HiddenTableError, PySparkException, Py4JJavaError) as error:
-                return {"sql_text": text, "status": "failed", "error": str(error).strip().partition("\n")[0]}
+            except (HiddenTableError, *SPARK_ERRORS) as error:
+                return {"sql_text": text, "status": "failed", "error": headline(error)}
 
         spark = statements.sparkSession
         path = scratch_folder(spark)

@@ -112,3 +112,7 @@ class CatalogTable:
         self.spark.catalog.refreshTable(self.name)
         reader = self.spark.read if version is None else self.spark.read.option("versionAsOf", version)
         return reader.table(self.name)
+
+    def read_stream(self) -> DataFrame:
+        """The table's rows as they are appended."""
+        return self.spark.readStream.table(self.name)

@@ -1,9 +1,11 @@
-"""The archive of a feed: a folder that holds each of its tables as ``NAME.parquet``."""
+"""The archive of a feed: a folder that holds each table as ``NAME.parquet`` or as the versioned table ``NAME``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, StructType, TimestampType
 
+from skyledger.operators.records import conform
 from skyledger.schema import BIGINT, DOUBLE, ENVELOPE_SCHEMA, INT, STRING, WEATHER_SCHEMA, struct_of
+from skyledger.sources.tables import VersionedTable
 
 _INSTANT = TimestampType()
 
@@ -48,12 +50,16 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the archive's tables."""
+    versioned = VersionedTable(spark, f"{data_dir}/{name}")
+    if versioned.exists():
+        return conform(versioned.read(), SCHEMAS[name])
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def stored_schema(spark: SparkSession, data_dir: str, name: str) -> StructType:
-    """The columns that a table's files really have."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet").schema
+    """The columns that a table really has."""
+    versioned = VersionedTable(spark, f"{data_dir}/{name}")
+    return (versioned.read() if versioned.exists() else spark.read.parquet(f"{data_dir}/{name}.parquet")).schema
 
 
 def read_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +73,7 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the archive's tables as a stream."""
+    """One of the archive's plain Parquet tables as a stream."""
     return stream_parquet(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name])
 
 

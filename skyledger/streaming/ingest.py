@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType, TimestampType
 
+from skyledger.functions.clock import epoch_date
 from skyledger.functions.text import decode_utf8
 from skyledger.jobs import job
 from skyledger.observations import OBS_DATE, obs_date, parse_messages
@@ -90,6 +91,19 @@ def stream_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return drain_into_table(spark, output_dir, partial(start_ingest, stream_messages(spark, data_dir)))
 
 
+@job
+def archive_topic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep the topic's raw messages by day for later replays, and show each one's time and text."""
+
+    def start(table: VersionedTable, run: StreamRun) -> StreamingQuery:
+        dated = stream_messages(spark, data_dir).withColumn("record_date", epoch_date(F.unix_seconds("record_time")))
+        return start_append(dated, table.create_if_absent(dated.schema, "record_date"), run)
+
+    return drain_into_table(spark, output_dir, start).select(
+        *POSITION, F.col("record_time").alias("event_time"), decode_utf8("msg_value").alias("payload")
+    )
+
+
 @job
 def ingest_normalized_keys(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest the topic with misspelled keys put right, and show the fields that this recovers."""
