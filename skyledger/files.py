@@ -3,6 +3,7 @@
 from contextlib import closing
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -23,13 +24,6 @@ class Folder:
         if not self.exists():
             self._files.mkdirs(self._at(""))
 
-    def create_temporary(self) -> None:
-        """Make the folder, which must be new, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.path)
-        self._files.mkdirs(self._at(""))
-        self._files.deleteOnExit(self._at(""))
-
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted names of the entries in the folder or one of its subfolders."""
         if not self.exists(subfolder):
@@ -51,5 +45,19 @@ class Folder:
         if self.exists(name) or not self._files.rename(draft, self._at(name)):
             raise FileExistsError(f"{self.path}/{name}")
 
-    def _at(self, name: str):
+    def _at(self, name: str) -> JavaObject:
         return self._hadoop_path(f"{self.path}/{name}")
+
+
+class ScratchFolder(Folder):
+    """A folder of a random name that this object makes itself. It is the only kind that is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent}/scratch-{uuid4().hex}")
+        self._files.mkdirs(self._at(""))
+        self._files.deleteOnExit(self._at(""))
+
+    def discard(self) -> None:
+        """Remove the folder now rather than when the application ends."""
+        self._files.delete(self._at(""), True)
+        self._files.cancelDeleteOnExit(self._at(""))

@@ -13,8 +13,6 @@ HOUR = 3600
 DAY = 86400
 MICROS = 1_000_000
 
-STAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
-
 # Spark's timestamps end some 290,000 years from 1970. Epochs beyond this have no date.
 _LAST_EPOCH = 9 * 10**12
 
@@ -41,15 +39,18 @@ def epoch_hour(epoch: ColumnOrName) -> Column:
     return floor_div(F.pmod(epoch, F.lit(DAY)), HOUR).cast("int")
 
 
-def epoch_text(epoch: ColumnOrName, pattern: str) -> Column:
-    """An epoch in seconds formatted as UTC, or a ``local_epoch`` as local time."""
-    moment = F.timestamp_add("SECOND", _datable(epoch), F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
-    return F.date_format(moment, pattern)
+def epoch_text(epoch: ColumnOrName, seconds: bool = True) -> Column:
+    """An epoch as UTC ``yyyy-MM-dd HH:mm:ss``, or a ``local_epoch`` as local time; ``seconds`` may be left off.
+
+    ``date_format`` is no use here: it moves a time that a clock change in the session's zone skips.
+    """
+    text = F.timestamp_add("SECOND", _datable(epoch), F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast("string")
+    return text if seconds else F.substring_index(text, ":", 2)
 
 
 def utc_stamp(instant: ColumnOrName) -> Column:
     """An instant as UTC text in whole seconds."""
-    return epoch_text(F.unix_seconds(instant), STAMP_FORMAT)
+    return epoch_text(F.unix_seconds(instant))
 
 
 @cache

@@ -6,8 +6,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.workspace import materialize
-
 ROWS_PER_TASK = 500_000
 
 # Any key outside the busiest 4,096 holds less than one row in 4,096, and this many hashes are always
@@ -43,20 +41,21 @@ def lookup_join(
     """
     if _is_small(lookup) or _is_small(facts):
         return join_on(facts, lookup, keys, how)
-    key_hash = F.xxhash64(*keys)
-    hot_keys = materialize(
+    key_hash = F.xxhash64(*[F.col(key).cast(facts.schema[key].dataType) for key in keys])
+    busiest = (
         facts.groupBy(key_hash.alias("_key_hash"))
         .agg(F.ceil(F.count("*") / rows_per_task).alias("_shares"))
         .where(F.col("_shares") > 1)
         .orderBy(F.desc("_shares"), "_key_hash")
         .limit(_HOT_KEYS)
+        .toArrow()
     )
-    if hot_keys.isEmpty():
+    if not busiest.num_rows:
         return join_on(facts, lookup, keys, how)
+    hot_keys = F.broadcast(facts.sparkSession.createDataFrame(busiest))
 
     def with_shares(side: DataFrame) -> DataFrame:
-        same_types = F.xxhash64(*[F.col(key).cast(facts.schema[key].dataType) for key in keys])
-        return side.withColumn("_key_hash", same_types).join(F.broadcast(hot_keys), "_key_hash", "left")
+        return side.withColumn("_key_hash", key_hash).join(hot_keys, "_key_hash", "left")
 
     shares = F.coalesce("_shares", F.lit(1))
     dealt = with_shares(facts).withColumn("_share", F.pmod(F.xxhash64(*spread_by), shares))

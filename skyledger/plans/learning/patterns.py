@@ -38,8 +38,8 @@ def cluster_climates(weather: DataFrame, kinds: int = 4, min_observations: int =
         .where(F.col("observations") >= min_observations)
         .drop("observations")
     )
-    size, *moments = places.agg(F.count("*"), *[F.array(F.avg(name), F.stddev_pop(name)) for name in _CLIMATE]).first()
-    if not size:
+    moments = places.agg(*[F.array(F.avg(name), F.stddev_pop(name)) for name in _CLIMATE]).first()
+    if not any(deviation for _, deviation in moments):
         return places.withColumn("cluster_id", F.lit(0))
     standardized = [(F.col(name) - mean) / (deviation or 1) for name, (mean, deviation) in zip(_CLIMATE, moments)]
     described = places.withColumn("features", array_to_vector(F.array(*standardized)))

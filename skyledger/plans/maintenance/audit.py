@@ -27,11 +27,13 @@ def publish_sound_hours(
     rows = parse_messages(messages).select(*WEATHER_COLUMNS, hour)
     table.create_if_absent(rows.schema, "hour_epoch")
     published = table.partitions()
-    staged = {int(partition_of(name)): name for name in table.stage(rows) if partition_of(name) not in published}
+    staged = {partition_of(name): name for name in table.stage(rows) if partition_of(name) not in published}
+    handled = set(staged)
     sound = F.col("bad_count") * 100 <= F.col("message_count") * max_bad_percent
     for load in _audit(table.read_staged(staged.values())).where(sound).sort("hour_epoch").toLocalIterator():
-        table.publish([staged.pop(load.hour_epoch)])
-    held_back.create_if_absent(rows.schema, "hour_epoch").replace_partitions(table.read_staged(staged.values()))
+        table.publish([staged.pop(str(load.hour_epoch))])
+    failed = table.read_staged(staged.values())
+    held_back.create_if_absent(rows.schema, "hour_epoch").rewrite(lambda _: failed, handled)
 
 
 def audit_log(table: VersionedTable, held_back: VersionedTable) -> DataFrame:

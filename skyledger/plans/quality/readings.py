@@ -39,7 +39,6 @@ UNIT_TWINS = {
 }
 
 _LOCAL_TIME = "current_last_updated"
-_LOCAL_TIME_FORMAT = "yyyy-MM-dd HH:mm"
 
 
 def broken_rules() -> Column:
@@ -84,7 +83,7 @@ def compare_unit_twins(weather: DataFrame) -> DataFrame:
 def compare_local_times(weather: DataFrame) -> DataFrame:
     """Per time zone, the rows whose local-time text is not what the epoch gives in that zone."""
     stated = weather.dropna(subset=[EPOCH, _LOCAL_TIME]).groupBy(ZONE, EPOCH, _LOCAL_TIME).count()
-    checked = stated.withColumn("wrong", F.col(_LOCAL_TIME) != epoch_text(local_epoch(EPOCH, ZONE), _LOCAL_TIME_FORMAT))
+    checked = stated.withColumn("wrong", F.col(_LOCAL_TIME) != epoch_text(local_epoch(EPOCH, ZONE), seconds=False))
     zones = checked.groupBy(ZONE).agg(
         F.sum("count").alias("row_count"),
         F.sum(F.col("count") * F.col("wrong").cast("int")).alias("mismatched_rows"),

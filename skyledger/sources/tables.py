@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from skyledger.files import Folder
 from skyledger.operators.records import conform
-from skyledger.workspace import cached
+from skyledger.workspace import materialize
 
 Partition = str | None
 """A value of the partition column, as text."""
@@ -40,7 +40,7 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Manifest:
-    """One version of a table."""
+    """One version of a table. ``last_loads`` has each writer's latest load, the most recent writer last."""
 
     version: int
     columns: dict
@@ -156,12 +156,12 @@ class VersionedTable:
         base = self.manifest()
         if base.includes(load):
             return
-        if base.partition_column is None or not base.folders:
-            self.rewrite(lambda stored: combine(stored, changes), load=load)
-            return
-        with cached(changes):
-            touched = changes.select(F.col(base.partition_column).cast("string")).distinct().collect()
-            self.rewrite(lambda stored: combine(stored, changes), {row[0] for row in touched}, load)
+        touched = None
+        if base.partition_column and base.folders:
+            changes = materialize(changes)
+            values = changes.select(F.col(base.partition_column).cast("string")).distinct()
+            touched = {row[0] for row in values.collect()}
+        self.rewrite(lambda stored: combine(stored, changes), touched, load)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Store the rows in place of whatever their partitions held. Other partitions stay."""
@@ -197,7 +197,10 @@ class VersionedTable:
         return self._newest_seen
 
     def _commit(self, base: Manifest, load: LoadId | None, **changes: object) -> None:
-        last_loads = {**base.last_loads, load.writer: load.sequence} if load else base.last_loads
+        last_loads = dict(base.last_loads)
+        if load:
+            last_loads.pop(load.writer, None)
+            last_loads[load.writer] = load.sequence
         self._save(dataclasses.replace(base, version=base.version + 1, last_loads=last_loads, **changes))
 
     def _save(self, manifest: Manifest) -> None:

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from skyledger.files import Folder
 from skyledger.operators.joins import join_on
 from skyledger.sources.tables import LoadId, VersionedTable
-from skyledger.workspace import output_folder
+from skyledger.workspace import output_folder, scratch_scope
 
 _STREAM_WRITER = "stream "
 
@@ -75,7 +75,8 @@ def start_batches(
         if all(table.manifest().includes(load) for table in tables):
             # A replayed batch is stored already, but Spark's own state advances only if it is computed.
             batch.write.format("noop").mode("append").save()
-        else:
+            return
+        with scratch_scope():
             store_batch(batch, load)
 
     return run.writer(stream, output_mode).foreachBatch(on_batch).start()
@@ -106,8 +107,8 @@ def _check_pairing(table: VersionedTable, run: StreamRun) -> None:
     """The table must be level with the checkpoint, or ahead by the one batch that a crash interrupted."""
     fed_by = {name: last for name, last in table.manifest().last_loads.items() if name.startswith(_STREAM_WRITER)}
     writer = f"{_STREAM_WRITER}{run.stream_id(table.spark)}"
-    if fed_by and writer not in fed_by and not run.take_over:
-        raise CheckpointMismatchError(f"{table.path} was fed from another checkpoint than {run.checkpoint}.")
+    if fed_by and writer != list(fed_by)[-1] and not run.take_over:
+        raise CheckpointMismatchError(f"{table.path} was last fed from another checkpoint than {run.checkpoint}.")
     stored, finished = fed_by.get(writer, -1), run.last_finished_batch(table.spark)
     if stored not in (finished, finished + 1):
         raise CheckpointMismatchError(

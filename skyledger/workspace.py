@@ -3,14 +3,17 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.files import Folder
+from skyledger.files import ScratchFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[ScratchFolder]] = ContextVar("made_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a local session may do without one."""
@@ -35,12 +38,25 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder for intermediate results, removed when the application ends."""
-    folder = Folder(spark, new_folder(spark, "scratch"))
-    folder.create_temporary()
+    """A new folder for intermediate results. It lasts as long as the ``scratch_scope``, or the application."""
+    folder = ScratchFolder(spark, f"{shared_folder(spark)}/skyledger")
+    _made_in_scope.get([]).append(folder)
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard on leaving the scratch folders made inside, so that an endless stream leaves none behind."""
+    made: list[ScratchFolder] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            folder.discard()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a scratch table and read them from there.
 
