@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.sizing import is_broadcastable
+
 ROWS_PER_TASK = 500_000
 
 # Any key outside the busiest 4,096 holds less than one row in 4,096, and this many hashes are always
@@ -39,7 +41,7 @@ def lookup_join(
     facts' keys are counted first. The rows of each key above ``rows_per_task`` are dealt out by the hash
     of ``spread_by``, and only that key's lookup rows are copied to each share.
     """
-    if _is_small(lookup) or _is_small(facts):
+    if is_broadcastable(lookup) or is_broadcastable(facts):
         return join_on(facts, lookup, keys, how)
     key_hash = F.xxhash64(*[F.col(key).cast(facts.schema[key].dataType) for key in keys])
     busiest = (
@@ -62,9 +64,3 @@ def lookup_join(
     copied = with_shares(lookup).withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
     helpers = ("_key_hash", "_shares")
     return join_on(dealt.drop(*helpers), copied.drop(*helpers), [*keys, "_share"], how).drop("_share")
-
-
-def _is_small(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of the rows' size is within the session's broadcast threshold."""
-    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return estimate <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

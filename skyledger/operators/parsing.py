@@ -4,7 +4,9 @@
 exactly one object, it is parsed as the first element of an array whose second element is an end marker.
 """
 
+import re
 from collections.abc import Collection
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from skyledger.functions.columns import ColumnOrName, as_column, quoted
 from skyledger.functions.text import stripped
 
 _END_MARKER = "_end_of_json_text"
+_MISSPELLED = "[^a-z0-9_]"
 _TEXT_MEMBERS = MapType(StringType(), StringType())
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
@@ -80,20 +83,21 @@ def shape_members(shape: Column) -> Column:
     return _last_per_key(shape["keys"], F.transform(shape["keys"], member))
 
 
-def normalize_keys(rows: DataFrame, text: ColumnOrName, into: str, count: str = "renamed_keys") -> DataFrame:
+def normalize_keys(rows: DataFrame, text: ColumnOrName, into: str, usual_keys: Collection[str] = ()) -> DataFrame:
     """Add the JSON object in ``text`` with its top-level keys spelled in ``a-z``, ``0-9`` and ``_``.
 
-    Of keys that become equal the last wins, and values are not altered. ``count`` names a column with
-    the number of distinct keys that changed. Text that is no object, or has nothing to rename, is passed
-    on as it is without being taken apart.
+    Of keys that become equal the last wins, and values are not altered. ``renamed_keys`` counts the distinct
+    keys that changed. Text that is no object, or has nothing to rename, is passed on without being taken
+    apart. Naming the ``usual_keys`` changes no result, but spares checking their spelling in every row.
     """
+    well_spelled = [key for key in usual_keys if not re.search(_MISSPELLED, key)]
     keys = F.col("_keys")
     keyed = rows.withColumn("_source", as_column(text)).withColumn("_keys", F.json_object_keys("_source"))
-    to_respell = F.when(F.array_join(keys, "").rlike("[^a-z0-9_]"), F.col("_source"))
+    unusual = F.array_except(keys, F.lit(well_spelled))
+    to_respell = F.when(F.exists(unusual, lambda key: key.rlike(_MISSPELLED)), F.col("_source"))
     respelled = F.col("_object").isNotNull()
-    parsed = _with_object(keyed, to_respell, _TEXT_MEMBERS).withColumn(
-        "_names", F.when(respelled, F.transform(keys, _normal_spelling))
-    )
+    names = F.transform(keys, lambda key: F.when(key.isin(well_spelled), key).otherwise(_normal_spelling(key)))
+    parsed = _with_object(keyed, to_respell, _TEXT_MEMBERS).withColumn("_names", F.when(respelled, names))
     members = F.zip_with(
         "_names", _json_values("_source", "_object"), lambda name, value: F.concat(F.lit('"'), name, F.lit('":'), value)
     )
@@ -101,7 +105,7 @@ def normalize_keys(rows: DataFrame, text: ColumnOrName, into: str, count: str =
     return parsed.select(
         *map(quoted, rows.columns),
         F.when(respelled, rebuilt).otherwise(F.col("_source")).alias(into),
-        F.when(respelled, F.size(F.array_except(keys, "_names"))).otherwise(0).alias(count),
+        F.when(respelled, F.size(F.array_except(keys, "_names"))).otherwise(0).alias("renamed_keys"),
     )
 
 
@@ -133,7 +137,7 @@ def _status(telling_fields: Collection[str]) -> Column:
 
 
 def _normal_spelling(key: Column) -> Column:
-    return F.lower(F.regexp_replace(key, "[^A-Za-z0-9_]", "_"))
+    return F.regexp_replace(F.translate(key, ascii_uppercase, ascii_lowercase), _MISSPELLED, "_")
 
 
 def _json_values(text: str, members: str) -> Column:

@@ -9,7 +9,6 @@ crowded ones are divided further. Sparse data is finished in the first step.
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,6 +27,9 @@ _ORIGIN = (*_NAMED_ORIGIN, *_AXES)
 # Bounding boxes decide only with this much room to spare; the great-circle distance decides the rest.
 _SLACK_KM = 1e-9
 
+# At this level a cube is as wide as the radius.
+_DISTRICT_LEVEL = 1
+
 # From this level on a cube's diagonal is shorter than the radius, so its points all reach each other.
 _CLIQUE_LEVEL = 2
 
@@ -50,19 +52,6 @@ class _Found(NamedTuple):
     levels: list[int]
 
 
-def cube_of(lat: str, lon: str, radius_km: float) -> Column:
-    """A cube such that every point within the radius lies in one of its ``surrounding_cubes``."""
-    side = chord_km(radius_km) + _SLACK_KM
-    return F.struct(*[F.floor(km / side).alias(axis) for axis, km in cartesian_km(lat, lon).items()])
-
-
-def surrounding_cubes(cube: str) -> Column:
-    """The 27 cubes that touch the one in the named column, itself included."""
-    steps = product((-1, 0, 1), repeat=len(_AXES))
-    cubes = [", ".join(f"{cube}.{axis} + {by} AS {axis}" for axis, by in zip(_AXES, step)) for step in steps]
-    return F.array(*[F.expr(f"struct({fields})") for fields in cubes])
-
-
 @dataclass(frozen=True)
 class Proximity:
     """Searches within ``radius_km`` among ``points``, which are read several times and should be stored."""
@@ -125,11 +114,30 @@ class Proximity:
         ]
         return union_all(part.toDF("a", "b") for part in edges)
 
+    def with_areas(self, rows: DataFrame) -> DataFrame:
+        """Add to rows with a ``lat`` and ``lon`` two cubes that bound their neighbourhood from both sides.
+
+        All of a row's ``clique`` is in reach of it. Nothing is in reach but the districts that adjoin its
+        ``district``.
+        """
+        areas = {"clique": self._cell_at(_CLIQUE_LEVEL), "district": self._cell_at(_DISTRICT_LEVEL)}
+        return rows.withColumns(cartesian_km("lat", "lon")).withColumns(areas).drop(*_AXES)
+
+    def adjoining_districts(self) -> DataFrame:
+        """Every ``district`` that holds points with each ``adjoining`` one that does, itself included."""
+        occupied = self.with_areas(self.points).select("district").distinct()
+        around = occupied
+        for axis in _AXES:
+            around = around.withColumn(axis, F.expr(f"explode(sequence(district.{axis} - 1, district.{axis} + 1))"))
+        pairs = around.select("district", _cell(_DISTRICT_LEVEL, list(map(F.col, _AXES))).alias("adjoining"))
+        return pairs.join(occupied.toDF("adjoining"), "adjoining")
+
     def _search(self, origins: DataFrame, judge: Callable[[DataFrame, int], DataFrame]) -> _Found:
         """Descend from the first cubes. ``judge`` drops needless pairs and marks those taken ``whole``."""
         undecided = ~F.col("whole")
         crowded = undecided & (F.col("size") > self.points_per_leaf) & (F.col("width") > _SLACK_KM)
         pairs = lookup_join(self._first_cubes(origins), self._cells(0), ["cell"], ["origin"])
+        tasks = int(origins.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         levels, steps = [0], []
         while True:
             judged = judge(self._within_reach(pairs), levels[-1])
@@ -140,7 +148,8 @@ class Proximity:
                 break
             # Levels at which no crowded cell would come apart are skipped.
             levels.append(max(levels[-1], int(math.log2(self._side(0) / widest))) + 2)
-            parents = step.where(crowded).select(*_ORIGIN, F.col("cell").alias("parent"))
+            # Few bytes become many pairs from here on, so the split into tasks cannot go by size.
+            parents = step.where(crowded).select(*_ORIGIN, F.col("cell").alias("parent")).repartition(tasks, "origin")
             children = self._cells(levels[-1], self._cell_at(levels[-2]).alias("parent"))
             pairs = lookup_join(parents, children, ["parent"], ["origin"]).drop("parent")
         settled = union_all(steps)
@@ -198,7 +207,7 @@ class Proximity:
         return self.points.select("point", "lat", "lon").withColumns(cartesian_km("lat", "lon"))
 
     def _side(self, level: int) -> float:
-        return 2 * chord_km(self.radius_km) / 2**level
+        return 2 * (chord_km(self.radius_km) + _SLACK_KM) / 2**level
 
     def _cell_at(self, level: int) -> Column:
         return _cell(level, [F.floor(F.col(axis) / self._side(level)) for axis in _AXES])

@@ -1,12 +1,13 @@
 """Running totals, exact quantiles and top ranks for groups that are too large to sort in one task."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.columns import ColumnOrName
 from skyledger.functions.numbers import floor_div
 from skyledger.operators.joins import join_on, lookup_join
 
@@ -64,15 +65,14 @@ def medians(histogram: DataFrame, keys: Sequence[str], value: str, weight: str)
     return found.select(*keys, "size", (F.col("lower") / 2 + F.col("upper") / 2).alias("median"))
 
 
-def greatest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *measures: Column) -> DataFrame:
-    """Per key the whole row that is greatest by ``order`` and then by its other columns, nulls lowest.
+def first_rows(rows: DataFrame, keys: Sequence[str], order: Iterable[ColumnOrName]) -> DataFrame:
+    """Per key, the whole row that comes first in ``order``.
 
-    As an aggregate, this lets each task pass on one row per key where a window would shuffle them all.
+    Spark applies the limit inside each task before it shuffles, so a key sends one row per task however many
+    it has. On wide rows this is several times faster than an aggregate over a struct.
     """
-    others = [name for name in rows.columns if name not in (*keys, *order)]
-    best = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_best"), *measures)
-    measured = best.columns[len(keys) + 1 :]
-    return best.select(*keys, "_best.*", *measured).select(*rows.columns, *measured)
+    turn = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_turn", turn).where(F.col("_turn") == 1).drop("_turn")
 
 
 def top_ranks(

@@ -43,10 +43,10 @@ def with_next(rows: DataFrame, keys: Sequence[str], time: str, values: Sequence[
     """Add ``next``: the time and ``values`` of the key's following row, if that comes ``within`` reach."""
 
     def following(window: WindowSpec) -> dict[str, Column]:
-        row = F.lead(F.struct(time, *values)).over(window)
-        return {"next": F.when(row[time] - F.col(time) <= within, row)}
+        return {"next": F.lead(F.struct(time, *values)).over(window)}
 
-    return over_nearby_rows(rows, keys, time, following, ahead=within)
+    in_reach = F.when(F.col("next")[time] - F.col(time) <= within, F.col("next"))
+    return over_nearby_rows(rows, keys, time, following, ahead=within).withColumn("next", in_reach)
 
 
 def with_earlier(
@@ -58,10 +58,11 @@ def with_earlier(
     """
 
     def in_force(window: WindowSpec) -> dict[str, Column]:
-        row = F.last(F.struct(time, *values)).over(window.rangeBetween(Window.unboundedPreceding, -at_least))
-        return {"earlier": F.when(F.col(time) - row[time] <= at_most, row)}
+        old_enough = window.rangeBetween(Window.unboundedPreceding, -at_least)
+        return {"earlier": F.last(F.struct(time, *values)).over(old_enough)}
 
-    return over_nearby_rows(rows, keys, time, in_force, behind=at_most)
+    in_reach = F.when(F.col(time) - F.col("earlier")[time] <= at_most, F.col("earlier"))
+    return over_nearby_rows(rows, keys, time, in_force, behind=at_most).withColumn("earlier", in_reach)
 
 
 def with_trailing(rows: DataFrame, keys: Sequence[str], time: str, value: str, span: int) -> DataFrame:

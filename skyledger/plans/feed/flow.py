@@ -8,7 +8,7 @@ from skyledger.observations import DEFAULT_AS_OF
 from skyledger.plans.feed.producer import publish_responses
 from skyledger.plans.reports.headline import average_temperature_by_country
 from skyledger.sources.catalog import CatalogTable
-from skyledger.sources.datasets import read_table
+from skyledger.sources.datasets import read_responses
 from skyledger.sources.tables import VersionedTable
 from skyledger.sources.topics import FolderTopic, Topic
 from skyledger.streaming.ingest import start_ingest
@@ -33,7 +33,7 @@ def responses_to_country_average(
     """Take the recorded replies through topic and table to the last day's average temperature by country."""
     folder = output_folder(spark, output_dir)
     stored = publish_and_ingest(
-        read_table(spark, data_dir, "api_responses"),
+        read_responses(spark, data_dir),
         FolderTopic(f"{folder}/topic"),
         VersionedTable(spark, f"{folder}/table"),
         f"{folder}/checkpoint",

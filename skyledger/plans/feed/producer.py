@@ -11,7 +11,7 @@ from skyledger.jobs import job
 from skyledger.operators.flatten import flatten_structs
 from skyledger.operators.parsing import parse_json
 from skyledger.schema import DOCUMENT_SCHEMA, STAMP
-from skyledger.sources.datasets import SCHEMAS, read_table
+from skyledger.sources.datasets import SCHEMAS, read_responses, read_table
 from skyledger.sources.service import RecordedService, WeatherService
 from skyledger.sources.tables import VersionedTable
 from skyledger.sources.topics import FolderTopic, Topic
@@ -73,7 +73,7 @@ def produce_observations(spark: SparkSession, data_dir: str, output_dir: str | N
     """Publish every recorded reply as a flat, stamped message, and show what reached the topic."""
     folder = output_folder(spark, output_dir)
     topic, receipts = FolderTopic(f"{folder}/topic"), VersionedTable(spark, f"{folder}/receipts")
-    delivered = publish_responses(read_table(spark, data_dir, "api_responses"), topic, receipts)
+    delivered = publish_responses(read_responses(spark, data_dir), topic, receipts)
     payload = F.col("msg_value").cast("string")
     return delivered.select(
         "request_id",
@@ -87,4 +87,4 @@ def produce_observations(spark: SparkSession, data_dir: str, output_dir: str | N
 @job
 def flatten_known_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the recorded replies into typed columns named by their paths."""
-    return flatten_responses(read_table(spark, data_dir, "api_responses").select("request_id", "body"))
+    return flatten_responses(read_responses(spark, data_dir).select("request_id", "body"))

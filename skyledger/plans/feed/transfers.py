@@ -10,7 +10,7 @@ from skyledger.operators.records import encode_json, stamp
 from skyledger.plans.feed.producer import flatten_responses
 from skyledger.schema import WEATHER_SCHEMA
 from skyledger.sources.catalog import CatalogTable
-from skyledger.sources.datasets import read_table, read_weather
+from skyledger.sources.datasets import read_responses, read_weather
 from skyledger.sources.topics import FolderTopic, Topic
 from skyledger.workspace import output_folder
 
@@ -41,7 +41,7 @@ def load_responses(
     """Load the recorded replies into a catalog table without a broker, and return the stored rows."""
     location = f"{output_folder(spark, output_dir)}/table"
     table = table or CatalogTable(spark, f"weather_{uuid4().hex}", "parquet", location)
-    load_directly(read_table(spark, data_dir, "api_responses"), table)
+    load_directly(read_responses(spark, data_dir), table)
     return table.read()
 
 

@@ -45,6 +45,8 @@ def forecast_temperatures(weather: DataFrame, cutoff: int, hours_ahead: int = 3)
     The model predicts the change from the position of the sun, the size of the place's daily swing, the
     recent trend and what happened at this time on the last two days.
     """
+    if not 0 < hours_ahead <= 24:
+        raise ValueError("The forecast reaches from 1 to 24 hours ahead.")
     hours = _hourly(
         weather,
         TEMP,
@@ -52,34 +54,33 @@ def forecast_temperatures(weather: DataFrame, cutoff: int, hours_ahead: int = 3)
         heat_index_c=F.max(finite("current_heatindex_c")),
         lon=F.max(clamp(finite(LON), -180, 180)),
     )
-    solar_angle = 2 * math.pi * (F.pmod("hour_epoch", F.lit(DAY)) / DAY + F.col("lon") / 360)
-
-    def features(window: WindowSpec) -> dict[str, Column]:
-        def change(start: int, end: int) -> Column:
-            return _at("temp_c", end, window) - _at("temp_c", start, window)
 
+    def context(window: WindowSpec) -> dict[str, Column]:
         past_day = window.rangeBetween(HOUR - DAY, 0)
-        swing = F.stddev_pop("temp_c").over(past_day)
-        raw = {
-            "sun_sine": F.sin(solar_angle),
-            "sun_cosine": F.cos(solar_angle),
-            "swing_sine": swing * F.sin(solar_angle),
-            "swing_cosine": swing * F.cos(solar_angle),
-            "above_mean": F.col("temp_c") - F.avg("temp_c").over(past_day),
-            "spike": F.greatest(F.col("temp_c") - F.col("heat_index_c"), F.lit(0.0)),
-            "last_hour": change(-1, 0),
-            "last_three_hours": change(-3, 0),
-            "yesterday": change(-24, hours_ahead - 24),
-            "two_days_ago": change(-48, hours_ahead - 48),
+        earlier = {1, 3, 24 - hours_ahead, 24, 48 - hours_ahead, 48}
+        return {f"temp_{back}h_ago": _at("temp_c", -back, window) for back in earlier} | {
+            "daily_mean": F.avg("temp_c").over(past_day),
+            "daily_swing": F.stddev_pop("temp_c").over(past_day),
+            "actual_c": _at("temp_c", hours_ahead, window),
         }
-        return {name: _tamed(value) for name, value in raw.items()} | {"actual_c": _at("temp_c", hours_ahead, window)}
 
-    examples = materialize(over_nearby_rows(hours, PLACE, "hour_epoch", features, 2 * DAY, hours_ahead * HOUR))
-    expected_change = fit_value(
-        examples.where(_known_before(cutoff, hours_ahead)),
-        examples.drop(*hours.columns, "actual_c").columns,
-        _tamed(F.col("actual_c") - F.col("temp_c")),
-    )
+    solar_angle = 2 * math.pi * (F.pmod("hour_epoch", F.lit(DAY)) / DAY + F.col("lon") / 360)
+    features = {
+        "sun_sine": F.sin(solar_angle),
+        "sun_cosine": F.cos(solar_angle),
+        "swing_sine": F.col("daily_swing") * F.sin(solar_angle),
+        "swing_cosine": F.col("daily_swing") * F.cos(solar_angle),
+        "above_mean": F.expr("temp_c - daily_mean"),
+        "spike": F.expr("greatest(temp_c - heat_index_c, 0)"),
+        "last_hour": F.expr("temp_c - temp_1h_ago"),
+        "last_three_hours": F.expr("temp_c - temp_3h_ago"),
+        "yesterday": F.expr(f"temp_{24 - hours_ahead}h_ago - temp_24h_ago"),
+        "two_days_ago": F.expr(f"temp_{48 - hours_ahead}h_ago - temp_48h_ago"),
+    }
+    in_context = materialize(over_nearby_rows(hours, PLACE, "hour_epoch", context, 2 * DAY, hours_ahead * HOUR))
+    examples = in_context.withColumns({name: _tamed(value) for name, value in features.items()})
+    change = _tamed(F.col("actual_c") - F.col("temp_c"))
+    expected_change = fit_value(examples.where(_known_before(cutoff, hours_ahead)), list(features), change)
     return examples.where(F.col("hour_epoch") >= cutoff).select(
         *PLACE, "hour_epoch", "temp_c", (F.col("temp_c") + expected_change).alias("predicted_c"), "actual_c"
     )

@@ -12,7 +12,7 @@ from skyledger.functions.numbers import floor_to, is_finite
 from skyledger.jobs import job
 from skyledger.observations import DEFAULT_AS_OF
 from skyledger.operators.components import connected_components
-from skyledger.operators.ranking import greatest_rows
+from skyledger.operators.ranking import first_rows
 from skyledger.schema import EPOCH, LAT, LON, PRECIP, TEMP
 from skyledger.sources.datasets import read_weather
 from skyledger.workspace import materialize
@@ -35,7 +35,7 @@ def interpolate_temperature(weather: DataFrame, as_of: int, span: int = 2 * HOUR
     Every site lists the few nodes it can reach and the nodes add up what they get, so there is no join.
     """
     recent = weather.where(is_finite(TEMP) & on_globe(LAT, LON) & in_period(EPOCH, as_of - span, as_of))
-    sites = greatest_rows(recent.select(LAT, LON, EPOCH, TEMP), [LAT, LON], [EPOCH])
+    sites = first_rows(recent.select(LAT, LON, EPOCH, TEMP), [LAT, LON], [F.desc(EPOCH), F.desc(TEMP)])
 
     arc = radius_km / EARTH_RADIUS_KM
     y, x = F.col(LAT) * STEPS_PER_DEGREE, F.col(LON) * STEPS_PER_DEGREE

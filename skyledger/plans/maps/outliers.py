@@ -1,19 +1,19 @@
 """Hourly temperatures that disagree sharply with the median of the locations around them.
 
-An exact median per location and hour is costly, and nearly all of them would show nothing. Two cheaper
-tests, which never dismiss a true outlier, narrow the readings down first.
+An exact median per location and hour is costly, and nearly all of them would show nothing. A coarse count,
+which never dismisses a true outlier, narrows the readings down first.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import HOUR
 from skyledger.functions.geo import on_globe
-from skyledger.functions.numbers import floor_to, is_finite
+from skyledger.functions.numbers import clamp, floor_to, is_finite
 from skyledger.jobs import job
 from skyledger.observations import is_identified
-from skyledger.operators.joins import join_on, lookup_join
-from skyledger.operators.proximity import Cover, Proximity, cube_of, surrounding_cubes
+from skyledger.operators.joins import lookup_join
+from skyledger.operators.proximity import Cover, Proximity
 from skyledger.operators.ranking import medians
 from skyledger.plans.maps.locations import SITE, with_sites
 from skyledger.schema import EPOCH, NAME, PLACE, TEMP
@@ -22,7 +22,9 @@ from skyledger.workspace import materialize
 
 # A station is a place at one site. It may be listed any number of times.
 _STATION = (*PLACE, *SITE)
-_SUSPECT = ("origin", "hour_epoch", "temp_c", "own_listings")
+
+# The coarse count goes by whole degrees, and lumps together whatever lies beyond these.
+_EXTREME_C = 100
 
 
 def find_local_outliers(
@@ -36,79 +38,95 @@ def find_local_outliers(
     stations = materialize(
         listed.groupBy(*_STATION).agg(F.min("location_id").alias("point"), F.count("*").alias("listings"))
     )
-    hourly = (
-        weather.where(is_identified() & is_finite(TEMP))
-        .groupBy(*PLACE, floor_to(EPOCH, HOUR).alias("hour_epoch"))
-        .agg(F.max(TEMP).alias("temp_c"))
+    search = Proximity(stations, radius_km)
+    readings = materialize(_hourly_readings(stations, weather))
+    suspects = materialize(_suspects(readings, search, limit_c, min_neighbours))
+    cover = search.cover(stations.join(suspects, "point", "semi"))
+
+    histograms = materialize(_neighbour_temperatures(suspects, readings, stations, cover))
+    outliers = (
+        medians(histograms, ["origin", "hour_epoch", "temp_c"], "value", "weight")
+        .where((F.col("size") >= min_neighbours) & (F.abs(F.col("temp_c") - F.col("median")) > limit_c))
+        .join(stations.withColumnRenamed("point", "origin"), "origin")
     )
-    readings = materialize(lookup_join(stations, hourly, PLACE, ["point"]).drop(*PLACE))
-    cover = Proximity(stations, radius_km).cover(stations)
-
-    suspects = _with_distant_value_nearby(readings, radius_km, limit_c).join(_own_listings(stations, cover), "origin")
-    suspects = materialize(_with_distant_half(suspects, readings, cover, limit_c, min_neighbours))
-    exact = materialize(_neighbour_values(suspects, readings, cover, F.col("temp_c")))
-    outliers = medians(exact, _SUSPECT, "value", "weight").where(F.abs(F.col("temp_c") - F.col("median")) > limit_c)
-
-    by_station = outliers.join(stations.withColumnRenamed("point", "origin"), "origin")
-    return lookup_join(listed, by_station, _STATION, ["location_id"]).selectExpr(
+    return lookup_join(listed, outliers, _STATION, ["location_id"]).selectExpr(
         "location_id", "hour_epoch", "temp_c", "size AS neighbour_count", "median AS neighbour_median_c"
     )
 
 
-def _with_distant_value_nearby(readings: DataFrame, radius_km: float, limit_c: float) -> DataFrame:
-    """The readings that differ by more than the limit from the lowest or highest one in the cubes around."""
-    placed = readings.withColumn("cube", cube_of(*SITE, radius_km))
-    extremes = (
-        placed.groupBy("cube", "hour_epoch")
-        .agg(F.min("temp_c").alias("lowest"), F.max("temp_c").alias("highest"))
-        .withColumn("cube", F.explode(surrounding_cubes("cube")))
-        .groupBy("cube", "hour_epoch")
-        .agg(F.min("lowest").alias("lowest"), F.max("highest").alias("highest"))
-        .where(F.col("highest") - F.col("lowest") > limit_c)
-    )
-    return (
-        lookup_join(placed, extremes, ["cube", "hour_epoch"], ["point"])
-        .where(F.greatest(F.col("temp_c") - F.col("lowest"), F.col("highest") - F.col("temp_c")) > limit_c)
-        .select(F.col("point").alias("origin"), "hour_epoch", "temp_c")
+def _hourly_readings(stations: DataFrame, weather: DataFrame) -> DataFrame:
+    """Each station's temperature per hour, with the number of times that its place is listed anywhere."""
+    hourly = (
+        weather.where(is_identified() & is_finite(TEMP))
+        .groupBy(*PLACE, floor_to(EPOCH, HOUR).alias("hour_epoch"))
+        .agg(F.max(TEMP).alias("temp_c"))
     )
+    places = stations.groupBy(*PLACE).agg(F.sum("listings").alias("place_listings"))
+    return lookup_join(lookup_join(stations, places, PLACE, ["point"]), hourly, PLACE, ["point"]).drop(*PLACE)
 
 
-def _own_listings(stations: DataFrame, cover: Cover) -> DataFrame:
-    """How many listings in each station's radius are of its own place, and so are not its neighbours."""
-    per_cell = cover.members.join(stations, "point").groupBy("cell", *PLACE).agg(F.sum("listings").alias("listings"))
-    reach = cover.reach.join(stations.select(F.col("point").alias("origin"), *PLACE), "origin")
-    return join_on(reach, per_cell, ["cell", *PLACE]).groupBy("origin").agg(F.sum("listings").alias("own_listings"))
+def _suspects(readings: DataFrame, search: Proximity, limit_c: float, min_neighbours: int) -> DataFrame:
+    """The readings of which half the neighbours could lie more than the limit to one side.
 
+    A reading has no more such neighbours than the districts around it hold, and no fewer neighbours in all
+    than its own clique holds of other places.
+    """
 
-def _with_distant_half(
-    suspects: DataFrame, readings: DataFrame, cover: Cover, limit_c: float, min_neighbours: int
-) -> DataFrame:
-    """The suspects with enough neighbours of which, judged in whole degrees, half lie far to one side."""
+    def degree(temp_c: Column) -> Column:
+        return F.floor(clamp(temp_c, -_EXTREME_C, _EXTREME_C))
 
-    def weight_of(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("weight")))
+    def listings_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("nearby_listings")))
 
-    far_below = weight_of(F.col("value") <= F.floor(F.col("temp_c") - limit_c))
-    far_above = weight_of(F.col("value") >= F.floor(F.col("temp_c") + limit_c))
+    placed = search.with_areas(readings).withColumn("degree", degree(F.col("temp_c")))
+    band = ["clique", "hour_epoch", "degree"]
+    bands = materialize(
+        placed.groupBy("district", *band)
+        .agg(F.sum("listings").alias("listings"), F.min("temp_c").alias("low"), F.max("temp_c").alias("high"))
+        .withColumn("in_clique", F.sum("listings").over(Window.partitionBy("clique", "hour_epoch")))
+    )
+    around = (
+        bands.join(search.adjoining_districts(), "district")
+        .groupBy(F.col("adjoining").alias("district"), "hour_epoch", F.col("degree").alias("nearby_degree"))
+        .agg(F.sum("listings").alias("nearby_listings"))
+    )
+    colder = F.col("nearby_degree") <= degree(F.col("high") - limit_c)
+    warmer = F.col("nearby_degree") >= degree(F.col("low") + limit_c)
+    doubtful = (
+        bands.join(around, ["district", "hour_epoch"])
+        .where(colder | warmer)
+        .groupBy(*band, "in_clique")
+        .agg(F.greatest(listings_where(colder), listings_where(warmer)).alias("distant"))
+        .where(2 * F.col("distant") >= min_neighbours)
+    )
     return (
-        _neighbour_values(suspects, readings, cover, F.floor("temp_c"))
-        .groupBy(*_SUSPECT)
-        .agg(F.sum("weight").alias("neighbours"), F.greatest(far_below, far_above).alias("distant"))
-        .where((F.col("neighbours") >= min_neighbours) & (2 * F.col("distant") >= F.col("neighbours")))
-        .select(*_SUSPECT)
+        lookup_join(placed, doubtful, band, ["point"])
+        .where(2 * F.col("distant") >= F.col("in_clique") - F.col("place_listings"))
+        .select("point", "hour_epoch", "temp_c")
     )
 
 
-def _neighbour_values(suspects: DataFrame, readings: DataFrame, cover: Cover, value: Column) -> DataFrame:
-    """For each suspect, weights that add up to how many of its neighbours have each ``value`` that hour."""
-    per_cell = (
+def _neighbour_temperatures(suspects: DataFrame, readings: DataFrame, stations: DataFrame, cover: Cover) -> DataFrame:
+    """For each suspect, weights that add up to how many of its neighbours have each ``value`` that hour.
+
+    All stations in reach are counted cell by cell. Those of the suspect's own place, which share its
+    temperature, are taken off again with a negative weight.
+    """
+    origins = suspects.join(stations.select("point", *PLACE), "point").withColumnRenamed("point", "origin")
+    reached = origins.join(cover.reach, "origin")
+    per_value = (
         cover.members.join(readings, "point")
-        .groupBy("cell", "hour_epoch", value.alias("value"))
+        .groupBy("cell", "hour_epoch", F.col("temp_c").alias("value"))
         .agg(F.sum("listings").alias("weight"))
     )
-    everyone = lookup_join(suspects.join(cover.reach, "origin"), per_cell, ["cell", "hour_epoch"], ["origin"])
-    own_place = suspects.select(*_SUSPECT, value.alias("value"), (-F.col("own_listings")).alias("weight"))
-    return everyone.select(*own_place.columns).union(own_place)
+    per_place = cover.members.join(stations, "point").groupBy("cell", *PLACE).agg((-F.sum("listings")).alias("weight"))
+    everyone = lookup_join(reached.drop(*PLACE), per_value, ["cell", "hour_epoch"], ["origin"])
+    own_place = lookup_join(reached, per_place, ["cell", *PLACE], ["origin"]).withColumn("value", F.col("temp_c"))
+    return (
+        everyone.unionByName(own_place.drop(*PLACE))
+        .groupBy("origin", "hour_epoch", "temp_c", "value")
+        .agg(F.sum("weight").alias("weight"))
+    )
 
 
 @job

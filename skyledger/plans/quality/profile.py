@@ -14,7 +14,7 @@ from skyledger.jobs import job
 from skyledger.operators.joins import union_all
 from skyledger.operators.parsing import json_shapes, shape_members
 from skyledger.schema import WEATHER_COLUMNS
-from skyledger.sources.datasets import read_messages, read_table, read_weather
+from skyledger.sources.datasets import read_messages, read_responses, read_weather
 
 
 def profile_columns(table: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def response_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the flat fields and value types that the service's replies would bring, before any is published."""
     flat = flatten_json("body").cast("binary").alias("msg_value")
-    responses = read_table(spark, data_dir, "api_responses")
+    responses = read_responses(spark, data_dir)
     return report_schema_drift(responses.select(flat, F.col("fetched_at").alias("record_time")))
 
 

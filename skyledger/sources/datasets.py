@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, StructType, TimestampType
 
 from skyledger.operators.records import conform
+from skyledger.operators.sizing import spread_for_parsing
 from skyledger.schema import BIGINT, DOUBLE, ENVELOPE_SCHEMA, INT, STRING, WEATHER_SCHEMA, struct_of
 from skyledger.sources.tables import VersionedTable
 
@@ -69,7 +70,12 @@ def read_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the topic still holds."""
-    return read_table(spark, data_dir, "weather_messages")
+    return spread_for_parsing(read_table(spark, data_dir, "weather_messages"), "msg_offset")
+
+
+def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The service's recorded replies, for jobs that read their bodies."""
+    return spread_for_parsing(read_table(spark, data_dir, "api_responses"), "request_id")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -79,7 +85,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the topic still holds, as a stream."""
-    return stream_table(spark, data_dir, "weather_messages")
+    backlog = read_table(spark, data_dir, "weather_messages")
+    return spread_for_parsing(stream_table(spark, data_dir, "weather_messages"), "msg_offset", like=backlog)
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options: object) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
+from skyledger.operators.ranking import first_rows
 from skyledger.operators.remote import call_for_each
 from skyledger.schema import STRING, struct_of
 from skyledger.workspace import materialize
@@ -104,7 +105,5 @@ class RecordedModel:
         )
 
     def complete(self, prompts: DataFrame) -> DataFrame:
-        first = F.min_by(F.struct("call_id", "text", "truncated"), "call_id")
-        replies = self.successful_calls().groupBy("question").agg(first.alias("reply"))
-        asked = replies.join(prompts.select("question"), "question")
-        return asked.select("question", "reply.*", F.lit(None).cast("string").alias("failure"))
+        replies = first_rows(self.successful_calls(), ["question"], ["call_id"])
+        return replies.join(prompts.select("question"), "question").withColumn("failure", F.lit(None).cast("string"))

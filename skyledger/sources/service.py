@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.functions.text import fill_template, percent_encode
+from skyledger.operators.ranking import first_rows
 from skyledger.operators.remote import call_for_each
 from skyledger.sources.datasets import SCHEMAS
 
@@ -116,8 +117,8 @@ class RecordedService(WeatherService):
 
     def _call(self, requests: DataFrame, poll_round: int | None) -> DataFrame:
         calls = self.calls if poll_round is None else self.calls.where(F.col("poll_round") == poll_round)
-        first = F.min_by(F.struct("request_id", *_OUTCOME_COLUMNS), "request_id")
-        replies = calls.groupBy("location_id").agg(first.alias("reply")).select("location_id", "reply.*")
+        outcomes = calls.select("location_id", "request_id", *_OUTCOME_COLUMNS)
+        replies = first_rows(outcomes, ["location_id"], ["request_id"])
         masked = F.replace("failure", F.lit(self.token), F.lit(MASK))
         failure = F.when(F.col("request_id").isNull(), "no response").otherwise(masked)
         return requests.join(replies, "location_id", "left").withColumn("failure", failure)

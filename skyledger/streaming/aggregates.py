@@ -1,7 +1,7 @@
 """Running summaries of the feed, stored after every batch.
 
-Late rows always count, so there is no watermark. That is affordable because the groups are few: one per
-region and day, or per ten minutes. Rows are aggregated inside each task before any shuffle.
+Rows count however late they come. They are aggregated inside each task before any shuffle, and a batch
+rewrites only the days or weeks of the result that it changes.
 """
 
 from functools import partial
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from skyledger.functions.clock import DAY, HOUR, MINUTE, epoch_date, local_epoch
+from skyledger.functions.clock import DAY, HOUR, epoch_date, is_iana_zone, local_epoch
 from skyledger.functions.numbers import floor_div, floor_to, is_finite
 from skyledger.functions.peaks import peak_candidate, peak_time, peak_value
 from skyledger.jobs import job
@@ -54,31 +54,49 @@ def start_sliding_average(
 
 def start_daily_max_gust(weather: DataFrame, table: VersionedTable, run: StreamRun) -> StreamingQuery:
     """Keep each region's strongest gust per local calendar day, and when it first blew."""
-    daily = (
-        weather.where(is_finite(GUST))
-        .groupBy(COUNTRY, REGION, epoch_date(local_epoch(EPOCH, ZONE)).alias("local_date"))
-        .agg(F.max(peak_candidate(GUST, EPOCH)).alias("peak"), F.count("*").alias("row_count"))
-        .where(F.col("local_date").isNotNull())
-    )
     keys = [COUNTRY, REGION, "local_date"]
-    peaks = daily.select(
-        *keys, peak_value("peak").alias("max_gust_kph"), peak_time("peak").alias("peak_epoch"), "row_count"
+    gusts = weather.where(is_finite(GUST) & F.col(EPOCH).isNotNull() & is_iana_zone(ZONE)).select(
+        COUNTRY, REGION, epoch_date(local_epoch(EPOCH, ZONE)).alias("local_date"), GUST, EPOCH
     )
-    return start_upserts(peaks, keys, table.create_if_absent(peaks.schema, "local_date"), run)
+
+    def per_speed(rows: DataFrame) -> DataFrame:
+        """A hash aggregate, which leaves little for the sorting one that finds the peak."""
+        speeds = rows.groupBy(*keys, F.col(GUST).alias("max_gust_kph"))
+        return speeds.agg(F.min(EPOCH).alias("peak_epoch"), F.count("*").alias("row_count"))
+
+    def strongest(stored: DataFrame, added: DataFrame) -> DataFrame:
+        peak = F.max(peak_candidate("max_gust_kph", "peak_epoch"))
+        days = stored.unionByName(added).groupBy(*keys)
+        return days.agg(peak_value(peak), peak_time(peak), F.sum("row_count")).toDF(*added.columns)
+
+    table.create_if_absent(per_speed(gusts).schema, "local_date")
+    return start_batches(gusts, [table], lambda batch, load: table.merge(per_speed(batch), strongest, load), run)
 
 
 def start_feed_health(
-    messages: DataFrame, table: VersionedTable, run: StreamRun, window: int = 10 * MINUTE, alert_percent: int = 20
+    messages: DataFrame,
+    table: VersionedTable,
+    run: StreamRun,
+    window: str = "10 minutes",
+    alert_percent: int = 20,
+    max_lateness: str | None = None,
 ) -> StreamingQuery:
-    """Keep the volume per window of record time, with an alert where too many messages are unusable."""
+    """Keep the volume per window of record time, with an alert where too many messages are unusable.
+
+    Spark holds a few numbers of state per window. ``max_lateness`` lets it forget old windows, at the price
+    of not counting messages that come later than that.
+    """
+    if max_lateness:
+        messages = messages.withWatermark("record_time", max_lateness)
     health = (
         parse_messages(messages, weather_fields(NAME, EPOCH))
-        .groupBy(floor_to(F.unix_seconds("record_time"), window).alias("window_start"))
+        .groupBy(F.window("record_time", window))
         .agg(
             F.count("*").alias("message_count"),
             F.sum(F.coalesce(F.octet_length("msg_value"), F.lit(0))).alias("payload_bytes"),
             F.count_if(~is_identified()).alias("bad_count"),
         )
+        .select(F.unix_seconds("window.start").alias("window_start"), "message_count", "payload_bytes", "bad_count")
         .withColumn("alert", F.col("bad_count") * 100 > F.col("message_count") * alert_percent)
         .withColumn("window_date", epoch_date("window_start"))
     )

@@ -79,7 +79,7 @@ def _check_catalog_pairing(table: CatalogTable, has_rows: bool, run: StreamRun)
 
 def start_normalized_ingest(messages: DataFrame, table: VersionedTable | CatalogTable, run: StreamRun) -> StreamingQuery:
     """The ingest, after respelling payload keys whose hyphens or capitals would make them miss a column."""
-    respelled = normalize_keys(messages, decode_utf8("msg_value"), into="payload")
+    respelled = normalize_keys(messages, decode_utf8("msg_value"), into="payload", usual_keys=WEATHER_SCHEMA.names)
     rows = parse_json(respelled, "payload", WEATHER_SCHEMA).withColumn("event_time", F.col("record_time"))
     schema = StructType([*TRACED_SCHEMA, *struct_of(renamed_keys=INT)])
     return start_append(rows, table.create_if_absent(schema), run)

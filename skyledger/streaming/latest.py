@@ -7,11 +7,12 @@ executors hold no state that grows with the history.
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.jobs import job
 from skyledger.observations import MESSAGE_ORDER, OBS_DATE, identified_messages, obs_date
-from skyledger.operators.ranking import greatest_rows
+from skyledger.operators.ranking import first_rows
 from skyledger.plans.maintenance.repeats import insert_missing
 from skyledger.schema import EPOCH, PLACE, POSITION, TEMP, WEATHER_COLUMNS
 from skyledger.sources.datasets import stream_messages
@@ -25,7 +26,7 @@ def start_current_conditions(messages: DataFrame, table: VersionedTable, run: St
     table.create_if_absent(rows.schema)
 
     def keep_newest(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return greatest_rows(stored.unionByName(batch), PLACE, [EPOCH, *MESSAGE_ORDER])
+        return first_rows(stored.unionByName(batch), PLACE, map(F.desc, [EPOCH, *MESSAGE_ORDER]))
 
     return start_batches(rows, [table], lambda batch, load: table.merge(batch, keep_newest, load), run)
 

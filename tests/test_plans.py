@@ -61,9 +61,10 @@ def test_series_are_scanned_once_and_windowed_by_slice(spark, awkward_dir, plan_
     assert plan.count("ReadSchema") == 1 and "Join" not in plan
 
 
-def test_repeats_collapse_before_the_shuffle(spark, awkward_dir, plan_of):
+def test_repeats_collapse_before_the_shuffle(spark, awkward_dir, plan_of, no_broadcasts):
     plan = plan_of(latest_revisions(read_weather(spark, awkward_dir)))
-    assert "partial_max" in plan and "Window" not in plan
+    assert "row_number(), 1, Partial" in plan and "partial_count" in plan
+    assert plan.count("hashpartitioning") == 2
 
 
 def test_one_partition_is_read_without_the_others(spark, tmp_path, plan_of):

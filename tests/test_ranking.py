@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.joins import join_on, lookup_join
 from skyledger.operators.ranking import (
-    greatest_rows,
+    first_rows,
     medians,
     percentile_position,
     top_ranks,
@@ -54,10 +54,10 @@ def test_ties_share_a_rank_and_all_appear(spark):
     assert_same_rows(ranked, [row for row in with_rank if row[3] <= 3])
 
 
-def test_the_greatest_row_is_kept_whole(spark):
-    rows = [("x", "k", 1, "old"), (None, "k", 2, "z"), ("a", "k", 2, None), ("z", "k", None, "z")]
+def test_the_first_row_is_kept_whole(spark):
+    rows = [("x", None, 1, "old"), (None, None, 2, "z"), ("a", None, 2, None), ("z", None, None, "z")]
     table = spark.createDataFrame(rows, "first string, key string, version int, last string")
-    assert greatest_rows(table, ["key"], ["version"], F.count("*").alias("n")).collect() == [("a", "k", 2, None, 4)]
+    assert first_rows(table, ["key"], map(F.desc, ["version", "first"])).collect() == [("a", None, 2, None)]
 
 
 @pytest.fixture
