@@ -79,8 +79,11 @@ def flow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite a table into well-sized files laid out by day."""
-    compact_by_day(_read(spark, args.table), VersionedTable(spark, args.into))
+    """Merge a versioned table's small files in place, or copy any table into a new one laid out by day."""
+    if args.into and args.into.rstrip("/") != args.table.rstrip("/"):
+        compact_by_day(_read(spark, args.table), VersionedTable(spark, args.into))
+    else:
+        VersionedTable(spark, args.table).compact()
 
 
 def ask(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -197,7 +200,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     flowing.add_argument("--as-of", type=int, default=int(time.time()), metavar="EPOCH", help="by default now")
 
-    compacting.add_argument("--into", metavar="PATH", required=True, help="the table to write")
+    compacting.add_argument("--into", metavar="PATH", help="the table to lay out by day")
 
     asked = asking.add_mutually_exclusive_group(required=True)
     asked.add_argument("--question", metavar="TEXT")

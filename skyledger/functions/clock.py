@@ -67,7 +67,14 @@ def is_iana_zone(zone: str) -> Column:
     return F.expr(f"{quoted(zone)} IN ({names})")
 
 
-def local_epoch(epoch: ColumnOrName, zone: str) -> Column:
-    """The wall-clock time in each row's zone as seconds since 1970; null where the zone is unknown."""
-    known_zone = F.when(is_iana_zone(zone), F.col(quoted(zone)))
-    return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(_datable(epoch)), known_zone))
+def known_zone(zone: str) -> Column:
+    """The named column where it holds an IANA zone name, else null."""
+    return F.when(is_iana_zone(zone), F.col(quoted(zone)))
+
+
+def local_epoch(epoch: ColumnOrName, zone: ColumnOrName) -> Column:
+    """The wall-clock time in each row's zone as seconds since 1970.
+
+    An unknown zone fails the job, so filter by ``is_iana_zone`` first or pass a ``known_zone``.
+    """
+    return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(_datable(epoch)), as_column(zone)))

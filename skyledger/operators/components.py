@@ -27,9 +27,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     # Contracting each task's own edges first keeps dense neighbourhoods out of the shuffle.
     edges = _contract(_ranked(edges, seed=0), edges_per_chunk).toDF("a", "b")
     for seed in count(1):
-        higher = F.when(F.col("rank_a") > F.col("rank_b"), F.col("a")).otherwise(F.col("b"))
-        gathered = _ranked(edges, seed).withColumn("higher", higher).hint("rebalance", "higher")
-        rooted = _contract(gathered.sortWithinPartitions("higher").drop("higher"), edges_per_chunk)
+        rooted = _contract(_ranked(edges, seed).hint("rebalance", "higher"), edges_per_chunk)
         step = materialize(rooted.withColumn("parent", F.min("root").over(Window.partitionBy("node"))))
         steps.append(step.select("node", "parent").distinct())
         bridges = step.where(F.col("root") != F.col("parent"))
@@ -48,7 +46,8 @@ def _follow_parents(steps: list[DataFrame]) -> DataFrame:
 
 
 def _ranked(edges: DataFrame, seed: int) -> DataFrame:
-    return edges.select("a", "b", *[F.xxhash64(F.lit(seed), end).alias(f"rank_{end}") for end in "ab"])
+    ranked = edges.select("a", "b", *[F.xxhash64(F.lit(seed), end).alias(f"rank_{end}") for end in "ab"])
+    return ranked.withColumn("higher", F.expr("if(rank_a > rank_b, a, b)"))
 
 
 def _contract(ranked: DataFrame, edges_per_chunk: int) -> DataFrame:
@@ -57,7 +56,9 @@ def _contract(ranked: DataFrame, edges_per_chunk: int) -> DataFrame:
     def contract_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(_chunk_roots, _chunks(batches, edges_per_chunk))
 
-    return ranked.mapInArrow(contract_chunks, "node bigint, root bigint")
+    # The order is total, so a task that is run again after an executor's loss cuts the very same chunks.
+    in_order = ranked.sortWithinPartitions("higher", "a", "b").drop("higher")
+    return in_order.mapInArrow(contract_chunks, "node bigint, root bigint")
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
@@ -73,6 +74,7 @@ def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
 
 
 def _chunk_roots(chunk: pa.Table) -> pa.RecordBatch:
+    """With nodes numbered by rank, hook each root to its lowest neighbour and shorten paths until no edge is left."""
     ends, ranks = (np.concatenate([chunk[prefix + end].to_numpy() for end in "ab"]) for prefix in ("", "rank_"))
     nodes, first_seen, node_of_end = np.unique(ends, return_index=True, return_inverse=True)
     by_rank = np.argsort(ranks[first_seen], kind="stable")

@@ -26,7 +26,7 @@ def compact_by_day(weather: DataFrame, table: VersionedTable) -> None:
     new files become visible only once their row count has been checked against the source.
     """
     dated = weather.withColumn(OBS_DATE, obs_date())
-    replaced = table.create_if_absent(dated.schema, OBS_DATE).manifest()
+    replaced = table.create_if_absent(dated.schema, OBS_DATE).manifest().folders
     staged = table.stage(dated, sort_by=[EPOCH])
     written, expected = table.read_staged(staged).count(), weather.count()
     if written != expected:

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import epoch_text, is_iana_zone, local_epoch
+from skyledger.functions.clock import epoch_text, is_iana_zone, known_zone, local_epoch
 from skyledger.functions.numbers import finite
 from skyledger.functions.text import names_that_hold
 from skyledger.jobs import job
@@ -83,7 +83,8 @@ def compare_unit_twins(weather: DataFrame) -> DataFrame:
 def compare_local_times(weather: DataFrame) -> DataFrame:
     """Per time zone, the rows whose local-time text is not what the epoch gives in that zone."""
     stated = weather.dropna(subset=[EPOCH, _LOCAL_TIME]).groupBy(ZONE, EPOCH, _LOCAL_TIME).count()
-    checked = stated.withColumn("wrong", F.col(_LOCAL_TIME) != epoch_text(local_epoch(EPOCH, ZONE), seconds=False))
+    expected = epoch_text(local_epoch(EPOCH, known_zone(ZONE)), seconds=False)
+    checked = stated.withColumn("wrong", F.col(_LOCAL_TIME) != expected)
     zones = checked.groupBy(ZONE).agg(
         F.sum("count").alias("row_count"),
         F.sum(F.col("count") * F.col("wrong").cast("int")).alias("mismatched_rows"),

@@ -14,6 +14,7 @@ from uuid import uuid4
 
 import pyarrow as pa
 from py4j.java_gateway import JavaObject
+from pyspark import inheritable_thread_target
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -85,7 +86,9 @@ class ReadOnlySql:
         views. Statements are taken a chunk at a time and several run at once; a bad one stops no other.
         """
         schema = StructType([*struct_of(sql_text=STRING, status=STRING, error=STRING), *measured])
+        spark = statements.sparkSession
 
+        @inheritable_thread_target(spark)
         def attempt(text: str) -> dict[str, Any]:
             try:
                 with self._cancelled_after(timeout_seconds):
@@ -95,7 +98,6 @@ class ReadOnlySql:
             except (HiddenTableError, *SPARK_ERRORS) as error:
                 return {"sql_text": text, "status": "failed", "error": headline(error)}
 
-        spark = statements.sparkSession
         path = scratch_folder(spark)
         texts = (row.sql_text for row in statements.select("sql_text").dropna().distinct().toLocalIterator())
         with ThreadPoolExecutor(at_once) as threads:

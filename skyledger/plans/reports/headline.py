@@ -8,8 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import DAY, HOUR, epoch_date, in_period, local_epoch
-from skyledger.functions.numbers import finite, is_finite
+from skyledger.functions.clock import DAY, HOUR, in_period, known_zone, local_epoch
+from skyledger.functions.numbers import finite, floor_div, is_finite
 from skyledger.jobs import job
 from skyledger.observations import DEFAULT_AS_OF
 from skyledger.schema import COUNTRY, EPOCH, GUST, NAME, PRECIP, REGION, TEMP, ZONE
@@ -39,11 +39,11 @@ def threshold_exceeded(
 def previous_day_max(weather: DataFrame, where: Column, metric: str, as_of: int) -> DataFrame:
     """One row: the ``peak`` and ``row_count`` of the calendar day before ``as_of`` in each row's own zone."""
     # In every zone, even across a clock change, yesterday lies within the last three days.
-    nearby = weather.where(where & in_period(EPOCH, as_of - 3 * DAY, as_of))
-    moments = nearby.groupBy(ZONE, EPOCH).agg(F.max(finite(metric)).alias("peak"), F.count("*").alias("rows"))
-    yesterday = F.date_sub(epoch_date(local_epoch(F.lit(as_of), ZONE)), 1)
-    return moments.where(epoch_date(local_epoch(EPOCH, ZONE)) == yesterday).agg(
-        F.max("peak").alias("peak"), F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count")
+    nearby = weather.where(where & in_period(EPOCH, as_of - 3 * DAY, as_of)).withColumn(ZONE, known_zone(ZONE))
+    days_ago = floor_div(local_epoch(F.lit(as_of), ZONE), DAY) - floor_div(local_epoch(EPOCH, ZONE), DAY)
+    # As a column and not a filter, because only there does Spark convert each time just once.
+    return nearby.withColumn("yesterday", days_ago == 1).agg(
+        F.max(F.when(F.col("yesterday"), finite(metric))).alias("peak"), F.count_if("yesterday").alias("row_count")
     )
 
 

@@ -7,7 +7,7 @@ from skyledger.functions.clock import epoch_date, epoch_hour, is_iana_zone, loca
 from skyledger.functions.numbers import finite, is_amount, is_finite
 from skyledger.jobs import job
 from skyledger.observations import is_identified, obs_date, observations
-from skyledger.operators.joins import join_on
+from skyledger.operators.joins import join_on, union_all
 from skyledger.operators.ranking import medians
 from skyledger.schema import COUNTRY, EPOCH, GUST, NAME, PLACE, PRECIP, REGION, TEMP, WIND, WIND_DEGREE, ZONE
 from skyledger.sources.datasets import read_weather
@@ -47,14 +47,16 @@ def roll_up_geography(weather: DataFrame) -> DataFrame:
         .when(F.grouping(NAME) == 1, "region")
         .otherwise("place")
     )
-    groups = weather.rollup(COUNTRY, REGION, NAME).agg(
+    # A blank row that is not counted gives even an empty table its grand total.
+    rows = union_all([weather.withColumn("stored", F.lit(True)), weather.sparkSession.range(1, numPartitions=1)])
+    groups = rows.rollup(COUNTRY, REGION, NAME).agg(
         level.alias("geo_level"),
-        F.count("*").alias("row_count"),
+        F.count("stored").alias("row_count"),
         F.count_distinct(EPOCH).alias("epoch_count"),
         F.avg(finite(TEMP)).alias("avg_temp_c"),
         F.max(finite(GUST)).alias("max_gust_kph"),
     )
-    return groups.select("geo_level", *groups.drop("geo_level").columns)
+    return groups.where("row_count > 0 OR geo_level = 'all'").select("geo_level", *groups.drop("geo_level").columns)
 
 
 def count_winds(weather: DataFrame) -> DataFrame:

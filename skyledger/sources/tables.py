@@ -2,12 +2,13 @@
 
 Spark writes every load to a folder of its own. Each version of the table is one small manifest that lists
 the folders to read, so a load becomes visible whole or not at all, also on object stores. Nothing is ever
-overwritten or removed. With Iceberg or a similar format at hand, use ``CatalogTable`` instead.
+overwritten or removed. Telling two simultaneous commits apart takes a file system with atomic renames, such
+as HDFS; elsewhere keep to one writer. With Iceberg or a similar format at hand, use ``CatalogTable`` instead.
 """
 
 import dataclasses
 import json
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -56,6 +57,9 @@ class Manifest:
         """Whether that load has been committed already."""
         return load is not None and self.last_loads.get(load.writer, -1) >= load.sequence
 
+    def successor(self, **changes: object) -> "Manifest":
+        return dataclasses.replace(self, version=self.version + 1, **changes)
+
 
 def partition_of(folder: str) -> Partition:
     """The partition that a folder of a partitioned table holds."""
@@ -124,11 +128,19 @@ class VersionedTable:
         gathered.write.partitionBy(column).parquet(f"{self._data.path}/{load}")
         return [f"{load}/{name}" for name in self._data.names(load) if name.startswith(f"{column}=")]
 
-    def publish(self, folders: Iterable[str], load: LoadId | None = None, replacing: Manifest | None = None) -> None:
-        """Make staged folders visible: beside the present rows, or instead of the version ``replacing``."""
-        base = replacing or self.manifest()
-        if not base.includes(load):
-            self._commit(base, load, folders=[*([] if replacing else base.folders), *folders])
+    def publish(self, folders: Sequence[str], load: LoadId | None = None, replacing: Collection[str] = ()) -> None:
+        """Make staged folders visible in one step, in place of the folders ``replacing``.
+
+        What others have appended in the meantime stays.
+        """
+        while not (base := self.manifest()).includes(load):
+            if not set(replacing) <= set(base.folders):
+                raise ConcurrentWriteError(f"Another writer has replaced the same rows of {self.path}.")
+            try:
+                return self._swap(base, replacing, folders, load)
+            except ConcurrentWriteError:
+                if self.manifest() == base:
+                    raise
 
     def append(self, rows: DataFrame, load: LoadId | None = None) -> None:
         """Add all the rows or none. Columns are matched by name, and absent ones are null."""
@@ -146,8 +158,7 @@ class VersionedTable:
         if base.includes(load):
             return
         replaced = {name for name in base.folders if partitions is None or partition_of(name) in partitions}
-        staged = self.stage(change(self._scan(replaced, base.schema)))
-        self._commit(base, load, folders=[name for name in base.folders if name not in replaced] + staged)
+        self._swap(base, replaced, self.stage(change(self._scan(replaced, base.schema))), load)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], load: LoadId | None = None
@@ -167,8 +178,19 @@ class VersionedTable:
         """Store the rows in place of whatever their partitions held. Other partitions stay."""
         base = self.manifest()
         staged = self.stage(rows)
-        replaced = set(map(partition_of, staged))
-        self._commit(base, None, folders=[name for name in base.folders if partition_of(name) not in replaced] + staged)
+        written = set(map(partition_of, staged))
+        self._swap(base, [name for name in base.folders if partition_of(name) in written], staged)
+
+    def compact(self) -> None:
+        """Rewrite the many small loads of a stream as one. The stream may go on appending meanwhile."""
+        base = self.manifest()
+        rows = self._scan(base.folders, base.schema)
+        self.publish(self.stage(rows if base.partition_column else rows.hint("rebalance")), replacing=base.folders)
+
+    def superseded_folders(self, oldest_wanted: int) -> list[str]:
+        """The paths that only versions before ``oldest_wanted`` read, for the owner to remove or archive."""
+        earlier = {name for version in range(oldest_wanted) for name in self.manifest(version).folders}
+        return [f"{self._data.path}/{name}" for name in sorted(earlier - set(self.manifest(oldest_wanted).folders))]
 
     def add_columns(self, columns: StructType) -> None:
         """Widen the table without touching its files; old rows read the new columns as null."""
@@ -179,7 +201,7 @@ class VersionedTable:
                 raise ValueError(f"{self.path} already has a column {column.name} of another type.")
         added = [column for column in columns.toNullable() if column.name.lower() not in present]
         if added:
-            self._commit(base, None, columns=StructType([*base.schema, *added]).jsonValue())
+            self._save(base.successor(columns=StructType([*base.schema, *added]).jsonValue()))
 
     def _scan(self, folders: Iterable[str], schema: StructType) -> DataFrame:
         paths = [f"{self._data.path}/{name}" for name in sorted(folders)]
@@ -196,12 +218,13 @@ class VersionedTable:
             self._newest_seen = self.manifest(self._newest_seen.version + 1)
         return self._newest_seen
 
-    def _commit(self, base: Manifest, load: LoadId | None, **changes: object) -> None:
+    def _swap(self, base: Manifest, old: Collection[str], new: Sequence[str], load: LoadId | None = None) -> None:
+        """Commit the version after ``base``, which fails if anyone else has done so."""
         last_loads = dict(base.last_loads)
         if load:
             last_loads.pop(load.writer, None)
             last_loads[load.writer] = load.sequence
-        self._save(dataclasses.replace(base, version=base.version + 1, last_loads=last_loads, **changes))
+        self._save(base.successor(folders=sorted(set(base.folders).difference(old).union(new)), last_loads=last_loads))
 
     def _save(self, manifest: Manifest) -> None:
         try:
@@ -218,8 +241,7 @@ def _manifest_name(version: int) -> str:
 def store(rows: DataFrame, path: str, partition_column: str | None = None) -> DataFrame:
     """Make the rows the whole content of the table at ``path``, and read them back from it."""
     table = VersionedTable(rows.sparkSession, path).create_if_absent(rows.schema, partition_column)
-    base = table.manifest()
-    table.publish(table.stage(rows), replacing=base)
+    table.publish(table.stage(rows), replacing=table.manifest().folders)
     return table.read()
 
 

@@ -6,7 +6,7 @@ from zoneinfo import ZoneInfo
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import epoch_date, epoch_hour, epoch_text, local_epoch
+from skyledger.functions.clock import epoch_date, epoch_hour, epoch_text, known_zone, local_epoch
 from skyledger.functions.geo import distance_km
 from skyledger.functions.numbers import finite, floor_div
 from skyledger.functions.text import fill_template, percent_encode, stripped
@@ -38,8 +38,8 @@ def test_local_time_follows_clock_changes_and_tolerates_unknown_zones(spark):
     known = ["America/Los_Angeles", "America/St_Johns", "Asia/Kathmandu", "UTC", "EST"]
     unknown = ["PST", "+02:00", "utc", "Local/Unknown", "SystemV/EST5", "", None]
     rows = [(epoch, zone) for epoch in range(1710028800, 1710072000, 1800) for zone in known + unknown]
-    local = local_epoch("epoch", "zone")
-    found = spark.createDataFrame(rows, "epoch bigint, zone string").select(epoch_text(local), epoch_hour(local))
+    local = local_epoch("epoch", known_zone("zone"))
+    found = spark.createDataFrame(rows, "epoch long, zone string").select(epoch_text(local), epoch_hour(local))
     clocks = [datetime.fromtimestamp(epoch, ZoneInfo(zone)) if zone in known else None for epoch, zone in rows]
     assert found.collect() == [(f"{clock:%F %T}", clock.hour) if clock else (None, None) for clock in clocks]
 

@@ -8,7 +8,7 @@ from skyledger.errors import SPARK_ERRORS
 from skyledger.schema import BIGINT, DOUBLE, STRING, struct_of
 from skyledger.sources.catalog import BranchCatalog, CatalogTable, ObjectStore
 from skyledger.sources.tables import ConcurrentWriteError, LoadId, VersionedTable, store
-from skyledger.workspace import materialize, shared_folder
+from skyledger.workspace import materialize, scratch_scope, shared_folder
 from tests.comparison import assert_same_rows
 
 SCHEMA = struct_of(day=STRING, id=BIGINT)
@@ -84,6 +84,26 @@ def test_a_rewrite_does_not_swallow_a_concurrent_append(spark, table, rows):
     assert table.read().collect() == [("a", 1)]
 
 
+def test_compaction_merges_loads_while_appends_go_on(spark, tmp_path, rows, monkeypatch):
+    table, stream = (VersionedTable(spark, tmp_path).create_if_absent(SCHEMA) for _ in range(2))
+    for number in range(3):
+        stream.append(rows(("a", number)), LoadId("stream", number))
+    stage = table.stage
+    monkeypatch.setattr(table, "stage", lambda merged: stream.append(rows(("a", 3))) or stage(merged))
+    table.compact()
+    stream.append(rows(("a", 2)), LoadId("stream", 2))
+    assert_same_rows(stream.read(), [("a", number) for number in range(4)])
+    assert len(stream.read().inputFiles()) == 2
+    assert (len(table.superseded_folders(oldest_wanted=5)), table.superseded_folders(oldest_wanted=4)) == (3, [])
+
+
+def test_scratch_tables_of_a_scope_go_and_others_stay(spark):
+    kept = materialize(spark.range(1))
+    with scratch_scope():
+        (passing,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
+    assert kept.count() == 1 and not Path(passing.removeprefix("file://")).exists()
+
+
 def test_widening_leaves_old_files_alone(table, rows):
     table.append(rows(("a", 1)))
     old_files = table.read().inputFiles()
