@@ -28,7 +28,7 @@ from skyledger.sources.models import LiveModel, RecordedModel
 from skyledger.sources.service import LiveService
 from skyledger.sources.tables import VersionedTable
 from skyledger.sources.topics import DEFAULT_TOPIC, Start, open_topic
-from skyledger.streaming.ingest import start_ingest
+from skyledger.streaming.ingest import Table, start_ingest
 from skyledger.streaming.polling import LIVE_PAUSE_SECONDS, endless_polls, start_polling
 from skyledger.streaming.runner import StreamRun
 
@@ -106,7 +106,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return all_jobs()[args.job](spark, args.data, **dict(args.set))
 
 
-def _table(spark: SparkSession, name: str, provider: str = "iceberg") -> VersionedTable | CatalogTable:
+def _table(spark: SparkSession, name: str, provider: str = "iceberg") -> Table:
     return VersionedTable(spark, name) if "/" in name else CatalogTable(spark, name, provider)
 
 

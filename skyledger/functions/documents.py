@@ -5,9 +5,8 @@ to an unknown depth, and the variant type forgets the key order that settles a c
 """
 
 import json
-import re
 from collections.abc import Mapping
-from typing import Any, NoReturn
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -15,8 +14,6 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.columns import ColumnOrName
 
-_STRING_OR_INFINITY = re.compile(r'("(?:[^"\\]|\\.)*")|Infinity')
-
 
 def flatten_json(
     text: ColumnOrName, separator: str = "_", prefix: str = "", overrides: Mapping[str, Column] | None = None
@@ -32,13 +29,14 @@ def flatten_json(
 
     @F.arrow_udf("string")
     def flattened(texts: pa.Array, *override_values: pa.Array) -> pa.Array:
-        decode = json.JSONDecoder(object_pairs_hook=_in_order_of_last_use, parse_constant=_refuse_constant).decode
+        decode = json.JSONDecoder(object_pairs_hook=_in_order_of_last_use).decode
+        encode = json.JSONEncoder(separators=(",", ":"), check_circular=False).encode
 
         def flatten_one(body: str | None, *values: Any) -> str:
             try:
                 document = decode(body or "")
                 if isinstance(document, dict):
-                    return _encode(_leaves(document, separator, prefix) | dict(zip(override_names, values)))
+                    return encode(_leaves(document, separator, prefix) | dict(zip(override_names, values)))
             except (ValueError, RecursionError):
                 pass
             return "null"
@@ -49,18 +47,6 @@ def flatten_json(
     return flattened(text, *overrides.values())
 
 
-def _encode(leaves: dict[str, Any]) -> str:
-    """Python writes a number beyond floating point as ``Infinity``, which no JSON reader need accept."""
-    text = json.dumps(leaves, separators=(",", ":"), check_circular=False)
-    if "Infinity" not in text:
-        return text
-    return _STRING_OR_INFINITY.sub(lambda found: found[1] or "1e999", text)
-
-
-def _refuse_constant(name: str) -> NoReturn:
-    raise ValueError(f"{name} is not JSON")
-
-
 def _in_order_of_last_use(pairs: list[tuple[str, Any]]) -> dict[str, Any]:
     members = dict(pairs)
     if len(members) == len(pairs):

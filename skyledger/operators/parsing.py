@@ -18,11 +18,10 @@ from skyledger.functions.text import stripped
 _END_MARKER = "_end_of_json_text"
 _MISSPELLED = "[^a-z0-9_]"
 _TEXT_MEMBERS = MapType(StringType(), StringType())
-_STANDARD_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "flawed",
-}
+_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "flawed"}
+
+# Standard JSON lacks these numbers, but Python's encoder writes them, and they must not cost a whole reading.
+_BARE_NON_FINITE = r"([:,\[])\s*(?:NaN|-?Infinity)"
 
 # What the first character of a value says about its type; every other character starts a number.
 _TYPE_BY_INITIAL = {" ": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
@@ -66,7 +65,7 @@ def json_shapes(rows: DataFrame, text: ColumnOrName) -> DataFrame:
     spaced = F.replace(F.col("_source"), F.lit('"'), F.lit('" '))
     parsed = _with_object(rows.withColumn("_source", as_column(text)), spaced, _TEXT_MEMBERS)
     initials = F.transform(F.map_values("_object"), lambda value: F.substring(value, 1, 1))
-    shape = F.struct(F.json_object_keys("_source").alias("keys"), F.array_join(initials, "", "n").alias("types"))
+    shape = F.struct(_keys("_source").alias("keys"), F.array_join(initials, "", "n").alias("types"))
     only_objects = F.explode(F.when(F.col("_object").isNotNull(), F.array(shape)))
     return parsed.select(*map(quoted, rows.columns), only_objects.alias("shape"))
 
@@ -92,7 +91,7 @@ def normalize_keys(rows: DataFrame, text: ColumnOrName, into: str, usual_keys: C
     """
     well_spelled = [key for key in usual_keys if not re.search(_MISSPELLED, key)]
     keys = F.col("_keys")
-    keyed = rows.withColumn("_source", as_column(text)).withColumn("_keys", F.json_object_keys("_source"))
+    keyed = rows.withColumn("_source", as_column(text)).withColumn("_keys", _keys("_source"))
     unusual = F.array_except(keys, F.lit(well_spelled))
     to_respell = F.when(F.exists(unusual, lambda key: key.rlike(_MISSPELLED)), F.col("_source"))
     respelled = F.col("_object").isNotNull()
@@ -113,18 +112,30 @@ def _with_object(rows: DataFrame, text: Column, object_type: DataType) -> DataFr
     """Add ``_text``, its parse ``_frame``, and ``_object``, which is null unless the text is one object."""
     frame_schema = StructType().add("items", ArrayType(object_type)).add("flawed", StringType())
     framed = F.concat(F.lit('{"items":['), "_text", F.lit(f',{{"{_END_MARKER}":0}}]}}'))
-    items = F.col("_frame.items")
+    items, flawed = F.col("_frame.items"), F.col("_frame.flawed").isNotNull()
+
+    def parse(non_finite: bool) -> Column:
+        return F.from_json(framed, frame_schema, _OPTIONS | {"allowNonNumericNumbers": str(non_finite).lower()})
+
+    # The option that lets a bare NaN through takes a quoted one too, so it is used only where it is needed.
+    reparsed = F.when(flawed & F.col("_text").rlike(_BARE_NON_FINITE), parse(non_finite=True))
     reached_end = (F.size(items) == 2) & F.get(items, 1)[_END_MARKER].isNotNull()
-    # Spark carries on after a refused value, and may do so after broken syntax too. A second look at
-    # those few rows tells the two apart.
-    sound = F.col("_frame.flawed").isNull() | F.json_object_keys("_text").isNotNull()
+    # Spark carries on after a refused value, and may do so after broken syntax too. A second look at those few
+    # rows tells the two apart.
+    sound = ~flawed | F.json_object_keys(F.regexp_replace("_text", _BARE_NON_FINITE, "$1 0")).isNotNull()
     return (
         rows.withColumn("_text", text)
-        .withColumn("_frame", F.from_json(framed, frame_schema, _STANDARD_JSON))
+        .withColumn("_frame", parse(non_finite=False))
+        .withColumn("_frame", reparsed.otherwise(F.col("_frame")))
         .withColumn("_object", F.when(reached_end & sound, F.get(items, 0)))
     )
 
 
+def _keys(text: str) -> Column:
+    """An object's top-level keys in order. The quick way gives up at a bare NaN."""
+    return F.coalesce(F.json_object_keys(text), F.map_keys(F.from_json(text, _TEXT_MEMBERS)))
+
+
 def _status(telling_fields: Collection[str]) -> Column:
     unmatched = F.expr(" AND ".join(f"_object.{quoted(name)} IS NULL" for name in telling_fields) or "false")
     nothing = F.coalesce(stripped("_text"), F.lit("null")) == "null"
@@ -141,12 +152,13 @@ def _normal_spelling(key: Column) -> Column:
 
 
 def _json_values(text: str, members: str) -> Column:
-    """The values of an object as JSON text: Spark hands strings back bare, so they are quoted again."""
+    """The values of an object as JSON text: Spark hands strings back bare and NaN quoted, which is undone."""
     spaced = F.from_json(F.replace(F.col(text), F.lit('"'), F.lit('" ')), _TEXT_MEMBERS)
 
     def as_json(value: Column, marked: Column) -> Column:
         quoted_again = F.btrim(F.to_json(F.array(value)), F.lit("[]"))
-        return F.when(marked.startswith(" "), quoted_again).otherwise(F.coalesce(value, F.lit("null")))
+        unquoted = F.coalesce(F.btrim(value, F.lit('"')), F.lit("null"))
+        return F.when(marked.startswith(" "), quoted_again).otherwise(unquoted)
 
     return F.zip_with(F.map_values(members), F.map_values(spaced), as_json)
 

@@ -7,18 +7,15 @@ from skyledger.jobs import job
 from skyledger.observations import DEFAULT_AS_OF
 from skyledger.plans.feed.producer import publish_responses
 from skyledger.plans.reports.headline import average_temperature_by_country
-from skyledger.sources.catalog import CatalogTable
 from skyledger.sources.datasets import read_responses
 from skyledger.sources.tables import VersionedTable
 from skyledger.sources.topics import FolderTopic, Topic
-from skyledger.streaming.ingest import start_ingest
+from skyledger.streaming.ingest import Table, start_ingest
 from skyledger.streaming.runner import StreamRun
 from skyledger.workspace import output_folder
 
 
-def publish_and_ingest(
-    responses: DataFrame, topic: Topic, table: VersionedTable | CatalogTable, checkpoint: str
-) -> DataFrame:
+def publish_and_ingest(responses: DataFrame, topic: Topic, table: Table, checkpoint: str) -> DataFrame:
     """Publish the replies, ingest whatever the topic has that is new, and read the table."""
     publish_responses(responses, topic)
     messages = topic.read_stream(responses.sparkSession, checkpoint)

@@ -74,13 +74,11 @@ def produce_observations(spark: SparkSession, data_dir: str, output_dir: str | N
     folder = output_folder(spark, output_dir)
     topic, receipts = FolderTopic(f"{folder}/topic"), VersionedTable(spark, f"{folder}/receipts")
     delivered = publish_responses(read_responses(spark, data_dir), topic, receipts)
-    payload = F.col("msg_value").cast("string")
-    return delivered.select(
-        "request_id",
-        "topic",
-        payload.alias("payload"),
-        F.coalesce(F.array_size(F.json_object_keys(payload)), F.lit(0)).alias("field_count"),
-        F.get_json_object(payload, f"$.{STAMP}").alias("stamp"),
+    return (
+        delivered.withColumn("payload", F.col("msg_value").cast("string"))
+        .withColumn("fields", F.from_json("payload", "map<string, string>"))
+        .withColumns({"field_count": F.greatest(F.size("fields"), F.lit(0)), "stamp": F.col("fields")[STAMP]})
+        .select("request_id", "topic", "payload", "field_count", "stamp")
     )
 
 

@@ -88,7 +88,6 @@ class ReadOnlySql:
         schema = StructType([*struct_of(sql_text=STRING, status=STRING, error=STRING), *measured])
         spark = statements.sparkSession
 
-        @inheritable_thread_target(spark)
         def attempt(text: str) -> dict[str, Any]:
             try:
                 with self._cancelled_after(timeout_seconds):
@@ -102,7 +101,9 @@ class ReadOnlySql:
         texts = (row.sql_text for row in statements.select("sql_text").dropna().distinct().toLocalIterator())
         with ThreadPoolExecutor(at_once) as threads:
             while chunk := list(islice(texts, _STATEMENTS_PER_CHUNK)):
-                outcomes = pa.Table.from_pylist(list(threads.map(attempt, chunk)), to_arrow_schema(schema))
+                # Wrapped anew for each statement, because one wrapper shares its job properties among its calls.
+                started = [threads.submit(inheritable_thread_target(spark)(attempt), text) for text in chunk]
+                outcomes = pa.Table.from_pylist([run.result() for run in started], to_arrow_schema(schema))
                 spark.createDataFrame(outcomes, schema).coalesce(1).write.mode("append").parquet(path)
         return spark.read.schema(schema).parquet(path)
 

@@ -12,6 +12,7 @@ from skyledger.observations import DEFAULT_AS_OF, OBS_DATE, is_identified, obs_d
 from skyledger.operators.ranking import top_ranks
 from skyledger.schema import COUNTRY, EPOCH, GUST, PLACE, PM25, PRECIP, SKY, TEMP
 from skyledger.sources.datasets import read_weather
+from skyledger.workspace import materialize
 
 _HAZARDOUS_SKIES = ("fog", "snow", "thunder")
 
@@ -40,7 +41,7 @@ def worst_air(weather: DataFrame, as_of: int, places: int, span: int = DAY) -> D
 
 def warmest_places(weather: DataFrame, ranks: int) -> DataFrame:
     """Each country's warmest places per UTC day. Tied places share a rank and all appear."""
-    daily = (
+    daily = materialize(
         weather.where(is_identified() & is_finite(TEMP))
         .groupBy(*PLACE, obs_date())
         .agg(F.max(TEMP).alias("max_temp_c"))

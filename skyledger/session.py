@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs. Every job also runs in a session of your own."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -23,3 +24,17 @@ def build_session(
         if name not in chosen:
             spark.conf.set(name, value)
     return spark
+
+
+@contextmanager
+def overriding(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Change a setting for a moment. A stream that is started meanwhile keeps the changed value."""
+    before = spark.conf.getAll.get(name)
+    spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)

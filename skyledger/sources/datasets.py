@@ -9,6 +9,7 @@ from skyledger.schema import BIGINT, DOUBLE, ENVELOPE_SCHEMA, INT, STRING, WEATH
 from skyledger.sources.tables import VersionedTable
 
 _INSTANT = TimestampType()
+_BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
 # Declared schemas spare Spark a job per read, and a stream needs one in any case.
 SCHEMAS = {
@@ -90,7 +91,12 @@ def stream_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options: object) -> DataFrame:
-    """Follow a folder of Parquet files, or read a single file, as a stream."""
+    """Follow a folder of Parquet files, or read a single file, as a stream.
+
+    A large backlog is taken in batches sized to the cluster, so a restart has little work to do again.
+    """
+    if "maxFilesPerTrigger" not in options:
+        options.setdefault("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
     parent, _, name = str(path).rstrip("/").rpartition("/")
     # The file source accepts a lone file only when it is given as a pattern.
     pattern = f"{parent}/{{{name}}}" if parent else path

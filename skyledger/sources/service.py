@@ -6,7 +6,7 @@ call itself, and error texts are masked before anyone sees them.
 
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import KW_ONLY, dataclass, field
 from datetime import UTC, datetime
 from functools import partial
@@ -53,18 +53,18 @@ class WeatherService(ABC):
     url_template: str
     token: str = field(repr=False)
 
-    def fetch(self, locations: DataFrame, poll_round: int | None = None) -> DataFrame:
-        """Ask once for each ``location_id`` by its ``search_text``.
+    def fetch(self, locations: DataFrame, polls: Sequence[int] = ()) -> DataFrame:
+        """Ask once for each ``location_id`` by its ``search_text``, or once in each of the numbered ``polls``.
 
         Every location gets a row with its ``url``, ``request_id``, ``fetched_at``, ``elapsed_ms``, and
         either ``http_status`` and ``body`` or else a ``failure``.
         """
         url = fill_template(self.url_template, token=MASK, query=percent_encode("search_text"))
-        requests = locations.select("location_id", F.lit(poll_round).cast("int").alias("poll_round"), url.alias("url"))
-        return self._call(requests, poll_round)
+        poll_round = F.explode_outer(F.lit(list(polls)).cast("array<int>"))
+        return self._call(locations.select("location_id", poll_round.alias("poll_round"), url.alias("url")), polls)
 
     @abstractmethod
-    def _call(self, requests: DataFrame, poll_round: int | None) -> DataFrame:
+    def _call(self, requests: DataFrame, polls: Sequence[int]) -> DataFrame:
         """The requests with ``request_id`` and the outcome columns added, and the token masked."""
 
 
@@ -82,7 +82,7 @@ class LiveService(WeatherService):
     connections_per_task: int = 4
     pause_seconds: float = 0
 
-    def _call(self, requests: DataFrame, poll_round: int | None) -> DataFrame:
+    def _call(self, requests: DataFrame, polls: Sequence[int]) -> DataFrame:
         outcome = StructType([SCHEMAS["api_responses"][name] for name in _OUTCOME_COLUMNS])
         get = partial(_get, transport=self.transport, token=self.token, pause_seconds=self.pause_seconds)
         replies = call_for_each(requests, "url", get, outcome, self.tasks, self.connections_per_task)
@@ -91,13 +91,16 @@ class LiveService(WeatherService):
 
 def _get(masked_url: str, transport: Transport, token: str, pause_seconds: float) -> dict[str, Any]:
     escaped_token = quote(token, safe="")
+
+    def masked(text: str) -> str:
+        return text.replace(escaped_token, MASK).replace(token, MASK) if text and token else text
+
     started = time.monotonic()
     try:
         status, body = transport(masked_url.replace(MASK, escaped_token))
-        outcome = {"http_status": status, "body": body}
+        outcome = {"http_status": status, "body": body if status == 200 else masked(body)}
     except Exception as error:
-        failure = f"{type(error).__name__}: {error}"
-        outcome = {"failure": failure.replace(escaped_token, MASK).replace(token, MASK) if token else failure}
+        outcome = {"failure": masked(f"{type(error).__name__}: {error}")}
     outcome |= {"fetched_at": datetime.now(UTC), "elapsed_ms": round((time.monotonic() - started) * 1000)}
     time.sleep(pause_seconds)
     return outcome
@@ -105,7 +108,7 @@ def _get(masked_url: str, transport: Transport, token: str, pause_seconds: float
 
 @dataclass(frozen=True)
 class RecordedService(WeatherService):
-    """Answers from a table of recorded calls: with a location's first call, in the round if one is named.
+    """Answers from a table of recorded calls: with a location's first call, overall or in each poll.
 
     The recording grows with the poll list, so it is joined and never loaded into a task.
     """
@@ -115,10 +118,10 @@ class RecordedService(WeatherService):
     url_template: str = RECORDED_URL_TEMPLATE
     token: str = field(default=RECORDED_TOKEN, repr=False)
 
-    def _call(self, requests: DataFrame, poll_round: int | None) -> DataFrame:
-        calls = self.calls if poll_round is None else self.calls.where(F.col("poll_round") == poll_round)
-        outcomes = calls.select("location_id", "request_id", *_OUTCOME_COLUMNS)
-        replies = first_rows(outcomes, ["location_id"], ["request_id"])
+    def _call(self, requests: DataFrame, polls: Sequence[int]) -> DataFrame:
+        keys = ["location_id", "poll_round"] if polls else ["location_id"]
+        calls = self.calls.where(F.col("poll_round").isin(*polls)) if polls else self.calls
+        replies = first_rows(calls.select(*keys, "request_id", *_OUTCOME_COLUMNS), keys, ["request_id"])
         masked = F.replace("failure", F.lit(self.token), F.lit(MASK))
         failure = F.when(F.col("request_id").isNull(), "no response").otherwise(masked)
-        return requests.join(replies, "location_id", "left").withColumn("failure", failure)
+        return requests.join(replies, keys, "left").withColumn("failure", failure)

@@ -8,8 +8,9 @@ from typing import Literal, Protocol
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from skyledger.files import Folder
 from skyledger.functions.numbers import floor_div
@@ -41,6 +42,9 @@ _KAFKA_COLUMNS = {
     "timestampType": "record_time_type",
 }
 
+# How much of a backlog goes into one batch.
+_MESSAGES_PER_CORE = 1_000_000
+
 # monotonically_increasing_id counts a task's rows in its lower 33 bits.
 _ROWS_PER_TASK = 1 << 33
 
@@ -82,10 +86,11 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **KAFKA_PRODUCER_OPTIONS, **self.options}
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return _as_envelopes(spark.read.format(self.connector).options(**self.source_options()).load())
+        return _as_envelopes(self._load(spark, spark.read))
 
     def read_stream(self, spark: SparkSession, checkpoint: str, start: Start = "earliest") -> DataFrame:
-        return _as_envelopes(spark.readStream.format(self.connector).options(**self.source_options(start)).load())
+        batch_size = _MESSAGES_PER_CORE * spark.sparkContext.defaultParallelism
+        return _as_envelopes(self._load(spark, spark.readStream, start, maxOffsetsPerTrigger=batch_size))
 
     def publish(self, messages: DataFrame) -> DataFrame:
         """Spark's sink reports no offsets, so each message carries a header by which it is found again."""
@@ -96,16 +101,19 @@ class KafkaTopic:
         header = F.struct(F.lit(sending).alias("key"), message_id.alias("value"))
         records = messages.select(F.col("msg_value").alias("value"), F.array(header).alias("headers"))
         records.write.format(self.connector).options(**self.sink_options()).mode("append").save()
-        recent = (
-            messages.sparkSession.read.format(self.connector)
-            .options(**self.source_options(), includeHeaders="true")
-            .options(startingTimestamp=since_ms, startingOffsetsByTimestampStrategy="latest")
-            .load()
-        )
+        since = {"startingTimestamp": since_ms, "startingOffsetsByTimestampStrategy": "latest"}
+        recent = self._load(messages.sparkSession, messages.sparkSession.read, includeHeaders=True, **since)
         ours = F.get(F.filter("headers", lambda item: item["key"] == sending), 0)["value"]
         found = recent.where(ours.isNotNull()).withColumn("message_id", ours.cast("string").cast("long"))
         return _as_envelopes(found, "message_id")
 
+    def _load(
+        self, spark: SparkSession, reader: DataFrameReader | DataStreamReader, start: Start = "earliest", **more: object
+    ) -> DataFrame:
+        """``minPartitions`` has Spark split a busy partition over several tasks."""
+        options = {"minPartitions": spark.sparkContext.defaultParallelism, **more, **self.source_options(start)}
+        return reader.format(self.connector).options(**options).load()
+
 
 def _as_envelopes(records: DataFrame, *also: str) -> DataFrame:
     return records.withColumnsRenamed(_KAFKA_COLUMNS).select(*ENVELOPE_SCHEMA.names, *also)

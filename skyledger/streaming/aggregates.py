@@ -100,7 +100,8 @@ def start_feed_health(
         .withColumn("alert", F.col("bad_count") * 100 > F.col("message_count") * alert_percent)
         .withColumn("window_date", epoch_date("window_start"))
     )
-    return start_upserts(health, ["window_start"], table.create_if_absent(health.schema, "window_date"), run)
+    table.create_if_absent(health.schema, "window_date")
+    return start_upserts(health, ["window_start"], table, run, state_partitions=2)
 
 
 @job

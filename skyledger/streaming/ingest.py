@@ -26,6 +26,8 @@ from skyledger.sources.topics import Topic
 from skyledger.streaming.runner import CheckpointMismatchError, StreamRun, drain_into_table, start_batches
 from skyledger.workspace import output_folder
 
+Table = VersionedTable | CatalogTable
+
 # A table that also says which message each row came from, and when the sender made it.
 TRACED_SCHEMA = StructType(
     [*(ENVELOPE_SCHEMA[name] for name in POSITION), *struct_of(event_time=TimestampType()), *WEATHER_SCHEMA]
@@ -37,7 +39,7 @@ _FILE_FORMATS = ("avro", "csv", "json", "orc", "parquet")
 
 def start_ingest(
     messages: DataFrame,
-    table: VersionedTable | CatalogTable,
+    table: Table,
     run: StreamRun,
     payload_schema: StructType = WEATHER_SCHEMA,
     table_schema: StructType | None = None,
@@ -53,7 +55,7 @@ def start_ingest(
     return start_append(rows, table.create_if_absent(table_schema or payload_schema), run)
 
 
-def start_append(rows: DataFrame, table: VersionedTable | CatalogTable, run: StreamRun) -> StreamingQuery:
+def start_append(rows: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
     """Append a stream to an existing table, each batch wholly or not at all."""
     if isinstance(table, VersionedTable):
         return start_batches(conform(rows, table.manifest().schema), [table], table.append, run)
@@ -77,7 +79,7 @@ def _check_catalog_pairing(table: CatalogTable, has_rows: bool, run: StreamRun)
         raise CheckpointMismatchError(f"{table.name} holds rows that did not come from {run.checkpoint}.")
 
 
-def start_normalized_ingest(messages: DataFrame, table: VersionedTable | CatalogTable, run: StreamRun) -> StreamingQuery:
+def start_normalized_ingest(messages: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
     """The ingest, after respelling payload keys whose hyphens or capitals would make them miss a column."""
     respelled = normalize_keys(messages, decode_utf8("msg_value"), into="payload", usual_keys=WEATHER_SCHEMA.names)
     rows = parse_json(respelled, "payload", WEATHER_SCHEMA).withColumn("event_time", F.col("record_time"))

@@ -14,7 +14,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.files import Folder
 from skyledger.jobs import job
-from skyledger.operators.joins import union_all
 from skyledger.plans.feed.producer import publish_responses
 from skyledger.sources.datasets import SCHEMAS, read_table
 from skyledger.sources.service import RecordedService, WeatherService
@@ -59,8 +58,8 @@ def start_polling(
     table.create_if_absent(SCHEMAS["api_responses"])
 
     def poll(due: DataFrame, load: LoadId) -> None:
-        replies = [service.fetch(locations, row.poll_round) for row in due.collect()]
-        landed = table.stage(union_all(replies)) if replies else []
+        numbers = [row.poll_round for row in due.collect()]
+        landed = table.stage(service.fetch(locations, numbers)) if numbers else []
         if topic:
             publish_responses(table.read_staged(landed), topic)
         table.publish(landed, load)

@@ -17,8 +17,8 @@ from skyledger.streaming.runner import StreamRun, drain_into_table, start_batche
 
 # Offsets rise with time, so a batch touches few blocks of the table. Block numbers wrap around, which
 # bounds the number of folders.
-_OFFSETS_PER_BLOCK = 1 << 20
-_BLOCKS = 1024
+_OFFSETS_PER_BLOCK = 1 << 22
+_BLOCKS = 2048
 
 
 def start_receipt_matching(

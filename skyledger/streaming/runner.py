@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skyledger.files import Folder
 from skyledger.operators.joins import join_on
+from skyledger.session import overriding
 from skyledger.sources.tables import LoadId, VersionedTable
 from skyledger.workspace import output_folder, scratch_scope
 
@@ -82,15 +83,26 @@ def start_batches(
     return run.writer(stream, output_mode).foreachBatch(on_batch).start()
 
 
-def start_upserts(aggregate: DataFrame, keys: Sequence[str], table: VersionedTable, run: StreamRun) -> StreamingQuery:
-    """Keep a table equal to a streaming aggregate by replacing the groups that each batch changes."""
+def start_upserts(
+    aggregate: DataFrame, keys: Sequence[str], table: VersionedTable, run: StreamRun, state_partitions: int
+) -> StreamingQuery:
+    """Keep a table equal to a streaming aggregate by replacing the groups that each batch changes.
+
+    Spark writes a file per state partition and batch, so their number should follow from the number of groups
+    and not from the size of the input. It is fixed when the checkpoint is first used.
+    """
 
     def replace_changed(stored: DataFrame, changed: DataFrame) -> DataFrame:
         return join_on(stored, changed.select(*keys), keys, "anti").unionByName(changed)
 
-    return start_batches(
-        aggregate, [table], lambda changed, load: table.merge(changed, replace_changed, load), run, "update"
-    )
+    def store_batch(changed: DataFrame, load: LoadId) -> None:
+        if table.manifest().folders:
+            table.merge(changed, replace_changed, load)
+        else:
+            table.append(changed, load)
+
+    with overriding(aggregate.sparkSession, "spark.sql.shuffle.partitions", state_partitions):
+        return start_batches(aggregate, [table], store_batch, run, "update")
 
 
 def drain_into_table(

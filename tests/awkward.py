@@ -155,7 +155,7 @@ def _messages(chance: random.Random, weather: list[dict]) -> list[dict]:
         if chance.random() < 0.12:
             text = chance.choice([*_BAD_PAYLOADS, text[: chance.randrange(len(text))], text + b" x", text + text])
         sent = row[EPOCH] + chance.choice([0, 0, 0, 0.000001, -30.5, 3600, 3601, 9000])
-        rows.append(message(number // 3 * 20_000, text, sent, partition=number % 3))
+        rows.append(message(number // 3 * 80_000, text, sent, partition=number % 3))
     return [*rows, message(5, b"null", DEFAULT_AS_OF + 13 * 3600, partition=9) | {"topic": "other"}]
 
 

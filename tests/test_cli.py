@@ -19,8 +19,8 @@ def run(spark, capsys):
 def test_poll_ingest_and_ask(run, tmp_path, monkeypatch):
     monkeypatch.setenv(TOKEN_VARIABLE, TOKEN)
     run(
-        f"poll --location Lima Oslo Atlantis --url-template {URL_TEMPLATE} --once --tasks 1 --replies {tmp_path}/replies",
-        *f"--checkpoint {tmp_path}/polling --destination {tmp_path}/topic".split(),
+        f"poll --location Lima Oslo Atlantis --url-template {URL_TEMPLATE} --once --tasks 1",
+        *f"--replies {tmp_path}/replies --checkpoint {tmp_path}/polling --destination {tmp_path}/topic".split(),
         "--transport=tests.test_service:pretend_transport",
     )
     assert "msg_offset" in run(f"produce --source {tmp_path}/replies --destination {tmp_path}/topic")

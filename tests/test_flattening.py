@@ -21,10 +21,10 @@ CASES = {
     '{"a":{"x-y":1,"p.q":2,"":3}}': '{"a_x-y":1,"a_p.q":2,"a_":3}',
     '{"":{"":{"b":1}}}': '{"b":1}',
     '{"big":123456789012345678901234567890}': '{"big":123456789012345678901234567890}',
-    '{"far":-1e999,"word":"Infinity"}': '{"far":-1e999,"word":"Infinity"}',
+    '{"far":-1e999,"a":{"b":NaN}}': '{"far":-Infinity,"a_b":NaN}',
     '{"k":' * 300 + "1" + "}" * 300: '{"' + "_".join("k" * 300) + '":1}',
     "{}": "{}",
-    **dict.fromkeys(["[1]", "null", "7", "", '{"a":', '{"a":1}x', '{"a":NaN}', None], "null"),
+    **dict.fromkeys(["[1]", "null", "7", "", '{"a":', '{"a":1}x', None], "null"),
 }
 
 

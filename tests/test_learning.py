@@ -40,15 +40,17 @@ def test_the_temperature_forecast_beats_no_change(spark, recorded_dir):
 
 def test_the_rain_forecast_ranks_wet_hours_above_dry_ones(spark, recorded_dir):
     forecast = predict_rain(spark, recorded_dir)
-    assert_same_rows(forecast.drop("rain_probability"), hours_with_outcomes(recorded_dir, PRECIP, f"max({PRECIP}) > 0", 2))
-    wet, dry = (forecast.where(outcome).toPandas().rain_probability.to_numpy() for outcome in ("wet_later", "!wet_later"))
+    hours = hours_with_outcomes(recorded_dir, PRECIP, f"max({PRECIP}) > 0", 2)
+    assert_same_rows(forecast.drop("rain_probability"), hours)
+    wet, dry = (forecast.where(later).toPandas().rain_probability.to_numpy() for later in ("wet_later", "!wet_later"))
     assert (wet[:, None] > dry).mean() >= 0.78
 
 
 def test_the_particle_estimate_beats_the_mean(spark, recorded_dir):
     scored = estimate_pm25(spark, recorded_dir).toPandas()
     assert scored.measured_pm2_5.isna().any() and (scored.estimated_pm2_5 >= 0).all()
-    ((mean,),) = sql_rows(recorded_dir, f"SELECT avg({PM25}) FROM weather WHERE {PM25} >= 0 AND {EPOCH} < {DEFAULT_CUTOFF}")
+    training_mean = f"SELECT avg({PM25}) FROM weather WHERE {PM25} >= 0 AND {EPOCH} < {DEFAULT_CUTOFF}"
+    ((mean,),) = sql_rows(recorded_dir, training_mean)
     error = (scored.estimated_pm2_5 - scored.measured_pm2_5).abs().mean()
     assert error <= 0.4 * (scored.measured_pm2_5 - mean).abs().mean()
 
@@ -64,7 +66,8 @@ def test_later_hours_do_not_change_a_forecast(spark, awkward_dir, forecast):
 
 def test_the_particle_estimate_does_not_look_at_the_reading_or_its_index(spark, awkward_dir):
     weather = read_weather(spark, awkward_dir)
-    hidden = {name: F.when(F.col(EPOCH) < DEFAULT_CUTOFF, F.col(name)) for name in (PM25, "current_air_quality_us_epa_index")}
+    telling = (PM25, "current_air_quality_us_epa_index", "current_air_quality_gb_defra_index")
+    hidden = {name: F.when(F.col(EPOCH) < DEFAULT_CUTOFF, F.col(name)) for name in telling}
     seen, unseen = (estimate_fine_particles(rows, DEFAULT_CUTOFF) for rows in (weather, weather.withColumns(hidden)))
     assert_same_rows(seen.drop("measured_pm2_5"), unseen.drop("measured_pm2_5"))
     assert np.isfinite(seen.toPandas().estimated_pm2_5).all()

@@ -1,6 +1,7 @@
 """Reading JSON text. The broken payloads here are made up for the tests."""
 
 import json
+import math
 
 import pytest
 from hypothesis import given, settings
@@ -20,6 +21,8 @@ CASES = {
     ' \n{"a": 1, "other": {"a": 2}}\t': ("ok", 1, None, None),
     '{"A": 1, "s": [1, 2]}': ("ok", None, None, "[1,2]"),
     '{"a": 1, "a": 2}': ("ok", 2, None, None),
+    '{"a": 1, "d": -Infinity, "other": [NaN]}': ("ok", 1, -math.inf, None),
+    '{"a": NaN, "d": Infinity}': ("partial", None, math.inf, None),
     '{"a": 1.5, "d": 2.5, "s": "x"}': ("partial", None, 2.5, "x"),
     '{"a": "7", "d": "2.5", "s": 5}': ("partial", None, None, "5"),
     '{"a": 3000000000, "d": 1}': ("partial", None, 1.0, None),
@@ -34,7 +37,7 @@ CASES = {
     '{"a": 1},{"a": 2}': ("malformed", *NOTHING),
     '{"a": 1}]}': ("malformed", *NOTHING),
     '{"s": [1, tru], "a": 1}': ("malformed", *NOTHING),
-    '{"a": 1, "d": NaN}': ("malformed", *NOTHING),
+    '{"a": 1, "d": NaN} x': ("malformed", *NOTHING),
     "{'a': 1}": ("malformed", *NOTHING),
     '[{"a": 1}]': ("malformed", *NOTHING),
     "42": ("malformed", *NOTHING),
@@ -80,7 +83,7 @@ def test_parsing_undoes_encoding(spark, rows):
 
 
 def test_shapes_tell_strings_from_what_they_spell(spark):
-    document = '{"a": "1", "b": 1, "c": "{}", "d": {}, "e": [], "f": "", "g": null, "h\\"": false, "b": "x", "i": -2}'
+    document = '{"a": "1", "b": 1, "c": "{}", "d": {}, "e": [], "f": "", "g": null, "h\\"": false, "b": "x", "i": NaN}'
     shapes = json_shapes(texts(spark, [document, "{}", "[1]", '{"a": 1} x', None]), "text")
     assert shapes.count() == 2
     assert sorted(shapes.select(F.inline(shape_members(F.col("shape")))).collect()) == [
@@ -103,6 +106,7 @@ def test_shapes_tell_strings_from_what_they_spell(spark):
         ('{"A": 1, "A": 2, "a": null}', {"a": None}, 1),
         ('{"É-😀.K": 1.0, "s": "[\\"\\\\]"}', {"____k": 1.0, "s": '["\\]'}, 1),
         ('{"N": {"Kept-As": ["Is"]}, "n-2": "7"}', {"n": {"Kept-As": ["Is"]}, "n_2": "7"}, 2),
+        ('{"A": NaN}', {"a": math.nan}, 1),
         ('{"clean": {"Inner": 1}}', {"clean": {"Inner": 1}}, 0),
     ],
 )

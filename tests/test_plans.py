@@ -39,7 +39,7 @@ def test_the_everyday_questions_read_only_their_days_and_columns(spark, awkward_
     assert set(re.findall(r"(\w+):", re.search("ReadSchema: (.*)", plan)[1])) == columns
 
 
-def test_parsing_happens_once_without_shuffle_or_python(spark, awkward_dir, plan_of):
+def test_parsing_is_not_repeated_by_filters_and_needs_no_shuffle_or_python(spark, awkward_dir, plan_of):
     messages = read_messages(spark, awkward_dir)
     for rows in (
         identified_messages(messages),
@@ -47,7 +47,8 @@ def test_parsing_happens_once_without_shuffle_or_python(spark, awkward_dir, plan
         flatten_known_schema(spark, awkward_dir).where(f"{TEMP} > 0"),
     ):
         plan = plan_of(rows)
-        assert plan.count("from_json(") == 1
+        assert plan.count("(allowNonNumericNumbers,false)") == plan.count("(allowNonNumericNumbers,true)") == 1
+        assert not re.search(r"Condition : .*from_json", plan)
         assert "Exchange" not in plan and "Python" not in plan
 
 

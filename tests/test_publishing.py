@@ -29,7 +29,7 @@ def test_every_reply_is_published_flat_and_stamped(spark, request, archive):
     leaves = {request_id: {} for request_id, _ in stamps}
     for request_id, name, value in sql_rows(data_dir, "SELECT request_id, field_name, value FROM $response_leaves"):
         leaves[request_id][name] = json.loads(value)
-    payloads = [(request_id, stamp and leaves[request_id] | {"timestamp": stamp}, stamp) for request_id, stamp in stamps]
+    payloads = [(key, stamp and leaves[key] | {"timestamp": stamp}, stamp) for key, stamp in stamps]
     published = produce_observations(spark, data_dir).collect()
     assert_same_rows(
         [(*row[:2], json.dumps(json.loads(row.payload), sort_keys=True), *row[3:]) for row in published],

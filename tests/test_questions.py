@@ -53,6 +53,7 @@ def test_only_single_queries_on_the_given_view_run(spark, weather, tmp_path):
             "WITH secret AS (SELECT * FROM weather) SELECT * FROM secret WHERE id > (SELECT min(id) FROM weather)",
             "(SELECT id FROM weather) EXCEPT (VALUES (1), (2)) UNION SELECT explode(array(1))",
             "FROM weather SELECT id, id",
+            "SELECT NULL, make_interval(1), max(id) FROM weather GROUP BY note HAVING false",
         ],
         "rejected": [
             "DROP VIEW weather",
@@ -82,14 +83,14 @@ def test_only_single_queries_on_the_given_view_run(spark, weather, tmp_path):
     pairs = [(text, status) for status, texts in expected.items() for text in texts]
     outcomes = run_statements(spark.createDataFrame(pairs, "sql_text string, expected string"), weather)
     assert_same_rows(outcomes.select("sql_text", "status"), pairs)
-    assert outcomes.where("(status = 'ran') <> (error IS NULL)").isEmpty()
+    assert outcomes.where("(status = 'ran') <> (error IS NULL AND row_count IS NOT NULL)").isEmpty()
     assert spark.table("secret").count() == 30
     assert not (tmp_path / "touched").exists() and not spark.catalog.tableExists("weather")
 
 
 def test_a_statement_that_outlasts_its_time_fails_alone(spark, weather):
-    texts = [("SELECT sum(hash(id)) FROM range(100000000000000, 200000000000000, 1, 1)",), ("SELECT 1",)]
-    outcomes = run_statements(spark.createDataFrame(texts, "sql_text string"), weather, timeout_seconds=5)
+    texts = [("SELECT max(hash(id)) FROM range(0, 20000000000, 1, 1)",), ("SELECT 1",)]
+    outcomes = run_statements(spark.createDataFrame(texts, "sql_text string"), weather, timeout_seconds=4)
     assert_same_rows(outcomes.select("status", "row_count"), [("failed", None), ("ran", 1)])
 
 

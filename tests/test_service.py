@@ -26,7 +26,7 @@ def pretend_transport(url):
     if asked["q"] == "Atlantis":
         raise TimeoutError(f"no reply from {url} for key {asked['key']}")
     if asked["key"] != TOKEN or asked["q"] == "Nowhere":
-        return 400, '{"error": {"code": 1}}'
+        return 400, json.dumps({"error": {"request": url}})
     return 200, json.dumps({"location": {"name": asked["q"]}})
 
 
@@ -35,7 +35,8 @@ LIVE = LiveService(url_template=URL_TEMPLATE, token=TOKEN, transport=pretend_tra
 
 @pytest.fixture
 def locations(spark):
-    return spark.createDataFrame(enumerate([" A&B *** é", "Nowhere", "Atlantis"]), "location_id long, search_text string")
+    texts = [" A&B *** é", "Nowhere", "Atlantis"]
+    return spark.createDataFrame(enumerate(texts), "location_id long, search_text string")
 
 
 def test_every_call_gives_a_row_and_none_shows_the_token(locations):

@@ -149,7 +149,8 @@ def test_catalog_settings_name_the_branch_and_keep_secrets_out_of_logs():
     settings = catalog.spark_settings()
     assert settings["spark.sql.catalog.lake.ref"] == "audit"
     assert settings["spark.sql.catalog.lake.warehouse"] == "s3a://lake/"
-    assert settings["spark.sql.catalog.lake.s3.endpoint"] == settings["spark.hadoop.fs.s3a.endpoint"] == storage.endpoint
+    assert settings["spark.sql.catalog.lake.s3.endpoint"] == storage.endpoint
+    assert settings["spark.hadoop.fs.s3a.endpoint"] == storage.endpoint
     assert settings["spark.hadoop.fs.s3a.secret.key"] == "made-up-secret"
     assert "made-up" not in repr(catalog)
     assert not any("s3" in name for name in BranchCatalog("http://catalog.invalid", "hdfs:/lake").spark_settings())
