@@ -23,6 +23,16 @@ def percentile_position(percent: int) -> Position:
     return lambda size: floor_div(size * percent + 99, 100)
 
 
+def lower_middle(size: Column) -> Column:
+    """The middle position, or the first of the two."""
+    return floor_div(size + 1, 2)
+
+
+def upper_middle(size: Column) -> Column:
+    """The middle position, or the second of the two."""
+    return floor_div(size, 2) + 1
+
+
 def with_running_total(
     rows: DataFrame, keys: Sequence[str], order: str, weight: Column, bucket: Column, into: str
 ) -> DataFrame:
@@ -57,11 +67,7 @@ def values_at(
 
 def medians(histogram: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:
     """Per group, its ``size`` and exact ``median``: the middle value, or the mean of the two middle ones."""
-    middle: dict[str, Position] = {
-        "lower": lambda size: floor_div(size + 1, 2),
-        "upper": lambda size: floor_div(size, 2) + 1,
-    }
-    found = values_at(histogram, keys, value, weight, middle)
+    found = values_at(histogram, keys, value, weight, {"lower": lower_middle, "upper": upper_middle})
     return found.select(*keys, "size", (F.col("lower") / 2 + F.col("upper") / 2).alias("median"))
 
 

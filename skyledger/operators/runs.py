@@ -21,9 +21,9 @@ class Runs:
         measures: Columns to summarise, each with an aggregate that can also merge its own results,
             such as ``sum``, ``min`` or ``max``.
         tie_breaker: A measure that orders rows of equal time.
-        slices: Lengths of time, ascending and each a multiple of the one before. Runs are found within
-            the shortest slices first, and only those that touch a slice's edge meet in the next larger
-            one. In the last step a key has at most two rows per longest slice.
+        slice_length: Runs are found within slices of this much time, and only those that touch a slice's edge
+            meet afterwards: at most two rows per key and slice. That suits rows of distinct times. Where any
+            number may share a moment, give None to cut slices of equal row count, for one more shuffle.
     """
 
     keys: Sequence[str]
@@ -31,7 +31,7 @@ class Runs:
     max_gap: int | None = None
     measures: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
     tie_breaker: str | None = None
-    slices: Sequence[int] = (DAY,)
+    slice_length: int | None = DAY
 
     def find(self, rows: DataFrame, time: str, keep: Column | None = None) -> DataFrame:
         """One row per maximal run that satisfies ``keep``; ``time`` is a whole number and never null.
@@ -49,21 +49,25 @@ class Runs:
             F.lit(1).cast("long").alias("length"),
             F.lit(None).cast("long").alias("next_start"),
             F.lit(True).alias("_leads_slice"),
-            F.lit(0).cast("long").alias("_slice"),
         )
-        for length in self.slices:
-            runs = self._join_within(runs, floor_div("start", length)).where(_may_grow() | keep)
-        return self._join_within(runs, F.lit(0)).where(keep).drop("_leads_slice", "_slice")
-
-    def _join_within(self, runs: DataFrame, time_slice: Column) -> DataFrame:
-        """Join adjoining runs inside each slice. Finished runs stay spread over their earlier slices."""
-        placed = runs.withColumns(
-            {"_may_grow": _may_grow(), "_slice": F.when(_may_grow(), time_slice).otherwise(F.col("_slice"))}
-        )
-        group = [*self.keys, "_may_grow", "_slice"]
-        in_order = Window.partitionBy(*group).orderBy("start", *filter(None, [self.tie_breaker]))
+        pieces = self._join_within_slices(self._sliced(runs)).where(_at_edge() | keep)
+        # Runs at an edge gather under a null slice. Finished ones stay spread over their own.
+        regrouped = pieces.withColumn("_slice", F.when(~_at_edge(), F.col("_slice")))
+        return self._join_within_slices(regrouped).where(keep).drop("_leads_slice", "_slice")
+
+    def _order(self) -> list[str]:
+        return ["start", self.tie_breaker] if self.tie_breaker else ["start"]
+
+    def _sliced(self, runs: DataFrame) -> DataFrame:
+        if self.slice_length:
+            return runs.withColumn("_slice", floor_div("start", self.slice_length))
+        return runs.repartitionByRange(*self.keys, *self._order()).withColumn("_slice", F.spark_partition_id())
+
+    def _join_within_slices(self, runs: DataFrame) -> DataFrame:
+        group = [*self.keys, "_slice"]
+        in_order = Window.partitionBy(*group).orderBy(*self._order())
         so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        numbered = placed.withColumns(
+        numbered = runs.withColumns(
             {
                 "_opens_run": F.when(self._continues(in_order), 0).otherwise(1),
                 "_leads_slice": F.col("_leads_slice") & F.lag("end").over(in_order).isNull(),
@@ -80,7 +84,7 @@ class Runs:
                 F.when(F.every(F.col("next_start").isNotNull()), F.max("next_start")).alias("next_start"),
                 F.bool_or("_leads_slice").alias("_leads_slice"),
             )
-            .drop("_may_grow", "_run")
+            .drop("_run")
         )
 
     def _continues(self, in_order: WindowSpec) -> Column:
@@ -92,7 +96,7 @@ class Runs:
         return continues
 
 
-def _may_grow() -> Column:
+def _at_edge() -> Column:
     return F.col("_leads_slice") | F.col("next_start").isNull()
 
 

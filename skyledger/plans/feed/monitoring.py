@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import DAY, HOUR, MICROS
+from skyledger.functions.clock import HOUR
 from skyledger.functions.numbers import floor_to
 from skyledger.jobs import job
 from skyledger.observations import parse_messages
@@ -42,13 +42,12 @@ def failure_streaks(responses: DataFrame, min_calls: int = 3) -> DataFrame:
         F.col("http_status").isNull().cast("long").alias("unanswered_count"),
         F.struct("fetched_at", "request_id").alias("first_call"),
     )
-    # Calls are not thinned out beforehand as observations are, so the first slices are short.
     streaks = Runs(
         ["location_id"],
         same=["failed"],
         measures={"unanswered_count": F.sum, "first_call": F.min},
         tie_breaker="first_call",
-        slices=(MICROS, DAY * MICROS),
+        slice_length=None,
     ).find(calls, "at", keep=F.col("failed") & (F.col("length") >= min_calls))
     return streaks.select(
         "location_id",

@@ -14,7 +14,7 @@ from skyledger.jobs import job
 from skyledger.observations import is_identified
 from skyledger.operators.joins import lookup_join
 from skyledger.operators.proximity import Cover, Proximity
-from skyledger.operators.ranking import medians
+from skyledger.operators.ranking import Position, lower_middle, upper_middle, values_at
 from skyledger.plans.maps.locations import SITE, with_sites
 from skyledger.schema import EPOCH, NAME, PLACE, TEMP
 from skyledger.sources.datasets import read_table, read_weather
@@ -42,15 +42,13 @@ def find_local_outliers(
     readings = materialize(_hourly_readings(stations, weather))
     suspects = materialize(_suspects(readings, search, limit_c, min_neighbours))
     cover = search.cover(stations.join(suspects, "point", "semi"))
-
-    histograms = materialize(_neighbour_temperatures(suspects, readings, stations, cover))
     outliers = (
-        medians(histograms, ["origin", "hour_epoch", "temp_c"], "value", "weight")
-        .where((F.col("size") >= min_neighbours) & (F.abs(F.col("temp_c") - F.col("median")) > limit_c))
-        .join(stations.withColumnRenamed("point", "origin"), "origin")
+        _with_neighbour_medians(suspects, readings, stations, cover)
+        .where(F.col("neighbour_count") >= min_neighbours)
+        .where(F.abs(F.col("temp_c") - F.col("neighbour_median_c")) > limit_c)
     )
-    return lookup_join(listed, outliers, _STATION, ["location_id"]).selectExpr(
-        "location_id", "hour_epoch", "temp_c", "size AS neighbour_count", "median AS neighbour_median_c"
+    return lookup_join(listed, outliers.join(stations, "point"), _STATION, ["location_id"]).select(
+        "location_id", "hour_epoch", "temp_c", "neighbour_count", "neighbour_median_c"
     )
 
 
@@ -106,26 +104,48 @@ def _suspects(readings: DataFrame, search: Proximity, limit_c: float, min_neighb
     )
 
 
-def _neighbour_temperatures(suspects: DataFrame, readings: DataFrame, stations: DataFrame, cover: Cover) -> DataFrame:
-    """For each suspect, weights that add up to how many of its neighbours have each ``value`` that hour.
+def _neighbourhoods(stations: DataFrame, cover: Cover) -> DataFrame:
+    """Per ``point``, a 128-bit digest of the cells it reaches, and how many listings in them are its ``own``."""
+    per_place = cover.members.join(stations, "point").groupBy("cell", *PLACE).agg(F.sum("listings").alias("own"))
+    reach = cover.reach.withColumnRenamed("origin", "point").join(stations, "point")
+    digest = F.struct(*[F.bit_xor(F.xxhash64(F.lit(half), "cell")).alias(half) for half in ("low", "high")])
+    return (
+        lookup_join(reach, per_place, ["cell", *PLACE], ["point"], "left")
+        .groupBy("point")
+        .agg(digest.alias("neighbourhood"), F.sum("own").alias("own"))
+    )
+
+
+def _with_neighbour_medians(suspects: DataFrame, readings: DataFrame, stations: DataFrame, cover: Cover) -> DataFrame:
+    """Add the exact ``neighbour_count`` and ``neighbour_median_c``.
 
-    All stations in reach are counted cell by cell. Those of the suspect's own place, which share its
-    temperature, are taken off again with a negative weight.
+    Stations that reach the same cells share one sorted list of temperatures, so a crowd is sorted once and not
+    once per member. That list includes a station's own place. Leaving it out moves every position from the
+    station's own temperature upward on by its number of listings.
     """
-    origins = suspects.join(stations.select("point", *PLACE), "point").withColumnRenamed("point", "origin")
-    reached = origins.join(cover.reach, "origin")
+    outlooks = materialize(_neighbourhoods(stations, cover))
+    asking = suspects.join(outlooks, "point")
+    shared = ["neighbourhood", "hour_epoch", "own"]
+    cells = cover.reach.join(outlooks, F.col("origin") == F.col("point")).select("neighbourhood", "cell").distinct()
     per_value = (
         cover.members.join(readings, "point")
         .groupBy("cell", "hour_epoch", F.col("temp_c").alias("value"))
         .agg(F.sum("listings").alias("weight"))
     )
-    per_place = cover.members.join(stations, "point").groupBy("cell", *PLACE).agg((-F.sum("listings")).alias("weight"))
-    everyone = lookup_join(reached.drop(*PLACE), per_value, ["cell", "hour_epoch"], ["origin"])
-    own_place = lookup_join(reached, per_place, ["cell", *PLACE], ["origin"]).withColumn("value", F.col("temp_c"))
-    return (
-        everyone.unionByName(own_place.drop(*PLACE))
-        .groupBy("origin", "hour_epoch", "temp_c", "value")
-        .agg(F.sum("weight").alias("weight"))
+    wanted = asking.select(shared).distinct().join(cells, "neighbourhood")
+    histograms = materialize(lookup_join(wanted, per_value, ["cell", "hour_epoch"], ["neighbourhood"]))
+
+    own = F.col("own")
+    positions: dict[str, Position] = {
+        "lower": lambda size: lower_middle(size - own),
+        "upper": lambda size: upper_middle(size - own),
+        "lower_moved": lambda size: lower_middle(size - own) + own,
+        "upper_moved": lambda size: upper_middle(size - own) + own,
+    }
+    lower, upper = (F.expr(f"if({name} < temp_c, {name}, {name}_moved)") for name in ("lower", "upper"))
+    middles = values_at(histograms, shared, "value", "weight", positions)
+    return lookup_join(asking, middles, shared, ["point"]).withColumns(
+        {"neighbour_count": F.col("size") - own, "neighbour_median_c": lower / 2 + upper / 2}
     )
 
 

@@ -6,7 +6,7 @@ from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 import tests
-from skyledger.session import build_session
+from skyledger.session import build_session, overriding
 from tests.awkward import awkward_tables, write_archive
 
 # Stand-ins that tests hand to the executors travel with their tasks.
@@ -33,9 +33,15 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture
 def no_broadcasts(spark: SparkSession) -> Iterator[None]:
     """Make every table count as too large to broadcast."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with overriding(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        yield
+
+
+@pytest.fixture
+def no_coalescing(spark: SparkSession) -> Iterator[None]:
+    """Keep small shuffles spread over several tasks, as large ones would be."""
+    with overriding(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
+        yield
 
 
 @pytest.fixture(scope="session")

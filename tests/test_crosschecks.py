@@ -1,5 +1,7 @@
 """Every job whose result can be stated exactly agrees with the plain SQL beside it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from skyledger.crosscheck import crosscheck_sql
@@ -9,11 +11,21 @@ from tests.comparison import assert_matches_crosscheck
 STATED_JOBS = [pytest.param(job, id=name) for name, job in all_jobs().items() if crosscheck_sql(job)]
 
 
-@pytest.mark.parametrize("job", STATED_JOBS)
-def test_on_awkward_rows(spark, awkward_dir, job):
-    assert assert_matches_crosscheck(spark, job, awkward_dir) > 0
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected cases, run a few at a time, since a job on so little data leaves most cores idle."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    threads = ThreadPoolExecutor(4)
+    yield {
+        (case["job"], case["archive"]): threads.submit(
+            assert_matches_crosscheck, spark, case["job"], request.getfixturevalue(case["archive"])
+        )
+        for case in cases
+    }
+    threads.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("archive", ["awkward_dir", "recorded_dir"])
 @pytest.mark.parametrize("job", STATED_JOBS)
-def test_on_the_recorded_feed(spark, recorded_dir, job):
-    assert assert_matches_crosscheck(spark, job, recorded_dir) > 0
+def test_the_job_agrees_with_its_sql(comparisons, job, archive):
+    assert comparisons[job, archive].result() > 0

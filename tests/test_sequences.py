@@ -65,9 +65,9 @@ def plain_runs(histories, max_gap, by_value=True):
             yield key, run[0][0], run[-1][0], following[0][0], len(run), sum(value for _, value in run)
 
 
-@pytest.mark.parametrize(("max_gap", "slices"), [(None, (7,)), (3, (1,)), (25, (2, 10, 100)), (2, (100_000,))])
-def test_runs_do_not_depend_on_slicing(rows, histories, max_gap, slices):
-    runs = Runs(["key"], same=["value"], max_gap=max_gap, measures={"total": F.sum}, slices=slices)
+@pytest.mark.parametrize(("max_gap", "slice_length"), [(None, 7), (3, 1), (25, 10), (2, 100_000), (9, None)])
+def test_runs_do_not_depend_on_slicing(rows, histories, no_coalescing, max_gap, slice_length):
+    runs = Runs(["key"], same=["value"], max_gap=max_gap, measures={"total": F.sum}, slice_length=slice_length)
     found = runs.find(rows.withColumn("total", F.col("value")), "time", keep=F.col("length") != 2)
     expected = [run for run in plain_runs(histories, max_gap) if run[4] != 2]
     assert_same_rows(found.select("key", "start", "end", "next_start", "length", "total"), expected)
