@@ -11,15 +11,17 @@ import pkgutil
 import time
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.errors import headline
 from skyledger.jobs import all_jobs
 from skyledger.plans.feed.flow import publish_and_ingest
 from skyledger.plans.feed.producer import publish_responses
 from skyledger.plans.maintenance.layout import compact_by_day
 from skyledger.plans.questions.answers import PREVIEW_ROWS, answer
-from skyledger.plans.questions.read_only import ReadOnlySql
-from skyledger.plans.questions.translation import VIEW_NAME
+from skyledger.plans.questions.read_only import HiddenTableError, ReadOnlySql, RejectedStatementError
+from skyledger.plans.questions.translation import VIEW_NAME, NoReplyError, translate_one
 from skyledger.plans.reports.headline import average_temperature_by_country
 from skyledger.schema import POSITION
 from skyledger.session import build_session
@@ -30,10 +32,13 @@ from skyledger.sources.tables import VersionedTable
 from skyledger.sources.topics import DEFAULT_TOPIC, Start, open_topic
 from skyledger.streaming.ingest import Table, start_ingest
 from skyledger.streaming.polling import LIVE_PAUSE_SECONDS, endless_polls, start_polling
-from skyledger.streaming.runner import StreamRun
+from skyledger.streaming.runner import CheckpointMismatchError, StreamRun
 
 TOKEN_VARIABLE = "SKYLEDGER_SERVICE_TOKEN"
 
+# Errors that call for a message rather than a stack trace.
+_REFUSALS = (AnalysisException, CheckpointMismatchError, HiddenTableError, NoReplyError, RejectedStatementError)
+
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
 
@@ -88,12 +93,13 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def ask(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Answer one question in plain language, or a table of them."""
-    if args.questions:
-        questions = _read(spark, args.questions)
-    else:
-        questions = spark.createDataFrame([(1, args.question)], "question_id bigint, question string")
     model = LiveModel(pkgutil.resolve_name(args.client)) if args.client else RecordedModel(_read(spark, args.replies))
-    return answer(questions, _read(spark, args.table, args.version), model, args.timeout)
+    weather = _read(spark, args.table, args.version)
+    if args.questions:
+        return answer(_read(spark, args.questions), weather, model, args.timeout)
+    statement = translate_one(spark, args.question, weather.schema, model)
+    print(statement)
+    return ReadOnlySql(spark, {VIEW_NAME: weather}).query(statement)
 
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -208,7 +214,7 @@ def build_parser() -> argparse.ArgumentParser:
     replier = asking.add_mutually_exclusive_group(required=True)
     replier.add_argument("--client", metavar="MODULE:FUNCTION", help="the function that calls your model")
     replier.add_argument("--replies", metavar="TABLE", help="recorded calls that stand in for a model")
-    asking.add_argument("--timeout", type=float, metavar="SECONDS", help="the time allowed per statement")
+    asking.add_argument("--timeout", type=float, metavar="SECONDS", help="the time allowed for each of many questions")
 
     querying.add_argument("statement")
 
@@ -231,10 +237,13 @@ def main(argv: Sequence[str] | None = None) -> None:
             parser.error("--catalog-uri needs --warehouse")
         store = ObjectStore(args.s3_endpoint) if args.s3_endpoint else None
         settings = BranchCatalog(args.catalog_uri, args.warehouse, ref=args.ref, store=store).spark_settings()
-    result = args.command(build_session(settings=settings), args)
+    try:
+        result = args.command(build_session(settings=settings), args)
+    except _REFUSALS as error:
+        raise SystemExit(headline(error)) from error
     if result is None:
         return
     if args.save:
         result.write.parquet(args.save)
     else:
-        result.show(args.rows, truncate=False, vertical=args.command is ask)
+        result.show(args.rows, truncate=False)

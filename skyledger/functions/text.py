@@ -6,7 +6,7 @@ from string import Formatter
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skyledger.functions.columns import ColumnOrName
+from skyledger.functions.columns import ColumnOrName, as_column
 
 # Every white-space character; Unicode has none above the ideographic space.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(ord("\N{IDEOGRAPHIC SPACE}") + 1))))
@@ -18,8 +18,13 @@ def stripped(column: ColumnOrName) -> Column:
 
 
 def decode_utf8(column: ColumnOrName) -> Column:
-    """Bytes as text, or null if they are not UTF-8."""
-    return F.try_validate_utf8(column)
+    """Bytes as text, or null if they are not UTF-8.
+
+    Only valid text comes back unchanged from a trip through a Java string. That test gives the same result as
+    ``try_validate_utf8`` in less than half the time, which counts when it is made on every message.
+    """
+    text = as_column(column).cast("string")
+    return F.when(F.format_string("%s", text) == text, text)
 
 
 def percent_encode(column: ColumnOrName) -> Column:

@@ -21,6 +21,10 @@ PROMPT_TEMPLATE = (
 )
 
 
+class NoReplyError(RuntimeError):
+    """The model could not be reached, or wrote nothing."""
+
+
 def build_prompts(questions: DataFrame, schema: StructType, table: str = VIEW_NAME) -> DataFrame:
     """One ``prompt`` per distinct question that is not blank, telling the model the table's typed columns."""
     columns = ", ".join(f"{field.name} {field.dataType.simpleString().upper()}" for field in schema)
@@ -54,6 +58,15 @@ def translate(questions: DataFrame, schema: StructType, model: Model) -> DataFra
     return replies.select("question_id", "call_id", "sql_text", "truncated", error.alias("error"))
 
 
+def translate_one(spark: SparkSession, question: str, schema: StructType, model: Model) -> str:
+    """The model's unchecked SQL for a single question."""
+    asked = spark.range(1).select(F.col("id").alias("question_id"), F.lit(question).alias("question"))
+    reply = ask_model(asked, schema, model).first()
+    if reply is None or reply.sql_text is None:
+        raise NoReplyError((reply and reply.failure) or "The model gave no SQL for this question.")
+    return reply.sql_text
+
+
 @job
 def build_question_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build one text-to-SQL prompt for each distinct question."""

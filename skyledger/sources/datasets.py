@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, StructType, TimestampType
 
+from skyledger.files import Folder
 from skyledger.operators.records import conform
 from skyledger.operators.sizing import spread_for_parsing
 from skyledger.schema import BIGINT, DOUBLE, ENVELOPE_SCHEMA, INT, STRING, WEATHER_SCHEMA, struct_of
@@ -49,13 +50,16 @@ SCHEMAS = {
     ),
 }
 
+# A folder topic keeps each batch of messages in a subfolder.
+_OPTIONS = {"weather_messages": {"recursiveFileLookup": True}}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the archive's tables."""
     versioned = VersionedTable(spark, f"{data_dir}/{name}")
     if versioned.exists():
         return conform(versioned.read(), SCHEMAS[name])
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).options(**_OPTIONS.get(name, {})).parquet(f"{data_dir}/{name}.parquet")
 
 
 def stored_schema(spark: SparkSession, data_dir: str, name: str) -> StructType:
@@ -81,7 +85,7 @@ def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the archive's plain Parquet tables as a stream."""
-    return stream_parquet(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name])
+    return stream_parquet(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name], **_OPTIONS.get(name, {}))
 
 
 def stream_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +99,8 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options
 
     A large backlog is taken in batches sized to the cluster, so a restart has little work to do again.
     """
+    if not Folder(spark, path).exists():
+        raise FileNotFoundError(f"There are no Parquet files to follow at {path}.")
     if "maxFilesPerTrigger" not in options:
         options.setdefault("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
     parent, _, name = str(path).rstrip("/").rpartition("/")

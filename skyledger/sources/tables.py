@@ -119,7 +119,7 @@ class VersionedTable:
         """
         manifest = self.manifest()
         column = manifest.partition_column
-        load = f"_load={uuid4().hex}"
+        load = f"_load=id-{uuid4().hex}"
         rows = conform(rows, manifest.schema)
         if column is None:
             rows.write.parquet(f"{self._data.path}/{load}")

@@ -32,6 +32,9 @@ def test_poll_ingest_and_ask(run, tmp_path, monkeypatch):
     assert "Oslo" not in run(f"sql --table {tmp_path}/weather --version 0", counting)
     asking = f"ask --table {tmp_path}/weather --client tests.test_questions:repeat_the_question --question"
     assert "6 rows, Oslo" in run(asking, counting)
+    for question, complaint in (("DROP VIEW weather", "Not a single query"), (" ", "no SQL")):
+        with pytest.raises(SystemExit, match=complaint):
+            run(asking, question)
     assert "Lima" in run(f"run geography_rollup --data {tmp_path}")
 
 
@@ -43,6 +46,11 @@ def test_the_whole_flow_in_one_command(run, tmp_path, awkward_dir):
     assert "Westland" in shown
 
 
+def test_a_table_of_questions_is_answered(run, awkward_dir):
+    tables = {"table": "weather", "questions": "questions", "replies": "model_replies"}
+    assert "answered" in run("ask", *[f"--{option}={awkward_dir}/{name}.parquet" for option, name in tables.items()])
+
+
 def test_jobs_are_listed_and_take_arguments(spark, run, tmp_path, awkward_dir):
     assert [line.split()[0] for line in run("jobs").splitlines()] == list(all_jobs())
     run(f"run max_gust_region_yesterday --data {awkward_dir} --save {tmp_path}/out --set region=Ice as_of=500000")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import epoch_date, epoch_hour, epoch_text, known_zone, local_epoch
 from skyledger.functions.geo import distance_km
 from skyledger.functions.numbers import finite, floor_div
-from skyledger.functions.text import fill_template, percent_encode, stripped
+from skyledger.functions.text import decode_utf8, fill_template, percent_encode, stripped
 from skyledger.operators.records import conform, encode_json, stamp
 from skyledger.schema import BIGINT, DOUBLE, STRING, struct_of
 
@@ -49,6 +49,14 @@ def test_all_outer_white_space_is_stripped(spark):
     assert evaluate(spark, stripped("value"), values, "string") == ["a  b", None, None, None]
 
 
+def test_only_utf8_is_decoded(spark):
+    # Deliberately corrupted bytes: stray, cut off, overlong, a surrogate, and beyond Unicode.
+    broken = [b"a\xff", b"\xe2\x82", b"\xc0\xaf", b"\xed\xa0\x80", b"\xf4\x90\x80\x80", None]
+    sound = ["", "null", "100%s \x00 é😀\ufffd"]
+    values = [*broken, *map(str.encode, sound)]
+    assert evaluate(spark, decode_utf8("value"), values, "binary") == [None] * len(broken) + sound
+
+
 def test_escaped_text_decodes_back_either_way(spark):
     values = [" a+b &c=d?#/%41*", "São 😀", ""]
     escaped = evaluate(spark, percent_encode("value"), values, "string")
