@@ -30,7 +30,7 @@ from skyledger.sources.models import LiveModel, RecordedModel
 from skyledger.sources.service import LiveService
 from skyledger.sources.tables import VersionedTable
 from skyledger.sources.topics import DEFAULT_TOPIC, Start, open_topic
-from skyledger.streaming.ingest import Table, start_ingest
+from skyledger.streaming.ingest import TRACED_SCHEMA, Table, start_ingest
 from skyledger.streaming.polling import LIVE_PAUSE_SECONDS, endless_polls, start_polling
 from skyledger.streaming.runner import CheckpointMismatchError, StreamRun
 
@@ -73,7 +73,8 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append a topic's messages to a table until stopped, or until the backlog is drained."""
     messages = open_topic(args.source, args.topic).read_stream(spark, args.checkpoint, args.start)
     run = StreamRun(args.checkpoint, drain=args.drain, pause_seconds=args.pause, take_over=args.take_over)
-    start_ingest(messages, _table(spark, args.table, args.provider), run).awaitTermination()
+    table, columns = _table(spark, args.table, args.provider), TRACED_SCHEMA if args.with_positions else None
+    start_ingest(messages, table, run, table_schema=columns).awaitTermination()
 
 
 def flow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -202,6 +203,7 @@ def build_parser() -> argparse.ArgumentParser:
     ingesting.add_argument("--start", type=_start, default="earliest", help="earliest, latest or PARTITION:OFFSET,...")
     ingesting.add_argument("--drain", action="store_true", help="stop when the backlog is done")
     ingesting.add_argument("--pause", type=float, default=60, help="seconds from batch to batch")
+    ingesting.add_argument("--with-positions", action="store_true", help="give a new table each row's log position")
     ingesting.add_argument("--take-over", action="store_true", help="continue a table that another checkpoint fed")
 
     flowing.add_argument("--as-of", type=int, default=int(time.time()), metavar="EPOCH", help="by default now")

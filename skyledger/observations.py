@@ -13,7 +13,7 @@ from skyledger.functions.columns import ColumnOrName
 from skyledger.functions.numbers import is_finite
 from skyledger.functions.text import decode_utf8
 from skyledger.operators.parsing import parse_json
-from skyledger.schema import EPOCH, NAME, PLACE, POSITION, WEATHER_COLUMNS, WEATHER_SCHEMA
+from skyledger.schema import EPOCH, NAME, OBSERVATION, PLACE, POSITION, WEATHER_COLUMNS, WEATHER_SCHEMA
 
 # The "now" of the ready-made reports, 2024-03-12 00:00 UTC. Pass ``as_of`` to report on another moment.
 DEFAULT_AS_OF = 1710201600
@@ -64,7 +64,8 @@ def observations(weather: DataFrame, *also_by: ColumnOrName, **values: ColumnOrN
     steps than any other.
     """
     highest = [F.max(value).alias(name) for name, value in values.items()]
-    return weather.where(is_identified()).groupBy(*PLACE, EPOCH, *also_by).agg(*highest)
+    observed = weather.where(is_identified()).groupBy(*OBSERVATION, *also_by).agg(*highest)
+    return observed.select(*PLACE, *[name for name in observed.columns if name not in PLACE])
 
 
 def series(weather: DataFrame, measurement: str, name: str) -> DataFrame:

@@ -4,28 +4,21 @@
 exactly one object, it is parsed as the first element of an array whose second element is an end marker.
 """
 
-import re
 from collections.abc import Collection
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from skyledger.functions.columns import ColumnOrName, as_column, quoted
 from skyledger.functions.text import stripped
 
 _END_MARKER = "_end_of_json_text"
-_MISSPELLED = "[^a-z0-9_]"
-_TEXT_MEMBERS = MapType(StringType(), StringType())
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "flawed"}
 
 # Standard JSON lacks these numbers, but Python's encoder writes them, and they must not cost a whole reading.
 _BARE_NON_FINITE = r"([:,\[])\s*(?:NaN|-?Infinity)"
 
-# What the first character of a value says about its type; every other character starts a number.
-_TYPE_BY_INITIAL = {" ": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
-
 
 def parse_json(
     rows: DataFrame, text: ColumnOrName, schema: StructType, status: str | None = None, incidental: Collection[str] = ()
@@ -45,7 +38,7 @@ def parse_json(
     """
     kept = [quoted(name) for name in rows.columns]
     marked = StructType([*schema, StructField(_END_MARKER, StringType())])
-    parsed = _with_object(rows, as_column(text), marked)
+    parsed = with_json_object(rows, as_column(text), marked)
     outcome = [F.col("_object")]
     if status:
         outcome.append(_status([name for name in schema.names if name not in incidental]).alias(status))
@@ -54,61 +47,7 @@ def parse_json(
     return generated.select("*", "_object.*").drop("_object", _END_MARKER)
 
 
-def json_shapes(rows: DataFrame, text: ColumnOrName) -> DataFrame:
-    """Keep the rows whose ``text`` is one JSON object and add its ``shape``.
-
-    A shape stands for the object's top-level keys and value types. Messages of one sender share a few
-    shapes, so it pays to group by shape first and to unpack it with ``shape_members`` afterwards.
-    """
-    # A space after each quote is white space outside strings and a mark at the start of every string.
-    # That tells "1" from 1 when Spark hands both back as text.
-    spaced = F.replace(F.col("_source"), F.lit('"'), F.lit('" '))
-    parsed = _with_object(rows.withColumn("_source", as_column(text)), spaced, _TEXT_MEMBERS)
-    initials = F.transform(F.map_values("_object"), lambda value: F.substring(value, 1, 1))
-    shape = F.struct(_keys("_source").alias("keys"), F.array_join(initials, "", "n").alias("types"))
-    only_objects = F.explode(F.when(F.col("_object").isNotNull(), F.array(shape)))
-    return parsed.select(*map(quoted, rows.columns), only_objects.alias("shape"))
-
-
-def shape_members(shape: Column) -> Column:
-    """The ``field_name`` and ``json_type`` of each key in a shape. Of a repeated key, the last counts."""
-    type_names = F.create_map(*[F.lit(part) for pair in _TYPE_BY_INITIAL.items() for part in pair])
-
-    def member(key: Column, index: Column) -> Column:
-        initial = F.substr(shape["types"], index + 1, F.lit(1))
-        json_type = F.coalesce(F.try_element_at(type_names, initial), F.lit("number"))
-        return F.struct(key.alias("field_name"), json_type.alias("json_type"))
-
-    return _last_per_key(shape["keys"], F.transform(shape["keys"], member))
-
-
-def normalize_keys(rows: DataFrame, text: ColumnOrName, into: str, usual_keys: Collection[str] = ()) -> DataFrame:
-    """Add the JSON object in ``text`` with its top-level keys spelled in ``a-z``, ``0-9`` and ``_``.
-
-    Of keys that become equal the last wins, and values are not altered. ``renamed_keys`` counts the distinct
-    keys that changed. Text that is no object, or has nothing to rename, is passed on without being taken
-    apart. Naming the ``usual_keys`` changes no result, but spares checking their spelling in every row.
-    """
-    well_spelled = [key for key in usual_keys if not re.search(_MISSPELLED, key)]
-    keys = F.col("_keys")
-    keyed = rows.withColumn("_source", as_column(text)).withColumn("_keys", _keys("_source"))
-    unusual = F.array_except(keys, F.lit(well_spelled))
-    to_respell = F.when(F.exists(unusual, lambda key: key.rlike(_MISSPELLED)), F.col("_source"))
-    respelled = F.col("_object").isNotNull()
-    names = F.transform(keys, lambda key: F.when(key.isin(well_spelled), key).otherwise(_normal_spelling(key)))
-    parsed = _with_object(keyed, to_respell, _TEXT_MEMBERS).withColumn("_names", F.when(respelled, names))
-    members = F.zip_with(
-        "_names", _json_values("_source", "_object"), lambda name, value: F.concat(F.lit('"'), name, F.lit('":'), value)
-    )
-    rebuilt = F.concat(F.lit("{"), F.array_join(_last_per_key(F.col("_names"), members), ","), F.lit("}"))
-    return parsed.select(
-        *map(quoted, rows.columns),
-        F.when(respelled, rebuilt).otherwise(F.col("_source")).alias(into),
-        F.when(respelled, F.size(F.array_except(keys, "_names"))).otherwise(0).alias("renamed_keys"),
-    )
-
-
-def _with_object(rows: DataFrame, text: Column, object_type: DataType) -> DataFrame:
+def with_json_object(rows: DataFrame, text: Column, object_type: DataType) -> DataFrame:
     """Add ``_text``, its parse ``_frame``, and ``_object``, which is null unless the text is one object."""
     frame_schema = StructType().add("items", ArrayType(object_type)).add("flawed", StringType())
     framed = F.concat(F.lit('{"items":['), "_text", F.lit(f',{{"{_END_MARKER}":0}}]}}'))
@@ -131,11 +70,6 @@ def _with_object(rows: DataFrame, text: Column, object_type: DataType) -> DataFr
     )
 
 
-def _keys(text: str) -> Column:
-    """An object's top-level keys in order. The quick way gives up at a bare NaN."""
-    return F.coalesce(F.json_object_keys(text), F.map_keys(F.from_json(text, _TEXT_MEMBERS)))
-
-
 def _status(telling_fields: Collection[str]) -> Column:
     unmatched = F.expr(" AND ".join(f"_object.{quoted(name)} IS NULL" for name in telling_fields) or "false")
     nothing = F.coalesce(stripped("_text"), F.lit("null")) == "null"
@@ -145,28 +79,3 @@ def _status(telling_fields: Collection[str]) -> Column:
         .when(F.col("_frame.flawed").isNotNull(), "partial")
         .otherwise("ok")
     )
-
-
-def _normal_spelling(key: Column) -> Column:
-    return F.regexp_replace(F.translate(key, ascii_uppercase, ascii_lowercase), _MISSPELLED, "_")
-
-
-def _json_values(text: str, members: str) -> Column:
-    """The values of an object as JSON text: Spark hands strings back bare and NaN quoted, which is undone."""
-    spaced = F.from_json(F.replace(F.col(text), F.lit('"'), F.lit('" ')), _TEXT_MEMBERS)
-
-    def as_json(value: Column, marked: Column) -> Column:
-        quoted_again = F.btrim(F.to_json(F.array(value)), F.lit("[]"))
-        unquoted = F.coalesce(F.btrim(value, F.lit('"')), F.lit("null"))
-        return F.when(marked.startswith(" "), quoted_again).otherwise(unquoted)
-
-    return F.zip_with(F.map_values(members), F.map_values(spaced), as_json)
-
-
-def _last_per_key(keys: Column, items: Column) -> Column:
-    """``items`` without those whose key occurs again further on."""
-
-    def is_last(_: Column, index: Column) -> Column:
-        return ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), keys[index])
-
-    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), items).otherwise(F.filter(items, is_last))

@@ -8,6 +8,7 @@ from skyledger.functions.numbers import finite
 from skyledger.jobs import job
 from skyledger.observations import ARCHIVE_END, OBS_DATE, obs_date, parse_messages, recorded_between
 from skyledger.schema import COUNTRY, DOUBLE, EPOCH, NAME, struct_of
+from skyledger.session import overriding
 from skyledger.sources.datasets import read_messages, read_weather
 from skyledger.sources.tables import LoadId, VersionedTable, seed_table
 from skyledger.workspace import output_folder
@@ -19,19 +20,22 @@ class RowCountError(RuntimeError):
     """A rewrite holds more or fewer rows than its source. It was not published."""
 
 
-def compact_by_day(weather: DataFrame, table: VersionedTable) -> None:
+def compact_by_day(weather: DataFrame, table: VersionedTable, piece_size: str = "256MB") -> None:
     """Make the rows the whole content of ``table``, in one folder per UTC day and in time order within files.
 
-    Spark merges a day's small pieces and splits a large day into files of its advisory partition size. The
+    A small day becomes one file, and a large one is split into pieces of about ``piece_size`` as shuffled. The
     new files become visible only once their row count has been checked against the source.
     """
     dated = weather.withColumn(OBS_DATE, obs_date())
-    replaced = table.create_if_absent(dated.schema, OBS_DATE).manifest().folders
-    staged = table.stage(dated, sort_by=[EPOCH])
+    before = table.create_if_absent(dated.schema, OBS_DATE).manifest()
+    if before.partition_column != OBS_DATE:
+        raise ValueError(f"{table.path} is a table with another layout.")
+    with overriding(weather.sparkSession, "spark.sql.adaptive.advisoryPartitionSizeInBytes", piece_size):
+        staged = table.stage(dated, sort_by=[EPOCH])
     written, expected = table.read_staged(staged).count(), weather.count()
     if written != expected:
         raise RowCountError(f"Rewrote {expected} rows as {written}; {table.path} is unchanged.")
-    table.publish(staged, replacing=replaced)
+    table.publish(staged, replacing=before.folders)
 
 
 def describe_days(table: VersionedTable) -> DataFrame:

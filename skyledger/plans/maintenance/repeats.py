@@ -8,13 +8,11 @@ from skyledger.jobs import job
 from skyledger.observations import MESSAGE_ORDER, OBS_DATE, identified_messages, is_identified, obs_date
 from skyledger.operators.joins import join_on
 from skyledger.operators.ranking import first_rows
-from skyledger.schema import COUNTRY, EPOCH, NAME, PLACE, POLL_EPOCH, REGION
+from skyledger.schema import COUNTRY, EPOCH, NAME, OBSERVATION, POLL_EPOCH, REGION
 from skyledger.sources.datasets import read_messages, read_weather
 from skyledger.sources.tables import LoadId, VersionedTable, seed_table, store
 from skyledger.workspace import materialize, output_folder
 
-_OBSERVATION = (*PLACE, EPOCH)
-
 
 def latest_revisions(weather: DataFrame) -> DataFrame:
     """Of each observation the whole row that was polled last, with the number of ``copies`` it stands for.
@@ -22,7 +20,7 @@ def latest_revisions(weather: DataFrame) -> DataFrame:
     Ties go to the greatest row, so the result does not depend on the order of the input.
     """
     # Inside a struct, nulls match in a plain join, which can then reuse the partitioning of both sides.
-    key = [NAME, EPOCH, "_area"]
+    key = [EPOCH, NAME, "_area"]
     rows = weather.where(is_identified()).withColumn("_area", F.struct(REGION, COUNTRY))
     latest = first_rows(rows, key, map(F.desc, [POLL_EPOCH, *weather.columns]))
     return latest.join(rows.groupBy(*key).agg(F.count("*").alias("copies")), key).select(*weather.columns, "copies")
@@ -34,7 +32,7 @@ def insert_missing(table: VersionedTable, rows: DataFrame, load: LoadId | None =
     Only the table's key columns are read, and only for the time that the messages span. Unless a ``load`` has
     to be recorded, finding nothing leaves the table untouched.
     """
-    offered = first_rows(rows, _OBSERVATION, map(F.desc, MESSAGE_ORDER)).withColumn(OBS_DATE, obs_date())
+    offered = first_rows(rows, OBSERVATION, map(F.desc, MESSAGE_ORDER)).withColumn(OBS_DATE, obs_date())
     if not table.manifest().folders:
         table.append(offered, load)
         return
@@ -43,7 +41,7 @@ def insert_missing(table: VersionedTable, rows: DataFrame, load: LoadId | None =
     stored = table.read().where(F.col(EPOCH).between(first, last))
     if table.manifest().partition_column == OBS_DATE:
         stored = stored.where(F.coalesce(F.col(OBS_DATE).between(epoch_date(first), epoch_date(last)), F.lit(True)))
-    staged = table.stage(join_on(offered, stored.select(*_OBSERVATION).distinct(), _OBSERVATION, "anti"))
+    staged = table.stage(join_on(offered, stored.select(*OBSERVATION).distinct(), OBSERVATION, "anti"))
     if load or not table.read_staged(staged).isEmpty():
         table.publish(staged, load)
 

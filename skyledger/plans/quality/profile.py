@@ -12,7 +12,7 @@ from skyledger.functions.numbers import finite
 from skyledger.functions.text import decode_utf8
 from skyledger.jobs import job
 from skyledger.operators.joins import union_all
-from skyledger.operators.parsing import json_shapes, shape_members
+from skyledger.operators.json_keys import json_shapes, shape_members
 from skyledger.schema import WEATHER_COLUMNS
 from skyledger.sources.datasets import read_messages, read_responses, read_weather
 

@@ -9,7 +9,7 @@ from skyledger.jobs import job
 from skyledger.observations import DEFAULT_AS_OF, is_identified, series
 from skyledger.operators.joins import lookup_join
 from skyledger.operators.windows import with_earlier, with_next, with_trailing
-from skyledger.schema import COUNTRY, EPOCH, PLACE, PM25, PRESSURE, SKY, TEMP
+from skyledger.schema import COUNTRY, EPOCH, OBSERVATION, PLACE, PM25, PRESSURE, SKY, TEMP
 from skyledger.sources.datasets import read_weather
 from skyledger.workspace import materialize
 
@@ -66,7 +66,7 @@ def find_pressure_falls(
 def count_sky_transitions(weather: DataFrame, max_gap: int = 2 * HOUR) -> DataFrame:
     """How often, and with what probability, each sky is followed by each other at the same place."""
     described = weather.where(is_identified() & (F.trim(SKY) != ""))
-    skies = described.groupBy(*PLACE, EPOCH).agg(F.min(F.lower(F.trim(SKY))).alias("sky"))
+    skies = described.groupBy(*OBSERVATION).agg(F.min(F.lower(F.trim(SKY))).alias("sky"))
     transitions = materialize(
         with_next(skies, PLACE, EPOCH, ["sky"], within=max_gap)
         .where(F.col("next").isNotNull())

@@ -108,6 +108,10 @@ PM25 = POLLUTANTS["pm2_5"]
 # Names recur in other regions and countries, so it takes all three to identify a place.
 PLACE = (NAME, REGION, COUNTRY)
 
+# What identifies an observation. The number leads because Spark sorts fastest by a first key that settles most
+# comparisons.
+OBSERVATION = (EPOCH, *PLACE)
+
 WEATHER_SCHEMA = flat_schema(DOCUMENT_SCHEMA).add(STAMP, STRING)
 WEATHER_COLUMNS = tuple(WEATHER_SCHEMA.names)
 

@@ -86,6 +86,7 @@ class CatalogTable:
     partitioned_by: Sequence[str] = ()
 
     def exists(self) -> bool:
+        """Whether the catalog knows the table."""
         return self.spark.catalog.tableExists(self.name)
 
     def create_statement(self, schema: StructType) -> str:

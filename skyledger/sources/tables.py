@@ -78,6 +78,7 @@ class VersionedTable:
         self._newest_seen: Manifest | None = None
 
     def exists(self) -> bool:
+        """Whether the table has been created."""
         return self._newest_seen is not None or self._versions.exists(_manifest_name(0))
 
     def create_if_absent(self, schema: StructType, partition_column: str | None = None) -> "VersionedTable":
@@ -104,9 +105,11 @@ class VersionedTable:
         return self._scan(manifest.folders, manifest.schema)
 
     def read_added(self, after: int, until: int | None = None) -> DataFrame:
-        """The rows written after one version and up to another, without reading any others."""
-        newer = self.manifest(until)
-        return self._scan(set(newer.folders) - set(self.manifest(after).folders), newer.schema)
+        """The rows appended after one version and up to another, without reading any others."""
+        older, newer = set(self.manifest(after).folders), self.manifest(until)
+        if not older <= set(newer.folders):
+            raise LookupError(f"{self.path} was rewritten after version {after}, so new rows cannot be told from old.")
+        return self._scan(set(newer.folders) - older, newer.schema)
 
     def read_staged(self, folders: Iterable[str]) -> DataFrame:
         """The rows in folders that ``stage`` returned, published or not."""

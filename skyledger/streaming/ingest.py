@@ -16,7 +16,8 @@ from skyledger.functions.clock import epoch_date
 from skyledger.functions.text import decode_utf8
 from skyledger.jobs import job
 from skyledger.observations import OBS_DATE, obs_date, parse_messages
-from skyledger.operators.parsing import normalize_keys, parse_json
+from skyledger.operators.json_keys import normalize_keys
+from skyledger.operators.parsing import parse_json
 from skyledger.operators.records import conform
 from skyledger.schema import ENVELOPE_SCHEMA, EPOCH, INT, NAME, POSITION, WEATHER_SCHEMA, struct_of
 from skyledger.sources.catalog import CatalogTable

@@ -2,6 +2,7 @@
 
 import json
 import math
+import random
 
 import pytest
 from hypothesis import given, settings
@@ -9,7 +10,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from skyledger.functions.text import decode_utf8
-from skyledger.operators.parsing import json_shapes, normalize_keys, parse_json, shape_members
+from skyledger.operators.json_keys import json_shapes, normalize_keys, shape_members
+from skyledger.operators.parsing import parse_json
 from skyledger.operators.records import encode_json
 from skyledger.schema import DOUBLE, INT, STRING, struct_of
 
@@ -68,6 +70,30 @@ def test_a_document_cut_anywhere_gives_no_field(spark):
     assert parsed.collect() == [(whole, 1, (None, 1.25, 'q"}'))]
 
 
+def is_one_object(text):
+    try:
+        return isinstance(json.loads(text), dict)
+    except ValueError:
+        return False
+
+
+def test_damaged_text_counts_as_an_object_exactly_when_python_agrees(spark):
+    chance = random.Random(1)
+    whole = '{"a": 12, "S": "x\\"é", "s": [1, {"k": null}], "inner": {"d": -2.5e1, "s": "y", "a": true}, "z": {}}'
+
+    def damage(text):
+        at = chance.randrange(len(text))
+        return text[:at] + chance.choice(["", *'{}[]",:\\ \t0.-ex\'']) + text[at + chance.choice([0, 1, 1, 3]) :]
+
+    damaged = {damage(damage(whole) if chance.random() < 0.5 else whole) for _ in range(8000)}
+    rows, objects = texts(spark, damaged), set(filter(is_one_object, damaged))
+    parsed = parse_json(rows, "text", struct_of(a=INT, s=STRING, inner=SCHEMA), "status")
+    assert {row.text for row in parsed.where("status <> 'malformed'").collect()} == objects
+    assert {row.text for row in json_shapes(rows, "text").collect()} == objects
+    respelled = normalize_keys(rows, "text", into="respelled").collect()
+    assert {row.text for row in respelled if is_one_object(row.respelled)} == objects
+
+
 records = st.tuples(
     st.none() | st.integers(-(2**31), 2**31 - 1),
     st.none() | st.floats(allow_nan=False, allow_infinity=False),

@@ -94,6 +94,8 @@ def test_compaction_merges_loads_while_appends_go_on(spark, tmp_path, rows, monk
     stream.append(rows(("a", 2)), LoadId("stream", 2))
     assert_same_rows(stream.read(), [("a", number) for number in range(4)])
     assert len(stream.read().inputFiles()) == 2
+    with pytest.raises(LookupError, match="rewritten"):
+        table.read_added(after=3)
     assert (len(table.superseded_folders(oldest_wanted=5)), table.superseded_folders(oldest_wanted=4)) == (3, [])
 
 
