@@ -26,6 +26,7 @@ Partition = str | None
 """A value of the partition column, as text."""
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_COMMITS_PER_BATCH = 100
 
 
 class LoadId(NamedTuple):
@@ -111,6 +112,20 @@ class VersionedTable:
             raise LookupError(f"{self.path} was rewritten after version {after}, so new rows cannot be told from old.")
         return self._scan(set(newer.folders) - older, newer.schema)
 
+    def commits(self) -> DataFrame:
+        """A stream with the ``version`` of every commit, past and future."""
+        reader = self.spark.readStream.schema("version bigint").option("maxFilesPerTrigger", _COMMITS_PER_BATCH)
+        return reader.json(self._versions.path)
+
+    def read_appended_by(self, versions: Iterable[int]) -> DataFrame:
+        """The rows that the given commits appended. Commits that replace rows, as compaction does, add none."""
+        appended: set[str] = set()
+        for version in versions:
+            before, after = (set(self.manifest(number).folders) for number in (max(version - 1, 0), version))
+            if before <= after:
+                appended |= after - before
+        return self.read_staged(appended)
+
     def read_staged(self, folders: Iterable[str]) -> DataFrame:
         """The rows in folders that ``stage`` returned, published or not."""
         return self._scan(folders, self.manifest().schema)

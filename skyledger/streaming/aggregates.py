@@ -19,7 +19,7 @@ from skyledger.observations import is_identified, parse_messages
 from skyledger.schema import COUNTRY, EPOCH, GUST, NAME, REGION, TEMP, ZONE, weather_fields
 from skyledger.sources.datasets import stream_messages, stream_table
 from skyledger.sources.tables import LoadId, VersionedTable
-from skyledger.streaming.runner import StreamRun, drain_into_table, start_batches, start_upserts
+from skyledger.streaming.runner import StreamRun, drain_into_table, start_batches, start_following, start_upserts
 
 
 def start_sliding_average(
@@ -52,12 +52,15 @@ def start_sliding_average(
     return start_batches(readings, [table], store_batch, run)
 
 
-def start_daily_max_gust(weather: DataFrame, table: VersionedTable, run: StreamRun) -> StreamingQuery:
+def start_daily_max_gust(weather: DataFrame | VersionedTable, table: VersionedTable, run: StreamRun) -> StreamingQuery:
     """Keep each region's strongest gust per local calendar day, and when it first blew."""
     keys = [COUNTRY, REGION, "local_date"]
-    gusts = weather.where(is_finite(GUST) & F.col(EPOCH).isNotNull() & is_iana_zone(ZONE)).select(
-        COUNTRY, REGION, epoch_date(local_epoch(EPOCH, ZONE)).alias("local_date"), GUST, EPOCH
-    )
+    figures = "local_date date, max_gust_kph double, peak_epoch bigint, row_count bigint"
+    table.create_if_absent(StructType.fromDDL(f"{COUNTRY} string, {REGION} string, {figures}"), "local_date")
+
+    def dated_gusts(rows: DataFrame) -> DataFrame:
+        usable = rows.where(is_finite(GUST) & F.col(EPOCH).isNotNull() & is_iana_zone(ZONE))
+        return usable.select(COUNTRY, REGION, epoch_date(local_epoch(EPOCH, ZONE)).alias("local_date"), GUST, EPOCH)
 
     def per_speed(rows: DataFrame) -> DataFrame:
         """A hash aggregate, which leaves little for the sorting one that finds the peak."""
@@ -69,8 +72,10 @@ def start_daily_max_gust(weather: DataFrame, table: VersionedTable, run: StreamR
         days = stored.unionByName(added).groupBy(*keys)
         return days.agg(peak_value(peak), peak_time(peak), F.sum("row_count")).toDF(*added.columns)
 
-    table.create_if_absent(per_speed(gusts).schema, "local_date")
-    return start_batches(gusts, [table], lambda batch, load: table.merge(per_speed(batch), strongest, load), run)
+    def store_batch(batch: DataFrame, load: LoadId) -> None:
+        table.merge(per_speed(batch), strongest, load)
+
+    return start_following(weather, dated_gusts, [table], store_batch, run)
 
 
 def start_feed_health(
@@ -115,7 +120,9 @@ def stream_avg_temp_by_country_24h(spark: SparkSession, data_dir: str, output_di
 @job
 def stream_daily_max_gust(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Follow the weather table and keep each region's strongest gust per local day."""
-    return drain_into_table(spark, output_dir, partial(start_daily_max_gust, stream_table(spark, data_dir, "weather")))
+    versioned = VersionedTable(spark, f"{data_dir}/weather")
+    weather = versioned if versioned.exists() else stream_table(spark, data_dir, "weather")
+    return drain_into_table(spark, output_dir, partial(start_daily_max_gust, weather))
 
 
 @job

@@ -83,6 +83,23 @@ def start_batches(
     return run.writer(stream, output_mode).foreachBatch(on_batch).start()
 
 
+def start_following(
+    source: DataFrame | VersionedTable,
+    prepare: Callable[[DataFrame], DataFrame],
+    tables: Sequence[VersionedTable],
+    store_batch: Callable[[DataFrame, LoadId], None],
+    run: StreamRun,
+) -> StreamingQuery:
+    """``start_batches`` for what ``prepare`` makes of a stream, or of the rows appended to a versioned table."""
+    if isinstance(source, DataFrame):
+        return start_batches(prepare(source), tables, store_batch, run)
+
+    def store_commits(commits: DataFrame, load: LoadId) -> None:
+        store_batch(prepare(source.read_appended_by(row.version for row in commits.collect())), load)
+
+    return start_batches(source.commits(), tables, store_commits, run)
+
+
 def start_upserts(
     aggregate: DataFrame, keys: Sequence[str], table: VersionedTable, run: StreamRun, state_partitions: int
 ) -> StreamingQuery:

@@ -8,8 +8,12 @@ import pytest
 from skyledger.crosscheck import crosscheck_sql
 from skyledger.jobs import all_jobs
 from skyledger.schema import EPOCH, NAME, PRECIP
+from skyledger.sources.datasets import read_weather, stream_messages
+from skyledger.sources.tables import VersionedTable, seed_table
+from skyledger.streaming.aggregates import start_feed_health, stream_daily_max_gust
 from skyledger.streaming.alerts import stream_heavy_rain_alerts
 from skyledger.streaming.latest import stream_dedupe_observations
+from skyledger.streaming.runner import StreamRun
 from skyledger.streaming.silences import stream_silent_places
 from tests.awkward import awkward_tables, instant, message, write_archive
 from tests.comparison import assert_same_rows, rows_of, run_duckdb, sql_rows
@@ -62,6 +66,25 @@ def test_each_observation_is_kept_once_from_one_of_its_messages(spark, tmp_path)
     assert_same_rows([row[:4] for row in kept], {row[:4] for row in offered})
 
 
+def test_a_versioned_table_is_followed_through_a_compaction(spark, tmp_path, awkward_dir):
+    weather = read_weather(spark, awkward_dir)
+    table = seed_table(weather.where("hash(timestamp) < 0"), tmp_path / "weather")
+    stream_daily_max_gust(spark, tmp_path, tmp_path / "out")
+    table.compact()
+    table.stage(weather)
+    table.append(weather.where("hash(timestamp) >= 0"))
+    expected = run_duckdb(awkward_dir, crosscheck_sql(stream_daily_max_gust))
+    assert_same_rows(stream_daily_max_gust(spark, tmp_path, tmp_path / "out"), expected)
+
+
+def test_feed_health_forgets_old_windows_only_when_told_to(spark, tmp_path):
+    table, run = VersionedTable(spark, tmp_path / "health"), StreamRun(f"{tmp_path}/checkpoint")
+    for arrival in ([600, 90_000], [90_001], [601]):
+        write_archive(tmp_path, weather_messages=[message(at, b"null", at) for at in arrival])
+        start_feed_health(stream_messages(spark, tmp_path), table, run, max_lateness="1 hour").awaitTermination()
+    assert_same_rows(table.read().select("window_start", "message_count"), [(600, 1), (90_000, 2)])
+
+
 def test_a_silence_is_reported_while_it_lasts_and_revised_by_late_messages(spark, tmp_path):
     def silences_after(at, payload):
         write_archive(tmp_path, weather_messages=[message(at, payload, at)])
