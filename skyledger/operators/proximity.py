@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.geo import cartesian_km, chord_km, distance_km
 from skyledger.operators.joins import lookup_join, union_all
+from skyledger.operators.sizing import spread_for_growth
 from skyledger.workspace import materialize
 
 POINTS_PER_LEAF = 64
@@ -137,7 +138,6 @@ class Proximity:
         undecided = ~F.col("whole")
         crowded = undecided & (F.col("size") > self.points_per_leaf) & (F.col("width") > _SLACK_KM)
         pairs = lookup_join(self._first_cubes(origins), self._cells(0), ["cell"], ["origin"])
-        tasks = int(origins.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         levels, steps = [0], []
         while True:
             judged = judge(self._within_reach(pairs), levels[-1])
@@ -148,8 +148,7 @@ class Proximity:
                 break
             # Levels at which no crowded cell would come apart are skipped.
             levels.append(max(levels[-1], int(math.log2(self._side(0) / widest))) + 2)
-            # Few bytes become many pairs from here on, so the split into tasks cannot go by size.
-            parents = step.where(crowded).select(*_ORIGIN, F.col("cell").alias("parent")).repartition(tasks, "origin")
+            parents = spread_for_growth(step.where(crowded).select(*_ORIGIN, F.col("cell").alias("parent")), "origin")
             children = self._cells(levels[-1], self._cell_at(levels[-2]).alias("parent"))
             pairs = lookup_join(parents, children, ["parent"], ["origin"]).drop("parent")
         settled = union_all(steps)

@@ -14,9 +14,6 @@ from skyledger.operators.joins import join_on, lookup_join
 Position = Callable[[Column], Column]
 """Turns the size of a group into a position in its sorted values, counted from 1."""
 
-# Values within about 0.4 percent of each other share a bucket.
-_BUCKETS_PER_LOG = 256
-
 
 def percentile_position(percent: int) -> Position:
     """The nearest-rank percentile: the size times ``percent`` / 100, rounded up."""
@@ -47,14 +44,20 @@ def with_running_total(
 
 
 def values_at(
-    histogram: DataFrame, keys: Sequence[str], value: str, weight: str, positions: Mapping[str, Position]
+    histogram: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    weight: str,
+    positions: Mapping[str, Position],
+    bucket_width: float = 0.004,
 ) -> DataFrame:
     """Per group, its ``size`` and the exact value at each of the named ``positions``.
 
     ``histogram`` says how often (``weight``) each finite ``value`` occurs. Totals per logarithmic bucket
-    show where each position falls, and only those buckets are sorted.
+    show where each position falls, and only those buckets are sorted. ``bucket_width`` is relative to the
+    value and affects only the speed: narrow buckets suit a few huge groups, wide ones many smaller groups.
     """
-    bucket = F.signum(value) * F.floor(F.log1p(F.abs(F.col(value).cast("double"))) * _BUCKETS_PER_LOG)
+    bucket = F.signum(value) * F.floor(F.log1p(F.abs(F.col(value).cast("double"))) / bucket_width)
     bucketed = histogram.select(*keys, value, bucket.cast("int").alias("_bucket"), F.col(weight).alias("_weight"))
     wanted = {name: position(F.col("_size")) for name, position in positions.items()}
     holds_one = reduce(or_, [(F.col("_before") < at) & (at <= F.col("_after")) for at in wanted.values()])

@@ -28,3 +28,8 @@ def spread_for_parsing(rows: DataFrame, by: str, like: DataFrame | None = None)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _TEXT_BYTES_PER_TASK)
     return rows.repartition(tasks, by) if tasks > 1 and size < cores * _WELL_SPLIT_BYTES_PER_CORE else rows
+
+
+def spread_for_growth(rows: DataFrame, *by: str) -> DataFrame:
+    """Use all shuffle partitions for rows that a join will multiply. Going by size, Spark would merge them."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)

@@ -15,6 +15,7 @@ from skyledger.observations import is_identified
 from skyledger.operators.joins import lookup_join
 from skyledger.operators.proximity import Cover, Proximity
 from skyledger.operators.ranking import Position, lower_middle, upper_middle, values_at
+from skyledger.operators.sizing import spread_for_growth
 from skyledger.plans.maps.locations import SITE, with_sites
 from skyledger.schema import EPOCH, NAME, PLACE, TEMP
 from skyledger.sources.datasets import read_table, read_weather
@@ -23,6 +24,8 @@ from skyledger.workspace import materialize
 # A station is a place at one site. It may be listed any number of times.
 _STATION = (*PLACE, *SITE)
 
+_DIGEST = ["digest_low", "digest_high"]
+
 # The coarse count goes by whole degrees, and lumps together whatever lies beyond these.
 _EXTREME_C = 100
 
@@ -108,11 +111,11 @@ def _neighbourhoods(stations: DataFrame, cover: Cover) -> DataFrame:
     """Per ``point``, a 128-bit digest of the cells it reaches, and how many listings in them are its ``own``."""
     per_place = cover.members.join(stations, "point").groupBy("cell", *PLACE).agg(F.sum("listings").alias("own"))
     reach = cover.reach.withColumnRenamed("origin", "point").join(stations, "point")
-    digest = F.struct(*[F.bit_xor(F.xxhash64(F.lit(half), "cell")).alias(half) for half in ("low", "high")])
+    digest = [F.bit_xor(F.xxhash64(F.lit(half), "cell")).alias(half) for half in _DIGEST]
     return (
         lookup_join(reach, per_place, ["cell", *PLACE], ["point"], "left")
         .groupBy("point")
-        .agg(digest.alias("neighbourhood"), F.sum("own").alias("own"))
+        .agg(*digest, F.sum("own").alias("own"))
     )
 
 
@@ -125,15 +128,19 @@ def _with_neighbour_medians(suspects: DataFrame, readings: DataFrame, stations:
     """
     outlooks = materialize(_neighbourhoods(stations, cover))
     asking = suspects.join(outlooks, "point")
-    shared = ["neighbourhood", "hour_epoch", "own"]
-    cells = cover.reach.join(outlooks, F.col("origin") == F.col("point")).select("neighbourhood", "cell").distinct()
+    shared = [*_DIGEST, "hour_epoch", "own"]
+    cells = cover.reach.join(outlooks, F.col("origin") == F.col("point")).select(*_DIGEST, "cell").distinct()
     per_value = (
         cover.members.join(readings, "point")
         .groupBy("cell", "hour_epoch", F.col("temp_c").alias("value"))
         .agg(F.sum("listings").alias("weight"))
     )
-    wanted = asking.select(shared).distinct().join(cells, "neighbourhood")
-    histograms = materialize(lookup_join(wanted, per_value, ["cell", "hour_epoch"], ["neighbourhood"]))
+    wanted = spread_for_growth(asking.select(shared).distinct(), *shared).join(cells, _DIGEST)
+    histograms = materialize(
+        lookup_join(wanted, per_value, ["cell", "hour_epoch"], _DIGEST)
+        .groupBy(*shared, "value")
+        .agg(F.sum("weight").alias("weight"))
+    )
 
     own = F.col("own")
     positions: dict[str, Position] = {
@@ -143,7 +150,7 @@ def _with_neighbour_medians(suspects: DataFrame, readings: DataFrame, stations:
         "upper_moved": lambda size: upper_middle(size - own) + own,
     }
     lower, upper = (F.expr(f"if({name} < temp_c, {name}, {name}_moved)") for name in ("lower", "upper"))
-    middles = values_at(histograms, shared, "value", "weight", positions)
+    middles = values_at(histograms, shared, "value", "weight", positions, bucket_width=0.25)
     return lookup_join(asking, middles, shared, ["point"]).withColumns(
         {"neighbour_count": F.col("size") - own, "neighbour_median_c": lower / 2 + upper / 2}
     )
