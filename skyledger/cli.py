@@ -18,7 +18,7 @@ from skyledger.errors import headline
 from skyledger.jobs import all_jobs
 from skyledger.plans.feed.flow import publish_and_ingest
 from skyledger.plans.feed.producer import publish_responses
-from skyledger.plans.maintenance.layout import compact_by_day
+from skyledger.plans.maintenance.layout import compact_by_day, compaction_session
 from skyledger.plans.questions.answers import PREVIEW_ROWS, answer
 from skyledger.plans.questions.read_only import HiddenTableError, ReadOnlySql, RejectedStatementError
 from skyledger.plans.questions.translation import VIEW_NAME, NoReplyError, translate_one
@@ -86,6 +86,7 @@ def flow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a versioned table's small files in place, or copy any table into a new one laid out by day."""
+    spark = compaction_session(spark)
     if args.into and args.into.rstrip("/") != args.table.rstrip("/"):
         compact_by_day(_read(spark, args.table), VersionedTable(spark, args.into))
     else:

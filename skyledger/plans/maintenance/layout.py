@@ -8,7 +8,7 @@ from skyledger.functions.numbers import finite
 from skyledger.jobs import job
 from skyledger.observations import ARCHIVE_END, OBS_DATE, obs_date, parse_messages, recorded_between
 from skyledger.schema import COUNTRY, DOUBLE, EPOCH, NAME, struct_of
-from skyledger.session import overriding
+from skyledger.session import side_session
 from skyledger.sources.datasets import read_messages, read_weather
 from skyledger.sources.tables import LoadId, VersionedTable, seed_table
 from skyledger.workspace import output_folder
@@ -20,18 +20,22 @@ class RowCountError(RuntimeError):
     """A rewrite holds more or fewer rows than its source. It was not published."""
 
 
-def compact_by_day(weather: DataFrame, table: VersionedTable, piece_size: str = "256MB") -> None:
+def compaction_session(spark: SparkSession, piece_size: str = "256MB") -> SparkSession:
+    """A session in which to read rows for compaction, so that each file gets about ``piece_size`` as shuffled."""
+    return side_session(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": piece_size})
+
+
+def compact_by_day(weather: DataFrame, table: VersionedTable) -> None:
     """Make the rows the whole content of ``table``, in one folder per UTC day and in time order within files.
 
-    A small day becomes one file, and a large one is split into pieces of about ``piece_size`` as shuffled. The
-    new files become visible only once their row count has been checked against the source.
+    A small day becomes one file, and a large one is split as ``compaction_session`` says. The new files become
+    visible only once their row count has been checked against the source.
     """
     dated = weather.withColumn(OBS_DATE, obs_date())
     before = table.create_if_absent(dated.schema, OBS_DATE).manifest()
     if before.partition_column != OBS_DATE:
         raise ValueError(f"{table.path} is a table with another layout.")
-    with overriding(weather.sparkSession, "spark.sql.adaptive.advisoryPartitionSizeInBytes", piece_size):
-        staged = table.stage(dated, sort_by=[EPOCH])
+    staged = table.stage(dated, sort_by=[EPOCH])
     written, expected = table.read_staged(staged).count(), weather.count()
     if written != expected:
         raise RowCountError(f"Rewrote {expected} rows as {written}; {table.path} is unchanged.")
@@ -61,7 +65,7 @@ def append_with_new_columns(table: VersionedTable, columns: StructType, messages
 def compact_table_by_day(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rewrite the table into well-sized files laid out by observation date, and describe each date."""
     table = VersionedTable(spark, f"{output_folder(spark, output_dir)}/table")
-    compact_by_day(read_weather(spark, data_dir), table)
+    compact_by_day(read_weather(compaction_session(spark), data_dir), table)
     return describe_days(table)
 
 

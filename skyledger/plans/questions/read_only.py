@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from skyledger.errors import SPARK_ERRORS, headline
 from skyledger.schema import STRING, struct_of
+from skyledger.session import side_session
 from skyledger.workspace import scratch_folder
 
 _CONFINEMENT = {"spark.sql.runSQLOnFiles": "false", "spark.sql.variable.substitute": "false"}
@@ -47,11 +48,7 @@ class ReadOnlySql:
     """A session of its own in which only ``views`` can be read and nothing can be changed."""
 
     def __init__(self, spark: SparkSession, views: Mapping[str, DataFrame]) -> None:
-        self._session = spark.newSession()
-        inherited = self._session.conf.getAll
-        for name, value in (spark.conf.getAll | _CONFINEMENT).items():
-            if inherited.get(name) != value and self._session.conf.isModifiable(name):
-                self._session.conf.set(name, value)
+        self._session = side_session(spark, _CONFINEMENT)
         state = self._session._jsparkSession.sessionState()
         self._parser = state.sqlParser()
         for name in _REFLECTION:

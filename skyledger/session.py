@@ -1,8 +1,9 @@
 """A Spark session with the settings that suit these jobs. Every job also runs in a session of your own."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 # Applied only where neither the caller nor spark-submit has chosen a value.
@@ -26,15 +27,16 @@ def build_session(
     return spark
 
 
-@contextmanager
-def overriding(spark: SparkSession, name: str, value: object) -> Iterator[None]:
-    """Change a setting for a moment. A stream that is started meanwhile keeps the changed value."""
-    before = spark.conf.getAll.get(name)
-    spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session on the same cluster that differs from ``spark`` in some settings and sees none of its views.
+
+    Changing the caller's session instead would affect whatever else runs in it meanwhile.
+    """
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(name) != value:
+            # What Spark refuses to change belongs to the whole application, and so holds here already.
+            with suppress(AnalysisException):
+                session.conf.set(name, value)
+    return session

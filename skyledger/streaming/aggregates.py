@@ -88,8 +88,8 @@ def start_feed_health(
 ) -> StreamingQuery:
     """Keep the volume per window of record time, with an alert where too many messages are unusable.
 
-    Spark holds a few numbers of state per window. ``max_lateness`` lets it forget old windows, at the price
-    of not counting messages that come later than that.
+    Spark holds a few numbers of state per window, so a handful of shuffle partitions is enough at any volume.
+    ``max_lateness`` lets it forget old windows, at the price of not counting messages that come later still.
     """
     if max_lateness:
         messages = messages.withWatermark("record_time", max_lateness)
@@ -106,7 +106,7 @@ def start_feed_health(
         .withColumn("window_date", epoch_date("window_start"))
     )
     table.create_if_absent(health.schema, "window_date")
-    return start_upserts(health, ["window_start"], table, run, state_partitions=2)
+    return start_upserts(health, ["window_start"], table, run)
 
 
 @job

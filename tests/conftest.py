@@ -6,7 +6,7 @@ from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 import tests
-from skyledger.session import build_session, overriding
+from skyledger.session import build_session
 from tests.awkward import awkward_tables, write_archive
 
 # Stand-ins that tests hand to the executors travel with their tasks.
@@ -30,18 +30,23 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return session
 
 
+def _with_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    yield
+    spark.conf.set(name, before)
+
+
 @pytest.fixture
 def no_broadcasts(spark: SparkSession) -> Iterator[None]:
     """Make every table count as too large to broadcast."""
-    with overriding(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
-        yield
+    yield from _with_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
 @pytest.fixture
 def no_coalescing(spark: SparkSession) -> Iterator[None]:
     """Keep small shuffles spread over several tasks, as large ones would be."""
-    with overriding(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
-        yield
+    yield from _with_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
 @pytest.fixture(scope="session")

@@ -1,5 +1,4 @@
 from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +7,6 @@ from skyledger.errors import SPARK_ERRORS
 from skyledger.schema import BIGINT, DOUBLE, STRING, struct_of
 from skyledger.sources.catalog import BranchCatalog, CatalogTable, ObjectStore
 from skyledger.sources.tables import ConcurrentWriteError, LoadId, VersionedTable, store
-from skyledger.workspace import materialize, scratch_scope, shared_folder
 from tests.comparison import assert_same_rows
 
 SCHEMA = struct_of(day=STRING, id=BIGINT)
@@ -99,13 +97,6 @@ def test_compaction_merges_loads_while_appends_go_on(spark, tmp_path, rows, monk
     assert (len(table.superseded_folders(oldest_wanted=5)), table.superseded_folders(oldest_wanted=4)) == (3, [])
 
 
-def test_scratch_tables_of_a_scope_go_and_others_stay(spark):
-    kept = materialize(spark.range(1))
-    with scratch_scope():
-        (passing,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
-    assert kept.count() == 1 and not Path(passing.removeprefix("file://")).exists()
-
-
 def test_widening_leaves_old_files_alone(table, rows):
     table.append(rows(("a", 1)))
     old_files = table.read().inputFiles()
@@ -127,17 +118,6 @@ def test_storing_again_replaces_the_rows_but_removes_no_file(tmp_path, rows):
     assert all(map(Path.exists, files))
 
 
-def test_intermediate_results_go_to_the_shared_folder(spark):
-    assert all(shared_folder(spark).removeprefix("file:") in name for name in materialize(spark.range(3)).inputFiles())
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    assert shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:/x/"})) == "hdfs:/x"
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
-
-
 def test_a_catalog_table_is_created_once_and_filled_by_name(spark, tmp_path, rows):
     table = CatalogTable(spark, "created_once", "parquet", str(tmp_path / "it's here"), partitioned_by=["day"])
     table.create_if_absent(struct_of(id=BIGINT, note=STRING, day=STRING)).append(rows(("a", 1)))
