@@ -133,15 +133,15 @@ class Proximity:
         pairs = around.select("district", _cell(_DISTRICT_LEVEL, list(map(F.col, _AXES))).alias("adjoining"))
         return pairs.join(occupied.toDF("adjoining"), "adjoining")
 
-    def _search(self, origins: DataFrame, judge: Callable[[DataFrame, int], DataFrame]) -> _Found:
-        """Descend from the first cubes. ``judge`` drops needless pairs and marks those taken ``whole``."""
+    def _search(self, origins: DataFrame, sift: Callable[[DataFrame, int], DataFrame]) -> _Found:
+        """Descend from the first cubes. ``sift`` drops needless pairs and marks those taken ``whole``."""
         undecided = ~F.col("whole")
         crowded = undecided & (F.col("size") > self.points_per_leaf) & (F.col("width") > _SLACK_KM)
         pairs = lookup_join(self._first_cubes(origins), self._cells(0), ["cell"], ["origin"])
         levels, steps = [0], []
         while True:
-            judged = judge(self._within_reach(pairs), levels[-1])
-            step = materialize(judged.select(*_ORIGIN, "cell", "size", "width", "first_point", "whole"))
+            sifted = sift(self._within_reach(pairs), levels[-1])
+            step = materialize(sifted.select(*_ORIGIN, "cell", "size", "width", "first_point", "whole"))
             steps.append(step)
             widest = step.where(crowded).agg(F.max("width")).first()[0]
             if widest is None:

@@ -59,9 +59,9 @@ def broken_rules() -> Column:
 def split_by_plausibility(weather: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows that break no rule, and the others with their ``broken_rules``."""
     # The generator keeps the rules out of the filters below, where their code grows too long for the JVM to compile.
-    judged = weather.withColumn("broken_rules", F.explode(F.array(broken_rules())))
+    checked = weather.withColumn("broken_rules", F.explode(F.array(broken_rules())))
     plausible = F.col("broken_rules") == ""
-    return judged.where(plausible).drop("broken_rules"), judged.where(~plausible)
+    return checked.where(plausible).drop("broken_rules"), checked.where(~plausible)
 
 
 def compare_unit_twins(weather: DataFrame) -> DataFrame:

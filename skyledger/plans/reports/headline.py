@@ -39,11 +39,13 @@ def threshold_exceeded(
 def previous_day_max(weather: DataFrame, where: Column, metric: str, as_of: int) -> DataFrame:
     """One row: the ``peak`` and ``row_count`` of the calendar day before ``as_of`` in each row's own zone."""
     # In every zone, even across a clock change, yesterday lies within the last three days.
-    nearby = weather.where(where & in_period(EPOCH, as_of - 3 * DAY, as_of)).withColumn(ZONE, known_zone(ZONE))
-    days_ago = floor_div(local_epoch(F.lit(as_of), ZONE), DAY) - floor_div(local_epoch(EPOCH, ZONE), DAY)
-    # As a column and not a filter, because only there does Spark convert each time just once.
-    return nearby.withColumn("yesterday", days_ago == 1).agg(
-        F.max(F.when(F.col("yesterday"), finite(metric))).alias("peak"), F.count_if("yesterday").alias("row_count")
+    nearby = weather.where(where & in_period(EPOCH, as_of - 3 * DAY, as_of))
+    # Converting a time is costly, so it is done once per zone and epoch. A filter would be moved before that.
+    moments = nearby.groupBy(ZONE, EPOCH).agg(F.max(finite(metric)).alias("peak"), F.count("*").alias("rows"))
+    yesterday = floor_div(local_epoch(EPOCH, ZONE), DAY) == floor_div(local_epoch(F.lit(as_of), ZONE), DAY) - 1
+    marked = moments.withColumn(ZONE, known_zone(ZONE)).withColumn("yesterday", yesterday)
+    return marked.selectExpr(
+        "max(peak) FILTER (WHERE yesterday) AS peak", "coalesce(sum(rows) FILTER (WHERE yesterday), 0) AS row_count"
     )
 
 

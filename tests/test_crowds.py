@@ -5,6 +5,7 @@ import random
 import pytest
 
 from skyledger.observations import DEFAULT_AS_OF
+from skyledger.plans.maps import spreading
 from skyledger.plans.maps.locations import group_nearby_locations, nearest_locations
 from skyledger.plans.maps.outliers import neighbour_temperature_check
 from skyledger.plans.maps.spreading import fill_air_quality_from_neighbours
@@ -42,3 +43,8 @@ def crowded_dir(tmp_path_factory):
 )
 def test_in_a_crowd(spark, crowded_dir, job):
     assert assert_matches_crosscheck(spark, job, crowded_dir) > 100
+
+
+def test_folding_finished_waves_loses_none(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(spreading, "_WAVES_PER_FOLD", 3)
+    assert assert_matches_crosscheck(spark, fill_air_quality_from_neighbours, awkward_dir) > 0

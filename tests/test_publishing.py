@@ -115,5 +115,6 @@ def test_kafka_deliveries_are_found_again_by_their_header(spark, tmp_path):
     messages = spark.range(7, 9, numPartitions=1).selectExpr("id AS message_id", "binary(string(id)) AS msg_value")
     topic.publish(messages)
     delivered = topic.publish(messages)
-    assert delivered.drop("message_id").schema == ENVELOPE_SCHEMA
+    stream = topic.read_stream(spark, f"{tmp_path}/checkpoint", "latest")
+    assert stream.isStreaming and stream.schema == delivered.drop("message_id").schema == ENVELOPE_SCHEMA
     assert_same_rows(delivered.select("message_id", "msg_offset", "msg_value"), [(7, 2, b"7"), (8, 3, b"8")])

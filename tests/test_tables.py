@@ -120,6 +120,7 @@ def test_storing_again_replaces_the_rows_but_removes_no_file(tmp_path, rows):
 
 def test_a_catalog_table_is_created_once_and_filled_by_name(spark, tmp_path, rows):
     table = CatalogTable(spark, "created_once", "parquet", str(tmp_path / "it's here"), partitioned_by=["day"])
+    assert not table.exists()
     table.create_if_absent(struct_of(id=BIGINT, note=STRING, day=STRING)).append(rows(("a", 1)))
     assert table.create_if_absent(struct_of(other=DOUBLE, day=STRING)).read().collect() == [(1, None, "a")]
 
