@@ -1,7 +1,8 @@
 """Plain DuckDB statements of what jobs return, written without regard to scale, to test the jobs against.
 
-A job's statement is the file ``<job name>.sql`` beside its module. It reads the archive's tables as views,
-and may use the shared pieces below as ``$name``. No job runs any of this.
+A job's statement is the file ``<job name>.sql`` beside its module. Where only a part of the result is fixed, a
+file of another name states that part. Statements read the archive's tables as views, and may use the shared
+pieces below as ``$name``.
 """
 
 import inspect
@@ -61,13 +62,13 @@ LOCATION_PAIRS_SQL = """(
 _ACCEPTED = {"double": "'DOUBLE', 'BIGINT', 'UBIGINT'", "bigint": "'BIGINT', 'UBIGINT'", "int": "'BIGINT', 'UBIGINT'"}
 
 
-def crosscheck_sql(job: Callable) -> str | None:
-    """The statement for a job, or None if its result cannot be stated exactly."""
-    path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
-    return expand(path.read_text(encoding="utf-8")) if path.exists() else None
+def crosscheck_sql(job: Callable, part: str | None = None) -> str | None:
+    """The statement for a job, or for the named ``part`` of it; None if there is none."""
+    path = Path(inspect.getfile(job)).with_name(f"{part or job.__name__}.sql")
+    return _expand(path.read_text(encoding="utf-8")) if path.exists() else None
 
 
-def expand(statement: str) -> str:
+def _expand(statement: str) -> str:
     """The statement with its shared pieces filled in."""
     payload_fields = ", ".join(_fields(WEATHER_SCHEMA))
     return Template(statement).substitute(

@@ -8,7 +8,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.crosscheck import crosscheck_sql, expand
+from skyledger.crosscheck import crosscheck_sql
 from skyledger.sources.datasets import SCHEMAS
 
 
@@ -23,9 +23,9 @@ def run_duckdb(data_dir: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def sql_rows(data_dir: str, statement: str) -> list[tuple]:
-    """The rows of a statement that may use the shared pieces of the cross-check SQL."""
-    return rows_of(run_duckdb(data_dir, expand(statement)))
+def stated_rows(data_dir: str, job: Callable, part: str) -> list[tuple]:
+    """The rows of the named statement that lies beside a job."""
+    return rows_of(run_duckdb(data_dir, crosscheck_sql(job, part)))
 
 
 def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:

@@ -15,42 +15,32 @@ from skyledger.plans.learning.particles import estimate_fine_particles, estimate
 from skyledger.plans.learning.patterns import cluster_climates, cluster_place_climates, find_unusual_readings
 from skyledger.schema import EPOCH, FEELS_LIKE, HUMIDITY, PM25, PRECIP, TEMP
 from skyledger.sources.datasets import read_weather
-from tests.comparison import assert_same_rows, sql_rows
-
-
-def hours_with_outcomes(data_dir, column, value, hours_ahead):
-    return sql_rows(
-        data_dir,
-        f"""WITH hourly AS (
-                SELECT $place, floor(epoch / 3600)::BIGINT * 3600 AS hour_epoch, {value} AS value
-                FROM $identified WHERE isfinite({column}) GROUP BY ALL
-            )
-            SELECT *, max(value) OVER (PARTITION BY $place ORDER BY hour_epoch
-                RANGE BETWEEN {hours_ahead * 3600} FOLLOWING AND {hours_ahead * 3600} FOLLOWING) AS outcome
-            FROM hourly WHERE hour_epoch >= {DEFAULT_CUTOFF}""",
-    )
+from tests.comparison import assert_same_rows, stated_rows
 
 
 def test_the_temperature_forecast_beats_no_change(spark, recorded_dir):
     forecast = forecast_temperature(spark, recorded_dir)
-    assert_same_rows(forecast.drop("predicted_c"), hours_with_outcomes(recorded_dir, TEMP, f"max({TEMP})", 3))
+    hours = stated_rows(recorded_dir, forecast_temperature, "hourly_temperature_outcomes")
+    assert_same_rows(forecast.drop("predicted_c"), hours)
     scored = forecast.toPandas().dropna(subset="actual_c")
     assert (scored.predicted_c - scored.actual_c).abs().mean() <= 0.75 * (scored.temp_c - scored.actual_c).abs().mean()
 
 
 def test_the_rain_forecast_ranks_wet_hours_above_dry_ones(spark, recorded_dir):
     forecast = predict_rain(spark, recorded_dir)
-    hours = hours_with_outcomes(recorded_dir, PRECIP, f"max({PRECIP}) > 0", 2)
+    hours = stated_rows(recorded_dir, predict_rain, "hourly_rain_outcomes")
     assert_same_rows(forecast.drop("rain_probability"), hours)
     wet, dry = (forecast.where(later).toPandas().rain_probability.to_numpy() for later in ("wet_later", "!wet_later"))
     assert (wet[:, None] > dry).mean() >= 0.78
 
 
 def test_the_particle_estimate_beats_the_mean(spark, recorded_dir):
-    scored = estimate_pm25(spark, recorded_dir).toPandas()
+    estimates = estimate_pm25(spark, recorded_dir)
+    measured = stated_rows(recorded_dir, estimate_pm25, "measured_fine_particles")
+    assert_same_rows(estimates.drop("estimated_pm2_5"), [row for row in measured if row[3] >= DEFAULT_CUTOFF])
+    scored = estimates.toPandas()
     assert scored.measured_pm2_5.isna().any() and (scored.estimated_pm2_5 >= 0).all()
-    training_mean = f"SELECT avg({PM25}) FROM weather WHERE {PM25} >= 0 AND {EPOCH} < {DEFAULT_CUTOFF}"
-    ((mean,),) = sql_rows(recorded_dir, training_mean)
+    mean = np.mean([value for *_, epoch, value in measured if epoch < DEFAULT_CUTOFF and value is not None])
     error = (scored.estimated_pm2_5 - scored.measured_pm2_5).abs().mean()
     assert error <= 0.4 * (scored.measured_pm2_5 - mean).abs().mean()
 
@@ -85,11 +75,8 @@ def test_where_it_never_rained_rain_is_unlikely(spark, awkward_dir):
 
 def test_places_lie_nearest_to_the_centre_of_their_own_cluster(spark, recorded_dir):
     clustered = cluster_place_climates(spark, recorded_dir)
-    means = """SELECT $place, avg(t), avg(h), avg(w) FROM (
-                   SELECT $place, epoch, max(current_temp_c) t, max(current_humidity) h, max(current_wind_kph) w
-                   FROM $identified WHERE isfinite(current_temp_c + current_humidity + current_wind_kph) GROUP BY ALL
-               ) GROUP BY ALL HAVING count(*) >= 24"""
-    assert_same_rows(clustered.drop("cluster_id"), sql_rows(recorded_dir, means))
+    means = stated_rows(recorded_dir, cluster_place_climates, "place_climate_means")
+    assert_same_rows(clustered.drop("cluster_id"), means)
     places = clustered.toPandas()
     points = places.filter(like="avg_").apply(lambda values: (values - values.mean()) / values.std(ddof=0))
     centres = points.groupby(places.cluster_id).mean()

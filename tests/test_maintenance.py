@@ -13,7 +13,7 @@ from skyledger.schema import EPOCH, NAME, WEATHER_COLUMNS
 from skyledger.sources.datasets import read_weather
 from skyledger.sources.tables import VersionedTable
 from tests.awkward import message, write_archive
-from tests.comparison import assert_same_rows, rows_of, sql_rows
+from tests.comparison import assert_same_rows, rows_of, stated_rows
 
 
 @pytest.mark.parametrize(
@@ -35,9 +35,8 @@ def test_a_second_backfill_leaves_the_table_untouched(spark, awkward_dir, tmp_pa
 
 def test_compaction_keeps_every_row_and_replaces_its_own_output(spark, awkward_dir, tmp_path):
     compact_table_by_day(spark, awkward_dir, tmp_path)
-    days = f"""SELECT make_timestamp({EPOCH} * 1000000)::DATE, count(*), count(DISTINCT {NAME}), min({EPOCH}),
-                      max({EPOCH}), 1 FROM weather GROUP BY 1"""
-    assert_same_rows(compact_table_by_day(spark, awkward_dir, tmp_path), sql_rows(awkward_dir, days))
+    one_file_per_day = [(*day, 1) for day in stated_rows(awkward_dir, compact_table_by_day, "rows_per_day")]
+    assert_same_rows(compact_table_by_day(spark, awkward_dir, tmp_path), one_file_per_day)
     compacted = VersionedTable(spark, tmp_path / "table").read()
     assert_same_rows(compacted.select(*WEATHER_COLUMNS), read_weather(spark, awkward_dir))
 

@@ -15,19 +15,15 @@ from skyledger.schema import ENVELOPE_SCHEMA, POSITION, WEATHER_COLUMNS
 from skyledger.sources.datasets import read_table, read_weather
 from skyledger.sources.tables import VersionedTable
 from skyledger.sources.topics import FolderTopic, KafkaTopic, open_topic
-from tests.comparison import assert_same_rows, sql_rows
+from tests.comparison import assert_same_rows, stated_rows
 
 
 @pytest.mark.parametrize("archive", ["recorded_dir", "awkward_dir"])
 def test_every_reply_is_published_flat_and_stamped(spark, request, archive):
     data_dir = request.getfixturevalue(archive)
-    stamps = sql_rows(
-        data_dir,
-        """SELECT request_id, CASE WHEN json_valid(body) AND regexp_matches(body, '^\\s*{')
-                  THEN strftime(fetched_at, '%Y-%m-%d %H:%M:%S') END FROM api_responses""",
-    )
+    stamps = stated_rows(data_dir, produce_observations, "response_stamps")
     leaves = {request_id: {} for request_id, _ in stamps}
-    for request_id, name, value in sql_rows(data_dir, "SELECT request_id, field_name, value FROM $response_leaves"):
+    for request_id, name, value in stated_rows(data_dir, produce_observations, "response_leaves"):
         leaves[request_id][name] = json.loads(value)
     payloads = [(key, stamp and leaves[key] | {"timestamp": stamp}, stamp) for key, stamp in stamps]
     published = produce_observations(spark, data_dir).collect()

@@ -16,7 +16,7 @@ from skyledger.streaming.latest import stream_dedupe_observations
 from skyledger.streaming.runner import StreamRun
 from skyledger.streaming.silences import stream_silent_places
 from tests.awkward import awkward_tables, instant, message, write_archive
-from tests.comparison import assert_same_rows, rows_of, run_duckdb, sql_rows
+from tests.comparison import assert_same_rows, rows_of, run_duckdb, stated_rows
 
 STREAMED_TABLES = {
     "upsert_current_conditions": ["weather_messages"],
@@ -57,11 +57,7 @@ def test_the_result_is_that_of_all_input_at_once(spark, tmp_path, name):
 
 def test_each_observation_is_kept_once_from_one_of_its_messages(spark, tmp_path):
     kept = rows_of(run_in_shuffled_halves(spark, stream_dedupe_observations, ["weather_messages"], tmp_path))
-    offered = sql_rows(
-        tmp_path,
-        f"""SELECT $place, {EPOCH}, topic, msg_partition, msg_offset, current_temp_c FROM $parsed_messages
-            WHERE {NAME} IS NOT NULL AND {EPOCH} IS NOT NULL""",
-    )
+    offered = stated_rows(tmp_path, stream_dedupe_observations, "identified_messages")
     assert set(kept) <= set(offered)
     assert_same_rows([row[:4] for row in kept], {row[:4] for row in offered})
 
