@@ -74,17 +74,24 @@ def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
 
 
 def _chunk_roots(chunk: pa.Table) -> pa.RecordBatch:
-    """With nodes numbered by rank, hook each root to its lowest neighbour and shorten paths until no edge is left."""
     ends, ranks = (np.concatenate([chunk[prefix + end].to_numpy() for end in "ab"]) for prefix in ("", "rank_"))
     nodes, first_seen, node_of_end = np.unique(ends, return_index=True, return_inverse=True)
     by_rank = np.argsort(ranks[first_seen], kind="stable")
     nodes = nodes[by_rank]
     a, b = np.split(np.argsort(by_rank)[node_of_end], 2)
-    root = np.arange(len(nodes))
+    return pa.record_batch({"node": nodes, "root": nodes[lowest_connected(a, b, len(nodes))]})
+
+
+def lowest_connected(a: np.ndarray, b: np.ndarray, node_count: int) -> np.ndarray:
+    """For each node numbered from 0, the lowest one that the edges (``a``, ``b``) connect it to.
+
+    Each root is hooked to its lowest neighbour and paths are shortened, until no edge is left.
+    """
+    root = np.arange(node_count)
     while (apart := a != b).any():
         a, b = a[apart], b[apart]
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
         while not np.array_equal(root, shortcut := root[root]):
             root = shortcut
         a, b = root[a], root[b]
-    return pa.record_batch({"node": nodes, "root": nodes[root]})
+    return root

@@ -34,20 +34,24 @@ def lookup_join(
     spread_by: Sequence[str],
     how: str = "inner",
     rows_per_task: int = ROWS_PER_TASK,
+    counted_in: str | None = None,
 ) -> DataFrame:
     """``join_on`` for facts in which one key may hold much of the data, and a lookup with few rows a key.
 
     If either side is under the session's broadcast threshold, the join is left to Spark. Otherwise the
-    facts' keys are counted first. The rows of each key above ``rows_per_task`` are dealt out by the hash
-    of ``spread_by``, and only that key's lookup rows are copied to each share.
+    facts' keys are counted first, unless the lookup has those counts in the column ``counted_in``. The rows
+    of each key above ``rows_per_task`` are dealt out by the hash of ``spread_by``, and only that key's lookup
+    rows are copied to each share.
     """
     if is_broadcastable(lookup) or is_broadcastable(facts):
         return join_on(facts, lookup, keys, how)
     key_hash = F.xxhash64(*[F.col(key).cast(facts.schema[key].dataType) for key in keys])
+    counts = lookup.select(key_hash, counted_in) if counted_in else facts.groupBy(key_hash).count()
     busiest = (
-        facts.groupBy(key_hash.alias("_key_hash"))
-        .agg(F.ceil(F.count("*") / rows_per_task).alias("_shares"))
-        .where(F.col("_shares") > 1)
+        counts.toDF("_key_hash", "_rows")
+        .where(F.col("_rows") > rows_per_task)
+        .groupBy("_key_hash")
+        .agg(F.ceil(F.max("_rows") / rows_per_task).alias("_shares"))
         .orderBy(F.desc("_shares"), "_key_hash")
         .limit(_HOT_KEYS)
         .toArrow()

@@ -1,6 +1,6 @@
 """Choices that depend on how large Spark expects an input to be."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # JSON text compresses about twentyfold, so this much Parquet is enough parsing to be worth a task.
 _TEXT_BYTES_PER_TASK = 128 * 1024
@@ -30,6 +30,11 @@ def spread_for_parsing(rows: DataFrame, by: str, like: DataFrame | None = None)
     return rows.repartition(tasks, by) if tasks > 1 and size < cores * _WELL_SPLIT_BYTES_PER_CORE else rows
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session deals a shuffle out to."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread_for_growth(rows: DataFrame, *by: str) -> DataFrame:
     """Use all shuffle partitions for rows that a join will multiply. Going by size, Spark would merge them."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *by)

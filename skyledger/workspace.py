@@ -9,6 +9,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.files import ScratchFolder
+from skyledger.session import side_session
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -21,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-"))
     return context.getCheckpointDir()
@@ -69,6 +70,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_compactly(rows: DataFrame) -> DataFrame:
+    """``materialize`` for a step that moves bulk data, so that the disk holds one such step at a time.
+
+    The table is compressed harder, and the shuffle files behind it go as soon as it is written. Spark would
+    otherwise keep them until some later garbage collection.
+    """
+    spark = rows.sparkSession
+    path, view = scratch_folder(spark), f"step_{uuid4().hex}"
+    tidy = side_session(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+    rows.createGlobalTempView(view)
+    try:
+        step = tidy.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+        step.write.mode("append").parquet(path, compression="zstd")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors while several actions use them. Lost blocks are recomputed."""
