@@ -4,17 +4,27 @@
 exactly one object, it is parsed as the first element of an array whose second element is an end marker.
 """
 
+import secrets
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, NumericType, StringType, StructField, StructType
 
 from skyledger.functions.columns import ColumnOrName, as_column, quoted
 from skyledger.functions.text import stripped
 
-_END_MARKER = "_end_of_json_text"
-_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "flawed"}
+# Random, so that no text can bring an end marker of its own.
+_END_MARKER = f"_end_{secrets.token_hex(12)}"
+
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "columnNameOfCorruptRecord": "flawed",
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
+}
+
+_JSON_SPACE = " \t\r\n"
+_JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 # Standard JSON lacks these numbers, but Python's encoder writes them, and they must not cost a whole reading.
 _BARE_NON_FINITE = r"([:,\[])\s*(?:NaN|-?Infinity)"
@@ -36,46 +46,102 @@ def parse_json(
     * ``partial``: a field was given a value that it cannot take.
     * ``ok``.
     """
-    kept = [quoted(name) for name in rows.columns]
     marked = StructType([*schema, StructField(_END_MARKER, StringType())])
-    parsed = with_json_object(rows, as_column(text), marked)
-    outcome = [F.col("_object")]
-    if status:
-        outcome.append(_status([name for name in schema.names if name not in incidental]).alias(status))
-    # Filters are not pushed through a generator, so no later filter makes Spark parse the text again.
-    generated = parsed.select(*kept, F.inline(F.array(F.struct(*outcome))))
-    return generated.select("*", "_object.*").drop("_object", _END_MARKER)
+    parsed = with_json_object(rows, as_column(text), marked).withColumn("_judged", F.get("_frame.items", 0))
+    overflows = [f"abs(_judged{path}) <=> double('inf')" for path in _double_paths(schema)]
+    refused = F.expr(" OR ".join(["_frame.flawed IS NOT NULL", *overflows]))
+    checked = parsed.withColumns({"_object": F.expr(_accepted(schema)), "_refused": refused})
+    return _expanded(checked, rows.columns, schema, status, incidental)
+
+
+def parse_json_leniently(
+    rows: DataFrame, text: ColumnOrName, schema: StructType, status: str | None = None, incidental: Collection[str] = ()
+) -> DataFrame:
+    """``parse_json`` for a flat schema, with two repairs.
+
+    A numeric field also takes a string that holds exactly one JSON number, and an array whose only element is an
+    object counts as that object.
+    """
+    trimmed = F.btrim(text, F.lit(_JSON_SPACE))
+    wrapped = trimmed.rlike(rf"^\[[{_JSON_SPACE}]*\{{") & trimmed.endswith("]")
+    unwrapped = F.when(wrapped, F.substr(trimmed, F.lit(2), F.length(trimmed) - 2)).otherwise(as_column(text))
+    numeric = [field for field in schema if isinstance(field.dataType, NumericType)]
+    as_written = StructType([StructField(field.name, StringType()) for field in numeric])
+    parsed = parse_json(rows.withColumn("_payload", unwrapped), "_payload", schema, "_strict_status")
+    parsed = parsed.withColumns({"_text": F.col("_payload"), "_written": F.from_json("_payload", as_written, _OPTIONS)})
+
+    values = {name: quoted(name) for name in schema.names}
+    for field in numeric:
+        name = quoted(field.name)
+        number = f"try_cast(_written.{name} AS {field.dataType.simpleString()})"
+        fits = f"_written.{name} RLIKE r'{_JSON_NUMBER}' AND abs(double({number})) < double('inf')"
+        values[field.name] = f"coalesce({name}, if({fits}, {number}, NULL)) AS {name}"
+    repaired = F.expr(f"if(_strict_status IN ('empty', 'malformed'), NULL, struct({', '.join(values.values())}))")
+    refusals = [f"_written.{name} IS NOT NULL AND _object.{name} IS NULL" for name in map(quoted, as_written.names)]
+    checked = parsed.withColumn("_object", repaired).withColumn("_refused", F.expr(" OR ".join(["false", *refusals])))
+    return _expanded(checked, rows.columns, schema, status, incidental)
 
 
 def with_json_object(rows: DataFrame, text: Column, object_type: DataType) -> DataFrame:
-    """Add ``_text``, its parse ``_frame``, and ``_object``, which is null unless the text is one object."""
-    frame_schema = StructType().add("items", ArrayType(object_type)).add("flawed", StringType())
-    framed = F.concat(F.lit('{"items":['), "_text", F.lit(f',{{"{_END_MARKER}":0}}]}}'))
-    items, flawed = F.col("_frame.items"), F.col("_frame.flawed").isNotNull()
+    """Add ``_text``, its strict parse ``_frame``, and ``_object``, which is null unless the text is one object."""
 
-    def parse(non_finite: bool) -> Column:
+    def parse(source: Column | str, item_type: DataType, non_finite: bool = False) -> Column:
+        framed = F.concat(F.lit('{"items":['), source, F.lit(f',{{"{_END_MARKER}":0}}]}}'))
+        frame_schema = StructType().add("items", ArrayType(item_type)).add("flawed", StringType())
         return F.from_json(framed, frame_schema, _OPTIONS | {"allowNonNumericNumbers": str(non_finite).lower()})
 
-    # The option that lets a bare NaN through takes a quoted one too, so it is used only where it is needed.
-    reparsed = F.when(flawed & F.col("_text").rlike(_BARE_NON_FINITE), parse(non_finite=True))
+    # The option that lets a bare NaN through takes a quoted one too. So a text is judged strictly, with zeros for
+    # its bare ones, and that option serves only to fetch the values of the few texts that have any.
+    unusual = F.col("_text").contains("NaN") | F.col("_text").contains("Infinity")
+    standard = F.when(unusual, F.regexp_replace("_text", _BARE_NON_FINITE, "$1 0.0 ")).otherwise(F.col("_text"))
+    items = F.col("_frame.items")
+    values = F.when(unusual, parse("_text", object_type, non_finite=True)["items"]).otherwise(items)
     reached_end = (F.size(items) == 2) & F.get(items, 1)[_END_MARKER].isNotNull()
     # Spark carries on after a refused value, and may do so after broken syntax too. A second look at those few
-    # rows tells the two apart.
-    sound = ~flawed | F.json_object_keys(F.regexp_replace("_text", _BARE_NON_FINITE, "$1 0")).isNotNull()
+    # rows, for no field at all, tells the two apart.
+    syntax_only = parse(standard, StructType().add(_END_MARKER, StringType()))
+    sound = F.col("_frame.flawed").isNull() | syntax_only["flawed"].isNull()
     return (
         rows.withColumn("_text", text)
-        .withColumn("_frame", parse(non_finite=False))
-        .withColumn("_frame", reparsed.otherwise(F.col("_frame")))
-        .withColumn("_object", F.when(reached_end & sound, F.get(items, 0)))
+        .withColumn("_frame", parse(standard, object_type))
+        .withColumn("_object", F.when(reached_end & sound, F.get(values, 0)))
     )
 
 
+def _double_paths(data_type: DataType, path: str = "") -> list[str]:
+    if isinstance(data_type, StructType):
+        return [leaf for field in data_type for leaf in _double_paths(field.dataType, f"{path}.{quoted(field.name)}")]
+    return [path] if isinstance(data_type, DoubleType) else []
+
+
+def _accepted(data_type: DataType, path: str = "") -> str:
+    """SQL for a part of ``_object`` without the doubles that the strict parse refused or that overflowed."""
+    if isinstance(data_type, StructType):
+        names = [quoted(field.name) for field in data_type]
+        fields = [f"{_accepted(field.dataType, f'{path}.{name}')} AS {name}" for field, name in zip(data_type, names)]
+        return f"if(_object{path} IS NULL, NULL, struct({', '.join(fields)}))"
+    if isinstance(data_type, DoubleType):
+        return f"if(abs(_judged{path}) < double('inf'), _object{path}, NULL)"
+    return f"_object{path}"
+
+
+def _expanded(
+    checked: DataFrame, kept: list[str], schema: StructType, status: str | None, incidental: Collection[str]
+) -> DataFrame:
+    outcome = [F.col("_object")]
+    if status:
+        outcome.append(_status([name for name in schema.names if name not in incidental]).alias(status))
+    # Filters are not pushed through a generator, so no later filter makes Spark parse the text again.
+    generated = checked.select(*map(quoted, kept), F.inline(F.array(F.struct(*outcome))))
+    return generated.select("*", "_object.*").drop("_object")
+
+
 def _status(telling_fields: Collection[str]) -> Column:
     unmatched = F.expr(" AND ".join(f"_object.{quoted(name)} IS NULL" for name in telling_fields) or "false")
     nothing = F.coalesce(stripped("_text"), F.lit("null")) == "null"
     return (
         F.when(F.col("_object").isNull(), F.when(nothing, "empty").otherwise("malformed"))
         .when(unmatched, "unmatched")
-        .when(F.col("_frame.flawed").isNotNull(), "partial")
+        .when(F.col("_refused"), "partial")
         .otherwise("ok")
     )

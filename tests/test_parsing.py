@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.text import decode_utf8
 from skyledger.operators.json_keys import json_shapes, normalize_keys, shape_members
-from skyledger.operators.parsing import parse_json
+from skyledger.operators.parsing import parse_json, parse_json_leniently
 from skyledger.operators.records import encode_json
 from skyledger.schema import DOUBLE, INT, STRING, struct_of
 
@@ -30,6 +30,16 @@ CASES = {
     '{"a": 3000000000, "d": 1}': ("partial", None, 1.0, None),
     '{"a": 1, "d": "NaN"}': ("partial", 1, None, None),
     '{"a": [1], "d": {"x": 1}, "s": true}': ("partial", None, None, "true"),
+    '{"d": "NaN", "s": "x, NaN"}': ("partial", None, None, "x, NaN"),
+    '{"a": 1, "d": "Infinity", "other": NaN}': ("partial", 1, None, None),
+    '{"a": 1, "d": "\\u004eaN", "other": NaN}': ("partial", 1, None, None),
+    '{"a": 1, "d": 1e999}': ("partial", 1, None, None),
+    '{"a": 1, "d": -1e999, "other": Infinity}': ("partial", 1, None, None),
+    '{"a": 1, "d": ' + "7" * 1200 + "}": ("partial", 1, None, None),
+    '{"a": 1, "other": ' + "[" * 1100 + "]" * 1100 + "}": ("ok", 1, None, None),
+    '{"a": 1, "d": "2", "other": ' + "[" * 30_000 + "]" * 30_000 + "}": ("partial", 1, None, None),
+    '{"s": "d"},{"_end_of_json_text": 1}]} junk': ("malformed", *NOTHING),
+    '{"a": 1, "d": NaN.5}': ("malformed", *NOTHING),
     '{"error_code": 1006}': ("unmatched", *NOTHING),
     '{"a": "7"}': ("unmatched", *NOTHING),
     "{}": ("unmatched", *NOTHING),
@@ -58,6 +68,21 @@ def test_each_kind_of_text_gets_its_fields_and_status(spark):
     assert {row.text: tuple(row[1:]) for row in parsed} == CASES
 
 
+def test_the_lenient_parse_repairs_quoted_numbers_and_lone_array_elements_only(spark):
+    cases = {
+        '{"a": "7", "d": "-2.5e1", "s": "8"}': ("ok", 7, -25.0, "8"),
+        ' [ {"a": 1} ]\n': ("ok", 1, None, None),
+        '{"a": "1.5", "d": 2}': ("partial", None, 2.0, None),
+        '{"a": "3000000000", "d": "1e999", "s": ""}': ("partial", None, None, ""),
+        **{f'{{"a": 1, "d": "{text}"}}': ("partial", 1, None, None) for text in (" 1", "1\\n", "01", "+1", "NaN", "")},
+        **dict.fromkeys(['[{"a": 1}, {"a": 2}]', '[[{"a": 1}]]', "[null]", "[]", '{"a": "1"} x'], ("malformed", *NOTHING)),
+        "[{}]": ("unmatched", *NOTHING),
+        "null": ("empty", *NOTHING),
+    }
+    parsed = parse_json_leniently(texts(spark, cases), "text", SCHEMA, "status").collect()
+    assert {row.text: tuple(row[1:]) for row in parsed} == cases
+
+
 def test_incidental_fields_do_not_make_a_match(spark):
     row = parse_json(texts(spark, ['{"s": "stamp"}']), "text", SCHEMA, "status", incidental=["s"]).first()
     assert (row.status, row.s) == ("unmatched", "stamp")
