@@ -13,8 +13,8 @@ HOUR = 3600
 DAY = 86400
 MICROS = 1_000_000
 
-# Spark's timestamps end some 290,000 years from 1970. Epochs beyond this have no date.
-_LAST_EPOCH = 9 * 10**12
+# Spark's timestamps end some 290,000 years from 1970. The day to spare is for a zone's offset.
+_LAST_EPOCH = 2**63 // MICROS - DAY
 
 # IANA names that Spark understands although Java leaves them out of its list of regions.
 _FIXED_OFFSET_ZONES = ("EST", "GMT+0", "GMT-0", "HST", "MST")
@@ -25,13 +25,26 @@ def in_period(epoch: ColumnOrName, start: int, end: int) -> Column:
     return (as_column(epoch) >= start) & (as_column(epoch) < end)
 
 
+def instant_between(instant: str, start: int | None = None, end: int | None = None) -> Column:
+    """Whether an instant lies from the epoch ``start`` up to but excluding ``end``; either may be open."""
+    condition = F.lit(True)
+    if start is not None:
+        condition &= F.col(instant) >= F.timestamp_seconds(F.lit(start))
+    if end is not None:
+        condition &= F.col(instant) < F.timestamp_seconds(F.lit(end))
+    return condition
+
+
 def _datable(epoch: ColumnOrName) -> Column:
     return F.when(in_period(epoch, -_LAST_EPOCH, _LAST_EPOCH), as_column(epoch))
 
 
 def epoch_date(epoch: ColumnOrName) -> Column:
-    """The UTC date of an epoch in seconds, or the local date of a ``local_epoch``."""
-    return F.date_from_unix_date(floor_div(_datable(epoch), DAY).cast("int"))
+    """The UTC date of an epoch in seconds, or the local date of a ``local_epoch``.
+
+    It is null where the date type ends, some five million years from 1970.
+    """
+    return F.date_from_unix_date(floor_div(epoch, DAY).try_cast("int"))
 
 
 def epoch_hour(epoch: ColumnOrName) -> Column:

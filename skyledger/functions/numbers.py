@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.columns import ColumnOrName, as_column
 
+_BIGINTS = range(-(2**63), 2**63)
+
 
 def is_finite(column: ColumnOrName) -> Column:
     """Neither NaN nor infinite; null for null.
@@ -34,14 +36,26 @@ def amount(column: ColumnOrName) -> Column:
 
 
 def floor_to(column: ColumnOrName, step: int) -> Column:
-    """A whole number rounded down to a multiple of ``step``, also below zero."""
-    value = as_column(column)
-    return value - F.pmod(value, F.lit(step))
+    """A whole number rounded down to a multiple of ``step``, also below zero; null if that is below every bigint."""
+    return F.try_subtract(column, F.pmod(column, F.lit(step)))
 
 
 def floor_div(column: ColumnOrName, step: int) -> Column:
-    """Whole-number division that rounds down and never passes through floating point."""
-    return F.call_function("div", floor_to(column, step), F.lit(step))
+    """Whole-number division that rounds down, never passes through floating point and cannot overflow."""
+    value = as_column(column)
+    return F.call_function("div", value, F.lit(step)) - (value % step < 0).cast("int")
+
+
+def saturating_add(column: ColumnOrName, amount: int) -> Column:
+    """A bigint plus a constant, stopping at the end of the range rather than overflowing."""
+    return clamp(column, _BIGINTS.start - min(amount, 0), _BIGINTS[-1] - max(amount, 0)) + amount
+
+
+def saturating_subtract(left: ColumnOrName, right: ColumnOrName) -> Column:
+    """The difference of two bigints, stopping at the end of the range rather than overflowing."""
+    left, right = as_column(left), as_column(right)
+    end_of_range = F.when(left > right, _BIGINTS[-1]).when(left < right, _BIGINTS.start)
+    return F.coalesce(F.try_subtract(left, right), end_of_range)
 
 
 def clamp(column: ColumnOrName, low: float, high: float) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import DAY
-from skyledger.functions.numbers import floor_div
+from skyledger.functions.numbers import floor_div, saturating_subtract
 
 
 @dataclass(frozen=True)
@@ -92,7 +92,7 @@ class Runs:
         for name in self.same:
             continues &= F.col(name).eqNullSafe(F.lag(name).over(in_order))
         if self.max_gap is not None:
-            continues &= F.col("start") - F.lag("end").over(in_order) <= self.max_gap
+            continues &= saturating_subtract("start", F.lag("end").over(in_order)) <= self.max_gap
         return continues
 
 

@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from skyledger.functions.numbers import floor_div
+from skyledger.functions.numbers import floor_div, saturating_add
 
 # A slice is this many times as long as the reach of its window, so one row in twelve is lent out.
 _SLICE_TO_REACH = 12
@@ -30,10 +30,12 @@ def over_nearby_rows(
     """
     length = _SLICE_TO_REACH * max(behind + ahead, 1)
     moment = F.col(time)
-    borrowers = F.sequence(floor_div(moment - ahead, length), floor_div(moment + behind, length))
+    borrowers = F.sequence(*[floor_div(saturating_add(moment, reach), length) for reach in (-ahead, behind)])
+    # Counted from the slice, since a frame would overflow when it looks out from the lowest or highest times.
+    since_slice = (floor_div(moment, length) - F.col("_slice")) * length + F.pmod(moment, F.lit(length))
     return (
         rows.withColumn("_slice", F.explode(borrowers))
-        .withColumns(dict(columns(Window.partitionBy(*keys, "_slice").orderBy(time))))
+        .withColumns(dict(columns(Window.partitionBy(*keys, "_slice").orderBy(since_slice))))
         .where(F.col("_slice") == floor_div(moment, length))
         .drop("_slice")
     )

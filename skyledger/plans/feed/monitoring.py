@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import HOUR
-from skyledger.functions.numbers import floor_to
+from skyledger.functions.numbers import floor_to, saturating_subtract
 from skyledger.jobs import job
 from skyledger.observations import parse_messages
 from skyledger.operators.ranking import percentile_position, values_at
@@ -66,7 +66,7 @@ def lag_by_hour(messages: DataFrame, late_after: int = HOUR) -> DataFrame:
     lags = materialize(
         parse_messages(messages, weather_fields(EPOCH))
         .where(F.col(EPOCH).isNotNull())
-        .groupBy(floor_to(sent, HOUR).alias("hour_epoch"), (sent - F.col(EPOCH)).alias("lag"))
+        .groupBy(floor_to(sent, HOUR).alias("hour_epoch"), saturating_subtract(sent, EPOCH).alias("lag"))
         .agg(F.count("*").alias("messages"))
     )
     positions = {"p50_lag": percentile_position(50), "p95_lag": percentile_position(95)}

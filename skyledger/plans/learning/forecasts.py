@@ -36,7 +36,7 @@ def _at(column: str, hours: int, window: WindowSpec) -> Column:
 
 
 def _known_before(cutoff: int, hours_ahead: int) -> Column:
-    return F.col("hour_epoch") + (hours_ahead + 1) * HOUR <= cutoff
+    return F.col("hour_epoch") <= cutoff - (hours_ahead + 1) * HOUR
 
 
 def forecast_temperatures(weather: DataFrame, cutoff: int, hours_ahead: int = 3) -> DataFrame:

@@ -76,7 +76,7 @@ def find_rain_systems(weather: DataFrame, min_mm: float = 1) -> DataFrame:
     steps = F.array(*[F.expr("struct({} AS later, {} AS north, {} AS east)".format(*step)) for step in onward])
     neighbours = cells.select("*", F.inline(steps)).select(
         F.col("node").alias("a"),
-        (F.col("hour") + F.col("later") * HOUR).alias("hour"),
+        F.try_add("hour", F.col("later") * HOUR).alias("hour"),
         (F.col("y") + F.col("north")).alias("y"),
         _wrapped(F.col("x") + F.col("east")).alias("x"),
     )

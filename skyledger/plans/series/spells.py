@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import DAY, HOUR
-from skyledger.functions.numbers import floor_div, is_finite
+from skyledger.functions.numbers import floor_div, is_finite, saturating_subtract
 from skyledger.functions.peaks import peak_candidate, peak_time, peak_value
 from skyledger.jobs import job
 from skyledger.observations import is_identified, observations, series
@@ -22,12 +22,13 @@ def find_gaps(weather: DataFrame, longer_than: int = 2 * HOUR) -> DataFrame:
     """The pairs of consecutive observations of a place that lie more than ``longer_than`` seconds apart."""
     epochs = weather.where(is_identified()).select(*PLACE, EPOCH).distinct()
     covered = Runs(PLACE, max_gap=longer_than).find(epochs, EPOCH, keep=F.col("next_start").isNotNull())
-    return covered.selectExpr(*PLACE, "end AS gap_start", "next_start AS gap_end", "next_start - end AS gap_seconds")
+    gaps = covered.selectExpr(*PLACE, "end AS gap_start", "next_start AS gap_end")
+    return gaps.withColumn("gap_seconds", saturating_subtract("gap_end", "gap_start"))
 
 
 def find_stuck_sensors(weather: DataFrame, min_seconds: int = 6 * HOUR, min_observations: int = 6) -> DataFrame:
     """The long runs in which a place reports exactly the same temperature."""
-    long_enough = (F.col("length") >= min_observations) & (F.col("end") - F.col("start") >= min_seconds)
+    long_enough = (F.col("length") >= min_observations) & (saturating_subtract("end", "start") >= min_seconds)
     runs = Runs(PLACE, same=["temp_c"]).find(series(weather, TEMP, "temp_c"), EPOCH, keep=long_enough)
     return runs.selectExpr(*PLACE, *_EXTENT, "temp_c")
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import DAY, HOUR, in_period
-from skyledger.functions.numbers import floor_to
 from skyledger.jobs import job
 from skyledger.observations import DEFAULT_AS_OF, is_identified, series
 from skyledger.operators.joins import lookup_join
@@ -83,7 +82,7 @@ def resample_temperature(weather: DataFrame, max_gap: int = 3 * HOUR) -> DataFra
     """Each place's temperature on the hour, on a straight line between observations up to ``max_gap`` apart."""
     steps = with_next(series(weather, TEMP, "temp_c"), PLACE, EPOCH, ["temp_c"], within=max_gap)
     start, end = F.col(EPOCH), F.col(f"next.{EPOCH}")
-    first_hour, last_second = floor_to(start + (HOUR - 1), HOUR), F.coalesce(end - 1, start)
+    first_hour, last_second = F.try_add(start, F.pmod(-(start % HOUR), F.lit(HOUR))), F.coalesce(end - 1, start)
     hours = F.when(first_hour <= last_second, F.sequence(first_hour, last_second, F.lit(HOUR)))
     interpolated = F.col("hour_epoch") > start
     rise = (F.col("next.temp_c") - F.col("temp_c")) * (F.col("hour_epoch") - start) / (end - start)

@@ -18,7 +18,21 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from skyledger.observations import ARCHIVE_END, DEFAULT_AS_OF
-from skyledger.schema import DOCUMENT_SCHEMA, DOUBLE, EPOCH, LAT, LON, PLACE, STRING, WEATHER_SCHEMA, ZONE
+from skyledger.schema import (
+    DOCUMENT_SCHEMA,
+    DOUBLE,
+    EPOCH,
+    LAT,
+    LON,
+    PLACE,
+    PM25,
+    POLL_EPOCH,
+    PRECIP,
+    PRESSURE,
+    STRING,
+    WEATHER_SCHEMA,
+    ZONE,
+)
 from skyledger.sources.datasets import SCHEMAS
 
 PLACES = [
@@ -40,6 +54,8 @@ PLACES = [
     ]
 ]
 
+EXTREME_EPOCHS = (-(2**63), 1 - 2**63, 2**63 - 2, 2**63 - 1, DEFAULT_AS_OF * 10**6)
+
 _STEPS = (1, 899, 900, 900, 1800, 3600, 3600, 3601, 7200, 7201, 10800, 10801, 14400)
 _SKIES = ("Clear", "clear ", " CLEAR", "Freezing FOG", "Thundery snow", "Éclaircies", "", "  ", "Rain\t")
 _BAD_PAYLOADS = (None, b"", b" \n", b"null", b" null ", b"{}", b"[]", b"7", b"word", b'{"location_name": "\xff"}')
@@ -86,6 +102,19 @@ def awkward_tables() -> dict[str, list[dict]]:
     }
 
 
+def with_extreme_epochs() -> dict[str, list[dict]]:
+    """The awkward tables, and readings at both ends of the bigint range and with an epoch in microseconds."""
+    chance, tables = random.Random(8), awkward_tables()
+    readings = [
+        _reading(chance, place, 0, 5.0) | {EPOCH: epoch, POLL_EPOCH: epoch, PRECIP: 14.0, PM25: 5.0, PRESSURE: 1000.0}
+        for place in PLACES[:6]
+        for epoch in EXTREME_EPOCHS
+    ]
+    readings += [row | {PLACE[0]: "Only extreme"} for row in readings[: len(EXTREME_EPOCHS) - 1]]
+    messages = [message(number, _sendable(chance, row), partition=77) for number, row in enumerate(readings)]
+    return tables | {"weather": tables["weather"] + readings, "weather_messages": tables["weather_messages"] + messages}
+
+
 def _weather(chance: random.Random) -> list[dict]:
     rows = []
     for place in PLACES:
