@@ -6,4 +6,3 @@ SELECT concat_ws(', ', trim(location_name), nullif(trim(location_region), ''), l
        coalesce(nullif(lower(trim(current_condition_text)), ''), 'unknown') AS sky,
        abs(current_temp_c - current_dewpoint_c) AS dew_point_spread_c
 FROM weather
-WHERE location_name IS NOT NULL

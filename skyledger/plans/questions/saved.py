@@ -21,7 +21,7 @@ def run_saved(name: str, weather: DataFrame) -> DataFrame:
 
 @job
 def icing_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the stored rows with precipitation or fog near the freezing point."""
+    """List the rows of named places from -10 to 3 degrees with precipitation, fog or 99 to 100 percent humidity."""
     return run_saved("icing_conditions", read_weather(spark, data_dir))
 
 
