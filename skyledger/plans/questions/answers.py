@@ -1,7 +1,5 @@
 """Running the model's SQL. Each distinct statement runs once, however many questions led to it."""
 
-from typing import Any
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,24 +15,30 @@ from skyledger.workspace import materialize
 
 PREVIEW_ROWS = 20
 
+# A statement that takes longer is cancelled and counts as failed, so that an endless one cannot hold up the rest.
+TIMEOUT_SECONDS = 1800
+
 
-def preview(result: DataFrame) -> dict[str, Any]:
+def preview(result: DataFrame) -> DataFrame:
     """The first rows of a result as a JSON array of objects, and how many those are."""
-    as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-    rows = [row[0] for row in result.select(as_json).take(PREVIEW_ROWS)]
-    return {"shown_rows": len(rows), "preview": f"[{','.join(rows)}]"}
+    rows = result.limit(PREVIEW_ROWS).select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("json"))
+    listed = F.concat(F.lit("["), F.array_join(F.collect_list("json"), ","), F.lit("]"))
+    return rows.agg(F.count("*").cast("int").alias("shown_rows"), listed.alias("preview"))
 
 
-def dimensions(result: DataFrame) -> dict[str, Any]:
+def dimensions(result: DataFrame) -> DataFrame:
     """The size of a complete result.
 
     A plain count would let Spark skip the columns, and with them any error in computing one. Counting the
     rows of the executed plan computes everything, on the executors.
     """
-    return {"column_count": len(result.columns), "row_count": result._jdf.queryExecution().toRdd().count()}
+    size = {"column_count": len(result.columns), "row_count": result._jdf.queryExecution().toRdd().count()}
+    return result.sparkSession.sql("SELECT int(:column_count) AS column_count, bigint(:row_count) AS row_count", size)
 
 
-def answer(questions: DataFrame, weather: DataFrame, model: Model, timeout_seconds: float | None = None) -> DataFrame:
+def answer(
+    questions: DataFrame, weather: DataFrame, model: Model, timeout_seconds: float | None = TIMEOUT_SECONDS
+) -> DataFrame:
     """Every question with the model's SQL and the first rows of its result on the view ``weather``.
 
     ``status`` is ``answered``, ``no_reply``, ``rejected`` for anything but one read-only query, or ``failed``
@@ -56,7 +60,9 @@ def answer(questions: DataFrame, weather: DataFrame, model: Model, timeout_secon
     )
 
 
-def run_statements(statements: DataFrame, weather: DataFrame, timeout_seconds: float | None = None) -> DataFrame:
+def run_statements(
+    statements: DataFrame, weather: DataFrame, timeout_seconds: float | None = TIMEOUT_SECONDS
+) -> DataFrame:
     """Rows of distinct ``sql_text`` with how each fared when run in full on the view ``weather``."""
     outcomes = ReadOnlySql(weather.sparkSession, {VIEW_NAME: weather}).run_each(
         statements, dimensions, struct_of(column_count=INT, row_count=BIGINT), timeout_seconds=timeout_seconds
@@ -65,15 +71,20 @@ def run_statements(statements: DataFrame, weather: DataFrame, timeout_seconds: f
 
 
 @job
-def answer_questions(spark: SparkSession, data_dir: str, model: Model | None = None) -> DataFrame:
-    """Answer plain-language questions with up to 20 rows. Without a ``model``, the recorded replies answer."""
+def answer_questions(
+    spark: SparkSession, data_dir: str, model: Model | None = None, timeout_seconds: float = TIMEOUT_SECONDS
+) -> DataFrame:
+    """Answer plain-language questions with up to 20 rows. Without a ``model``, the recorded replies answer.
+
+    A statement that outlasts ``timeout_seconds`` is ``failed``.
+    """
     model = model or RecordedModel(read_table(spark, data_dir, "model_replies"))
-    answers = answer(read_table(spark, data_dir, "questions"), read_weather(spark, data_dir), model)
+    answers = answer(read_table(spark, data_dir, "questions"), read_weather(spark, data_dir), model, timeout_seconds)
     return answers.drop("truncated", "error")
 
 
 @job
-def answer_with_live_model(spark: SparkSession, data_dir: str, timeout_seconds: float = 3600) -> DataFrame:
+def answer_with_live_model(spark: SparkSession, data_dir: str, timeout_seconds: float = TIMEOUT_SECONDS) -> DataFrame:
     """Answer the questions through the hosted model that the session names, with errors and a time limit.
 
     The setting ``spark.skyledger.model.client`` names the client. Where there is none, the recorded replies
@@ -86,13 +97,16 @@ def answer_with_live_model(spark: SparkSession, data_dir: str, timeout_seconds:
 
 
 @job
-def run_sql_statements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run every statement that the model has written, in full, refusing all but single read-only queries."""
+def run_sql_statements(spark: SparkSession, data_dir: str, timeout_seconds: float = TIMEOUT_SECONDS) -> DataFrame:
+    """Run every statement that the model has written, in full, refusing all but single read-only queries.
+
+    A statement that outlasts ``timeout_seconds`` is ``failed``.
+    """
     statements = (
         RecordedModel(read_table(spark, data_dir, "model_replies"))
         .successful_calls()
         .groupBy(stripped("text").alias("sql_text"))
         .agg(F.min("call_id").alias("first_call_id"))
     )
-    outcomes = run_statements(statements, read_weather(spark, data_dir))
+    outcomes = run_statements(statements, read_weather(spark, data_dir), timeout_seconds)
     return outcomes.select("first_call_id", "sql_text", "status", "column_count", "row_count")

@@ -5,11 +5,12 @@ replace the access rights of the account that Spark runs under.
 """
 
 import threading
-from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+import time
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, as_completed, wait
 from contextlib import contextmanager
-from itertools import islice
-from typing import Any
+from itertools import batched
+from typing import NamedTuple
 from uuid import uuid4
 
 import pyarrow as pa
@@ -17,7 +18,7 @@ from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.errors import SPARK_ERRORS, headline
@@ -33,7 +34,14 @@ _REFLECTION = ("java_method", "reflect", "try_reflect")
 # Plan leaves that read no stored data.
 _SELF_CONTAINED = {"CTERelationRef", "LocalRelation", "OneRowRelation", "Range", "ResolvedInlineTable", "UnionLoopRef"}
 
-_STATEMENTS_PER_CHUNK = 256
+_OUTCOMES_PER_FILE = 256
+
+
+class _Outcome(NamedTuple):
+    sql_text: str
+    status: str
+    error: str | None = None
+    timed_out: bool = False
 
 
 class RejectedStatementError(ValueError):
@@ -72,37 +80,40 @@ class ReadOnlySql:
     def run_each(
         self,
         statements: DataFrame,
-        measure: Callable[[DataFrame], Mapping[str, Any]],
+        measure: Callable[[DataFrame], DataFrame],
         measured: StructType,
         at_once: int = 8,
         timeout_seconds: float | None = None,
     ) -> DataFrame:
-        """For each distinct ``sql_text``: its ``status``, any ``error``, and what ``measure`` made of its result.
+        """For each distinct ``sql_text``: its ``status``, any ``error``, and the one row that ``measure`` makes of it.
 
-        The status is ``rejected``, ``failed`` or ``ran``. Each statement is a Spark job over the whole of the
-        views. Statements are taken a chunk at a time and several run at once; a bad one stops no other.
+        The status is ``rejected``, ``failed`` or ``ran``. Each statement is a Spark job over the whole of the views,
+        and its row is written by an executor. A bad one stops no other. One that never ends may hold all the cores
+        until its timeout, so if several run out of time, each gets a second try on its own.
         """
         schema = StructType([*struct_of(sql_text=STRING, status=STRING, error=STRING), *measured])
-        spark = statements.sparkSession
+        spark, path = statements.sparkSession, scratch_folder(statements.sparkSession)
 
-        def attempt(text: str) -> dict[str, Any]:
+        def attempt(text: str) -> _Outcome:
+            started = time.monotonic()
             try:
                 with self._cancelled_after(timeout_seconds):
-                    return {"sql_text": text, "status": "ran", **measure(self.query(text))}
+                    row = measure(self.query(text)).withColumns({"sql_text": F.lit(text), "status": F.lit("ran")})
+                    row.write.parquet(f"{path}/{uuid4().hex}")
+                return _Outcome(text, "ran")
             except RejectedStatementError as error:
-                return {"sql_text": text, "status": "rejected", "error": str(error)}
+                return _Outcome(text, "rejected", str(error))
             except (HiddenTableError, *SPARK_ERRORS) as error:
-                return {"sql_text": text, "status": "failed", "error": headline(error)}
+                if timeout_seconds is not None and time.monotonic() - started >= timeout_seconds:
+                    return _Outcome(text, "failed", f"Cancelled after {timeout_seconds:g} seconds.", timed_out=True)
+                return _Outcome(text, "failed", headline(error))
 
-        path = scratch_folder(spark)
         texts = (row.sql_text for row in statements.select("sql_text").dropna().distinct().toLocalIterator())
-        with ThreadPoolExecutor(at_once) as threads:
-            while chunk := list(islice(texts, _STATEMENTS_PER_CHUNK)):
-                # Wrapped anew for each statement, because one wrapper shares its job properties among its calls.
-                started = [threads.submit(inheritable_thread_target(spark)(attempt), text) for text in chunk]
-                outcomes = pa.Table.from_pylist([run.result() for run in started], to_arrow_schema(schema))
-                spark.createDataFrame(outcomes, schema).coalesce(1).write.mode("append").parquet(path)
-        return spark.read.schema(schema).parquet(path)
+        outcomes = _with_second_tries(spark, attempt, _several_at_once(spark, attempt, texts, at_once))
+        for chunk in batched((outcome for outcome in outcomes if outcome.error), _OUTCOMES_PER_FILE):
+            failures = spark.createDataFrame(pa.Table.from_pylist([outcome._asdict() for outcome in chunk]))
+            failures.coalesce(1).write.parquet(f"{path}/{uuid4().hex}")
+        return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
 
     def _adopt(self, name: str, rows: DataFrame) -> None:
         """Carry rows over from their own session by way of a short-lived global view."""
@@ -130,6 +141,33 @@ class ReadOnlySql:
             timer.cancel()
 
 
+def _several_at_once(
+    spark: SparkSession, attempt: Callable[[str], _Outcome], texts: Iterable[str], at_once: int
+) -> Iterator[_Outcome]:
+    """The outcomes as they come. The next statement starts as soon as any other ends."""
+    running: set[Future] = set()
+    with ThreadPoolExecutor(at_once) as threads:
+        for text in texts:
+            # Wrapped anew for each statement, because one wrapper shares its job properties among its calls.
+            running.add(threads.submit(inheritable_thread_target(spark)(attempt), text))
+            if len(running) == at_once:
+                ended, running = wait(running, return_when=FIRST_COMPLETED)
+                yield from map(Future.result, ended)
+        yield from map(Future.result, as_completed(running))
+
+
+def _with_second_tries(
+    spark: SparkSession, attempt: Callable[[str], _Outcome], outcomes: Iterable[_Outcome]
+) -> Iterator[_Outcome]:
+    late = []
+    for outcome in outcomes:
+        if outcome.timed_out:
+            late.append(outcome)
+        else:
+            yield outcome
+    yield from late if len(late) < 2 else _several_at_once(spark, attempt, [one.sql_text for one in late], 1)
+
+
 def _check_plan(plan: JavaObject) -> None:
     """Walk an analysed plan and its subqueries down to the session's own views."""
     waiting = [plan]
