@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,3 +37,14 @@ def cartesian_km(lat: ColumnOrName, lon: ColumnOrName) -> dict[str, Column]:
 def chord_km(arc_km: float) -> float:
     """The straight-line distance between two points that are ``arc_km`` apart on the surface."""
     return 2 * EARTH_RADIUS_KM * math.sin(min(arc_km / EARTH_RADIUS_KM, math.pi) / 2)
+
+
+def unit_vectors(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
+    """The direction of each position from the Earth's centre, for comparing many of them inside a task."""
+    lat, lon = np.radians(lat), np.radians(lon)
+    return np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)], axis=1)
+
+
+def within_km(these: np.ndarray, those: np.ndarray, radius_km: float) -> np.ndarray:
+    """For each of these ``unit_vectors`` and each of those, whether they are at most the radius apart."""
+    return these @ those.T >= math.cos(min(radius_km / EARTH_RADIUS_KM, math.pi))

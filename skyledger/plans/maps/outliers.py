@@ -13,9 +13,8 @@ from skyledger.functions.numbers import clamp, floor_to, is_finite
 from skyledger.jobs import job
 from skyledger.observations import is_identified
 from skyledger.operators.joins import lookup_join
-from skyledger.operators.proximity import Cover, Proximity
-from skyledger.operators.ranking import Position, lower_middle, upper_middle, values_at
-from skyledger.operators.sizing import spread_for_growth
+from skyledger.operators.nearby_medians import nearby_medians
+from skyledger.operators.proximity import Proximity
 from skyledger.plans.maps.locations import SITE, with_sites
 from skyledger.schema import EPOCH, NAME, PLACE, TEMP
 from skyledger.sources.datasets import read_table, read_weather
@@ -24,8 +23,6 @@ from skyledger.workspace import materialize
 # A station is a place at one site. It may be listed any number of times.
 _STATION = (*PLACE, *SITE)
 
-_DIGEST = ["digest_low", "digest_high"]
-
 # The coarse count goes by whole degrees, and lumps together whatever lies beyond these.
 _EXTREME_C = 100
 
@@ -44,9 +41,11 @@ def find_local_outliers(
     search = Proximity(stations, radius_km)
     readings = materialize(_hourly_readings(stations, weather))
     suspects = materialize(_suspects(readings, search, limit_c, min_neighbours))
-    cover = search.cover(stations.join(suspects, "point", "semi"))
+    weighted = readings.withColumnsRenamed({"temp_c": "value", "listings": "weight"})
     outliers = (
-        _with_neighbour_medians(suspects, readings, stations, cover)
+        nearby_medians(suspects, weighted, search, "hour_epoch")
+        .withColumnRenamed("median", "neighbour_median_c")
+        .join(suspects.drop(*SITE), ["point", "hour_epoch"])
         .where(F.col("neighbour_count") >= min_neighbours)
         .where(F.abs(F.col("temp_c") - F.col("neighbour_median_c")) > limit_c)
     )
@@ -56,13 +55,13 @@ def find_local_outliers(
 
 
 def _hourly_readings(stations: DataFrame, weather: DataFrame) -> DataFrame:
-    """Each station's temperature per hour, with the number of times that its place is listed anywhere."""
+    """Each station's temperature per hour, with its place as ``owner`` and how often that is listed anywhere."""
     hourly = (
         weather.where(is_identified() & is_finite(TEMP))
         .groupBy(*PLACE, floor_to(EPOCH, HOUR).alias("hour_epoch"))
         .agg(F.max(TEMP).alias("temp_c"))
     )
-    places = stations.groupBy(*PLACE).agg(F.sum("listings").alias("place_listings"))
+    places = stations.groupBy(*PLACE).agg(F.sum("listings").alias("place_listings"), F.min("point").alias("owner"))
     return lookup_join(lookup_join(stations, places, PLACE, ["point"]), hourly, PLACE, ["point"]).drop(*PLACE)
 
 
@@ -103,56 +102,7 @@ def _suspects(readings: DataFrame, search: Proximity, limit_c: float, min_neighb
     return (
         lookup_join(placed, doubtful, band, ["point"])
         .where(2 * F.col("distant") >= F.col("in_clique") - F.col("place_listings"))
-        .select("point", "hour_epoch", "temp_c")
-    )
-
-
-def _neighbourhoods(stations: DataFrame, cover: Cover) -> DataFrame:
-    """Per ``point``, a 128-bit digest of the cells it reaches, and how many listings in them are its ``own``."""
-    per_place = cover.members.join(stations, "point").groupBy("cell", *PLACE).agg(F.sum("listings").alias("own"))
-    reach = cover.reach.withColumnRenamed("origin", "point").join(stations, "point")
-    digest = [F.bit_xor(F.xxhash64(F.lit(half), "cell")).alias(half) for half in _DIGEST]
-    return (
-        lookup_join(reach, per_place, ["cell", *PLACE], ["point"], "left")
-        .groupBy("point")
-        .agg(*digest, F.sum("own").alias("own"))
-    )
-
-
-def _with_neighbour_medians(suspects: DataFrame, readings: DataFrame, stations: DataFrame, cover: Cover) -> DataFrame:
-    """Add the exact ``neighbour_count`` and ``neighbour_median_c``.
-
-    Stations that reach the same cells share one sorted list of temperatures, so a crowd is sorted once and not
-    once per member. That list includes a station's own place. Leaving it out moves every position from the
-    station's own temperature upward on by its number of listings.
-    """
-    outlooks = materialize(_neighbourhoods(stations, cover))
-    asking = suspects.join(outlooks, "point")
-    shared = [*_DIGEST, "hour_epoch", "own"]
-    cells = cover.reach.join(outlooks, F.col("origin") == F.col("point")).select(*_DIGEST, "cell").distinct()
-    per_value = (
-        cover.members.join(readings, "point")
-        .groupBy("cell", "hour_epoch", F.col("temp_c").alias("value"))
-        .agg(F.sum("listings").alias("weight"))
-    )
-    wanted = spread_for_growth(asking.select(shared).distinct(), *shared).join(cells, _DIGEST)
-    histograms = materialize(
-        lookup_join(wanted, per_value, ["cell", "hour_epoch"], _DIGEST)
-        .groupBy(*shared, "value")
-        .agg(F.sum("weight").alias("weight"))
-    )
-
-    own = F.col("own")
-    positions: dict[str, Position] = {
-        "lower": lambda size: lower_middle(size - own),
-        "upper": lambda size: upper_middle(size - own),
-        "lower_moved": lambda size: lower_middle(size - own) + own,
-        "upper_moved": lambda size: upper_middle(size - own) + own,
-    }
-    lower, upper = (F.expr(f"if({name} < temp_c, {name}, {name}_moved)") for name in ("lower", "upper"))
-    middles = values_at(histograms, shared, "value", "weight", positions, bucket_width=0.25)
-    return lookup_join(asking, middles, shared, ["point"]).withColumns(
-        {"neighbour_count": F.col("size") - own, "neighbour_median_c": lower / 2 + upper / 2}
+        .select("point", *SITE, "owner", "hour_epoch", "temp_c")
     )
 
 

@@ -3,14 +3,17 @@
 from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import HOUR, in_period
-from skyledger.functions.geo import on_globe
+from skyledger.functions.geo import on_globe, unit_vectors, within_km
 from skyledger.functions.numbers import is_amount
 from skyledger.jobs import job
 from skyledger.observations import DEFAULT_AS_OF, is_identified
+from skyledger.operators.components import connected_components
 from skyledger.operators.joins import lookup_join, union_all
 from skyledger.operators.proximity import Proximity
 from skyledger.plans.maps.locations import SITE, with_sites
@@ -18,8 +21,12 @@ from skyledger.schema import EPOCH, PLACE, PM25
 from skyledger.sources.datasets import read_table, read_weather
 from skyledger.workspace import materialize
 
-# Finished waves are folded into one table this often, so that a long chain does not make a huge plan.
-_WAVES_PER_FOLD = 32
+# A connected area of up to so many points takes all its waves in one task. A larger one takes a Spark step for each.
+_POINTS_PER_TASK = 20_000
+_POINTS_PER_STEP = 128
+
+# This often, finished waves are folded into one table and what they have filled leaves the search.
+_WAVES_PER_FOLD = 8
 
 
 def spread_fine_particles(locations: DataFrame, weather: DataFrame, as_of: int, radius_km: float) -> DataFrame:
@@ -41,8 +48,9 @@ def spread_fine_particles(locations: DataFrame, weather: DataFrame, as_of: int,
         .groupBy(*SITE, F.when(F.col("measured").isNotNull(), 0).alias("wave"))
         .agg(F.min("location_id").alias("point"), F.count("*").alias("locations"), F.avg("measured").alias("value"))
     )
-    filled = [points.limit(0)]
-    for wave in _waves(points, radius_km):
+    reachable, is_small = _in_mixed_areas(points, radius_km), F.col("area_points") <= _POINTS_PER_TASK
+    filled = [materialize(_fill_areas(reachable.where(is_small), radius_km))]
+    for wave in _waves(reachable.where(~is_small).select(points.columns), radius_km):
         filled.append(wave)
         if len(filled) == _WAVES_PER_FOLD:
             filled = [materialize(union_all(filled))]
@@ -51,32 +59,67 @@ def spread_fine_particles(locations: DataFrame, weather: DataFrame, as_of: int,
     )
 
 
+def _in_mixed_areas(points: DataFrame, radius_km: float) -> DataFrame:
+    """The points of the connected areas that have both measured and waiting ones, with ``component`` and size."""
+    components = connected_components(Proximity(points, radius_km).links()).withColumnRenamed("node", "point")
+    labelled = materialize(points.join(components, "point"))
+    areas = labelled.groupBy("component").agg(F.count("*").alias("area_points"), F.count("wave").alias("sources"))
+    mixed = areas.where("sources BETWEEN 1 AND area_points - 1").drop("sources")
+    return materialize(lookup_join(labelled, mixed, ["component"], ["point"], counted_in="area_points"))
+
+
+def _fill_areas(points: DataFrame, radius_km: float) -> DataFrame:
+    """The sites that all waves together fill, each area in one go."""
+
+    def fill_area(area: pa.Table) -> pa.Table:
+        positions, weights = unit_vectors(*(area[name].to_numpy() for name in SITE)), area["locations"].to_numpy()
+        values, waves = area["value"].fill_null(0).to_numpy().copy(), area["wave"].fill_null(-1).to_numpy().copy()
+        for number in count(1):
+            newest, waiting = np.flatnonzero(waves == number - 1), np.flatnonzero(waves < 0)
+            if not len(newest):
+                sites = {name: area[name] for name in SITE}
+                return pa.table(sites | {"value": values, "wave": waves}).filter(waves > 0)
+            offers = np.zeros((2, len(waiting)))
+            for some in np.array_split(newest, -(-len(newest) // _POINTS_PER_STEP)):
+                in_reach = within_km(positions[some], positions[waiting], radius_km)
+                offers += np.stack([values[some] * weights[some], weights[some]]) @ in_reach
+            reached = offers[1] > 0
+            values[waiting[reached]], waves[waiting[reached]] = np.divide(*offers[:, reached]), number
+
+    return points.groupBy("component").applyInArrow(fill_area, "lat double, lon double, value double, wave int")
+
+
 def _waves(points: DataFrame, radius_km: float) -> Iterator[DataFrame]:
     """The points that each wave fills, until one fills nothing.
 
     A point is filled as soon as any neighbour is. Its mean therefore draws on the newest wave only, and that
     wave's neighbours can have been filled no earlier than one wave before it.
     """
+    if points.isEmpty():
+        return
     waiting = points.where(F.col("wave").isNull()).drop("wave", "value")
-    cover = Proximity(points, radius_km).cover(waiting)
+    reach, members = Proximity(points, radius_km).cover(waiting)
     recent = [points.where(F.col("wave") == 0)]
     for number in count(1):
         per_cell = (
-            cover.members.join(recent[-1], "point")
+            members.join(recent[-1], "point")
             .groupBy("cell")
             .agg(F.sum(F.col("value") * F.col("locations")).alias("total"), F.sum("locations").alias("sources"))
         )
         offered = (
-            lookup_join(cover.reach, per_cell, ["cell"], ["origin"])
+            lookup_join(reach, per_cell, ["cell"], ["origin"])
             .groupBy(F.col("origin").alias("point"))
             .agg((F.sum("total") / F.sum("sources")).alias("value"))
         )
-        fresh = offered.join(union_all(recent).select("point"), "point", "anti")
+        fresh = offered.join(union_all(recent[-2:]).select("point"), "point", "anti")
         wave = materialize(fresh.join(waiting, "point").withColumn("wave", F.lit(number)))
         if wave.isEmpty():
             return
         yield wave
-        recent = [recent[-1], wave]
+        recent.append(wave)
+        if len(recent) > _WAVES_PER_FOLD:
+            reach = materialize(reach.join(union_all(recent).selectExpr("point AS origin"), "origin", "anti"))
+            recent = [wave]
 
 
 @job

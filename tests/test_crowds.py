@@ -5,13 +5,14 @@ import random
 import pytest
 
 from skyledger.observations import DEFAULT_AS_OF
+from skyledger.operators import nearby_medians
 from skyledger.plans.maps import spreading
 from skyledger.plans.maps.locations import group_nearby_locations, nearest_locations
 from skyledger.plans.maps.outliers import neighbour_temperature_check
 from skyledger.plans.maps.spreading import fill_air_quality_from_neighbours
 from skyledger.schema import EPOCH, LAT, LON, NAME, PM25, TEMP
 from tests.awkward import write_archive
-from tests.comparison import assert_matches_crosscheck
+from tests.comparison import assert_matches_crosscheck, assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -45,6 +46,18 @@ def test_in_a_crowd(spark, crowded_dir, job):
     assert assert_matches_crosscheck(spark, job, crowded_dir) > 100
 
 
-def test_folding_finished_waves_loses_none(spark, awkward_dir, monkeypatch):
+def test_medians_over_many_blocks(spark, crowded_dir, monkeypatch):
+    monkeypatch.setattr(nearby_medians, "ROWS_PER_BLOCK", 25)
+    assert assert_matches_crosscheck(spark, neighbour_temperature_check, crowded_dir) > 100
+
+
+def test_an_area_too_large_for_a_task_and_folding_its_waves_loses_none(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(spreading, "_POINTS_PER_TASK", 5)
     monkeypatch.setattr(spreading, "_WAVES_PER_FOLD", 3)
     assert assert_matches_crosscheck(spark, fill_air_quality_from_neighbours, awkward_dir) > 0
+
+
+def test_a_long_chain_is_filled_to_its_end(spark, tmp_path):
+    chain = [{"location_id": n, NAME: f"stop {n}", LAT: n * 0.07, LON: 0.0} for n in range(301)]
+    write_archive(tmp_path, poll_locations=chain, weather=[{NAME: "stop 0", EPOCH: DEFAULT_AS_OF - 1, PM25: 8.0}])
+    assert_same_rows(fill_air_quality_from_neighbours(spark, tmp_path), [(n, 8.0, n) for n in range(301)])
