@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.errors import headline
 from skyledger.jobs import all_jobs
 from skyledger.plans.feed.flow import publish_and_ingest
-from skyledger.plans.feed.producer import publish_responses
-from skyledger.plans.maintenance.layout import compact_by_day, compaction_session
-from skyledger.plans.questions.answers import PREVIEW_ROWS, answer
+from skyledger.plans.feed.producer import publish_new_responses, publish_responses
+from skyledger.plans.maintenance import expiry
+from skyledger.plans.maintenance.layout import compact_by_day, compaction_session, merge_loads
+from skyledger.plans.questions.answers import PREVIEW_ROWS, TIMEOUT_SECONDS, answer
 from skyledger.plans.questions.read_only import HiddenTableError, ReadOnlySql, RejectedStatementError
 from skyledger.plans.questions.translation import VIEW_NAME, NoReplyError, translate_one
 from skyledger.plans.reports.headline import average_temperature_by_country
@@ -43,7 +44,7 @@ Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
 
 def poll(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Poll the locations until stopped, storing the raw replies and, with a destination, publishing them."""
+    """Poll the locations until stopped, storing the replies and, with a destination, publishing them with receipts."""
     if TOKEN_VARIABLE not in os.environ:
         raise SystemExit(f"Put the service's access token in {TOKEN_VARIABLE}.")
     service = LiveService(
@@ -51,6 +52,8 @@ def poll(spark: SparkSession, args: argparse.Namespace) -> None:
         token=os.environ[TOKEN_VARIABLE],
         transport=pkgutil.resolve_name(args.transport),
         tasks=args.tasks,
+        connections_per_task=args.connections,
+        pause_seconds=args.request_pause,
     )
     if args.locations:
         locations = _read(spark, args.locations)
@@ -63,9 +66,12 @@ def poll(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def produce(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Publish stored replies as flat, stamped messages."""
-    receipts = VersionedTable(spark, args.receipts) if args.receipts else None
-    delivered = publish_responses(_read(spark, args.source), open_topic(args.destination, args.topic), receipts)
+    """Publish stored replies as flat, stamped messages; with receipts, only those not delivered before."""
+    responses, topic = _read(spark, args.source), open_topic(args.destination, args.topic)
+    if args.receipts:
+        delivered = publish_new_responses(responses, topic, VersionedTable(spark, args.receipts))
+    else:
+        delivered = publish_responses(responses, topic)
     return delivered.select("request_id", *POSITION)
 
 
@@ -90,7 +96,12 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.into and args.into.rstrip("/") != args.table.rstrip("/"):
         compact_by_day(_read(spark, args.table), VersionedTable(spark, args.into))
     else:
-        VersionedTable(spark, args.table).compact()
+        merge_loads(VersionedTable(spark, args.table))
+
+
+def expire(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move a versioned table's old observations into a lasting summary per place and day."""
+    expiry.expire(VersionedTable(spark, args.table), VersionedTable(spark, args.summary), args.cutoff)
 
 
 def ask(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -170,8 +181,8 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    polling, producing, ingesting, flowing, compacting, asking, querying, running = map(
-        add, (poll, produce, ingest, flow, compact, ask, sql, run)
+    polling, producing, ingesting, flowing, compacting, expiring, asking, querying, running = map(
+        add, (poll, produce, ingest, flow, compact, expire, ask, sql, run)
     )
     for options in (polling, producing, ingesting, flowing):
         options.add_argument("--topic", default=DEFAULT_TOPIC, metavar="NAME", help="the topic's name")
@@ -181,7 +192,7 @@ def build_parser() -> argparse.ArgumentParser:
         options.add_argument("--checkpoint", metavar="PATH", required=True)
     for options in (producing, flowing):
         options.add_argument("--source", metavar="TABLE", required=True, help="the service's stored replies")
-    for options in (ingesting, flowing, compacting, asking, querying):
+    for options in (ingesting, flowing, compacting, expiring, asking, querying):
         options.add_argument("--table", required=True, help="the weather table")
     for options in (ingesting, flowing):
         options.add_argument("--provider", default="iceberg", help="the format of a catalog table")
@@ -195,6 +206,8 @@ def build_parser() -> argparse.ArgumentParser:
     polling.add_argument("--replies", metavar="PATH", required=True, help="the table for the raw replies")
     polling.add_argument("--transport", default="skyledger.sources.service:http_get", metavar="MODULE:FUNCTION")
     polling.add_argument("--tasks", type=int, default=LiveService.tasks, help="how many tasks call at once")
+    polling.add_argument("--connections", type=int, default=LiveService.connections_per_task, help="calls per task")
+    polling.add_argument("--request-pause", type=float, default=LIVE_PAUSE_SECONDS, help="seconds after each request")
     polling.add_argument("--pause", type=float, default=LIVE_PAUSE_SECONDS, help="seconds from poll to poll")
     polling.add_argument("--once", action="store_true", help="make the next poll and stop")
 
@@ -211,13 +224,16 @@ def build_parser() -> argparse.ArgumentParser:
 
     compacting.add_argument("--into", metavar="PATH", help="the table to lay out by day")
 
+    expiring.add_argument("--summary", metavar="PATH", required=True, help="the table for the expired rows' figures")
+    expiring.add_argument("--cutoff", type=int, metavar="EPOCH", required=True, help="rows observed before it go")
+
     asked = asking.add_mutually_exclusive_group(required=True)
     asked.add_argument("--question", metavar="TEXT")
     asked.add_argument("--questions", metavar="TABLE", help="rows of question_id and question")
     replier = asking.add_mutually_exclusive_group(required=True)
     replier.add_argument("--client", metavar="MODULE:FUNCTION", help="the function that calls your model")
     replier.add_argument("--replies", metavar="TABLE", help="recorded calls that stand in for a model")
-    asking.add_argument("--timeout", type=float, metavar="SECONDS", help="the time allowed for each of many questions")
+    asking.add_argument("--timeout", type=float, default=TIMEOUT_SECONDS, help="seconds for each of many questions")
 
     querying.add_argument("statement")
 

@@ -42,12 +42,19 @@ class Folder:
 
     def add_text(self, name: str, text: str) -> None:
         """Add a file that appears whole or not at all. An existing file is an error."""
-        if self.exists(name):
-            raise FileExistsError(f"{self.path}/{name}")
-        draft = self._at(f".draft-{uuid4().hex}")
-        with closing(self._files.create(draft, False)) as stream:
+        draft = f".draft-{uuid4().hex}"
+        with closing(self._files.create(self._at(draft), False)) as stream:
             stream.write(text.encode())
-        if self.exists(name) or not self._files.rename(draft, self._at(name)):
+        self.rename(draft, name)
+
+    def rename(self, draft: str, name: str) -> None:
+        """Give a file or folder that has just been written its final name, which must be free."""
+        # Where a folder of that name has appeared meanwhile, Hadoop moves the draft into it and reports success.
+        misplaced = f"{name}/{draft.rpartition('/')[2]}"
+        if self.exists(name) or not self._files.rename(self._at(draft), self._at(name)):
+            raise FileExistsError(f"{self.path}/{name}")
+        if self._files.getFileStatus(self._at(name)).isDirectory() and self.exists(misplaced):
+            self._files.rename(self._at(misplaced), self._at(draft))
             raise FileExistsError(f"{self.path}/{name}")
 
     def _at(self, name: str) -> JavaObject:

@@ -5,7 +5,10 @@ to an unknown depth, and the variant type forgets the key order that settles a c
 """
 
 import json
+import sys
 from collections.abc import Mapping
+from json.encoder import encode_basestring_ascii
+from json.scanner import py_make_scanner
 from typing import Any
 
 import pyarrow as pa
@@ -14,39 +17,74 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.columns import ColumnOrName
 
+_FLAT = pa.struct({"text": pa.string(), "field_count": pa.int32()})
+_CONSTANTS = {None: "null", True: "true", False: "false"}
+
 
 def flatten_json(
     text: ColumnOrName, separator: str = "_", prefix: str = "", overrides: Mapping[str, Column] | None = None
 ) -> Column:
-    """One JSON object flattened to any depth, as JSON text.
+    """One JSON object flattened to any depth: a struct of its JSON ``text`` and its ``field_count``.
 
     A leaf is named by its key path. Arrays and nulls are leaves, empty objects vanish, and of equal names the
-    last in the document wins. ``overrides`` are set afterwards, replacing leaves of the same name. Anything
-    but one JSON object gives the text ``null``.
+    last in the document wins. Numbers stay as they were written. ``overrides`` are texts that are set afterwards,
+    replacing leaves of the same name. Anything but one JSON object gives the text ``null`` and no fields.
     """
     overrides = overrides or {}
     override_names = tuple(overrides)
 
-    @F.arrow_udf("string")
+    def flatten_with(decoder: json.JSONDecoder, body: str, values: tuple[str, ...]) -> tuple[str, int]:
+        try:
+            document = decoder.decode(body)
+        except ValueError:
+            document = None
+        if not isinstance(document, dict):
+            return "null", 0
+        leaves = _leaves(document, separator, prefix) | dict(zip(override_names, values))
+        return _encode(leaves), len(leaves)
+
+    @F.arrow_udf("text string, field_count int")
     def flattened(texts: pa.Array, *override_values: pa.Array) -> pa.Array:
-        decode = json.JSONDecoder(object_pairs_hook=_in_order_of_last_use).decode
-        encode = json.JSONEncoder(separators=(",", ":"), check_circular=False).encode
+        fast, deep = _decoder(), _decoder()
+        deep.scan_once = py_make_scanner(deep)
 
-        def flatten_one(body: str | None, *values: Any) -> str:
+        def flatten_one(body: str, *values: str) -> tuple[str, int]:
             try:
-                document = decode(body or "")
-                if isinstance(document, dict):
-                    return encode(_leaves(document, separator, prefix) | dict(zip(override_names, values)))
-            except (ValueError, RecursionError):
-                pass
-            return "null"
+                return flatten_with(fast, body, values)
+            except RecursionError:
+                # The scanner in pure Python keeps its frames on the heap, and needs two for each level.
+                usual_limit = sys.getrecursionlimit()
+                sys.setrecursionlimit(usual_limit + 2 * len(body))
+                try:
+                    return flatten_with(deep, body, values)
+                finally:
+                    sys.setrecursionlimit(usual_limit)
 
-        columns = [column.to_pylist() for column in (texts, *override_values)]
-        return pa.array(list(map(flatten_one, *columns)), pa.string())
+        columns = [column.to_pylist() for column in (texts.fill_null(""), *override_values)]
+        return pa.array(list(map(flatten_one, *columns)), _FLAT)
 
     return flattened(text, *overrides.values())
 
 
+def _decoder() -> json.JSONDecoder:
+    """A decoder that gives each number as the bytes of its text, so that none is too long or too large."""
+    as_written = dict.fromkeys(("parse_int", "parse_float", "parse_constant"), str.encode)
+    return json.JSONDecoder(object_pairs_hook=_in_order_of_last_use, **as_written)
+
+
+def _encode(value: Any) -> str:
+    kind = type(value)
+    if kind is bytes:
+        return value.decode()
+    if kind is str:
+        return encode_basestring_ascii(value)
+    if kind is list:
+        return "[" + ",".join([_encode(item) for item in value]) + "]"
+    if kind is dict:
+        return "{" + ",".join([f"{encode_basestring_ascii(key)}:{_encode(item)}" for key, item in value.items()]) + "}"
+    return _CONSTANTS[value]
+
+
 def _in_order_of_last_use(pairs: list[tuple[str, Any]]) -> dict[str, Any]:
     members = dict(pairs)
     if len(members) == len(pairs):
@@ -56,13 +94,15 @@ def _in_order_of_last_use(pairs: list[tuple[str, Any]]) -> dict[str, Any]:
 
 def _leaves(document: dict[str, Any], separator: str, prefix: str) -> dict[str, Any]:
     leaves = {}
-    open_objects = [(prefix, iter(document.items()))]
+    stem = prefix and prefix + separator
+    open_objects = [(len(stem), iter(document.items()))]
     while open_objects:
-        path, members = open_objects[-1]
-        stem = path and path + separator
+        stem_length, members = open_objects[-1]
+        stem = stem[:stem_length]
         for key, value in members:
             if type(value) is dict:
-                open_objects.append((stem + key, iter(value.items())))
+                stem = (stem or key) and stem + key + separator
+                open_objects.append((len(stem), iter(value.items())))
                 break
             leaves[stem + key] = value
         else:

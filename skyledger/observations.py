@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.functions.clock import epoch_date
+from skyledger.functions.clock import epoch_date, instant_between
 from skyledger.functions.columns import ColumnOrName
 from skyledger.functions.numbers import is_finite
 from skyledger.functions.text import decode_utf8
@@ -34,12 +34,7 @@ def parse_messages(messages: DataFrame, schema: StructType = WEATHER_SCHEMA) ->
 
 def recorded_between(start: int | None = None, end: int | None = None) -> Column:
     """Whether a message was made from the epoch ``start`` up to but excluding ``end``; either may be open."""
-    condition = F.lit(True)
-    if start is not None:
-        condition &= F.col("record_time") >= F.timestamp_seconds(F.lit(start))
-    if end is not None:
-        condition &= F.col("record_time") < F.timestamp_seconds(F.lit(end))
-    return condition
+    return instant_between("record_time", start, end)
 
 
 def is_identified() -> Column:
@@ -57,6 +52,11 @@ def obs_date() -> Column:
     return epoch_date(EPOCH).alias(OBS_DATE)
 
 
+def dated(rows: DataFrame) -> DataFrame:
+    """The rows with the ``obs_date`` by which tables of them are laid out."""
+    return rows.withColumn(OBS_DATE, obs_date())
+
+
 def observations(weather: DataFrame, *also_by: ColumnOrName, **values: ColumnOrName) -> DataFrame:
     """One row per place and epoch with the highest of each of ``values``.
 

@@ -68,3 +68,11 @@ def lookup_join(
     copied = with_shares(lookup).withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
     helpers = ("_key_hash", "_shares")
     return join_on(dealt.drop(*helpers), copied.drop(*helpers), [*keys, "_share"], how).drop("_share")
+
+
+def rows_touched(stored: DataFrame, touched: DataFrame, keys: Sequence[str], partition_column: str) -> DataFrame:
+    """The stored rows whose keys and partition are among the ``touched`` ones. No other partition is read."""
+    partition = F.coalesce(F.col(partition_column).cast("string"), F.lit(""))
+    wanted = [row[0] for row in touched.select(partition).distinct().collect()]
+    both = [*keys, partition_column]
+    return join_on(stored.where(partition.isin(wanted)), touched.select(both), both, "semi")

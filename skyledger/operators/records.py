@@ -27,13 +27,11 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     Like Spark's own inserts, the match ignores case.
     """
     offered = {field.name.lower(): field for field in rows.schema}
-    columns: list[Column | str] = []
+    columns = []
     for wanted in schema:
         found = offered.get(wanted.name.lower())
-        if found is None:
-            columns.append(F.lit(None).cast(wanted.dataType).alias(wanted.name))
-        elif found.simpleString() == wanted.simpleString():
-            columns.append(quoted(found.name))
-        else:
-            columns.append(F.col(quoted(found.name)).cast(wanted.dataType).alias(wanted.name))
-    return rows.select(*columns)
+        value = quoted(found.name) if found else "NULL"
+        if not found or found.dataType.simpleString() != wanted.dataType.simpleString():
+            value = f"CAST({value} AS {wanted.dataType.simpleString()})"
+        columns.append(f"{value} AS {quoted(wanted.name)}")
+    return rows if rows.schema.simpleString() == schema.simpleString() else rows.selectExpr(*columns)

@@ -2,12 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-# JSON text compresses about twentyfold, so this much Parquet is enough parsing to be worth a task.
-_TEXT_BYTES_PER_TASK = 128 * 1024
-
-# From this much per core on, Spark's own splitting of files gives every core something to do.
-_WELL_SPLIT_BYTES_PER_CORE = 4 * 1024 * 1024
-
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate, which for a plain scan is the size of its files. Nothing is computed."""
@@ -19,17 +13,6 @@ def is_broadcastable(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def spread_for_parsing(rows: DataFrame, by: str, like: DataFrame | None = None) -> DataFrame:
-    """Deal a small input out over the cores that its few files would leave idle. A large one is not shuffled.
-
-    A stream has no size, so it is judged by the batch it is ``like``.
-    """
-    size = estimated_bytes(rows if like is None else like)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // _TEXT_BYTES_PER_TASK)
-    return rows.repartition(tasks, by) if tasks > 1 and size < cores * _WELL_SPLIT_BYTES_PER_CORE else rows
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session deals a shuffle out to."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.functions.clock import HOUR
 from skyledger.jobs import job
 from skyledger.observations import DEFAULT_AS_OF
-from skyledger.plans.feed.producer import publish_responses
+from skyledger.plans.feed.producer import publish_new_responses
 from skyledger.plans.reports.headline import average_temperature_by_country
 from skyledger.sources.datasets import read_responses
 from skyledger.sources.tables import VersionedTable
@@ -16,8 +16,8 @@ from skyledger.workspace import output_folder
 
 
 def publish_and_ingest(responses: DataFrame, topic: Topic, table: Table, checkpoint: str) -> DataFrame:
-    """Publish the replies, ingest whatever the topic has that is new, and read the table."""
-    publish_responses(responses, topic)
+    """Publish the replies that are new to this checkpoint, ingest what the topic has gained, and read the table."""
+    publish_new_responses(responses, topic, VersionedTable(responses.sparkSession, f"{checkpoint}/receipts"))
     messages = topic.read_stream(responses.sparkSession, checkpoint)
     start_ingest(messages, table, StreamRun(checkpoint)).awaitTermination()
     return table.read()

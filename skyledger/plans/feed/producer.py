@@ -4,19 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.errors import SPARK_ERRORS, headline
 from skyledger.functions.clock import utc_stamp
 from skyledger.functions.documents import flatten_json
 from skyledger.jobs import job
 from skyledger.operators.flatten import flatten_structs
+from skyledger.operators.joins import union_all
 from skyledger.operators.parsing import parse_json
-from skyledger.schema import DOCUMENT_SCHEMA, STAMP
+from skyledger.operators.records import conform
+from skyledger.schema import BIGINT, DOCUMENT_SCHEMA, INT, POSITION, STAMP, STRING, struct_of
 from skyledger.sources.datasets import SCHEMAS, read_responses, read_table
 from skyledger.sources.service import RecordedService, WeatherService
 from skyledger.sources.tables import VersionedTable
-from skyledger.sources.topics import FolderTopic, Topic
+from skyledger.sources.topics import FolderTopic, Sender, Topic, all_delivered
 from skyledger.workspace import output_folder
 
+# What a receipt says of its message, whether that was delivered or not.
+_SENT = struct_of(poll_round=INT, location_id=BIGINT, request_id=BIGINT, field_count=INT, stamp=STRING)
+RECEIPT_SCHEMA = StructType([*SCHEMAS["delivery_receipts"], *_SENT])
+
 
 def response_messages(responses: DataFrame) -> DataFrame:
     """One message per reply, whatever its status: the body flattened and stamped with the time of the call.
@@ -25,28 +30,48 @@ def response_messages(responses: DataFrame) -> DataFrame:
     JSON object becomes the JSON text ``null``, which lets readers count failed fetches.
     """
     flat = flatten_json("body", overrides={STAMP: utc_stamp("fetched_at")})
-    return responses.select(F.col("request_id").alias("message_id"), flat.cast("binary").alias("msg_value"))
+    flattened = conform(responses, SCHEMAS["api_responses"]).withColumn("flat", flat)
+    return flattened.select(
+        "poll_round",
+        "location_id",
+        "request_id",
+        "fetched_at",
+        "flat.field_count",
+        F.when(F.col("flat.field_count") > 0, utc_stamp("fetched_at")).alias("stamp"),
+        F.col("flat.text").cast("binary").alias("msg_value"),
+    )
+
+
+def as_receipts(outcomes: DataFrame) -> DataFrame:
+    """Published messages as receipts, each under its request's id, or one made from its poll if no call answered."""
+    receipt_id = F.coalesce("request_id", F.xxhash64("poll_round", "location_id"))
+    return outcomes.withColumns({"receipt_id": receipt_id, "reported_at": F.current_timestamp()})
 
 
-def publish_responses(responses: DataFrame, topic: Topic, receipts: VersionedTable | None = None) -> DataFrame:
-    """Publish the replies, and give each delivered message's envelope with its ``request_id``.
+def publish_responses(responses: DataFrame, topic: Sender, receipts: VersionedTable | None = None) -> DataFrame:
+    """Publish the replies, and give each message's envelope with its ``request_id``.
 
-    ``receipts`` gets a row per reply, under its request's id: where it was delivered, or why the send failed.
-    A failure is raised as well, and some of its messages may have reached the topic all the same.
+    ``receipts`` gets a row per reply: where it was delivered, or why its send failed. Once these are stored, any
+    failure is raised as well.
     """
+    outcomes = topic.publish(response_messages(responses))
+    if receipts:
+        receipts.create_if_absent(RECEIPT_SCHEMA).append(as_receipts(outcomes))
+    return all_delivered(outcomes)
 
-    def report(outcomes: DataFrame) -> None:
-        if receipts:
-            reported = outcomes.withColumns({"receipt_id": F.col("request_id"), "reported_at": F.current_timestamp()})
-            receipts.create_if_absent(SCHEMAS["delivery_receipts"]).append(reported)
 
-    try:
-        delivered = topic.publish(response_messages(responses)).withColumnRenamed("message_id", "request_id")
-    except SPARK_ERRORS as error:
-        report(responses.select("request_id", F.lit(headline(error)).alias("failure")))
-        raise
-    report(delivered)
-    return delivered
+def publish_new_responses(responses: DataFrame, topic: Sender, receipts: VersionedTable) -> DataFrame:
+    """``publish_responses`` for the replies that ``receipts`` does not show as delivered."""
+    if receipts.exists():
+        responses = responses.join(receipts.read().where(F.col("failure").isNull()), "request_id", "anti")
+    return publish_responses(responses, topic, receipts)
+
+
+def with_payloads(receipts: DataFrame, topic: Topic) -> DataFrame:
+    """The receipts with the ``payload`` that the topic holds at their position. A failed send has none."""
+    payloads = topic.read(receipts.sparkSession).select(*POSITION, F.col("msg_value").cast("string").alias("payload"))
+    failed = F.col("failure").isNotNull()
+    return union_all([receipts.where(~failed).join(payloads, list(POSITION), "left"), receipts.where(failed)])
 
 
 def flatten_responses(responses: DataFrame, schema: StructType = DOCUMENT_SCHEMA) -> DataFrame:
@@ -73,13 +98,9 @@ def produce_observations(spark: SparkSession, data_dir: str, output_dir: str | N
     """Publish every recorded reply as a flat, stamped message, and show what reached the topic."""
     folder = output_folder(spark, output_dir)
     topic, receipts = FolderTopic(f"{folder}/topic"), VersionedTable(spark, f"{folder}/receipts")
-    delivered = publish_responses(read_responses(spark, data_dir), topic, receipts)
-    return (
-        delivered.withColumn("payload", F.col("msg_value").cast("string"))
-        .withColumn("fields", F.from_json("payload", "map<string, string>"))
-        .withColumns({"field_count": F.greatest(F.size("fields"), F.lit(0)), "stamp": F.col("fields")[STAMP]})
-        .select("request_id", "topic", "payload", "field_count", "stamp")
-    )
+    publish_new_responses(read_responses(spark, data_dir), topic, receipts)
+    delivered = with_payloads(receipts.read().where(F.col("failure").isNull()), topic)
+    return delivered.select("request_id", "topic", "payload", "field_count", "stamp")
 
 
 @job

@@ -4,6 +4,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyledger.jobs import job
 from skyledger.operators.records import encode_json, stamp
@@ -11,20 +12,24 @@ from skyledger.plans.feed.producer import flatten_responses
 from skyledger.schema import WEATHER_SCHEMA
 from skyledger.sources.catalog import CatalogTable
 from skyledger.sources.datasets import read_responses, read_weather
-from skyledger.sources.topics import FolderTopic, Topic
+from skyledger.sources.topics import FolderTopic, Topic, all_delivered
 from skyledger.workspace import output_folder
 
 
 def load_directly(responses: DataFrame, table: CatalogTable) -> None:
-    """Append one flat row per reply, stamped with the time of its call, creating the table if it is absent."""
-    table.create_if_absent(WEATHER_SCHEMA).append(stamp(flatten_responses(responses), F.col("fetched_at")))
+    """Append one flat row, stamped with the time of its call, for each reply whose ``request_id`` the table lacks.
+
+    The table is created if it is absent, and must otherwise have that column.
+    """
+    stored = table.create_if_absent(StructType([*WEATHER_SCHEMA, responses.schema["request_id"]])).read()
+    new = responses.join(stored.select("request_id"), "request_id", "anti")
+    table.append(stamp(flatten_responses(new), F.col("fetched_at")))
 
 
 def republish(rows: DataFrame, topic: Topic) -> DataFrame:
     """Publish every row as a JSON message, and report per partition what the topic then holds of them."""
-    messages = encode_json(rows).withColumn("message_id", F.monotonically_increasing_id())
     return (
-        topic.publish(messages)
+        all_delivered(topic.publish(encode_json(rows)))
         .groupBy("topic", "msg_partition")
         .agg(
             F.count("*").alias("message_count"),
@@ -42,7 +47,7 @@ def load_responses(
     location = f"{output_folder(spark, output_dir)}/table"
     table = table or CatalogTable(spark, f"weather_{uuid4().hex}", "parquet", location)
     load_directly(read_responses(spark, data_dir), table)
-    return table.read()
+    return table.read().drop("request_id")
 
 
 @job

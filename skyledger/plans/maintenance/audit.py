@@ -1,4 +1,4 @@
-"""Write, audit, publish: a load reaches readers only after its stored files have passed a check."""
+"""Write, audit, publish: a load reaches readers only after its stored rows have passed a check."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +9,10 @@ from skyledger.jobs import job
 from skyledger.observations import is_identified, parse_messages
 from skyledger.operators.joins import union_all
 from skyledger.operators.ranking import with_running_total
-from skyledger.schema import WEATHER_COLUMNS
+from skyledger.schema import POSITION, WEATHER_COLUMNS
 from skyledger.sources.datasets import read_messages
-from skyledger.sources.tables import VersionedTable, partition_of
-from skyledger.workspace import materialize, output_folder
+from skyledger.sources.tables import VersionedTable
+from skyledger.workspace import materialize, output_folder, scratch_folder
 
 
 def publish_sound_hours(
@@ -20,35 +20,42 @@ def publish_sound_hours(
 ) -> None:
     """Publish, in time order, each hour of messages in which few enough are unusable; hold back the others.
 
-    All hours are staged in one pass and audited in another. Publishing an hour is then a commit of its folder
-    that moves no data. Hours should be complete, since one that the table already has is not added to.
+    Messages that come for an hour which has been handled before have it audited again, as a whole. If it passes,
+    they are published with any that were held back. If not, they are held back, and what is published stays.
     """
     hour = floor_to(F.unix_seconds("record_time"), HOUR).alias("hour_epoch")
-    rows = parse_messages(messages).select(*WEATHER_COLUMNS, hour)
-    table.create_if_absent(rows.schema, "hour_epoch")
-    published = table.partitions()
-    staged = {partition_of(name): name for name in table.stage(rows) if partition_of(name) not in published}
-    handled = set(staged)
+    schema = parse_messages(messages).select(*WEATHER_COLUMNS, *POSITION, hour).schema
+    published, held = (kept.create_if_absent(schema, "hour_epoch").read() for kept in (table, held_back))
+    known = published.select(*POSITION).union(held.select(*POSITION))
+    new = parse_messages(messages.join(known, list(POSITION), "anti")).select(*WEATHER_COLUMNS, *POSITION, hour)
+    staging = scratch_folder(messages.sparkSession)
+    waiting = new.unionByName(held.join(published, list(POSITION), "anti"))
+    waiting.write.mode("append").parquet(staging, partitionBy="hour_epoch")
+    staged = messages.sparkSession.read.schema(schema).parquet(staging)
+
     sound = F.col("bad_count") * 100 <= F.col("message_count") * max_bad_percent
-    for load in _audit(table.read_staged(staged.values())).where(sound).sort("hour_epoch").toLocalIterator():
-        table.publish([staged.pop(str(load.hour_epoch))])
-    failed = table.read_staged(staged.values())
-    held_back.create_if_absent(rows.schema, "hour_epoch").rewrite(lambda _: failed, handled)
+    passed = materialize(_audit(published, staged).where(sound & ~F.col("published")).select("hour_epoch"))
+    for load in passed.sort("hour_epoch").toLocalIterator():
+        table.append(staged.where(F.col("hour_epoch") == load.hour_epoch))
+    held_back.replace(lambda _: staged.join(passed, "hour_epoch", "anti"))
 
 
 def audit_log(table: VersionedTable, held_back: VersionedTable) -> DataFrame:
-    """Each hour's audit, whether it was published, and how many rows readers could see after it."""
-    outcomes = {True: table, False: held_back}
-    hours = materialize(
-        union_all(_audit(kept.read()).withColumn("published", F.lit(passed)) for passed, kept in outcomes.items())
-    )
-    visible = F.when(F.col("published"), F.col("message_count")).otherwise(0)
-    return with_running_total(hours, [], "hour_epoch", visible, floor_div("hour_epoch", 30 * DAY), into="table_rows")
+    """Each hour's audit, whether all of it is published, and how many rows readers can see up to its end."""
+    hours = materialize(_audit(table.read(), held_back.read()))
+    month = floor_div("hour_epoch", 30 * DAY)
+    return with_running_total(hours, [], "hour_epoch", F.col("visible"), month, into="table_rows").drop("visible")
 
 
-def _audit(rows: DataFrame) -> DataFrame:
-    by_hour = rows.groupBy("hour_epoch")
-    return by_hour.agg(F.count("*").alias("message_count"), F.count_if(~is_identified()).alias("bad_count"))
+def _audit(published: DataFrame, waiting: DataFrame) -> DataFrame:
+    sides = {True: published, False: waiting}
+    rows = union_all(side.withColumn("published", F.lit(visible)) for visible, side in sides.items())
+    return rows.groupBy("hour_epoch").agg(
+        F.count("*").alias("message_count"),
+        F.count_if(~is_identified()).alias("bad_count"),
+        F.every("published").alias("published"),
+        F.count_if("published").alias("visible"),
+    )
 
 
 @job

@@ -1,5 +1,7 @@
 """A stored summary per country and hour that takes in new rows without going back to the old ones."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from skyledger.functions.clock import DAY, HOUR
 from skyledger.functions.numbers import finite, floor_div, floor_to
 from skyledger.jobs import job
 from skyledger.observations import ARCHIVE_END, parse_messages, recorded_between
+from skyledger.plans.maintenance.intake import take_new_messages
 from skyledger.schema import COUNTRY, EPOCH, TEMP, weather_fields
 from skyledger.sources.datasets import read_messages, read_weather
 from skyledger.sources.tables import LoadId, VersionedTable, seed_table
@@ -31,15 +34,15 @@ def build_summary(weather: DataFrame, path: str) -> VersionedTable:
 
 
 def merge_messages(summary: VersionedTable, messages: DataFrame, load: LoadId) -> None:
-    """Add a load of messages once. Late observations update old hours; untouched weeks are not read."""
-    added = _summarize(parse_messages(messages, weather_fields(COUNTRY, EPOCH, TEMP)), new=True)
-    summary.merge(added, lambda stored, changes: _add_up(stored.unionByName(changes)), load)
+    """Add the figures of a load of messages once. Late observations count for their old hours, which are not read."""
+    summary.append(_summarize(parse_messages(messages, weather_fields(COUNTRY, EPOCH, TEMP)), new=True), load)
 
 
 def read_summary(summary: VersionedTable) -> DataFrame:
     """Per country and hour: its rows, those merged in later, and the range and mean of the temperature."""
     mean = F.try_divide("temp_total", "temp_count").alias("avg_temp_c")
-    return summary.read().select(COUNTRY, "hour_epoch", "row_count", "new_rows", "min_temp_c", "max_temp_c", mean)
+    hours = _add_up(summary.read())
+    return hours.select(COUNTRY, "hour_epoch", "row_count", "new_rows", "min_temp_c", "max_temp_c", mean)
 
 
 def _summarize(rows: DataFrame, new: bool) -> DataFrame:
@@ -64,7 +67,8 @@ def refresh_hourly_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, recorded_from: int = ARCHIVE_END
 ) -> DataFrame:
     """Store an hourly summary per country of the table, then merge in the messages that came after it."""
-    summary = build_summary(read_weather(spark, data_dir), f"{output_folder(spark, output_dir)}/table")
+    folder = output_folder(spark, output_dir)
+    summary = build_summary(read_weather(spark, data_dir), f"{folder}/table")
     newer = read_messages(spark, data_dir).where(recorded_between(start=recorded_from))
-    merge_messages(summary, newer, LoadId("messages", recorded_from))
+    take_new_messages(newer, f"{folder}/ledger", partial(merge_messages, summary))
     return read_summary(summary)

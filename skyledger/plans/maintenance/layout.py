@@ -1,12 +1,15 @@
 """Changing a table's layout or columns without changing what it says."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from skyledger.functions.numbers import finite
 from skyledger.jobs import job
-from skyledger.observations import ARCHIVE_END, OBS_DATE, obs_date, parse_messages, recorded_between
+from skyledger.observations import ARCHIVE_END, OBS_DATE, dated, parse_messages, recorded_between
+from skyledger.plans.maintenance.intake import take_new_messages
 from skyledger.schema import COUNTRY, DOUBLE, EPOCH, NAME, struct_of
 from skyledger.session import side_session
 from skyledger.sources.datasets import read_messages, read_weather
@@ -31,15 +34,20 @@ def compact_by_day(weather: DataFrame, table: VersionedTable) -> None:
     A small day becomes one file, and a large one is split as ``compaction_session`` says. The new files become
     visible only once their row count has been checked against the source.
     """
-    dated = weather.withColumn(OBS_DATE, obs_date())
-    before = table.create_if_absent(dated.schema, OBS_DATE).manifest()
+    rows = dated(weather)
+    before = table.create_if_absent(rows.schema, OBS_DATE).marker()
     if before.partition_column != OBS_DATE:
         raise ValueError(f"{table.path} is a table with another layout.")
-    staged = table.stage(dated, sort_by=[EPOCH])
+    staged = table.stage(rows.hint("rebalance", OBS_DATE).sortWithinPartitions(OBS_DATE, EPOCH), before.version)
     written, expected = table.read_staged(staged).count(), weather.count()
     if written != expected:
         raise RowCountError(f"Rewrote {expected} rows as {written}; {table.path} is unchanged.")
-    table.publish(staged, replacing=before.folders)
+    table.publish(staged)
+
+
+def merge_loads(table: VersionedTable) -> None:
+    """Rewrite the many small loads of a stream as one. The stream may go on appending meanwhile."""
+    table.replace(lambda rows: rows.hint("rebalance", *filter(None, [table.marker().partition_column])))
 
 
 def describe_days(table: VersionedTable) -> DataFrame:
@@ -55,10 +63,21 @@ def describe_days(table: VersionedTable) -> DataFrame:
     )
 
 
-def append_with_new_columns(table: VersionedTable, columns: StructType, messages: DataFrame, load: LoadId) -> None:
-    """Widen the table, leaving its files alone, and append the messages parsed with all of its columns."""
-    table.add_columns(columns)
-    table.append(parse_messages(messages.select("msg_value"), table.manifest().schema), load)
+def add_columns(table: VersionedTable, columns: StructType) -> None:
+    """Widen the table without touching its files; old rows read the new columns as null."""
+    stored = table.marker().schema
+    present = {column.name.lower(): column.dataType for column in stored}
+    for column in columns:
+        if present.get(column.name.lower(), column.dataType) != column.dataType:
+            raise ValueError(f"{table.path} already has a column {column.name} of another type.")
+    if added := [column for column in columns if column.name.lower() not in present]:
+        table.append(table.read(0), schema=StructType([*stored, *added]))
+
+
+def append_messages(table: VersionedTable, messages: DataFrame, load: LoadId) -> None:
+    """Append the messages, parsed with whatever columns the table has by now."""
+    payload_schema = table.read().drop(OBS_DATE).schema
+    table.append(dated(parse_messages(messages.select("msg_value"), payload_schema)), load)
 
 
 @job
@@ -74,9 +93,11 @@ def evolve_table_schema(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, recorded_from: int = ARCHIVE_END
 ) -> DataFrame:
     """Add the solar columns to a copy of the table, append the newer messages, and sum up solar by country."""
-    table = seed_table(read_weather(spark, data_dir), f"{output_folder(spark, output_dir)}/table")
+    folder = output_folder(spark, output_dir)
+    table = seed_table(dated(read_weather(spark, data_dir)), f"{folder}/table", OBS_DATE)
+    add_columns(table, SOLAR_COLUMNS)
     newer = read_messages(spark, data_dir).where(recorded_between(start=recorded_from))
-    append_with_new_columns(table, SOLAR_COLUMNS, newer, LoadId("messages", recorded_from))
+    take_new_messages(newer, f"{folder}/ledger", partial(append_messages, table))
     watts = finite("current_solar_watts")
     by_country = table.read().groupBy(COUNTRY)
     return by_country.agg(

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import epoch_date
 from skyledger.jobs import job
-from skyledger.observations import MESSAGE_ORDER, OBS_DATE, identified_messages, is_identified, obs_date
-from skyledger.operators.joins import join_on
+from skyledger.observations import MESSAGE_ORDER, OBS_DATE, dated, identified_messages, is_identified
+from skyledger.operators.joins import join_on, rows_touched
 from skyledger.operators.ranking import first_rows
 from skyledger.schema import COUNTRY, EPOCH, NAME, OBSERVATION, POLL_EPOCH, REGION
 from skyledger.sources.datasets import read_messages, read_weather
@@ -29,19 +28,13 @@ def latest_revisions(weather: DataFrame) -> DataFrame:
 def insert_missing(table: VersionedTable, rows: DataFrame, load: LoadId | None = None) -> None:
     """Append the observations among ``identified_messages`` that the table lacks, each from its last message.
 
-    Only the table's key columns are read, and only for the time that the messages span. Unless a ``load`` has
+    Only the table's key columns are read, and only on the days that the messages touch. Unless a ``load`` has
     to be recorded, finding nothing leaves the table untouched.
     """
-    offered = first_rows(rows, OBSERVATION, map(F.desc, MESSAGE_ORDER)).withColumn(OBS_DATE, obs_date())
-    if not table.manifest().folders:
-        table.append(offered, load)
-        return
-    offered = materialize(offered)
-    first, last = (F.lit(epoch).cast("long") for epoch in offered.agg(F.min(EPOCH), F.max(EPOCH)).first())
-    stored = table.read().where(F.col(EPOCH).between(first, last))
-    if table.manifest().partition_column == OBS_DATE:
-        stored = stored.where(F.coalesce(F.col(OBS_DATE).between(epoch_date(first), epoch_date(last)), F.lit(True)))
-    staged = table.stage(join_on(offered, stored.select(*OBSERVATION).distinct(), OBSERVATION, "anti"))
+    offered = materialize(dated(first_rows(rows, OBSERVATION, map(F.desc, MESSAGE_ORDER))))
+    stored = table.read() if OBS_DATE in table.marker().schema.names else dated(table.read())
+    known = rows_touched(stored.select(*OBSERVATION, OBS_DATE), offered, OBSERVATION, OBS_DATE)
+    staged = table.stage(join_on(offered, known.select(*OBSERVATION).distinct(), OBSERVATION, "anti"))
     if load or not table.read_staged(staged).isEmpty():
         table.publish(staged, load)
 
@@ -55,7 +48,7 @@ def dedupe_observations(spark: SparkSession, data_dir: str, output_dir: str | No
 @job
 def backfill_missing_observations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the topic into a copy of the table, and return the observations that it lacked."""
-    table = seed_table(read_weather(spark, data_dir), f"{output_folder(spark, output_dir)}/table")
-    before = table.manifest().version
+    table = seed_table(dated(read_weather(spark, data_dir)), f"{output_folder(spark, output_dir)}/table", OBS_DATE)
+    before = table.newest_version()
     insert_missing(table, identified_messages(read_messages(spark, data_dir)))
-    return table.read_added(after=before)
+    return table.read(after=before).drop(OBS_DATE)

@@ -1,57 +1,77 @@
-"""Reading a table as it stood at earlier commits, and comparing two of them."""
+"""Reading an append-only table as it stood at earlier commits, and comparing two of them.
+
+Both take a folder of loads or a catalog table, and scan each commit once.
+"""
 
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import HOUR
 from skyledger.functions.numbers import finite
 from skyledger.jobs import job
 from skyledger.observations import ARCHIVE_END, is_identified, parse_messages, recorded_between
-from skyledger.operators.joins import union_all
-from skyledger.schema import COUNTRY, EPOCH, PLACE, TEMP, WEATHER_SCHEMA
+from skyledger.schema import COUNTRY, EPOCH, PLACE, POSITION, TEMP
 from skyledger.sources.datasets import read_messages
-from skyledger.sources.tables import LoadId, VersionedTable
+from skyledger.sources.tables import VERSION, VersionedTable
+from skyledger.streaming.ingest import TRACED_SCHEMA, Table
 from skyledger.workspace import output_folder
 
 DEFAULT_CUTOFFS = (ARCHIVE_END, ARCHIVE_END + 4 * HOUR)
 
 
 def commit_by_record_time(messages: DataFrame, path: str, cutoffs: Sequence[int]) -> VersionedTable:
-    """The table at ``path`` with one commit of messages up to each cutoff epoch, and one of the rest."""
-    table = VersionedTable(messages.sparkSession, path).create_if_absent(WEATHER_SCHEMA)
-    parsed = parse_messages(messages)
-    for number, period in enumerate(pairwise([None, *cutoffs, None])):
-        table.append(parsed.where(recorded_between(*period)), LoadId("period", number))
+    """The table at ``path`` with one commit of messages up to each cutoff epoch, and one of the rest.
+
+    Messages that have arrived since an earlier call become one further commit, so old versions never change.
+    """
+    table = VersionedTable(messages.sparkSession, path).create_if_absent(TRACED_SCHEMA)
+    messages, done = messages.withColumn("event_time", F.col("record_time")), table.newest_version()
+    for period in list(pairwise([None, *cutoffs, None]))[done:]:
+        table.append(parse_messages(messages.where(recorded_between(*period))))
+    if done and not (late := messages.join(table.read(), list(POSITION), "anti")).isEmpty():
+        table.append(parse_messages(late))
     return table
 
 
-def summarize_versions(table: VersionedTable) -> DataFrame:
+def summarize_versions(table: Table) -> DataFrame:
     """Each country's rows, newest observation and mean temperature as of every version of the table."""
-    versions = range(table.manifest().version + 1)
-    states = union_all(table.read(version).withColumn("table_version", F.lit(version)) for version in versions)
-    return states.groupBy("table_version", COUNTRY).agg(
-        F.count("*").alias("row_count"), F.max(EPOCH).alias("newest_epoch"), F.avg(finite(TEMP)).alias("avg_temp_c")
+    newest = table.newest_version()
+    commits = (
+        table.history()
+        .where(F.col(VERSION) <= newest)
+        .groupBy(VERSION, COUNTRY)
+        .agg(F.count("*"), F.max(EPOCH), F.sum(finite(TEMP)), F.count(finite(TEMP)))
+        .toDF(VERSION, COUNTRY, "rows", "epoch", "temp_total", "temp_count")
     )
+    so_far = Window.partitionBy(COUNTRY).orderBy(VERSION)
+    totals = {
+        "row_count": F.sum("rows").over(so_far),
+        "newest_epoch": F.max("epoch").over(so_far),
+        "avg_temp_c": F.try_divide(F.sum("temp_total").over(so_far), F.sum("temp_count").over(so_far)),
+    }
+    unchanged = F.sequence(VERSION, F.lead(VERSION, default=newest + 1).over(so_far) - 1)
+    accumulated = commits.withColumns(totals | {"versions": unchanged})
+    return accumulated.select(F.explode("versions").alias("table_version"), COUNTRY, *totals)
 
 
-def compare_versions(table: VersionedTable, before: int, after: int) -> DataFrame:
-    """For each place that gained rows between two versions of an append-only table, what they brought."""
-    earlier = table.read(before).withColumn("added", F.lit(False))
-    rows = union_all([earlier, table.read_added(before, after).withColumn("added", F.lit(True))])
+def compare_versions(table: Table, before: int, after: int) -> DataFrame:
+    """For each place that gained rows between two versions, what they brought."""
+    added = F.col(VERSION) > before
     change = (
         F.when(F.col("epoch_before").isNull(), "new_place")
         .when(F.col("epoch_after") > F.col("epoch_before"), "newer_observation")
         .otherwise("nothing_newer")
     )
     return (
-        rows.where(is_identified())
+        table.history()
+        .where((F.col(VERSION) <= after) & is_identified())
         .groupBy(*PLACE)
         .agg(
-            F.count_if("added").alias("added_rows"),
-            F.max(F.when(~F.col("added"), F.col(EPOCH))).alias("epoch_before"),
+            F.count_if(added).alias("added_rows"),
+            F.max(F.when(~added, F.col(EPOCH))).alias("epoch_before"),
             F.max(EPOCH).alias("epoch_after"),
         )
         .where(F.col("added_rows") > 0)
@@ -61,17 +81,26 @@ def compare_versions(table: VersionedTable, before: int, after: int) -> DataFram
 
 @job
 def read_table_as_of_version(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoffs: Sequence[int] = DEFAULT_CUTOFFS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoffs: Sequence[int] = DEFAULT_CUTOFFS,
+    table: Table | None = None,
 ) -> DataFrame:
-    """Load the topic in several commits, then summarise the table as it stood after each of them."""
+    """Summarise a table as it stood after each commit. Without a ``table``, the topic is loaded in several."""
     path = f"{output_folder(spark, output_dir)}/table"
-    return summarize_versions(commit_by_record_time(read_messages(spark, data_dir), path, cutoffs))
+    return summarize_versions(table or commit_by_record_time(read_messages(spark, data_dir), path, cutoffs))
 
 
 @job
 def diff_table_versions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoffs: Sequence[int] = DEFAULT_CUTOFFS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoffs: Sequence[int] = DEFAULT_CUTOFFS,
+    table: Table | None = None,
+    versions: Sequence[int] = (1, 2),
 ) -> DataFrame:
-    """Load the topic in several commits, then show what the second changed for each place."""
+    """Show what changed for each place between two versions. Without a ``table``, the topic is loaded in several."""
     path = f"{output_folder(spark, output_dir)}/table"
-    return compare_versions(commit_by_record_time(read_messages(spark, data_dir), path, cutoffs), before=1, after=2)
+    return compare_versions(table or commit_by_record_time(read_messages(spark, data_dir), path, cutoffs), *versions)

@@ -3,7 +3,7 @@
 Locations at the same coordinates are searched for once, however many there are.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import on_globe
@@ -18,11 +18,15 @@ from skyledger.workspace import materialize
 SITE = ("lat", "lon")
 
 
-def with_sites(locations: DataFrame, *also: str) -> DataFrame:
-    """Each ``location_id`` with its ``lat`` and ``lon``. At a pole, all longitudes are the same site."""
+def site_columns() -> dict[str, Column]:
+    """A row's coordinates as ``lat`` and ``lon``. At a pole, all longitudes are the same site."""
     at_pole = on_globe(LAT, LON) & (F.abs(LAT) == 90)
-    lon = F.when(at_pole, 0.0).otherwise(F.col(LON))
-    return locations.select("location_id", F.col(LAT).alias("lat"), lon.alias("lon"), *also)
+    return {"lat": F.col(LAT), "lon": F.when(at_pole, 0.0).otherwise(F.col(LON))}
+
+
+def with_sites(locations: DataFrame, *also: str) -> DataFrame:
+    """Each ``location_id`` with its ``site_columns``."""
+    return locations.withColumns(site_columns()).select("location_id", *SITE, *also)
 
 
 def find_nearest(locations: DataFrame, count: int, radius_km: float) -> DataFrame:

@@ -75,7 +75,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def response_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the flat fields and value types that the service's replies would bring, before any is published."""
-    flat = flatten_json("body").cast("binary").alias("msg_value")
+    flat = flatten_json("body")["text"].cast("binary").alias("msg_value")
     responses = read_responses(spark, data_dir)
     return report_schema_drift(responses.select(flat, F.col("fetched_at").alias("record_time")))
 

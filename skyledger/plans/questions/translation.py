@@ -1,6 +1,6 @@
 """From questions to SQL text. Each distinct question is put to the model once, however often it was asked."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -47,15 +47,19 @@ def per_question(questions: DataFrame, findings: DataFrame) -> DataFrame:
     return lookup_join(questions.select("question_id", "question"), findings, ["question"], ["question_id"], "left")
 
 
-def translate(questions: DataFrame, schema: StructType, model: Model) -> DataFrame:
-    """For every question either unchecked ``sql_text`` or an ``error`` that says why there is none."""
+def translation_columns() -> list[Column | str]:
+    """What is reported of a question and its reply: either unchecked ``sql_text`` or an ``error``."""
     error = (
         F.when(stripped("question").isNull(), "blank_question")
         .when(F.col("call_id").isNull(), "no_reply")
         .when(F.col("sql_text").isNull(), "empty_reply")
     )
-    replies = per_question(questions, ask_model(questions, schema, model))
-    return replies.select("question_id", "call_id", "sql_text", "truncated", error.alias("error"))
+    return ["call_id", "sql_text", "truncated", error.alias("error")]
+
+
+def translate(questions: DataFrame, schema: StructType, model: Model) -> DataFrame:
+    """For every question either unchecked ``sql_text`` or an ``error`` that says why there is none."""
+    return per_question(questions, ask_model(questions, schema, model)).select("question_id", *translation_columns())
 
 
 def translate_one(spark: SparkSession, question: str, schema: StructType, model: Model) -> str:

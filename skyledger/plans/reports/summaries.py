@@ -47,14 +47,22 @@ def roll_up_geography(weather: DataFrame) -> DataFrame:
         .when(F.grouping(NAME) == 1, "region")
         .otherwise("place")
     )
+    # Polls repeat, so the rollup, which copies each row to every level, starts from far fewer totals.
+    observed = weather.groupBy(*PLACE, EPOCH).agg(
+        F.count("*").alias("rows"),
+        F.sum(finite(TEMP)).alias("temp_total"),
+        F.count(finite(TEMP)).alias("temp_count"),
+        F.max(finite(GUST)).alias("gust"),
+    )
     # A blank row that is not counted gives even an empty table its grand total.
-    rows = union_all([weather.withColumn("stored", F.lit(True)), weather.sparkSession.range(1, numPartitions=1)])
-    groups = rows.rollup(COUNTRY, REGION, NAME).agg(
+    blank = weather.sparkSession.range(1, numPartitions=1).toDF("rows")
+    levels = union_all([observed, blank]).rollup(COUNTRY, REGION, NAME)
+    groups = levels.agg(
         level.alias("geo_level"),
-        F.count("stored").alias("row_count"),
+        F.sum("rows").alias("row_count"),
         F.count_distinct(EPOCH).alias("epoch_count"),
-        F.avg(finite(TEMP)).alias("avg_temp_c"),
-        F.max(finite(GUST)).alias("max_gust_kph"),
+        F.try_divide(F.sum("temp_total"), F.sum("temp_count")).alias("avg_temp_c"),
+        F.max("gust").alias("max_gust_kph"),
     )
     return groups.where("row_count > 0 OR geo_level = 'all'").select("geo_level", *groups.drop("geo_level").columns)
 
@@ -102,7 +110,10 @@ def daily_local_summary(spark: SparkSession, data_dir: str, output_dir: str | No
     """Store every place's daily summary by its own calendar day. A rerun replaces the days it covers."""
     days = summarize_local_days(read_weather(spark, data_dir))
     table = VersionedTable(spark, f"{output_folder(spark, output_dir)}/table")
-    table.create_if_absent(days.schema, "local_date").replace_partitions(days)
+    if table.exists():
+        days = materialize(days)
+        days = days.unionByName(join_on(table.read(), days.select("local_date").distinct(), ["local_date"], "anti"))
+    table.create_if_absent(days.schema, "local_date").replace(lambda _: days.hint("rebalance", "local_date"))
     return table.read()
 
 

@@ -4,9 +4,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.operators.records import conform
+from skyledger.sources.tables import VERSION
 
 # Class names from the Apache Iceberg and Project Nessie documentation.
 _SPARK_CATALOG = "org.apache.iceberg.spark.SparkCatalog"
@@ -114,6 +116,16 @@ class CatalogTable:
         reader = self.spark.read if version is None else self.spark.read.option("versionAsOf", version)
         return reader.table(self.name)
 
+    def history(self) -> DataFrame:
+        """The inserted rows, each with the ``_version`` that brought it, from a change log such as Iceberg's."""
+        inserted = self.spark.read.table(f"{self.name}.changes").where(F.col("_change_type") == "INSERT")
+        numbered = inserted.withColumn(VERSION, F.col("_change_ordinal") + 1)
+        return numbered.drop("_change_type", "_change_ordinal", "_commit_snapshot_id")
+
+    def newest_version(self) -> int:
+        """The last ``_version`` in the ``history``."""
+        return self.history().agg(F.max(VERSION)).first()[0] or 0
+
     def read_stream(self) -> DataFrame:
         """The table's rows as they are appended."""
         return self.spark.readStream.table(self.name)

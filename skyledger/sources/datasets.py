@@ -5,7 +5,6 @@ from pyspark.sql.types import ArrayType, StructType, TimestampType
 
 from skyledger.files import Folder
 from skyledger.operators.records import conform
-from skyledger.operators.sizing import spread_for_parsing
 from skyledger.schema import BIGINT, DOUBLE, ENVELOPE_SCHEMA, INT, STRING, WEATHER_SCHEMA, struct_of
 from skyledger.sources.tables import VersionedTable
 
@@ -64,23 +63,29 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stored_schema(spark: SparkSession, data_dir: str, name: str) -> StructType:
     """The columns that a table really has."""
+    return _as_stored(spark, data_dir, name).schema
+
+
+def _as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     versioned = VersionedTable(spark, f"{data_dir}/{name}")
-    return (versioned.read() if versioned.exists() else spark.read.parquet(f"{data_dir}/{name}.parquet")).schema
+    return versioned.read() if versioned.exists() else spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored observations, one row per poll."""
-    return read_table(spark, data_dir, "weather")
+    """The stored observations, one row per poll: the declared columns, and then any that have been added."""
+    stored = _as_stored(spark, data_dir, "weather")
+    added = [column for column in stored.schema if column.name.lower() not in WEATHER_SCHEMA.names]
+    return conform(stored, StructType([*WEATHER_SCHEMA, *added]))
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the topic still holds."""
-    return spread_for_parsing(read_table(spark, data_dir, "weather_messages"), "msg_offset")
+    return read_table(spark, data_dir, "weather_messages")
 
 
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The service's recorded replies, for jobs that read their bodies."""
-    return spread_for_parsing(read_table(spark, data_dir, "api_responses"), "request_id")
+    """The service's recorded replies."""
+    return read_table(spark, data_dir, "api_responses")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -90,8 +95,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the topic still holds, as a stream."""
-    backlog = read_table(spark, data_dir, "weather_messages")
-    return spread_for_parsing(stream_table(spark, data_dir, "weather_messages"), "msg_offset", like=backlog)
+    return stream_table(spark, data_dir, "weather_messages")
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options: object) -> DataFrame:

@@ -31,7 +31,9 @@ Client = Callable[..., Completion | str]
 
 
 class Model(Protocol):
-    """Something that replies to a table of prompts."""
+    """Something that replies to a table of prompts. Replies are interchangeable only under one ``name``."""
+
+    name: str
 
     def complete(self, prompts: DataFrame) -> DataFrame:
         """For distinct (``question``, ``prompt``) rows, at most one reply each.
@@ -45,7 +47,8 @@ class Model(Protocol):
 class LiveModel:
     """Sends prompts through ``client`` from the executors, trying again when a call is refused.
 
-    The defaults ask for a short answer that is the same every time.
+    The defaults ask for a short answer that is the same every time. Give a ``label`` where one client function can
+    stand for several models.
     """
 
     client: Client
@@ -55,6 +58,12 @@ class LiveModel:
     backoff_seconds: float = 1
     tasks: int = 4
     connections_per_task: int = 4
+    label: str = ""
+
+    @property
+    def name(self) -> str:
+        client = f"{self.client.__module__}:{getattr(self.client, '__qualname__', self.client)}"
+        return f"{self.label or client} at temperature {self.temperature:g} with {self.max_tokens} tokens"
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> "LiveModel | None":
@@ -94,6 +103,7 @@ class RecordedModel:
     """Replies from a table of recorded calls: with the first successful call for exactly that question."""
 
     calls: DataFrame
+    name: str = "recorded replies"
 
     def successful_calls(self) -> DataFrame:
         """The ``question``, ``call_id``, first block's ``text`` and ``truncated`` of each answered call."""

@@ -1,32 +1,23 @@
-"""A Parquet table with atomic, repeatable loads and earlier versions, for use without a table format.
+"""A folder of Parquet loads, each of which shows whole or not at all, for use without a table format.
 
-Spark writes every load to a folder of its own. Each version of the table is one small manifest that lists
-the folders to read, so a load becomes visible whole or not at all, also on object stores. Nothing is ever
-overwritten or removed. Telling two simultaneous commits apart takes a file system with atomic renames, such
-as HDFS; elsewhere keep to one writer. With Iceberg or a similar format at hand, use ``CatalogTable`` instead.
+Spark writes a load to a hidden folder, a marker of constant size joins its files, and one rename makes it the
+partition ``_version=N``. A version is thus a range of plain Parquet partitions. Nothing is overwritten or removed.
+This takes a file system that renames folders atomically, such as HDFS; elsewhere use a ``CatalogTable``.
 """
 
-import dataclasses
 import json
-from collections.abc import Callable, Collection, Iterable, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
-from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.files import Folder
 from skyledger.operators.records import conform
-from skyledger.workspace import materialize
 
-Partition = str | None
-"""A value of the partition column, as text."""
-
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_COMMITS_PER_BATCH = 100
+VERSION = "_version"
 
 
 class LoadId(NamedTuple):
@@ -37,17 +28,20 @@ class LoadId(NamedTuple):
 
 
 class ConcurrentWriteError(RuntimeError):
-    """Another writer changed the table first. Nothing was committed, and the load can be tried again."""
+    """Another writer replaced the same rows first. Nothing was committed."""
 
 
 @dataclass(frozen=True)
-class Manifest:
-    """One version of a table. ``last_loads`` has each writer's latest load, the most recent writer last."""
+class Marker:
+    """What holds once a load is in. Loads before ``first_live`` have been replaced, and their owner may remove them.
+
+    ``last_loads`` has each writer's latest load, the most recent writer last.
+    """
 
     version: int
     columns: dict
     partition_column: str | None
-    folders: list[str] = field(default_factory=list)
+    first_live: int = 0
     last_loads: dict[str, int] = field(default_factory=dict)
 
     @property
@@ -58,208 +52,118 @@ class Manifest:
         """Whether that load has been committed already."""
         return load is not None and self.last_loads.get(load.writer, -1) >= load.sequence
 
-    def successor(self, **changes: object) -> "Manifest":
-        return dataclasses.replace(self, version=self.version + 1, **changes)
 
+class Staged(NamedTuple):
+    """A load that is written but not visible. ``replaces`` is the last version that it takes the place of."""
 
-def partition_of(folder: str) -> Partition:
-    """The partition that a folder of a partitioned table holds."""
-    value = unquote(folder.rpartition("=")[2])
-    return None if value == _NULL_PARTITION else value
+    folder: str
+    schema: StructType
+    replaces: int | None
 
 
 class VersionedTable:
-    """The table at ``path``. Version 0 is the empty table, and every commit adds one."""
+    """The table at ``path``. Version 0 is the empty table, and every load adds one."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self.path = str(path).rstrip("/")
-        self._data = Folder(spark, f"{self.path}/data")
-        self._versions = Folder(spark, f"{self.path}/versions")
-        self._newest_seen: Manifest | None = None
+        self._folder = Folder(spark, path)
+        self.path = self._folder.path
+        self._newest_seen: int | None = None
 
     def exists(self) -> bool:
         """Whether the table has been created."""
-        return self._newest_seen is not None or self._versions.exists(_manifest_name(0))
+        return self._folder.exists(f"{VERSION}=0")
 
     def create_if_absent(self, schema: StructType, partition_column: str | None = None) -> "VersionedTable":
         """Create the table empty. An existing table is left as it is, whatever its columns."""
         if not self.exists():
-            self._save(Manifest(0, schema.toNullable().jsonValue(), partition_column))
+            self._commit(_hidden_name(), Marker(0, schema.toNullable().jsonValue(), partition_column))
         return self
 
-    def manifest(self, version: int | None = None) -> Manifest:
-        """The given version, by default the newest."""
-        if version is None:
-            return self._newest()
-        if not self._versions.exists(_manifest_name(version)):
-            raise LookupError(f"There is no version {version} of a table at {self.path}.")
-        return Manifest(**json.loads(self._versions.read_text(_manifest_name(version))))
-
-    def partitions(self) -> set[Partition]:
-        """The partitions of a partitioned table that hold rows."""
-        return set(map(partition_of, self.manifest().folders))
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as it stood at ``version``, by default now. Later commits do not show."""
-        manifest = self.manifest(version)
-        return self._scan(manifest.folders, manifest.schema)
-
-    def read_added(self, after: int, until: int | None = None) -> DataFrame:
-        """The rows appended after one version and up to another, without reading any others."""
-        older, newer = set(self.manifest(after).folders), self.manifest(until)
-        if not older <= set(newer.folders):
-            raise LookupError(f"{self.path} was rewritten after version {after}, so new rows cannot be told from old.")
-        return self._scan(set(newer.folders) - older, newer.schema)
-
-    def commits(self) -> DataFrame:
-        """A stream with the ``version`` of every commit, past and future."""
-        reader = self.spark.readStream.schema("version bigint").option("maxFilesPerTrigger", _COMMITS_PER_BATCH)
-        return reader.json(self._versions.path)
-
-    def read_appended_by(self, versions: Iterable[int]) -> DataFrame:
-        """The rows that the given commits appended. Commits that replace rows, as compaction does, add none."""
-        appended: set[str] = set()
-        for version in versions:
-            before, after = (set(self.manifest(number).folders) for number in (max(version - 1, 0), version))
-            if before <= after:
-                appended |= after - before
-        return self.read_staged(appended)
-
-    def read_staged(self, folders: Iterable[str]) -> DataFrame:
-        """The rows in folders that ``stage`` returned, published or not."""
-        return self._scan(folders, self.manifest().schema)
-
-    def stage(self, rows: DataFrame, sort_by: Iterable[str] = ()) -> list[str]:
-        """Write rows where readers do not look, and return the folders: one for each partition.
-
-        Rows are gathered by partition, and Spark splits large partitions into files of its advisory size.
-        """
-        manifest = self.manifest()
-        column = manifest.partition_column
-        load = f"_load=id-{uuid4().hex}"
-        rows = conform(rows, manifest.schema)
-        if column is None:
-            rows.write.parquet(f"{self._data.path}/{load}")
-            return [load]
-        gathered = rows.hint("rebalance", column).sortWithinPartitions(column, *sort_by)
-        gathered.write.partitionBy(column).parquet(f"{self._data.path}/{load}")
-        return [f"{load}/{name}" for name in self._data.names(load) if name.startswith(f"{column}=")]
-
-    def publish(self, folders: Sequence[str], load: LoadId | None = None, replacing: Collection[str] = ()) -> None:
-        """Make staged folders visible in one step, in place of the folders ``replacing``.
-
-        What others have appended in the meantime stays.
-        """
-        while not (base := self.manifest()).includes(load):
-            if not set(replacing) <= set(base.folders):
-                raise ConcurrentWriteError(f"Another writer has replaced the same rows of {self.path}.")
-            try:
-                return self._swap(base, replacing, folders, load)
-            except ConcurrentWriteError:
-                if self.manifest() == base:
-                    raise
-
-    def append(self, rows: DataFrame, load: LoadId | None = None) -> None:
-        """Add all the rows or none. Columns are matched by name, and absent ones are null."""
-        if not self.manifest().includes(load):
-            self.publish(self.stage(rows), load)
-
-    def rewrite(
-        self,
-        change: Callable[[DataFrame], DataFrame],
-        partitions: Collection[Partition] | None = None,
-        load: LoadId | None = None,
-    ) -> None:
-        """Replace the rows of some partitions, by default all rows, by what ``change`` makes of them."""
-        base = self.manifest()
-        if base.includes(load):
-            return
-        replaced = {name for name in base.folders if partitions is None or partition_of(name) in partitions}
-        self._swap(base, replaced, self.stage(change(self._scan(replaced, base.schema))), load)
-
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], load: LoadId | None = None
-    ) -> None:
-        """Store ``combine(stored, changes)``, reading and rewriting only the partitions that changes touch."""
-        base = self.manifest()
-        if base.includes(load):
-            return
-        touched = None
-        if base.partition_column and base.folders:
-            changes = materialize(changes)
-            values = changes.select(F.col(base.partition_column).cast("string")).distinct()
-            touched = {row[0] for row in values.collect()}
-        self.rewrite(lambda stored: combine(stored, changes), touched, load)
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Store the rows in place of whatever their partitions held. Other partitions stay."""
-        base = self.manifest()
-        staged = self.stage(rows)
-        written = set(map(partition_of, staged))
-        self._swap(base, [name for name in base.folders if partition_of(name) in written], staged)
-
-    def compact(self) -> None:
-        """Rewrite the many small loads of a stream as one. The stream may go on appending meanwhile."""
-        base = self.manifest()
-        rows = self._scan(base.folders, base.schema)
-        self.publish(self.stage(rows if base.partition_column else rows.hint("rebalance")), replacing=base.folders)
-
-    def superseded_folders(self, oldest_wanted: int) -> list[str]:
-        """The paths that only versions before ``oldest_wanted`` read, for the owner to remove or archive."""
-        earlier = {name for version in range(oldest_wanted) for name in self.manifest(version).folders}
-        return [f"{self._data.path}/{name}" for name in sorted(earlier - set(self.manifest(oldest_wanted).folders))]
-
-    def add_columns(self, columns: StructType) -> None:
-        """Widen the table without touching its files; old rows read the new columns as null."""
-        base = self.manifest()
-        present = {column.name.lower(): column.dataType for column in base.schema}
-        for column in columns:
-            if present.get(column.name.lower(), column.dataType) != column.dataType:
-                raise ValueError(f"{self.path} already has a column {column.name} of another type.")
-        added = [column for column in columns.toNullable() if column.name.lower() not in present]
-        if added:
-            self._save(base.successor(columns=StructType([*base.schema, *added]).jsonValue()))
-
-    def _scan(self, folders: Iterable[str], schema: StructType) -> DataFrame:
-        paths = [f"{self._data.path}/{name}" for name in sorted(folders)]
-        if not paths:
-            return self.spark.read.schema(schema).parquet()
-        reader = self.spark.read.schema(schema).option("basePath", self._data.path)
-        return conform(reader.parquet(*paths), schema)
-
-    def _newest(self) -> Manifest:
+    def marker(self, version: int | None = None) -> Marker:
+        """The marker of the given version, by default the newest."""
+        name = f"{VERSION}={self.newest_version() if version is None else version}/_load.json"
+        if not self._folder.exists(name):
+            raise LookupError(f"There is no version {version or 0} of a table at {self.path}.")
+        return Marker(**json.loads(self._folder.read_text(name)))
+
+    def newest_version(self) -> int:
+        """The number of loads so far."""
         if self._newest_seen is None:
-            names = [name.removesuffix(".json") for name in self._versions.names() if name.endswith(".json")]
-            self._newest_seen = self.manifest(max(map(int, names), default=0))
-        while self._versions.exists(_manifest_name(self._newest_seen.version + 1)):
-            self._newest_seen = self.manifest(self._newest_seen.version + 1)
+            loads = [name.partition("=")[2] for name in self._folder.names() if name.startswith(f"{VERSION}=")]
+            self._newest_seen = max(map(int, loads), default=0)
+        while self._folder.exists(f"{VERSION}={self._newest_seen + 1}"):
+            self._newest_seen += 1
         return self._newest_seen
 
-    def _swap(self, base: Manifest, old: Collection[str], new: Sequence[str], load: LoadId | None = None) -> None:
-        """Commit the version after ``base``, which fails if anyone else has done so."""
-        last_loads = dict(base.last_loads)
-        if load:
-            last_loads.pop(load.writer, None)
-            last_loads[load.writer] = load.sequence
-        self._save(base.successor(folders=sorted(set(base.folders).difference(old).union(new)), last_loads=last_loads))
+    def read(self, version: int | None = None, after: int = 0) -> DataFrame:
+        """The table as it stood at ``version``, by default now, or just what was loaded ``after`` an earlier one."""
+        return self.history(version, after).drop(VERSION)
+
+    def history(self, version: int | None = None, after: int = 0) -> DataFrame:
+        """The rows of ``read``, each with the ``_version`` that brought it."""
+        marker = self.marker(version)
+        loads = range(max(marker.first_live, after + 1), marker.version + 1)
+        schema = marker.schema.add(VERSION, "integer")
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return conform(reader.parquet(*[f"{self.path}/{VERSION}={load}" for load in loads]), schema)
+
+    def read_stream(self) -> DataFrame:
+        """The rows as they are appended, without the partition column. Loads that replace others bring none."""
+        marker = self.marker()
+        schema = StructType([column for column in marker.schema if column.name != marker.partition_column])
+        reader = self.spark.readStream.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(f"{self.path}/{VERSION}=*/_kind=append")
+
+    def stage(self, rows: DataFrame, replaces: int | None = None, schema: StructType | None = None) -> Staged:
+        """Write rows where readers do not look. A ``schema`` is the table's from this load on."""
+        marker, kind = self.marker(), "append" if replaces is None else "replace"
+        staged = Staged(_hidden_name(), (schema or marker.schema).toNullable(), replaces)
+        target = f"{self.path}/{staged.folder}/_kind={kind}"
+        conform(rows, staged.schema).write.parquet(target, partitionBy=marker.partition_column)
+        return staged
+
+    def read_staged(self, staged: Staged) -> DataFrame:
+        """The rows of a load until it is published."""
+        return conform(self.spark.read.schema(staged.schema).parquet(f"{self.path}/{staged.folder}"), staged.schema)
+
+    def publish(self, staged: Staged, load: LoadId | None = None) -> None:
+        """Make a staged load the next version. What others have appended in the meantime stays."""
+        base = self.marker()
+        if staged.replaces is not None and self.marker(staged.replaces).first_live != base.first_live:
+            raise ConcurrentWriteError(f"Another writer has replaced the same rows of {self.path}.")
+        first_live = base.first_live if staged.replaces is None else staged.replaces + 1
+        others = {writer: last for writer, last in base.last_loads.items() if not load or writer != load.writer}
+        last_loads = others | dict([load] if load else [])
+        marker = Marker(base.version + 1, staged.schema.jsonValue(), base.partition_column, first_live, last_loads)
+        self._commit(staged.folder, marker)
+
+    def append(self, rows: DataFrame, load: LoadId | None = None, schema: StructType | None = None) -> None:
+        """Add all the rows or none. Columns are matched by name, and absent ones are null.
+
+        A wider ``schema`` adds columns, which earlier loads read as null.
+        """
+        if not self.marker().includes(load):
+            self.publish(self.stage(rows, schema=schema), load)
+
+    def replace(self, change: Callable[[DataFrame], DataFrame], schema: StructType | None = None) -> None:
+        """Store what ``change`` makes of the table's rows in their place."""
+        version = self.newest_version()
+        self.publish(self.stage(change(self.read(version)), version, schema))
 
-    def _save(self, manifest: Manifest) -> None:
-        try:
-            self._versions.add_text(_manifest_name(manifest.version), json.dumps(dataclasses.asdict(manifest)))
-        except FileExistsError as error:
-            raise ConcurrentWriteError(f"{self.path} already has a version {manifest.version}.") from error
-        self._newest_seen = manifest
+    def _commit(self, folder: str, marker: Marker) -> None:
+        Folder(self.spark, f"{self.path}/{folder}").add_text("_load.json", json.dumps(asdict(marker)))
+        self._folder.rename(folder, f"{VERSION}={marker.version}")
 
 
-def _manifest_name(version: int) -> str:
-    return f"{version:012d}.json"
+def _hidden_name() -> str:
+    return f"_staging/{uuid4().hex}"
 
 
 def store(rows: DataFrame, path: str, partition_column: str | None = None) -> DataFrame:
     """Make the rows the whole content of the table at ``path``, and read them back from it."""
     table = VersionedTable(rows.sparkSession, path).create_if_absent(rows.schema, partition_column)
-    table.publish(table.stage(rows), replacing=table.manifest().folders)
+    table.replace(lambda _: rows, rows.schema)
     return table.read()
 
 

@@ -1,22 +1,26 @@
 """Topics: Kafka, or a folder of Parquet files that stands in for it. Both give the same envelope."""
 
 import json
-import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from hashlib import sha256
 from typing import Literal, Protocol
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from skyledger.errors import SPARK_ERRORS, headline
 from skyledger.files import Folder
 from skyledger.functions.numbers import floor_div
+from skyledger.operators.joins import union_all
+from skyledger.operators.ranking import first_rows
 from skyledger.schema import ENVELOPE_SCHEMA
 from skyledger.sources.datasets import stream_parquet
 from skyledger.sources.tables import LoadId, VersionedTable
+from skyledger.workspace import materialize, scratch_folder
 
 DEFAULT_TOPIC = "weather"
 
@@ -49,7 +53,18 @@ _MESSAGES_PER_CORE = 1_000_000
 _ROWS_PER_TASK = 1 << 33
 
 
-class Topic(Protocol):
+# The start position has a row for each partition, and is broadcast up to this many.
+_MAX_BROADCAST_PARTITIONS = 100_000
+
+
+class Sender(Protocol):
+    """Something that messages can be published to."""
+
+    def publish(self, messages: DataFrame) -> DataFrame:
+        """Send each ``msg_value`` without a key. Every message comes back with its envelope or its ``failure``."""
+
+
+class Topic(Sender, Protocol):
     """A log of messages with the columns of ``ENVELOPE_SCHEMA``."""
 
     name: str
@@ -60,9 +75,6 @@ class Topic(Protocol):
     def read_stream(self, spark: SparkSession, checkpoint: str, start: Start = "earliest") -> DataFrame:
         """The messages as a stream. ``start`` counts only until ``checkpoint`` has been used once."""
 
-    def publish(self, messages: DataFrame) -> DataFrame:
-        """Send each ``msg_value`` without a key; give the delivered envelopes with their ``message_id``."""
-
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -93,19 +105,35 @@ class KafkaTopic:
         return _as_envelopes(self._load(spark, spark.readStream, start, maxOffsetsPerTrigger=batch_size))
 
     def publish(self, messages: DataFrame) -> DataFrame:
-        """Spark's sink reports no offsets, so each message carries a header by which it is found again."""
-        sending = f"sent-{uuid4().hex}"
-        # An hour's allowance for executors whose clocks are behind.
-        since_ms = int((time.time() - 3600) * 1000)
-        message_id = F.col("message_id").cast("string").cast("binary")
-        header = F.struct(F.lit(sending).alias("key"), message_id.alias("value"))
-        records = messages.select(F.col("msg_value").alias("value"), F.array(header).alias("headers"))
-        records.write.format(self.connector).options(**self.sink_options()).mode("append").save()
-        since = {"startingTimestamp": since_ms, "startingOffsetsByTimestampStrategy": "latest"}
-        recent = self._load(messages.sparkSession, messages.sparkSession.read, includeHeaders=True, **since)
-        ours = F.get(F.filter("headers", lambda item: item["key"] == sending), 0)["value"]
-        found = recent.where(ours.isNotNull()).withColumn("message_id", ours.cast("string").cast("long"))
-        return _as_envelopes(found, "message_id")
+        """Spark's sink reports neither offsets nor which sends failed, so each message is looked for afterwards.
+
+        It carries a header by which it is found, and only what the topic has gained since just before is read.
+        """
+        spark, sending = messages.sparkSession, f"sent-{uuid4().hex}"
+        numbered = materialize(messages.withColumn("_send", F.monotonically_increasing_id().cast("string")))
+        header = F.struct(F.lit(sending).alias("key"), F.col("_send").cast("binary").alias("value"))
+        records = numbered.select(F.col("msg_value").alias("value"), F.array(header).alias("headers"))
+        try:
+            before = self._end_offsets(spark)
+        except SPARK_ERRORS as error:
+            return _undelivered(numbered.drop("_send"), headline(error))
+        failure = "not found on the topic after sending"
+        try:
+            records.write.format(self.connector).options(**self.sink_options()).mode("append").save()
+        except SPARK_ERRORS as error:
+            failure = headline(error)
+        recent = self._load(spark, spark.read, before, includeHeaders=True)
+        ours = F.get(F.filter("headers", lambda item: item["key"] == sending), 0)["value"].cast("string")
+        found = _as_envelopes(recent.withColumn("_send", ours).dropna(subset="_send"), "_send").drop("msg_value")
+        outcomes = numbered.join(first_rows(found, ["_send"], ["msg_partition", "msg_offset"]), "_send", "left")
+        return materialize(outcomes.withColumn("failure", F.when(F.col("msg_offset").isNull(), failure)).drop("_send"))
+
+    def _end_offsets(self, spark: SparkSession) -> str:
+        """Where the topic ends now, as JSON. Only a stream can ask the connector for that."""
+        nothing_yet = self._load(spark, spark.readStream, "latest").writeStream.trigger(availableNow=True)
+        query = nothing_yet.start(format="noop", checkpointLocation=scratch_folder(spark))
+        query.awaitTermination()
+        return json.dumps(json.loads(query.lastProgress.json)["sources"][0]["endOffset"])
 
     def _load(
         self, spark: SparkSession, reader: DataFrameReader | DataStreamReader, start: Start = "earliest", **more: object
@@ -143,6 +171,8 @@ class FolderTopic:
         if first_offsets is None:
             return messages
         wanted = F.col("first_offset").isNull() | (F.col("msg_offset") >= F.col("first_offset"))
+        if first_offsets.count() <= _MAX_BROADCAST_PARTITIONS:
+            first_offsets = F.broadcast(first_offsets)
         placed = messages.join(first_offsets, ["topic", "msg_partition"], "left")
         return placed.where(wanted).select(*ENVELOPE_SCHEMA.names)
 
@@ -150,30 +180,28 @@ class FolderTopic:
         """Like a Kafka producer without keys, each task sticks to one partition, so nothing is shuffled.
 
         Offsets continue from each partition's end. Tasks that share a partition leave a hole between them.
+        The messages of one call are delivered all or not at all.
         """
-        spark = messages.sparkSession
-        task = F.spark_partition_id()
+        spark, task = messages.sparkSession, F.spark_partition_id()
+        partition = F.pmod(task, F.lit(self.partitions))
         row_in_task = F.pmod(F.monotonically_increasing_id(), F.lit(_ROWS_PER_TASK))
-        numbered = messages.withColumns(
-            {
+        try:
+            ends = self._noted_ends(spark) or self._ends_with(self.read(spark), [0] * self.partitions)
+            end = F.expr(f"array({', '.join(f'{offset}L' for offset in ends)})")[partition]
+            envelope = {
+                "msg_offset": end + floor_div(task, self.partitions) * _ROWS_PER_TASK + row_in_task,
+                "msg_partition": partition,
                 "topic": F.lit(self.name),
-                "msg_partition": F.pmod(task, F.lit(self.partitions)),
-                "_advance": floor_div(task, self.partitions) * _ROWS_PER_TASK + row_in_task,
+                "msg_key": F.lit(None).cast("binary"),
+                "record_time": F.current_timestamp(),
+                "record_time_type": F.lit(0),
             }
-        )
-        own = (F.col("topic") == self.name) & F.col("msg_partition").between(0, self.partitions - 1)
-        at_most_one_per_partition = _end_offsets(self.read(spark).where(own))
-        envelopes = numbered.join(F.broadcast(at_most_one_per_partition), ["topic", "msg_partition"], "left").select(
-            (F.coalesce("first_offset", F.lit(0)) + F.col("_advance")).alias("msg_offset"),
-            "msg_partition",
-            "topic",
-            F.lit(None).cast("binary").alias("msg_key"),
-            "msg_value",
-            F.current_timestamp().alias("record_time"),
-            F.lit(0).alias("record_time_type"),
-            "message_id",
-        )
-        return self.append(envelopes)
+            delivered = self.append(messages.withColumns(envelope))
+        except SPARK_ERRORS as error:
+            return _undelivered(messages, headline(error))
+        notes, name = self._note(spark)
+        notes.add_text(name, json.dumps(self._ends_with(delivered, ends)))
+        return delivered.withColumn("failure", F.lit(None).cast("string"))
 
     def append(self, envelopes: DataFrame) -> DataFrame:
         """Add messages that have their positions already, as when mirroring a topic, and read them back."""
@@ -181,6 +209,20 @@ class FolderTopic:
         envelopes.write.parquet(segment)
         return envelopes.sparkSession.read.schema(envelopes.schema).parquet(segment)
 
+    def _note(self, spark: SparkSession) -> tuple[Folder, str]:
+        """Where the partitions' ends are noted for just the files that the folder has now."""
+        files = [name for name in Folder(spark, self.path).names() if not name.startswith("_")]
+        return Folder(spark, f"{self.path}/_ends"), f"_{sha256(repr((self, files)).encode()).hexdigest()}.json"
+
+    def _noted_ends(self, spark: SparkSession) -> list[int] | None:
+        notes, name = self._note(spark)
+        return json.loads(notes.read_text(name)) if notes.exists(name) else None
+
+    def _ends_with(self, messages: DataFrame, ends: list[int]) -> list[int]:
+        own = (F.col("topic") == self.name) & F.col("msg_partition").between(0, self.partitions - 1)
+        reached = dict(_end_offsets(messages.where(own)).drop("topic").collect())
+        return [reached.get(partition, end) for partition, end in enumerate(ends)]
+
     def _first_offsets(self, spark: SparkSession, checkpoint: str, start: Start) -> DataFrame | None:
         """The start position, settled on the first run and kept with the checkpoint; None for the beginning."""
         kept = VersionedTable(spark, f"{checkpoint}/start_position")
@@ -201,6 +243,31 @@ class FolderTopic:
         return spark.createDataFrame(pa.table(given)).withColumn("topic", F.lit(self.name))
 
 
+@dataclass(frozen=True)
+class Outage:
+    """Stands in for a broker that is away for some sends, to rehearse a failure with recorded replies."""
+
+    sender: Sender
+    refuses: Column
+    failure: str = "broker unavailable"
+
+    def publish(self, messages: DataFrame) -> DataFrame:
+        refused = self.refuses.eqNullSafe(True)
+        delivered = self.sender.publish(messages.where(~refused))
+        return union_all([delivered, _undelivered(messages.where(refused), self.failure)])
+
+
+def all_delivered(outcomes: DataFrame) -> DataFrame:
+    """What ``publish`` returned, after raising the first failure if there is one."""
+    outcomes.where(F.col("failure").isNotNull()).select(F.raise_error(F.col("failure"))).take(1)
+    return outcomes
+
+
+def _undelivered(messages: DataFrame, failure: str) -> DataFrame:
+    no_envelope = {part.name: F.lit(None).cast(part.dataType) for part in ENVELOPE_SCHEMA if part.name != "msg_value"}
+    return messages.withColumns(no_envelope | {"failure": F.lit(failure)})
+
+
 def _end_offsets(messages: DataFrame) -> DataFrame:
     return messages.groupBy("topic", "msg_partition").agg((F.max("msg_offset") + 1).alias("first_offset"))
 

@@ -1,7 +1,7 @@
 """Running summaries of the feed, stored after every batch.
 
 Rows count however late they come. They are aggregated inside each task before any shuffle, and a batch
-rewrites only the days or weeks of the result that it changes.
+writes only the groups that it touches. Read each table through ``current_rows`` with its keys.
 """
 
 from functools import partial
@@ -9,73 +9,48 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from skyledger.functions.clock import DAY, HOUR, epoch_date, is_iana_zone, local_epoch
-from skyledger.functions.numbers import floor_div, floor_to, is_finite
+from skyledger.functions.clock import HOUR, epoch_date, is_iana_zone, local_epoch
+from skyledger.functions.numbers import floor_div, is_finite
 from skyledger.functions.peaks import peak_candidate, peak_time, peak_value
 from skyledger.jobs import job
 from skyledger.observations import is_identified, parse_messages
 from skyledger.schema import COUNTRY, EPOCH, GUST, NAME, REGION, TEMP, ZONE, weather_fields
 from skyledger.sources.datasets import stream_messages, stream_table
-from skyledger.sources.tables import LoadId, VersionedTable
-from skyledger.streaming.runner import StreamRun, drain_into_table, start_batches, start_following, start_upserts
+from skyledger.sources.tables import VersionedTable
+from skyledger.streaming.runner import StreamRun, current_rows, drain_into_table, start_upserts
+
+AVERAGE_KEYS = (COUNTRY, "window_end")
+GUST_KEYS = (COUNTRY, REGION, "local_date")
+HEALTH_KEYS = ("window_start",)
 
 
 def start_sliding_average(
     messages: DataFrame, table: VersionedTable, run: StreamRun, steps_per_window: int = 24, step: int = HOUR
 ) -> StreamingQuery:
-    """Keep each country's temperature ``total`` and ``message_count`` for windows that end at every ``step``.
-
-    Spark's sliding windows would copy every message into each of its windows. Here a batch is first added up
-    per step, and only those totals are copied and added to the stored ones.
-    """
-    readings = parse_messages(messages, weather_fields(COUNTRY, EPOCH, TEMP))
-    readings = readings.where(F.col(EPOCH).isNotNull() & is_finite(TEMP)).select(COUNTRY, EPOCH, TEMP)
-    columns = f"{COUNTRY} string, window_end bigint, message_count bigint, total double, week bigint"
-    table.create_if_absent(StructType.fromDDL(columns), "week")
-
-    def add_up(stored: DataFrame, added: DataFrame) -> DataFrame:
-        windows = stored.unionByName(added).groupBy(COUNTRY, "window_end", "week")
-        return windows.agg(F.sum("message_count").alias("message_count"), F.sum("total").alias("total"))
-
-    def store_batch(batch: DataFrame, load: LoadId) -> None:
-        ends = F.sequence(F.col("start") + step, F.col("start") + steps_per_window * step, F.lit(step))
-        added = (
-            batch.groupBy(COUNTRY, floor_to(EPOCH, step).alias("start"))
-            .agg(F.count("*").alias("message_count"), F.sum(TEMP).alias("total"))
-            .select(COUNTRY, F.explode(ends).alias("window_end"), "message_count", "total")
-            .withColumn("week", floor_div("window_end", 7 * DAY))
-        )
-        table.merge(added, add_up, load)
-
-    return start_batches(readings, [table], store_batch, run)
+    """Keep each country's mean temperature for the windows that end at every ``step`` which a bigint can name."""
+    first = floor_div(EPOCH, step) + 1
+    averages = (
+        parse_messages(messages, weather_fields(COUNTRY, EPOCH, TEMP))
+        .where(is_finite(TEMP))
+        .withColumn("steps", F.explode(F.sequence(first, first + steps_per_window - 1)))
+        .withColumn("window_end", F.try_multiply("steps", F.lit(step)))
+        .where(F.col("window_end").isNotNull())
+        .groupBy(*AVERAGE_KEYS)
+        .agg(F.count("*").alias("message_count"), F.avg(TEMP).alias("avg_temp_c"))
+    )
+    return start_upserts(averages, AVERAGE_KEYS, table, run)
 
 
-def start_daily_max_gust(weather: DataFrame | VersionedTable, table: VersionedTable, run: StreamRun) -> StreamingQuery:
+def start_daily_max_gust(weather: DataFrame, table: VersionedTable, run: StreamRun) -> StreamingQuery:
     """Keep each region's strongest gust per local calendar day, and when it first blew."""
-    keys = [COUNTRY, REGION, "local_date"]
-    figures = "local_date date, max_gust_kph double, peak_epoch bigint, row_count bigint"
-    table.create_if_absent(StructType.fromDDL(f"{COUNTRY} string, {REGION} string, {figures}"), "local_date")
-
-    def dated_gusts(rows: DataFrame) -> DataFrame:
-        usable = rows.where(is_finite(GUST) & F.col(EPOCH).isNotNull() & is_iana_zone(ZONE))
-        return usable.select(COUNTRY, REGION, epoch_date(local_epoch(EPOCH, ZONE)).alias("local_date"), GUST, EPOCH)
-
-    def per_speed(rows: DataFrame) -> DataFrame:
-        """A hash aggregate, which leaves little for the sorting one that finds the peak."""
-        speeds = rows.groupBy(*keys, F.col(GUST).alias("max_gust_kph"))
-        return speeds.agg(F.min(EPOCH).alias("peak_epoch"), F.count("*").alias("row_count"))
-
-    def strongest(stored: DataFrame, added: DataFrame) -> DataFrame:
-        peak = F.max(peak_candidate("max_gust_kph", "peak_epoch"))
-        days = stored.unionByName(added).groupBy(*keys)
-        return days.agg(peak_value(peak), peak_time(peak), F.sum("row_count")).toDF(*added.columns)
-
-    def store_batch(batch: DataFrame, load: LoadId) -> None:
-        table.merge(per_speed(batch), strongest, load)
-
-    return start_following(weather, dated_gusts, [table], store_batch, run)
+    peak = F.max(peak_candidate(GUST, EPOCH))
+    days = (
+        weather.where(is_finite(GUST) & F.col(EPOCH).isNotNull() & is_iana_zone(ZONE))
+        .groupBy(COUNTRY, REGION, epoch_date(local_epoch(EPOCH, ZONE)))
+        .agg(peak_value(peak), peak_time(peak), F.count("*"))
+    )
+    return start_upserts(days.toDF(*GUST_KEYS, "max_gust_kph", "peak_epoch", "row_count"), GUST_KEYS, table, run)
 
 
 def start_feed_health(
@@ -103,30 +78,27 @@ def start_feed_health(
         )
         .select(F.unix_seconds("window.start").alias("window_start"), "message_count", "payload_bytes", "bad_count")
         .withColumn("alert", F.col("bad_count") * 100 > F.col("message_count") * alert_percent)
-        .withColumn("window_date", epoch_date("window_start"))
     )
-    table.create_if_absent(health.schema, "window_date")
-    return start_upserts(health, ["window_start"], table, run)
+    return start_upserts(health, HEALTH_KEYS, table, run)
 
 
 @job
 def stream_avg_temp_by_country_24h(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the 24-hour average temperature by country current, for a window that moves every hour."""
-    totals = drain_into_table(spark, output_dir, partial(start_sliding_average, stream_messages(spark, data_dir)))
-    average = F.col("total") / F.col("message_count")
-    return totals.select(COUNTRY, "window_end", "message_count", average.alias("avg_temp_c"))
+    start = partial(start_sliding_average, stream_messages(spark, data_dir))
+    return current_rows(drain_into_table(spark, output_dir, start), AVERAGE_KEYS)
 
 
 @job
 def stream_daily_max_gust(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Follow the weather table and keep each region's strongest gust per local day."""
     versioned = VersionedTable(spark, f"{data_dir}/weather")
-    weather = versioned if versioned.exists() else stream_table(spark, data_dir, "weather")
-    return drain_into_table(spark, output_dir, partial(start_daily_max_gust, weather))
+    weather = versioned.read_stream() if versioned.exists() else stream_table(spark, data_dir, "weather")
+    return current_rows(drain_into_table(spark, output_dir, partial(start_daily_max_gust, weather)), GUST_KEYS)
 
 
 @job
 def stream_feed_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Watch the topic's volume and share of unusable messages in ten-minute windows."""
     start = partial(start_feed_health, stream_messages(spark, data_dir))
-    return drain_into_table(spark, output_dir, start).drop("window_date")
+    return current_rows(drain_into_table(spark, output_dir, start), HEALTH_KEYS)

@@ -2,21 +2,21 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.clock import DAY, HOUR
-from skyledger.functions.numbers import floor_div, is_finite
+from skyledger.functions.numbers import floor_div, is_finite, saturating_add
 from skyledger.jobs import job
 from skyledger.observations import DEFAULT_AS_OF, is_identified, parse_messages, series
-from skyledger.operators.joins import join_on, lookup_join
+from skyledger.operators.joins import join_on, lookup_join, rows_touched
 from skyledger.operators.runs import Runs
 from skyledger.schema import EPOCH, NAME, PLACE, POSITION, PRECIP, TEMP, weather_fields
 from skyledger.sources.datasets import read_weather, stream_messages
 from skyledger.sources.tables import LoadId, VersionedTable, seed_table
 from skyledger.streaming.runner import StreamRun, drain_into_table, start_batches
-from skyledger.workspace import cached, output_folder
+from skyledger.workspace import cached, materialize, output_folder
 
 
 def start_heavy_rain_alerts(
@@ -27,10 +27,11 @@ def start_heavy_rain_alerts(
     threshold_mm: float = 10,
     max_gap: int = HOUR,
 ) -> StreamingQuery:
-    """Keep one alert per spell of rain above the threshold at a place.
+    """Keep one alert per spell of rain above the threshold at a place; see ``current_alerts``.
 
-    A late reading can extend an alert or join two, so the heavy readings are kept in a table of their own.
-    Each batch rebuilds just the alerts that end late enough for its oldest reading to reach them.
+    A late reading can extend an alert or join two, so the heavy readings are kept in a table of their own, and an
+    alert is filed under every day on which a reading could reach it. A batch reads only the places and days of its
+    own readings and of the alerts filed there, and appends only the alerts that it changes.
     """
     heavy = (
         parse_messages(messages, weather_fields(*PLACE, EPOCH, PRECIP))
@@ -38,35 +39,49 @@ def start_heavy_rain_alerts(
         .select(*PLACE, EPOCH, F.col(PRECIP).alias("peak_mm"), floor_div(EPOCH, DAY).alias("day"))
     )
 
-    def highest(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return stored.unionByName(batch).groupBy(*PLACE, EPOCH, "day").agg(F.max("peak_mm").alias("peak_mm"))
+    def highest(rows: DataFrame, *others: Column) -> DataFrame:
+        return rows.groupBy(*PLACE, EPOCH, "day").agg(F.max("peak_mm").alias("peak_mm"), *others)
 
-    def spells(rows: DataFrame) -> DataFrame:
-        found = Runs(PLACE, max_gap=max_gap, measures={"peak_mm": F.max}).find(rows, EPOCH)
+    def changed_alerts(earlier: DataFrame, new: DataFrame) -> DataFrame:
+        both = earlier.withColumn("new", F.lit(False)).unionByName(new.withColumn("new", F.lit(True)))
+        spells = Runs(PLACE, max_gap=max_gap, measures={"peak_mm": F.max, "new": F.max})
+        found = spells.find(highest(both, F.max("new").alias("new")), EPOCH, keep=F.col("new"))
         named = ("start AS start_epoch", "end AS end_epoch", "length AS observation_count")
-        return found.selectExpr(*PLACE, *named, "peak_mm").withColumn("end_day", floor_div("end_epoch", DAY))
-
-    def rebuild(reach: int, outdated: DataFrame) -> DataFrame:
-        since = outdated.agg(F.least(F.min("start_epoch"), F.lit(reach))).first()[0]
-        recent = readings.read().where((F.col("day") >= since // DAY) & (F.col(EPOCH) >= since))
-        return spells(recent).where(F.col("end_day") >= reach // DAY)
+        return found.selectExpr(*PLACE, *named, "peak_mm").withColumn("day", _days_of_alert(max_gap))
 
     def store_batch(batch: DataFrame, load: LoadId) -> None:
-        with cached(batch):
-            oldest = batch.agg(F.min(EPOCH)).first()[0]
-            readings.merge(batch, highest, load)
-        if oldest is None:
-            alerts.publish([], load)
-            return
-        reach = oldest - max_gap
-        days = {day for day in alerts.partitions() if int(day) >= reach // DAY}
-        alerts.rewrite(partial(rebuild, reach), days, load)
+        new = materialize(highest(batch))
+        readings.append(new, load)
+        reached = rows_touched(alerts.read(), new, PLACE, "day").select(*PLACE, _days_of_alert(0).alias("day"))
+        wanted = materialize(reached.union(new.select(*PLACE, "day")).distinct())
+        alerts.append(changed_alerts(rows_touched(readings.read(), wanted, PLACE, "day"), new), load)
+        if run.folds_after(load):
+            readings.replace(highest)
+            alerts.replace(_standing_alerts)
 
     readings.create_if_absent(heavy.schema, "day")
-    alerts.create_if_absent(spells(readings.read(version=0)).schema, "end_day")
+    alerts.create_if_absent(changed_alerts(readings.read(0), readings.read(0)).schema, "day")
     return start_batches(heavy, [readings, alerts], store_batch, run)
 
 
+def current_alerts(stored: DataFrame) -> DataFrame:
+    """Each alert in a table kept by ``start_heavy_rain_alerts`` once, as it stands now."""
+    return _standing_alerts(stored).where(F.col("day") == floor_div("start_epoch", DAY)).drop("day")
+
+
+def _days_of_alert(margin: int) -> Column:
+    first, last = saturating_add("start_epoch", -margin), saturating_add("end_epoch", margin)
+    return F.explode(F.sequence(floor_div(first, DAY), floor_div(last, DAY)))
+
+
+def _standing_alerts(stored: DataFrame) -> DataFrame:
+    """Alerts only ever grow, so one is outdated exactly when another contains it."""
+    widest_first = ["start_epoch", *map(F.desc, ("end_epoch", "observation_count", "peak_mm"))]
+    before = Window.partitionBy(*PLACE, "day").orderBy(*widest_first).rowsBetween(Window.unboundedPreceding, -1)
+    contained = F.max("end_epoch").over(before) >= F.col("end_epoch")
+    return stored.withColumn("outdated", contained).where("outdated IS NOT TRUE").drop("outdated")
+
+
 def temperature_baselines(weather: DataFrame, before: int, min_observations: int = 24) -> DataFrame:
     """The mean and sample deviation of each place's temperatures, where there are enough and they vary."""
     return (
@@ -113,7 +128,7 @@ def stream_heavy_rain_alerts(spark: SparkSession, data_dir: str, output_dir: str
     folder = output_folder(spark, output_dir)
     readings = VersionedTable(spark, f"{folder}/readings")
     start = partial(start_heavy_rain_alerts, stream_messages(spark, data_dir), readings)
-    return drain_into_table(spark, folder, start).drop("end_day")
+    return current_alerts(drain_into_table(spark, folder, start))
 
 
 @job

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType, TimestampType
 from skyledger.functions.clock import epoch_date
 from skyledger.functions.text import decode_utf8
 from skyledger.jobs import job
-from skyledger.observations import OBS_DATE, obs_date, parse_messages
+from skyledger.observations import OBS_DATE, dated, parse_messages
 from skyledger.operators.json_keys import normalize_keys
 from skyledger.operators.parsing import parse_json
 from skyledger.operators.records import conform
@@ -51,15 +51,25 @@ def start_ingest(
     the payload, the columns of ``messages``, ``event_time`` and ``obs_date``; any others stay null.
     """
     rows = parse_messages(messages, payload_schema).withColumn("event_time", F.col("record_time"))
-    if EPOCH in payload_schema.names:
-        rows = rows.withColumn(OBS_DATE, obs_date())
-    return start_append(rows, table.create_if_absent(table_schema or payload_schema), run)
+    return _start_by_day(rows, table, run, table_schema or payload_schema)
+
+
+def _start_by_day(rows: DataFrame, table: Table, run: StreamRun, schema: StructType) -> StreamingQuery:
+    """A new folder table is laid out by ``obs_date``. A catalog table is if its ``partitioned_by`` says so."""
+    if EPOCH not in rows.columns:
+        return start_append(rows, table.create_if_absent(schema), run)
+    with_date = StructType([*schema, dated(rows).schema[OBS_DATE]])
+    if isinstance(table, VersionedTable):
+        table.create_if_absent(with_date, OBS_DATE)
+    else:
+        table.create_if_absent(with_date if OBS_DATE in table.partitioned_by else schema)
+    return start_append(dated(rows), table, run)
 
 
 def start_append(rows: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
     """Append a stream to an existing table, each batch wholly or not at all."""
     if isinstance(table, VersionedTable):
-        return start_batches(conform(rows, table.manifest().schema), [table], table.append, run)
+        return start_batches(conform(rows, table.marker().schema), [table], table.append, run)
     stored = table.read()
     _check_catalog_pairing(table, not stored.isEmpty(), run)
     writer = run.writer(conform(rows, stored.schema)).format(table.provider)
@@ -84,14 +94,13 @@ def start_normalized_ingest(messages: DataFrame, table: Table, run: StreamRun) -
     """The ingest, after respelling payload keys whose hyphens or capitals would make them miss a column."""
     respelled = normalize_keys(messages, decode_utf8("msg_value"), into="payload", usual_keys=WEATHER_SCHEMA.names)
     rows = parse_json(respelled, "payload", WEATHER_SCHEMA).withColumn("event_time", F.col("record_time"))
-    schema = StructType([*TRACED_SCHEMA, *struct_of(renamed_keys=INT)])
-    return start_append(rows, table.create_if_absent(schema), run)
+    return _start_by_day(rows, table, run, StructType([*TRACED_SCHEMA, *struct_of(renamed_keys=INT)]))
 
 
 @job
 def stream_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest the topic into a table and return the stored rows."""
-    return drain_into_table(spark, output_dir, partial(start_ingest, stream_messages(spark, data_dir)))
+    return drain_into_table(spark, output_dir, partial(start_ingest, stream_messages(spark, data_dir))).drop(OBS_DATE)
 
 
 @job
@@ -99,8 +108,8 @@ def archive_topic(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Keep the topic's raw messages by day for later replays, and show each one's time and text."""
 
     def start(table: VersionedTable, run: StreamRun) -> StreamingQuery:
-        dated = stream_messages(spark, data_dir).withColumn("record_date", epoch_date(F.unix_seconds("record_time")))
-        return start_append(dated, table.create_if_absent(dated.schema, "record_date"), run)
+        raw = stream_messages(spark, data_dir).withColumn("record_date", epoch_date(F.unix_seconds("record_time")))
+        return start_append(raw, table.create_if_absent(raw.schema, "record_date"), run)
 
     return drain_into_table(spark, output_dir, start).select(
         *POSITION, F.col("record_time").alias("event_time"), decode_utf8("msg_value").alias("payload")

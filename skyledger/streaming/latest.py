@@ -1,7 +1,6 @@
 """Streams that keep one row per place, or per observation, out of the many that polling repeats.
 
-The stored table is the state. Nothing expires, so a repeat is recognised however late it comes, and the
-executors hold no state that grows with the history.
+Nothing expires, so a repeat or an older observation is recognised however late it comes.
 """
 
 from functools import partial
@@ -11,30 +10,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.jobs import job
-from skyledger.observations import MESSAGE_ORDER, OBS_DATE, identified_messages, obs_date
-from skyledger.operators.ranking import first_rows
+from skyledger.observations import MESSAGE_ORDER, OBS_DATE, dated, identified_messages
 from skyledger.plans.maintenance.repeats import insert_missing
 from skyledger.schema import EPOCH, PLACE, POSITION, TEMP, WEATHER_COLUMNS
 from skyledger.sources.datasets import stream_messages
 from skyledger.sources.tables import VersionedTable
-from skyledger.streaming.runner import StreamRun, drain_into_table, start_batches
+from skyledger.streaming.runner import StreamRun, current_rows, drain_into_table, start_batches, start_upserts
 
 
 def start_current_conditions(messages: DataFrame, table: VersionedTable, run: StreamRun) -> StreamingQuery:
-    """Keep each place's newest observation. One that arrives late never replaces a newer one."""
-    rows = identified_messages(messages)
-    table.create_if_absent(rows.schema)
-
-    def keep_newest(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return first_rows(stored.unionByName(batch), PLACE, map(F.desc, [EPOCH, *MESSAGE_ORDER]))
-
-    return start_batches(rows, [table], lambda batch, load: table.merge(batch, keep_newest, load), run)
+    """Keep each place's newest observation; see ``current_rows``. One that arrives late never replaces a newer one."""
+    newest = F.max_by(F.struct(*WEATHER_COLUMNS), F.struct(EPOCH, *MESSAGE_ORDER))
+    places = identified_messages(messages).groupBy(*PLACE).agg(newest.alias("newest"))
+    return start_upserts(places.select("newest.*"), PLACE, table, run)
 
 
 def start_deduplicated_ingest(messages: DataFrame, table: VersionedTable, run: StreamRun) -> StreamingQuery:
-    """Append each observation once, from the first batch that brings it."""
+    """Append each observation once, from the first batch that brings it. The stored table is the only state."""
     rows = identified_messages(messages)
-    table.create_if_absent(rows.withColumn(OBS_DATE, obs_date()).schema, OBS_DATE)
+    table.create_if_absent(dated(rows).schema, OBS_DATE)
     return start_batches(rows, [table], partial(insert_missing, table), run)
 
 
@@ -42,7 +36,7 @@ def start_deduplicated_ingest(messages: DataFrame, table: VersionedTable, run: S
 def upsert_current_conditions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a table of each place's newest observation up to date from the topic."""
     start = partial(start_current_conditions, stream_messages(spark, data_dir))
-    return drain_into_table(spark, output_dir, start).select(*WEATHER_COLUMNS)
+    return current_rows(drain_into_table(spark, output_dir, start), PLACE)
 
 
 @job

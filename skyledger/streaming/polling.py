@@ -5,7 +5,7 @@ list on the executors and lands the raw replies in one commit, so a restart goes
 that was finished.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,17 +13,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.files import Folder
+from skyledger.functions.clock import instant_between
 from skyledger.jobs import job
-from skyledger.plans.feed.producer import publish_responses
+from skyledger.plans.feed.producer import RECEIPT_SCHEMA, as_receipts, response_messages, with_payloads
+from skyledger.schema import POSITION
 from skyledger.sources.datasets import SCHEMAS, read_table
 from skyledger.sources.service import RecordedService, WeatherService
 from skyledger.sources.tables import LoadId, VersionedTable
-from skyledger.sources.topics import Topic
+from skyledger.sources.topics import FolderTopic, Outage, Sender
 from skyledger.streaming.runner import StreamRun, drain_into_table, start_batches
 from skyledger.workspace import output_folder
 
 LIVE_PAUSE_SECONDS = 10
 
+# When the stand-in broker is away: 2024-03-12 from 10:25 to 10:35 UTC.
+REHEARSED_OUTAGE = (1710239100, 1710239700)
+
 
 def endless_polls(spark: SparkSession) -> DataFrame:
     """A stream with the next ``poll_round`` in every batch. The run's pause sets the pace."""
@@ -48,23 +53,40 @@ def start_polling(
     service: WeatherService,
     table: VersionedTable,
     run: StreamRun,
-    topic: Topic | None = None,
+    topic: Sender | None = None,
 ) -> StreamingQuery:
     """Ask ``service`` for all locations in every poll and append its raw replies, failures included.
 
-    With a ``topic``, the replies are also published. A poll that a crash interrupts is made and published
-    again, so the topic may get more replies than the table but never fewer.
+    With a ``topic``, every reply is also published, and ``receipts_of`` the table gets the outcome of each send.
+    A failed send stops nothing. Stopping between polls loses and doubles nothing; after a crash in the middle of
+    one, its stored replies are sent again.
     """
     table.create_if_absent(SCHEMAS["api_responses"])
+    receipts = [receipts_of(table).create_if_absent(RECEIPT_SCHEMA)] if topic else []
 
     def poll(due: DataFrame, load: LoadId) -> None:
         numbers = [row.poll_round for row in due.collect()]
-        landed = table.stage(service.fetch(locations, numbers)) if numbers else []
-        if topic:
-            publish_responses(table.read_staged(landed), topic)
-        table.publish(landed, load)
+        table.append(service.fetch(locations, numbers) if numbers else table.read(0), load)
+        for log in receipts:
+            landed = table.read(after=table.newest_version() - 1).where(F.col("poll_round").isin(numbers))
+            log.append(as_receipts(topic.publish(response_messages(landed))), load)
+
+    return start_batches(polls, [table, *receipts], poll, run)
+
+
+def receipts_of(replies: VersionedTable) -> VersionedTable:
+    """The table of receipts that polling keeps beside its replies."""
+    return VersionedTable(replies.spark, f"{replies.path}_receipts")
+
 
-    return start_batches(polls, [table], poll, run)
+def _replay_polls(
+    spark: SparkSession, data_dir: str, folder: str, polls_per_batch: int, topic: Sender | None = None
+) -> DataFrame:
+    calls = read_table(spark, data_dir, "api_responses")
+    numbers = (row.poll_round for row in calls.select("poll_round").distinct().sort("poll_round").toLocalIterator())
+    polls = scheduled_polls(spark, numbers, f"{folder}/schedule", polls_per_batch)
+    start = partial(start_polling, polls, read_table(spark, data_dir, "poll_locations"), RecordedService(calls))
+    return drain_into_table(spark, folder, partial(start, topic=topic))
 
 
 @job
@@ -75,10 +97,25 @@ def poll_locations_stream(
 
     A recording needs no pause, so a batch may catch up on several polls at once.
     """
-    folder = output_folder(spark, output_dir)
-    calls = read_table(spark, data_dir, "api_responses")
-    numbers = (row.poll_round for row in calls.select("poll_round").distinct().sort("poll_round").toLocalIterator())
-    polls = scheduled_polls(spark, numbers, f"{folder}/schedule", polls_per_batch)
-    locations = read_table(spark, data_dir, "poll_locations")
-    landed = drain_into_table(spark, folder, partial(start_polling, polls, locations, RecordedService(calls)))
+    landed = _replay_polls(spark, data_dir, output_folder(spark, output_dir), polls_per_batch)
     return landed.select("poll_round", "location_id", "request_id", "fetched_at", "http_status", "body")
+
+
+@job
+def poll_and_publish(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    polls_per_batch: int = 4,
+    outage: Sequence[int] = REHEARSED_OUTAGE,
+) -> DataFrame:
+    """Replay every recorded poll, publish each reply, and return the receipts with what the topic holds for them.
+
+    The folder that stands in for the broker refuses the replies fetched between the two epochs of ``outage``.
+    """
+    folder = output_folder(spark, output_dir)
+    topic = FolderTopic(f"{folder}/topic")
+    _replay_polls(spark, data_dir, folder, polls_per_batch, Outage(topic, instant_between("fetched_at", *outage)))
+    receipts = with_payloads(receipts_of(VersionedTable(spark, f"{folder}/table")).read(), topic)
+    sent = ("poll_round", "location_id", "request_id", "field_count", "stamp")
+    return receipts.select(*sent, *POSITION, "payload", "failure")

@@ -1,31 +1,54 @@
-"""An ingest that keeps failed fetches, error bodies and broken payloads out of the table."""
+"""An ingest that keeps failed fetches, error bodies and broken payloads out of the table, and gives them a replay."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from skyledger.functions.text import decode_utf8
 from skyledger.jobs import job
+from skyledger.observations import OBS_DATE, dated
 from skyledger.operators.joins import union_all
-from skyledger.operators.parsing import parse_json
-from skyledger.schema import ENVELOPE_SCHEMA, EPOCH, NAME, POSITION, STAMP, STRING, WEATHER_SCHEMA, struct_of
+from skyledger.operators.parsing import parse_json, parse_json_leniently
+from skyledger.operators.records import conform
+from skyledger.schema import (
+    CLOUD,
+    DOUBLE,
+    ENVELOPE_SCHEMA,
+    EPOCH,
+    HUMIDITY,
+    NAME,
+    POSITION,
+    STAMP,
+    STRING,
+    TEMP,
+    WEATHER_SCHEMA,
+    struct_of,
+)
 from skyledger.sources.datasets import stream_messages
 from skyledger.sources.tables import LoadId, VersionedTable
-from skyledger.streaming.ingest import TRACED_SCHEMA
 from skyledger.streaming.runner import StreamRun, start_batches
-from skyledger.workspace import cached, output_folder
+from skyledger.workspace import cached, materialize, output_folder
 
 USABLE = ("ok", "partial")
 
+# The service sends fractions for the humidity, which the declared schema refuses.
+REPAIRED_SCHEMA = StructType([StructField(HUMIDITY, DOUBLE) if one.name == HUMIDITY else one for one in WEATHER_SCHEMA])
+
+_QUARANTINE_SCHEMA = StructType([*ENVELOPE_SCHEMA, *struct_of(status=STRING, first_status=STRING)])
+
 
-def classify_messages(messages: DataFrame) -> DataFrame:
-    """Parsed messages with the ``status`` that ``parse_json`` gives them.
+def classify_messages(
+    messages: DataFrame, schema: StructType = WEATHER_SCHEMA, parse: Callable[..., DataFrame] = parse_json
+) -> DataFrame:
+    """Parsed messages with the ``status`` that ``parse`` gives them.
 
     A failed fetch is published as JSON null and so is ``empty``. The service's error bodies carry nothing
     that the table knows but the stamp, and are ``unmatched``. Bytes that are not text are ``malformed``.
     """
-    parsed = parse_json(messages, decode_utf8("msg_value"), WEATHER_SCHEMA, "status", incidental=[STAMP])
+    parsed = parse(messages, decode_utf8("msg_value"), schema, "status", incidental=[STAMP])
     status = F.col("status")
     not_text = (status == "empty") & ~F.is_valid_utf8("msg_value")
     return parsed.withColumn("status", F.when(not_text, "malformed").otherwise(status))
@@ -34,14 +57,11 @@ def classify_messages(messages: DataFrame) -> DataFrame:
 def start_ingest_with_quarantine(
     messages: DataFrame, table: VersionedTable, quarantine: VersionedTable, run: StreamRun
 ) -> StreamingQuery:
-    """Append usable messages to ``table``, and all others with their raw bytes to ``quarantine``."""
-    label = struct_of(status=STRING)
-    table.create_if_absent(StructType([*TRACED_SCHEMA, *label]))
-    quarantine.create_if_absent(StructType([*ENVELOPE_SCHEMA, *label]))
+    """Append usable messages to ``table`` and all others to ``quarantine``. Those not ``ok`` keep their raw bytes."""
+    classified = _as_stored(classify_messages(messages).withColumn("first_status", F.col("status")))
+    table.create_if_absent(classified.schema, OBS_DATE)
+    quarantine.create_if_absent(_QUARANTINE_SCHEMA)
     usable = F.col("status").isin(*USABLE)
-    classified = classify_messages(messages).withColumns(
-        {"event_time": F.col("record_time"), "msg_value": F.when(~usable, F.col("msg_value"))}
-    )
 
     def route(batch: DataFrame, load: LoadId) -> None:
         with cached(batch):
@@ -51,12 +71,52 @@ def start_ingest_with_quarantine(
     return start_batches(classified, [table, quarantine], route, run)
 
 
-@job
-def ingest_with_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Ingest the topic with a quarantine, and say for each message how it was judged and where it went."""
+def replay(table: VersionedTable, quarantine: VersionedTable, schema: StructType) -> None:
+    """Parse every message that is not ``ok`` again, leniently and with ``schema``, which the table then has.
+
+    Recovered messages move to the table, and partial ones are replaced there. The table is written first. After an
+    interruption the next replay passes over what it finds in both, so nothing is lost or doubled.
+    """
+    version, rejected = table.newest_version(), quarantine.read()
+    stored, is_ok = table.read(version), F.col("status") == "ok"
+    moved = stored.where(~F.col("first_status").isin(*USABLE))
+    doubtful = conform(stored.where(~is_ok), rejected.schema).unionByName(rejected.join(moved, list(POSITION), "anti"))
+    parsed = classify_messages(doubtful.drop("status"), schema, parse_json_leniently)
+    usable = materialize(_as_stored(parsed).where(F.col("status").isin(*USABLE)))
+    table.publish(table.stage(conform(stored.where(is_ok), usable.schema).union(usable), version, usable.schema))
+    recovered = usable.select(*POSITION).union(moved.select(*POSITION))
+    quarantine.replace(lambda rows: rows.join(recovered, list(POSITION), "anti"))
+
+
+def _as_stored(classified: DataFrame) -> DataFrame:
+    return dated(classified).withColumn("msg_value", F.when(F.col("status") != "ok", F.col("msg_value")))
+
+
+def _ingested(spark: SparkSession, data_dir: str, output_dir: str | None) -> dict[str, VersionedTable]:
     folder = output_folder(spark, output_dir)
     outputs = {name: VersionedTable(spark, f"{folder}/{name}") for name in ("table", "quarantine")}
     run = StreamRun(f"{folder}/checkpoint")
     start_ingest_with_quarantine(stream_messages(spark, data_dir), **outputs, run=run).awaitTermination()
-    stored = union_all(table.read().withColumn("destination", F.lit(name)) for name, table in outputs.items())
+    return outputs
+
+
+def _by_destination(outputs: dict[str, VersionedTable]) -> DataFrame:
+    return union_all(table.read().withColumn("destination", F.lit(name)) for name, table in outputs.items())
+
+
+@job
+def ingest_with_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Ingest the topic with a quarantine, and say for each message how it was judged and where it went."""
+    stored = _by_destination(_ingested(spark, data_dir, output_dir))
     return stored.select(*POSITION, "status", "destination", NAME, EPOCH)
+
+
+@job
+def replay_quarantine(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, schema: StructType = REPAIRED_SCHEMA
+) -> DataFrame:
+    """Ingest the topic with a quarantine, replay it under a repaired schema, and say how each message fared."""
+    outputs = _ingested(spark, data_dir, output_dir)
+    replay(**outputs, schema=schema)
+    fields = (NAME, EPOCH, TEMP, HUMIDITY, CLOUD)
+    return _by_destination(outputs).select(*POSITION, "first_status", "status", "destination", *fields)

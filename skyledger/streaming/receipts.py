@@ -7,18 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.clock import MICROS, MINUTE
-from skyledger.functions.numbers import floor_div
 from skyledger.jobs import job
 from skyledger.operators.joins import union_all
 from skyledger.schema import POSITION
 from skyledger.sources.datasets import stream_messages, stream_table
 from skyledger.sources.tables import VersionedTable
-from skyledger.streaming.runner import StreamRun, drain_into_table, start_batches
-
-# Offsets rise with time, so a batch touches few blocks of the table. Block numbers wrap around, which
-# bounds the number of folders.
-_OFFSETS_PER_BLOCK = 1 << 22
-_BLOCKS = 2048
+from skyledger.streaming.runner import StreamRun, current_rows, drain_into_table, start_upserts
 
 
 def start_receipt_matching(
@@ -27,37 +21,31 @@ def start_receipt_matching(
     """Keep one row per log position that either stream names, with the status of its delivery.
 
     A join of two streams reports an unmatched row only after a watermark has given up on it. Here both
-    streams are merged into one table instead, so a position shows at once as ``missing`` or ``unreceipted``
-    and turns ``confirmed`` or ``slow`` whenever its other half comes.
+    streams feed one aggregate instead, so a position shows at once as ``missing`` or ``unreceipted`` among
+    the ``current_rows``, and turns ``confirmed`` or ``slow`` whenever its other half comes.
     """
     delivered = receipts.where(F.col("failure").isNull()).dropna(subset=list(POSITION))
     sightings = union_all(
         [messages.select(*POSITION, "record_time"), delivered.select(*POSITION, "receipt_id", "reported_at")]
-    ).withColumn("offset_block", F.pmod(floor_div("msg_offset", _OFFSETS_PER_BLOCK), F.lit(_BLOCKS)))
-
-    def match(*parts: DataFrame) -> DataFrame:
-        receipt = F.when(F.col("receipt_id").isNotNull(), F.struct("reported_at", "receipt_id"))
-        delay = F.unix_micros("reported_at") - F.unix_micros("record_time")
-        status = (
-            F.when(F.col("record_time").isNull(), "missing")
-            .when(F.col("receipt_id").isNull(), "unreceipted")
-            .when(delay > slow_after * MICROS, "slow")
-            .otherwise("confirmed")
-        )
-        return (
-            union_all(parts)
-            .groupBy(*POSITION, "offset_block")
-            .agg(F.max("record_time").alias("record_time"), F.min(receipt).alias("receipt"))
-            .select(*POSITION, "record_time", "receipt.receipt_id", "receipt.reported_at", "offset_block")
-            .withColumn("status", status)
-        )
-
-    table.create_if_absent(match(sightings).schema, "offset_block")
-    return start_batches(sightings, [table], lambda batch, load: table.merge(batch, match, load), run)
+    )
+    receipt = F.when(F.col("receipt_id").isNotNull(), F.struct("reported_at", "receipt_id"))
+    delay = F.unix_micros("reported_at") - F.unix_micros("record_time")
+    status = (
+        F.when(F.col("record_time").isNull(), "missing")
+        .when(F.col("receipt_id").isNull(), "unreceipted")
+        .when(delay > slow_after * MICROS, "slow")
+        .otherwise("confirmed")
+    )
+    matches = (
+        sightings.groupBy(*POSITION)
+        .agg(F.max("record_time").alias("record_time"), F.min(receipt).alias("receipt"))
+        .select(*POSITION, "record_time", "receipt.receipt_id", "receipt.reported_at")
+    )
+    return start_upserts(matches.withColumn("status", status), POSITION, table, run)
 
 
 @job
 def stream_match_receipts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Match the sender's receipts with the topic to find lost, slow and unconfirmed messages."""
     streams = stream_messages(spark, data_dir), stream_table(spark, data_dir, "delivery_receipts")
-    return drain_into_table(spark, output_dir, partial(start_receipt_matching, *streams)).drop("offset_block")
+    return current_rows(drain_into_table(spark, output_dir, partial(start_receipt_matching, *streams)), POSITION)

@@ -9,13 +9,16 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skyledger.files import Folder
-from skyledger.operators.joins import join_on
+from skyledger.operators.ranking import first_rows
 from skyledger.sources.tables import LoadId, VersionedTable
 from skyledger.workspace import output_folder, scratch_scope
 
+REVISION = "revision"
+
 _STREAM_WRITER = "stream "
 
 
@@ -33,12 +36,19 @@ class StreamRun:
         pause_seconds: The time from one batch to the next when running until stopped.
         take_over: Let a new checkpoint continue a table that another one fed. The caller then answers for
             starting where the other stopped.
+        fold_every: After so many batches, a table that takes changes as appended rows is rewritten without the
+            outdated ones. That bounds what its readers have to merge.
     """
 
     checkpoint: str
     drain: bool = True
     pause_seconds: float = 0
     take_over: bool = False
+    fold_every: int = 100
+
+    def folds_after(self, load: LoadId) -> bool:
+        """Whether outdated rows are due to go after this batch."""
+        return (load.sequence + 1) % self.fold_every == 0
 
     def writer(self, stream: DataFrame, output_mode: str = "append") -> DataStreamWriter:
         """The stream's writer with checkpoint and trigger set."""
@@ -72,7 +82,7 @@ def start_batches(
 
     def on_batch(batch: DataFrame, number: int) -> None:
         load = LoadId(f"{_STREAM_WRITER}{run.stream_id(spark)}", number)
-        if all(table.manifest().includes(load) for table in tables):
+        if all(table.marker().includes(load) for table in tables):
             # A replayed batch is stored already, but Spark's own state advances only if it is computed.
             batch.write.format("noop").mode("append").save()
             return
@@ -82,38 +92,27 @@ def start_batches(
     return run.writer(stream, output_mode).foreachBatch(on_batch).start()
 
 
-def start_following(
-    source: DataFrame | VersionedTable,
-    prepare: Callable[[DataFrame], DataFrame],
-    tables: Sequence[VersionedTable],
-    store_batch: Callable[[DataFrame, LoadId], None],
-    run: StreamRun,
-) -> StreamingQuery:
-    """``start_batches`` for what ``prepare`` makes of a stream, or of the rows appended to a versioned table."""
-    if isinstance(source, DataFrame):
-        return start_batches(prepare(source), tables, store_batch, run)
-
-    def store_commits(commits: DataFrame, load: LoadId) -> None:
-        store_batch(prepare(source.read_appended_by(row.version for row in commits.collect())), load)
-
-    return start_batches(source.commits(), tables, store_commits, run)
-
-
 def start_upserts(aggregate: DataFrame, keys: Sequence[str], table: VersionedTable, run: StreamRun) -> StreamingQuery:
-    """Keep a table equal to a streaming aggregate by replacing the groups that each batch changes."""
+    """Keep a table whose ``current_rows`` equal a streaming aggregate, creating it if it is absent.
 
-    def replace_changed(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        return join_on(stored, changed.select(*keys), keys, "anti").unionByName(changed)
+    The groups live in Spark's state store. A batch reads nothing from the table, and appends a new revision of
+    just the groups that it touches.
+    """
+    table.create_if_absent(aggregate.withColumn(REVISION, F.lit(0)).schema)
 
     def store_batch(changed: DataFrame, load: LoadId) -> None:
-        if table.manifest().folders:
-            table.merge(changed, replace_changed, load)
-        else:
-            table.append(changed, load)
+        table.append(changed.withColumn(REVISION, F.lit(table.newest_version() + 1)), load)
+        if run.folds_after(load):
+            table.replace(lambda revisions: first_rows(revisions, keys, [F.desc(REVISION)]))
 
     return start_batches(aggregate, [table], store_batch, run, "update")
 
 
+def current_rows(revisions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The newest revision of each key in a table kept by ``start_upserts``."""
+    return first_rows(revisions, keys, [F.desc(REVISION)]).drop(REVISION)
+
+
 def drain_into_table(
     spark: SparkSession, output_dir: str | None, start: Callable[[VersionedTable, StreamRun], StreamingQuery]
 ) -> DataFrame:
@@ -126,7 +125,7 @@ def drain_into_table(
 
 def _check_pairing(table: VersionedTable, run: StreamRun) -> None:
     """The table must be level with the checkpoint, or ahead by the one batch that a crash interrupted."""
-    fed_by = {name: last for name, last in table.manifest().last_loads.items() if name.startswith(_STREAM_WRITER)}
+    fed_by = {name: last for name, last in table.marker().last_loads.items() if name.startswith(_STREAM_WRITER)}
     writer = f"{_STREAM_WRITER}{run.stream_id(table.spark)}"
     if fed_by and writer != list(fed_by)[-1] and not run.take_over:
         raise CheckpointMismatchError(f"{table.path} was last fed from another checkpoint than {run.checkpoint}.")

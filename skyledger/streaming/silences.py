@@ -5,9 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from skyledger.functions.clock import DAY, HOUR, MICROS
+from skyledger.functions.clock import HOUR, MICROS
 from skyledger.functions.numbers import floor_div
 from skyledger.jobs import job
 from skyledger.observations import parse_messages
@@ -16,51 +15,40 @@ from skyledger.schema import NAME, PLACE, weather_fields
 from skyledger.sources.datasets import stream_messages
 from skyledger.sources.tables import LoadId, VersionedTable
 from skyledger.streaming.runner import StreamRun, drain_into_table, start_batches
-from skyledger.workspace import cached
 
-_SPELL_COLUMNS = "start bigint, end bigint, next_start bigint, falls_silent boolean, resumed_day bigint"
-_MICROS_PER_DAY = DAY * MICROS
+PATIENCE = 2 * HOUR
 
 
 def start_silence_watch(
-    messages: DataFrame, table: VersionedTable, run: StreamRun, patience: int = 2 * HOUR
+    messages: DataFrame, table: VersionedTable, run: StreamRun, patience: int = PATIENCE
 ) -> StreamingQuery:
     """Keep the spells in which each place was heard at least every ``patience`` seconds; see ``silences``.
 
-    Spells are all the history that is needed: a late message extends one, joins two or starts a new one.
-    Time is told by the newest message of any kind, so a place falls silent without sending anything.
-
-    A message cannot change a spell that had been followed by another before it was made. The table is
-    therefore laid out by the day of resuming, and a batch rewrites only the days it can reach.
+    Spells only ever grow or join. A batch therefore appends its own and reads nothing, however late its messages
+    are, and overlapping spells are merged from time to time.
     """
     gap = patience * MICROS
     heard = parse_messages(messages, weather_fields(*PLACE)).select(*PLACE, F.unix_micros("record_time").alias("at"))
-    table.create_if_absent(StructType([*weather_fields(*PLACE), *StructType.fromDDL(_SPELL_COLUMNS)]), "resumed_day")
-
-    def extend(stored: DataFrame, added: DataFrame, newest_added: int) -> DataFrame:
-        now = stored.agg(F.greatest(F.max("end"), F.lit(newest_added))).first()[0]
-        spells = merge_overlapping(stored.select(added.columns).union(added), PLACE, gap)
-        silent = F.col(NAME).isNotNull() & (F.coalesce("next_start", F.lit(now)) - F.col("end") > gap)
-        return spells.withColumns({"falls_silent": silent, "resumed_day": floor_div("next_start", _MICROS_PER_DAY)})
+    table.create_if_absent(weather_fields(*PLACE).add("start", "long").add("end", "long"))
 
     def store_batch(batch: DataFrame, load: LoadId) -> None:
         # No silence fits inside a stretch as short as the gap, so its first and last message stand for all.
         stretches = batch.groupBy(*PLACE, floor_div("at", gap).alias("stretch"))
-        added = stretches.agg(F.min("at").alias("start"), F.max("at").alias("end")).drop("stretch")
-        with cached(added):
-            oldest, newest = added.agg(F.min("start"), F.max("end")).first()
-            if oldest is None:
-                table.publish([], load)
-                return
-            days = {day for day in table.partitions() if day is None or int(day) >= oldest // _MICROS_PER_DAY}
-            table.rewrite(partial(extend, added=added, newest_added=newest), days, load)
+        table.append(stretches.agg(F.min("at").alias("start"), F.max("at").alias("end")), load)
+        if run.folds_after(load):
+            table.replace(lambda spells: merge_overlapping(spells, PLACE, gap))
 
     return start_batches(heard, [table], store_batch, run)
 
 
-def silences(spells: DataFrame) -> DataFrame:
-    """The silences in a table kept by ``start_silence_watch``. One that still lasts has no ``resumed_at``."""
-    return spells.where("falls_silent").select(
+def silences(spells: DataFrame, patience: int = PATIENCE) -> DataFrame:
+    """The silences between the spells that ``start_silence_watch`` keeps. One that still lasts has no ``resumed_at``.
+
+    Time is told by the newest message of any kind, so a place falls silent without sending anything.
+    """
+    gap, now = patience * MICROS, spells.agg(F.max("end")).first()[0]
+    merged = merge_overlapping(spells.where(F.col(NAME).isNotNull()), PLACE, gap)
+    return merged.where(F.coalesce("next_start", F.lit(now)) - F.col("end") > gap).select(
         *PLACE, F.timestamp_micros("end").alias("last_heard_at"), F.timestamp_micros("next_start").alias("resumed_at")
     )
 

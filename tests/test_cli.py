@@ -19,10 +19,13 @@ def run(spark, capsys):
 def test_poll_ingest_and_ask(run, tmp_path, monkeypatch):
     monkeypatch.setenv(TOKEN_VARIABLE, TOKEN)
     run(
-        f"poll --location Lima Oslo Atlantis --url-template {URL_TEMPLATE} --once --tasks 1",
+        f"poll --location Lima Oslo Atlantis --url-template {URL_TEMPLATE} --once --tasks 1 --connections 1",
         *f"--replies {tmp_path}/replies --checkpoint {tmp_path}/polling --destination {tmp_path}/topic".split(),
         "--transport=tests.test_service:pretend_transport",
+        "--request-pause=0.3",
     )
+    spread = "SELECT string(max(fetched_at) - min(fetched_at) >= INTERVAL 0.6 SECONDS) FROM weather"
+    assert "true" in run(f"sql --table {tmp_path}/replies", spread)
     assert "msg_offset" in run(f"produce --source {tmp_path}/replies --destination {tmp_path}/topic")
     run(f"ingest --source {tmp_path}/topic --table {tmp_path}/weather --checkpoint {tmp_path}/ingest --drain")
     run(f"compact --table {tmp_path}/weather --into {tmp_path}/by_day")
@@ -36,6 +39,9 @@ def test_poll_ingest_and_ask(run, tmp_path, monkeypatch):
         with pytest.raises(SystemExit, match=complaint):
             run(asking, question)
     assert "Lima" in run(f"run geography_rollup --data {tmp_path}")
+    run(f"compact --table {tmp_path}/weather")
+    run(f"expire --table {tmp_path}/weather --summary {tmp_path}/summary --cutoff 0")
+    assert "6 rows, Oslo" in run(f"sql --table {tmp_path}/weather", counting)
 
 
 def test_the_whole_flow_in_one_command(run, tmp_path, awkward_dir):

@@ -10,6 +10,8 @@ from skyledger.operators.flatten import flat_schema, flatten_structs
 from skyledger.schema import WEATHER_SCHEMA
 from skyledger.sources.datasets import stored_schema
 
+DEEP_ARRAY = '[{"m":' * 15_000 + "1" + "}]" * 15_000
+
 CASES = {
     '{"a":{"b":{"c":1}},"d":2.0}': '{"a_b_c":1,"d":2.0}',
     '{"a":[{"b":{"c":1}}]}': '{"a":[{"b":{"c":1}}]}',
@@ -21,7 +23,11 @@ CASES = {
     '{"a":{"x-y":1,"p.q":2,"":3}}': '{"a_x-y":1,"a_p.q":2,"a_":3}',
     '{"":{"":{"b":1}}}': '{"b":1}',
     '{"big":123456789012345678901234567890}': '{"big":123456789012345678901234567890}',
-    '{"far":-1e999,"a":{"b":NaN}}': '{"far":-Infinity,"a_b":NaN}',
+    '{"far":-1e999,"a":{"b":NaN}}': '{"far":-1e999,"a_b":NaN}',
+    '{"a":{"long":' + "7" * 5000 + "}}": '{"a_long":' + "7" * 5000 + "}",
+    '{"k":' * 30_000 + "1" + "}" * 30_000: '{"' + "_".join("k" * 30_000) + '":1}',
+    '{"k":{"l":' + DEEP_ARRAY + "}}": '{"k_l":' + DEEP_ARRAY + "}",
+    '{"k":' * 30_000: "null",
     '{"k":' * 300 + "1" + "}" * 300: '{"' + "_".join("k" * 300) + '":1}',
     "{}": "{}",
     **dict.fromkeys(["[1]", "null", "7", "", '{"a":', '{"a":1}x', None], "null"),
@@ -30,7 +36,7 @@ CASES = {
 
 def flattened(spark, texts, **options):
     rows = spark.createDataFrame([(text,) for text in texts], "text string").coalesce(1)
-    return [row[0] for row in rows.select(flatten_json("text", **options)).collect()]
+    return [row[0].text for row in rows.select(flatten_json("text", **options)).collect()]
 
 
 def test_documents_of_any_shape(spark):

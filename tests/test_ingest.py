@@ -53,7 +53,7 @@ def test_each_run_stores_only_what_is_new(feed):
     assert feed.ingest() == [1, 2, 3]
     feed.send(4)
     assert feed.ingest() == feed.ingest() == [1, 2, 3, 4]
-    assert feed.table.manifest().version == 3
+    assert feed.table.newest_version() == 3
 
 
 def test_a_stream_that_is_not_draining_runs_until_stopped(feed):
@@ -120,13 +120,16 @@ def test_an_existing_table_is_filled_by_name(spark, feed, tmp_path):
     assert feed.table.read().collect() == [(None, 5, 5)]
 
 
-def test_the_ingest_keeps_a_table_laid_out_by_day(spark, feed, tmp_path):
+@pytest.mark.parametrize("existing", [True, False])
+def test_the_ingest_keeps_a_table_laid_out_by_day(spark, feed, tmp_path, existing):
     table = VersionedTable(spark, tmp_path / "table")
-    compact_by_day(spark.createDataFrame([], WEATHER_SCHEMA), table)
+    if existing:
+        compact_by_day(spark.createDataFrame([], WEATHER_SCHEMA), table)
     write_archive(tmp_path, weather_messages=[message(0, {EPOCH: 86400}), message(1, b"null")])
     run = StreamRun(f"{tmp_path}/checkpoint")
     start_ingest(feed.topic.read_stream(spark, run.checkpoint), table, run).awaitTermination()
-    assert (table.manifest().partition_column, table.partitions()) == (OBS_DATE, {"1970-01-02", None})
+    folders = {path.name for path in tmp_path.rglob(f"{OBS_DATE}=*")}
+    assert folders == {f"{OBS_DATE}=1970-01-02", f"{OBS_DATE}=__HIVE_DEFAULT_PARTITION__"}
 
 
 def test_a_crash_between_table_and_quarantine_doubles_nothing(spark, tmp_path, monkeypatch):

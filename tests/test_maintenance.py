@@ -1,19 +1,28 @@
 """Jobs that store tables leave the right things behind and can be run again."""
 
+from itertools import count
+
 import pytest
 
+from skyledger.crosscheck import crosscheck_sql
+from skyledger.plans.feed.flow import responses_to_country_average
+from skyledger.plans.feed.transfers import load_responses
 from skyledger.plans.maintenance.audit import audit_then_publish
+from skyledger.plans.maintenance.expiry import expire_old_observations
 from skyledger.plans.maintenance.hourly_summary import refresh_hourly_summary
 from skyledger.plans.maintenance.layout import RowCountError, compact_table_by_day, evolve_table_schema
 from skyledger.plans.maintenance.repeats import backfill_missing_observations
-from skyledger.plans.maintenance.versions import read_table_as_of_version
+from skyledger.plans.maintenance.versions import diff_table_versions, read_table_as_of_version
 from skyledger.plans.quality.readings import validate_readings
+from skyledger.plans.questions.answers import run_statements
 from skyledger.plans.reports.summaries import daily_local_summary
 from skyledger.schema import EPOCH, NAME, WEATHER_COLUMNS
+from skyledger.sources.catalog import CatalogTable
 from skyledger.sources.datasets import read_weather
 from skyledger.sources.tables import VersionedTable
-from tests.awkward import message, write_archive
-from tests.comparison import assert_same_rows, rows_of, stated_rows
+from skyledger.streaming.quarantine import replay_quarantine
+from tests.awkward import awkward_tables, message, write_archive
+from tests.comparison import assert_same_rows, rows_of, run_duckdb, stated_rows
 
 
 @pytest.mark.parametrize(
@@ -27,10 +36,10 @@ def test_a_second_run_gives_the_same_table(spark, awkward_dir, tmp_path, job):
 def test_a_second_backfill_leaves_the_table_untouched(spark, awkward_dir, tmp_path):
     inserted = backfill_missing_observations(spark, awkward_dir, tmp_path).count()
     table = VersionedTable(spark, tmp_path / "table")
-    after_first = table.manifest()
+    after_first = table.marker()
     assert table.read().count() == read_weather(spark, awkward_dir).count() + inserted
     assert backfill_missing_observations(spark, awkward_dir, tmp_path).isEmpty()
-    assert table.manifest() == after_first
+    assert table.marker() == after_first
 
 
 def test_compaction_keeps_every_row_and_replaces_its_own_output(spark, awkward_dir, tmp_path):
@@ -43,7 +52,7 @@ def test_compaction_keeps_every_row_and_replaces_its_own_output(spark, awkward_d
 
 def test_a_compaction_that_loses_rows_is_not_published(spark, awkward_dir, tmp_path, monkeypatch):
     stage = VersionedTable.stage
-    monkeypatch.setattr(VersionedTable, "stage", lambda *arguments, **options: stage(*arguments, **options)[1:])
+    monkeypatch.setattr(VersionedTable, "stage", lambda table, rows, *more: stage(table, rows.limit(9), *more))
     with pytest.raises(RowCountError):
         compact_table_by_day(spark, awkward_dir, tmp_path)
     assert VersionedTable(spark, tmp_path / "table").read().isEmpty()
@@ -56,9 +65,11 @@ def test_clean_table_and_quarantine_hold_every_row_once(spark, awkward_dir, tmp_
 
 
 def test_a_failed_hour_is_held_back_until_it_passes(spark, tmp_path):
+    offsets = count()
+
     def send(hour, good, bad):
         payloads = [{NAME: "A", EPOCH: 0}] * good + [b"null"] * bad
-        write_archive(tmp_path, weather_messages=[message(n, item, hour * 3600) for n, item in enumerate(payloads)])
+        write_archive(tmp_path, weather_messages=[message(next(offsets), item, hour * 3600) for item in payloads])
 
     table, held_back = (VersionedTable(spark, tmp_path / "out" / name) for name in ("table", "held_back"))
     send(0, good=4, bad=1)
@@ -71,3 +82,72 @@ def test_a_failed_hour_is_held_back_until_it_passes(spark, tmp_path):
     send(1, good=1, bad=0)
     log = audit_then_publish(spark, tmp_path, tmp_path / "out")
     assert_same_rows(log, [(0, 5, 1, True, 5), (3600, 5, 1, True, 10), (7200, 1, 0, True, 11)])
+    send(0, good=2, bad=0)
+    send(2, good=0, bad=3)
+    log = audit_then_publish(spark, tmp_path, tmp_path / "out")
+    assert_same_rows(log, [(0, 7, 1, True, 7), (3600, 5, 1, True, 12), (7200, 4, 3, False, 13)])
+    assert (table.read().count(), held_back.read().count()) == (13, 3)
+
+
+@pytest.mark.parametrize(
+    ("job", "growing"),
+    [
+        (refresh_hourly_summary, "weather_messages"),
+        (evolve_table_schema, "weather_messages"),
+        (expire_old_observations, "weather_messages"),
+        (responses_to_country_average, "api_responses"),
+        (load_responses, "api_responses"),
+    ],
+)
+def test_input_that_arrives_between_runs_counts_once(spark, tmp_path, job, growing):
+    tables = awkward_tables()
+    write_archive(tmp_path, **tables | {growing: tables[growing][1::2]})
+    job(spark, tmp_path, tmp_path / "out")
+    write_archive(tmp_path, **{growing: tables[growing][::2]})
+    for _ in range(2):
+        assert_same_rows(job(spark, tmp_path, tmp_path / "out"), run_duckdb(tmp_path, crosscheck_sql(job)))
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "version"),
+    [(refresh_hourly_summary, "table", 1), (expire_old_observations, "table", 1), (replay_quarantine, "quarantine", 1)],
+)
+def test_a_crash_between_two_commits_loses_and_doubles_nothing(spark, awkward_dir, tmp_path, job, table, version):
+    publish = VersionedTable.publish
+
+    def publish_or_crash(target, *arguments):
+        if target.path.endswith(table) and target.newest_version() == version:
+            raise OSError("storage is away")
+        publish(target, *arguments)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="away"):
+        patch.setattr(VersionedTable, "publish", publish_or_crash)
+        job(spark, awkward_dir, tmp_path)
+    assert_same_rows(job(spark, awkward_dir, tmp_path), run_duckdb(awkward_dir, crosscheck_sql(job)))
+
+
+def test_later_messages_become_a_further_version(spark, tmp_path):
+    for offsets, counts in ((range(5), [5, 5, 5]), (range(5, 12), [5, 5, 5, 12]), ((), [5, 5, 5, 12])):
+        write_archive(tmp_path, weather_messages=[message(n, {NAME: "A", EPOCH: n}) for n in offsets])
+        summary = read_table_as_of_version(spark, tmp_path, tmp_path / "out")
+        assert_same_rows(summary.select("table_version", "row_count"), enumerate(counts, 1))
+    assert summary._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+
+
+def test_the_versions_of_a_catalog_table_come_from_its_change_log(spark, awkward_dir, tmp_path):
+    read_table_as_of_version(spark, awkward_dir, tmp_path)
+    history = VersionedTable(spark, tmp_path / "table").history()
+    # A plain table under the name and with the columns of Iceberg's change log.
+    spark.sql("CREATE DATABASE logged")
+    changes = history.selectExpr("* EXCEPT (_version)", "'INSERT' AS _change_type", "_version - 1 AS _change_ordinal")
+    changes.write.saveAsTable("logged.changes")
+    for job in (read_table_as_of_version, diff_table_versions):
+        found = job(spark, awkward_dir, table=CatalogTable(spark, "logged"))
+        assert_same_rows(found, run_duckdb(awkward_dir, crosscheck_sql(job)))
+
+
+def test_an_added_column_can_be_queried(spark, awkward_dir, tmp_path):
+    evolve_table_schema(spark, awkward_dir, tmp_path)
+    (tmp_path / "weather").symlink_to(tmp_path / "table")
+    statements = spark.createDataFrame([("SELECT DISTINCT current_solar_watts FROM weather",)], "sql_text string")
+    assert_same_rows(run_statements(statements, read_weather(spark, tmp_path)).select("status", "row_count"), [("ran", 2)])

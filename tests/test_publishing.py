@@ -4,17 +4,25 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
-from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceStreamReader,
+    DataSourceWriter,
+    InputPartition,
+    WriterCommitMessage,
+)
 
 from skyledger.errors import SPARK_ERRORS
 from skyledger.observations import parse_messages
 from skyledger.plans.feed.monitoring import summarize_deliveries
 from skyledger.plans.feed.producer import produce_observations, publish_responses
 from skyledger.plans.feed.transfers import republish_observations
-from skyledger.schema import ENVELOPE_SCHEMA, POSITION, WEATHER_COLUMNS
+from skyledger.schema import ENVELOPE_SCHEMA, NAME, POSITION, WEATHER_COLUMNS
 from skyledger.sources.datasets import read_table, read_weather
 from skyledger.sources.tables import VersionedTable
 from skyledger.sources.topics import FolderTopic, KafkaTopic, open_topic
+from skyledger.streaming.ingest import ingest_broker_to_catalog
 from tests.comparison import assert_same_rows, stated_rows
 
 
@@ -75,20 +83,46 @@ def test_kafka_options():
 
 class PretendLog(DataSourceReader, DataSourceWriter):
     def __init__(self, options):
-        self.file, self.topic = Path(options["file"]), options.get("topic")
+        self.file, self.start = Path(options["file"]), options.get("startingOffsets", "earliest")
+
+    def records(self):
+        return pickle.loads(self.file.read_bytes()) if self.file.exists() else []
+
+    def first_offset(self):
+        ends = {"earliest": 0, "latest": len(self.records())}
+        return ends[self.start] if self.start in ends else json.loads(self.start)["weather"]["0"]
 
     def read(self, partition):
-        return iter(pickle.loads(self.file.read_bytes()) if self.file.exists() else [])
+        return iter(self.records()[self.first_offset() :])
 
     def write(self, rows):
-        log = list(self.read(None))
+        log = self.records()
         for row in rows:
+            if b"refused" in row.value:
+                raise ConnectionError("record refused")
             headers = [tuple(header) for header in row.headers]
-            log.append((None, row.value, self.topic, 0, len(log), datetime.now(UTC), 0, headers))
-        self.file.write_bytes(pickle.dumps(log))
+            log.append((None, row.value, "weather", 0, len(log), datetime.fromtimestamp(0, UTC), 0, headers))
+            self.file.write_bytes(pickle.dumps(log))
         return WriterCommitMessage()
 
 
+class PretendStream(DataSourceStreamReader):
+    def __init__(self, log):
+        self.log = log
+
+    def initialOffset(self):
+        return {"weather": {"0": self.log.first_offset()}}
+
+    def latestOffset(self):
+        return {"weather": {"0": len(self.log.records())}}
+
+    def partitions(self, start, end):
+        return [InputPartition(slice(start["weather"]["0"], end["weather"]["0"]))]
+
+    def read(self, partition):
+        return iter(self.log.records()[partition.value])
+
+
 class PretendKafka(DataSource):
     """One partition in a file, with the columns that Spark's Kafka connector reads and writes."""
 
@@ -101,16 +135,41 @@ class PretendKafka(DataSource):
     def reader(self, schema):
         return PretendLog(self.options)
 
+    def streamReader(self, schema):
+        return PretendStream(PretendLog(self.options))
+
     def writer(self, schema, overwrite):
         return PretendLog(self.options)
 
 
-def test_kafka_deliveries_are_found_again_by_their_header(spark, tmp_path):
+@pytest.fixture
+def kafka(spark, tmp_path):
     spark.dataSource.register(PretendKafka)
-    topic = KafkaTopic("broker.invalid:9092", options={"file": f"{tmp_path}/log"}, connector=PretendKafka.name())
-    messages = spark.range(7, 9, numPartitions=1).selectExpr("id AS message_id", "binary(string(id)) AS msg_value")
-    topic.publish(messages)
-    delivered = topic.publish(messages)
-    stream = topic.read_stream(spark, f"{tmp_path}/checkpoint", "latest")
-    assert stream.isStreaming and stream.schema == delivered.drop("message_id").schema == ENVELOPE_SCHEMA
-    assert_same_rows(delivered.select("message_id", "msg_offset", "msg_value"), [(7, 2, b"7"), (8, 3, b"8")])
+    return KafkaTopic("broker.invalid:9092", options={"file": f"{tmp_path}/log"}, connector=PretendKafka.name())
+
+
+def named_messages(spark, *names):
+    rows = [(name, json.dumps({NAME: name}).encode()) for name in names]
+    return spark.createDataFrame(rows, "name string, msg_value binary").coalesce(1)
+
+
+def test_a_partly_failed_kafka_send_is_reported_message_by_message(spark, kafka):
+    kafka.publish(named_messages(spark, "earlier"))
+    outcomes = kafka.publish(named_messages(spark, "a", "b", "refused", "c"))
+    expected = [("a", 1, False), ("b", 2, False), ("refused", None, True), ("c", None, True)]
+    assert_same_rows(outcomes.selectExpr("name", "msg_offset", "failure IS NOT NULL"), expected)
+
+
+def test_a_kafka_stream_is_ingested_into_a_catalog_table_and_resumed(spark, tmp_path, kafka):
+    assert kafka.read_stream(spark, f"{tmp_path}/unused").schema == ENVELOPE_SCHEMA
+    for sent, stored in (("ab", "ab"), ("c", "abc")):
+        kafka.publish(named_messages(spark, *sent))
+        assert_same_rows(ingest_broker_to_catalog(spark, tmp_path, tmp_path / "out", kafka).select(NAME), stored)
+
+
+def test_publishing_to_a_folder_reads_no_earlier_message(spark, tmp_path):
+    topic = FolderTopic(str(tmp_path))
+    topic.publish(named_messages(spark, "a", "b"))
+    for path in tmp_path.rglob("*.parquet"):
+        path.write_bytes(b"unreadable")
+    assert_same_rows(topic.publish(named_messages(spark, "c")).select("msg_offset", "failure"), [(2, None)])

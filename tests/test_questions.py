@@ -13,9 +13,12 @@ from skyledger.plans.questions.answers import (
     run_sql_statements,
     run_statements,
 )
+from skyledger.plans.questions.reuse import translate_with_reuse
 from skyledger.plans.questions.translation import build_question_prompts, translate
 from skyledger.schema import WEATHER_SCHEMA
 from skyledger.sources.models import CLIENT_SETTING, Completion, LiveModel
+from skyledger.sources.tables import VersionedTable
+from tests.awkward import instant, write_archive
 from tests.comparison import assert_same_rows, run_duckdb
 
 
@@ -94,6 +97,33 @@ def test_a_statement_that_outlasts_its_time_fails_alone(spark, weather):
     assert_same_rows(outcomes.select("status", "row_count"), [("failed", None), ("ran", 1)])
 
 
+@pytest.mark.parametrize("job", [answer_questions, run_sql_statements])
+def test_an_endless_statement_that_takes_every_core_stops_no_other(spark, tmp_path, job):
+    texts = ["SELECT max(hash(id)) FROM range(1000000000000000)", "SELECT count(*) FROM weather", "SELECT 2"]
+    asked = [{"question_id": n, "call_id": n, "asked_at": instant(n), "question": text} for n, text in enumerate(texts)]
+    replies = [row | {"http_status": 200, "blocks": [{"text": row["question"]}]} for row in asked]
+    write_archive(tmp_path, weather=[{}], questions=asked, model_replies=replies)
+    outcomes = job(spark, tmp_path, timeout_seconds=4).selectExpr("sql_text", "status = 'failed'")
+    assert_same_rows(outcomes, zip(texts, [True, False, False]))
+
+
+def test_a_kept_reply_is_reused_only_for_the_same_model_and_prompt(spark, weather, tmp_path):
+    def client(prompt, **_):
+        Path(tmp_path, f"call-{uuid4().hex}").touch()
+        return {"a": "SELECT 1"}[prompt[-1]]
+
+    def origins_and_calls(label, schema):
+        model, replies = LiveModel(client, attempts=1, tasks=1, label=label), VersionedTable(spark, tmp_path / "kept")
+        rows = translate_with_reuse(as_questions(spark, ["a", "a", "b", ""]), schema, model, replies)
+        return [row.origin for row in sorted(rows.collect())], len(list(tmp_path.glob("call-*")))
+
+    assert origins_and_calls("one", weather.schema) == (["sent", "shared", "sent", "blank"], 2)
+    assert origins_and_calls("one", weather.schema) == (["stored", "stored", "sent", "blank"], 3)
+    assert origins_and_calls("two", weather.schema) == (["sent", "shared", "sent", "blank"], 5)
+    assert origins_and_calls("one", WEATHER_SCHEMA) == (["sent", "shared", "sent", "blank"], 7)
+    assert VersionedTable(spark, tmp_path / "kept").read().count() == 3
+
+
 def test_a_preview_shows_the_first_rows_in_order(spark, weather):
     asked = ["SELECT * FROM weather ORDER BY id DESC", "SELECT * FROM weather WHERE id < 0", "DELETE FROM weather", " "]
     model = LiveModel(repeat_the_question, tasks=1)

@@ -8,12 +8,21 @@ from urllib.parse import parse_qs, urlsplit
 import pytest
 
 from skyledger.crosscheck import crosscheck_sql
+from skyledger.plans.feed.producer import produce_observations
+from skyledger.schema import POSITION
 from skyledger.sources import service
 from skyledger.sources.datasets import read_table
 from skyledger.sources.service import LiveService, RecordedService
 from skyledger.sources.tables import VersionedTable
 from skyledger.sources.topics import FolderTopic
-from skyledger.streaming.polling import endless_polls, poll_locations_stream, scheduled_polls, start_polling
+from skyledger.streaming.polling import (
+    endless_polls,
+    poll_and_publish,
+    poll_locations_stream,
+    receipts_of,
+    scheduled_polls,
+    start_polling,
+)
 from skyledger.streaming.runner import StreamRun
 from tests.comparison import assert_same_rows, run_duckdb
 
@@ -62,6 +71,7 @@ def test_live_polling_goes_on_with_the_next_poll_and_publishes(spark, tmp_path,
         start_polling(endless_polls(spark), locations, LIVE, table, run, topic).awaitTermination()
     assert_same_rows(table.read().select("poll_round", "location_id"), [(n, i) for n in range(2) for i in range(3)])
     assert topic.read(spark).count() == 6
+    assert_same_rows(receipts_of(table).read().select(*POSITION), topic.read(spark).select(*POSITION))
 
 
 def test_stopping_between_polls_changes_nothing(spark, tmp_path, awkward_dir):
@@ -72,4 +82,20 @@ def test_stopping_between_polls_changes_nothing(spark, tmp_path, awkward_dir):
         start_polling(polls, listed, recorded, table, StreamRun(f"{tmp_path}/checkpoint")).awaitTermination()
     expected = run_duckdb(awkward_dir, crosscheck_sql(poll_locations_stream))
     assert_same_rows(table.read().select(expected.column_names), expected)
-    assert [table.read_added(version, version + 1).first().poll_round for version in range(5)] == numbers
+    assert [table.read(version + 1, after=version).first().poll_round for version in range(5)] == numbers
+
+
+def test_every_send_has_a_truthful_receipt_and_resuming_adds_none(spark, tmp_path, recorded_dir):
+    produced = {row.request_id: row for row in produce_observations(spark, recorded_dir).collect()}
+    expected = []
+    for reply in run_duckdb(recorded_dir, crosscheck_sql(poll_locations_stream)).to_pylist():
+        payload, *described = produced[reply["request_id"]][2:] if reply["fetched_at"] else ("null", 0, None)
+        refused = reply["fetched_at"] and "10:25" <= f"{reply['fetched_at']:%H:%M}" < "10:35"
+        outcome = (None, None, "broker unavailable") if refused else ("weather", payload, None)
+        expected.append((reply["poll_round"], reply["location_id"], reply["request_id"], *described, *outcome))
+    poll_and_publish(spark, recorded_dir, tmp_path)
+    receipts = poll_and_publish(spark, recorded_dir, tmp_path)
+    assert_same_rows(receipts.drop("msg_partition", "msg_offset"), expected)
+    on_topic = FolderTopic(f"{tmp_path}/topic").read(spark).select(*POSITION)
+    assert_same_rows(receipts.select(*POSITION).dropna("all").distinct(), on_topic)
+    assert 0 < on_topic.count() < len(expected)

@@ -1,19 +1,23 @@
 """A stream's result depends neither on how its input arrives nor on restarts and replayed batches."""
 
 import random
+import re
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
 
 from skyledger.crosscheck import crosscheck_sql
+from skyledger.errors import SPARK_ERRORS
 from skyledger.jobs import all_jobs
+from skyledger.plans.maintenance.layout import merge_loads
 from skyledger.schema import EPOCH, NAME, PRECIP
 from skyledger.sources.datasets import read_weather, stream_messages
 from skyledger.sources.tables import VersionedTable, seed_table
-from skyledger.streaming.aggregates import start_feed_health, stream_daily_max_gust
+from skyledger.streaming.aggregates import HEALTH_KEYS, start_feed_health, stream_daily_max_gust
 from skyledger.streaming.alerts import stream_heavy_rain_alerts
 from skyledger.streaming.latest import stream_dedupe_observations
-from skyledger.streaming.runner import StreamRun
+from skyledger.streaming.runner import StreamRun, current_rows
 from skyledger.streaming.silences import stream_silent_places
 from tests.awkward import awkward_tables, instant, message, write_archive
 from tests.comparison import assert_same_rows, rows_of, run_duckdb, stated_rows
@@ -55,6 +59,46 @@ def test_the_result_is_that_of_all_input_at_once(spark, tmp_path, name):
     assert_same_rows(result, run_duckdb(tmp_path, crosscheck_sql(job)))
 
 
+@pytest.mark.parametrize("name", ["upsert_current_conditions", "stream_heavy_rain_alerts", "stream_silent_places"])
+def test_folding_away_outdated_rows_changes_no_result(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(StreamRun, "folds_after", lambda run, load: True)
+    test_the_result_is_that_of_all_input_at_once(spark, tmp_path, name)
+    assert VersionedTable(spark, tmp_path / "out/table").marker().first_live > 1
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "upsert_current_conditions",
+        "stream_match_receipts",
+        "stream_dedupe_observations",
+        "stream_heavy_rain_alerts",
+        "stream_silent_places",
+    ],
+)
+def test_a_fresh_and_a_very_late_message_cost_only_their_own_rows_and_days(spark, tmp_path, name):
+    def reading(offset, place, day, second=40_000):
+        epoch = day * 86_400 + second
+        return message(offset, {NAME: f"place {place}", EPOCH: epoch, PRECIP: 11}, epoch)
+
+    job, out = all_jobs()[name], tmp_path / "out"
+    write_archive(tmp_path, weather_messages=[reading(n, n % 200, n // 200) for n in range(4000)], delivery_receipts=[])
+    job(spark, tmp_path, out)
+    # Stored rows of the days between the two are made unreadable, so a batch that touched them would fail.
+    in_reach = re.compile(r"/(day=(0|20)|obs_date=1970-01-(01|21))/")
+    others = {path: path.read_bytes() for path in out.rglob("*.parquet") if not in_reach.search(str(path))}
+    write_archive(tmp_path, weather_messages=[reading(4000, 0, 20), reading(4001, 1, 0, second=41_000)])
+    for path in others:
+        path.write_bytes(b"unreadable")
+    with suppress(*SPARK_ERRORS):
+        job(spark, tmp_path, out)
+    for path, content in others.items():
+        path.write_bytes(content)
+    assert others and VersionedTable(spark, out / "table").read(2, after=1).count() == 2
+    result, statement = job(spark, tmp_path, out), crosscheck_sql(job) or crosscheck_sql(job, "identified_messages")
+    assert_same_rows(result, run_duckdb(tmp_path, statement))
+
+
 def test_each_observation_is_kept_once_from_one_of_its_messages(spark, tmp_path):
     kept = rows_of(run_in_shuffled_halves(spark, stream_dedupe_observations, ["weather_messages"], tmp_path))
     offered = stated_rows(tmp_path, stream_dedupe_observations, "identified_messages")
@@ -66,7 +110,7 @@ def test_a_versioned_table_is_followed_through_a_compaction(spark, tmp_path, awk
     weather = read_weather(spark, awkward_dir)
     table = seed_table(weather.where("hash(timestamp) < 0"), tmp_path / "weather")
     stream_daily_max_gust(spark, tmp_path, tmp_path / "out")
-    table.compact()
+    merge_loads(table)
     table.stage(weather)
     table.append(weather.where("hash(timestamp) >= 0"))
     expected = run_duckdb(awkward_dir, crosscheck_sql(stream_daily_max_gust))
@@ -78,7 +122,8 @@ def test_feed_health_forgets_old_windows_only_when_told_to(spark, tmp_path):
     for arrival in ([600, 90_000], [90_001], [601]):
         write_archive(tmp_path, weather_messages=[message(at, b"null", at) for at in arrival])
         start_feed_health(stream_messages(spark, tmp_path), table, run, max_lateness="1 hour").awaitTermination()
-    assert_same_rows(table.read().select("window_start", "message_count"), [(600, 1), (90_000, 2)])
+    health = current_rows(table.read(), HEALTH_KEYS)
+    assert_same_rows(health.select("window_start", "message_count"), [(600, 1), (90_000, 2)])
 
 
 def test_a_silence_is_reported_while_it_lasts_and_revised_by_late_messages(spark, tmp_path):

@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.errors import SPARK_ERRORS
+from skyledger.plans.maintenance.layout import add_columns, merge_loads
 from skyledger.schema import BIGINT, DOUBLE, STRING, struct_of
 from skyledger.sources.catalog import BranchCatalog, CatalogTable, ObjectStore
-from skyledger.sources.tables import ConcurrentWriteError, LoadId, VersionedTable, store
+from skyledger.sources.tables import ConcurrentWriteError, LoadId, Staged, VersionedTable, store
 from tests.comparison import assert_same_rows
 
 SCHEMA = struct_of(day=STRING, id=BIGINT)
@@ -30,7 +31,7 @@ def test_earlier_versions_stay_readable(spark, table, rows):
     assert (reopened.read(0).schema, reopened.read(0).count()) == (SCHEMA, 0)
     assert before.collect() == reopened.read(1).collect() == [("a", 1)]
     assert_same_rows(reopened.read(), [("a", 1), ("a", 2), (None, 3)])
-    assert_same_rows(reopened.read_added(after=1), [("a", 2), (None, 3)])
+    assert_same_rows(reopened.read(after=1), [("a", 2), (None, 3)])
     with pytest.raises(LookupError):
         reopened.read(3)
 
@@ -54,31 +55,26 @@ def test_failed_and_staged_loads_are_invisible(spark, table, rows):
     assert table.read().count() == 1
 
 
-def test_a_merge_rewrites_only_the_partitions_it_touches(table, rows):
-    table.append(rows(("kept", 1), ("a/b=c", 2), (None, 3)))
-    kept_files = [name for name in table.read().inputFiles() if "day=kept" in name]
+def test_a_table_is_plain_partitioned_parquet(spark, table, rows):
+    table.append(rows(("a/b=c", 1), (None, 2)))
+    table.stage(rows(("unpublished", 3)))
+    assert_same_rows(spark.read.parquet(table.path).select("_version", "day", "id"), [(1, "a/b=c", 1), (1, None, 2)])
 
-    def add_up(stored, changes):
-        return stored.union(changes).groupBy("day").agg(F.sum("id").alias("id"))
 
-    table.merge(rows(("a/b=c", 10), (None, 10), ("new", 10)), add_up)
-    assert_same_rows(table.read(), [("kept", 1), ("a/b=c", 12), (None, 13), ("new", 10)])
-    assert set(kept_files) < set(table.read().inputFiles())
+def test_metadata_grows_in_proportion_to_the_commits(table):
+    for number in range(600):
+        table.publish(Staged(f"_staging/{number}", SCHEMA, None), LoadId("stream", number))
+    sizes = [path.stat().st_size for path in Path(table.path).rglob("*.json")]
+    assert len(sizes) == 601 and max(sizes) < min(sizes) + 32
 
 
-def test_replacing_partitions_keeps_the_others(table, rows):
-    table.append(rows(("a", 1), ("b", 2)))
-    table.replace_partitions(rows(("b", 3)))
-    assert_same_rows(table.read(), [("a", 1), ("b", 3)])
-
-
-def test_a_rewrite_does_not_swallow_a_concurrent_append(spark, table, rows):
-    def while_another_appends(stored):
-        VersionedTable(spark, table.path).append(rows(("a", 1)))
+def test_of_two_replacements_of_the_same_rows_the_second_fails(spark, table, rows):
+    def while_another_replaces(stored):
+        VersionedTable(spark, table.path).replace(lambda _: rows(("a", 1)))
         return stored
 
     with pytest.raises(ConcurrentWriteError):
-        table.rewrite(while_another_appends)
+        table.replace(while_another_replaces)
     assert table.read().collect() == [("a", 1)]
 
 
@@ -87,27 +83,25 @@ def test_compaction_merges_loads_while_appends_go_on(spark, tmp_path, rows, monk
     for number in range(3):
         stream.append(rows(("a", number)), LoadId("stream", number))
     stage = table.stage
-    monkeypatch.setattr(table, "stage", lambda merged: stream.append(rows(("a", 3))) or stage(merged))
-    table.compact()
+    monkeypatch.setattr(table, "stage", lambda *merged: stream.append(rows(("a", 3))) or stage(*merged))
+    merge_loads(table)
     stream.append(rows(("a", 2)), LoadId("stream", 2))
     assert_same_rows(stream.read(), [("a", number) for number in range(4)])
     assert len(stream.read().inputFiles()) == 2
-    with pytest.raises(LookupError, match="rewritten"):
-        table.read_added(after=3)
-    assert (len(table.superseded_folders(oldest_wanted=5)), table.superseded_folders(oldest_wanted=4)) == (3, [])
+    assert (table.marker().first_live, table.read(3).count()) == (4, 3)
 
 
 def test_widening_leaves_old_files_alone(table, rows):
     table.append(rows(("a", 1)))
     old_files = table.read().inputFiles()
     for _ in range(2):
-        table.add_columns(struct_of(watts=DOUBLE))
-    assert (table.manifest().version, table.read().inputFiles()) == (2, old_files)
+        add_columns(table, struct_of(watts=DOUBLE))
+    assert (table.newest_version(), table.read().inputFiles()) == (2, old_files)
     table.append(rows(("a", 2)).withColumn("watts", F.lit(5.0)))
     assert_same_rows(table.read(), [("a", 1, None), ("a", 2, 5.0)])
     assert table.read(1).columns == SCHEMA.names
     with pytest.raises(ValueError, match="another type"):
-        table.add_columns(struct_of(watts=STRING))
+        add_columns(table, struct_of(watts=STRING))
 
 
 def test_storing_again_replaces_the_rows_but_removes_no_file(tmp_path, rows):
