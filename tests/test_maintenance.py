@@ -150,4 +150,5 @@ def test_an_added_column_can_be_queried(spark, awkward_dir, tmp_path):
     evolve_table_schema(spark, awkward_dir, tmp_path)
     (tmp_path / "weather").symlink_to(tmp_path / "table")
     statements = spark.createDataFrame([("SELECT DISTINCT current_solar_watts FROM weather",)], "sql_text string")
-    assert_same_rows(run_statements(statements, read_weather(spark, tmp_path)).select("status", "row_count"), [("ran", 2)])
+    outcomes = run_statements(statements, read_weather(spark, tmp_path))
+    assert_same_rows(outcomes.select("status", "row_count"), [("ran", 2)])

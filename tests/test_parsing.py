@@ -69,13 +69,14 @@ def test_each_kind_of_text_gets_its_fields_and_status(spark):
 
 
 def test_the_lenient_parse_repairs_quoted_numbers_and_lone_array_elements_only(spark):
+    beyond_repair = ['[{"a": 1}, {"a": 2}]', '[[{"a": 1}]]', "[null]", "[]", '{"a": "1"} x']
     cases = {
         '{"a": "7", "d": "-2.5e1", "s": "8"}': ("ok", 7, -25.0, "8"),
         ' [ {"a": 1} ]\n': ("ok", 1, None, None),
         '{"a": "1.5", "d": 2}': ("partial", None, 2.0, None),
         '{"a": "3000000000", "d": "1e999", "s": ""}': ("partial", None, None, ""),
         **{f'{{"a": 1, "d": "{text}"}}': ("partial", 1, None, None) for text in (" 1", "1\\n", "01", "+1", "NaN", "")},
-        **dict.fromkeys(['[{"a": 1}, {"a": 2}]', '[[{"a": 1}]]', "[null]", "[]", '{"a": "1"} x'], ("malformed", *NOTHING)),
+        **dict.fromkeys(beyond_repair, ("malformed", *NOTHING)),
         "[{}]": ("unmatched", *NOTHING),
         "null": ("empty", *NOTHING),
     }
