@@ -30,7 +30,8 @@ def test_a_crowd_split_into_tiles_agrees_with_brute_force(spark, no_broadcasts):
     close = units @ units.T >= 0.9
     group = groups_of(range(len(points)), np.argwhere(close).tolist())
     expected = [(n, close[n].sum() - 1, min(group[n]), n == min(group[n])) for n in range(len(points))]
-    found = near_duplicate_vectors(vectors(spark, enumerate(points.tolist())), 0.9, 1 - 1e-9, bucket_size=40, tile_size=32)
+    rows = vectors(spark, enumerate(points.tolist()))
+    found = near_duplicate_vectors(rows, recall=1 - 1e-9, bucket_size=40, tile_size=32)
     assert_same_rows(found, expected)
 
 
@@ -38,14 +39,16 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     random = np.random.default_rng(2)
     points = random.standard_normal((2000, 64))
     points = np.vstack([points, at_cosine(random, points[:1000], 0.9001), at_cosine(random, points[1000:], 0.8999)])
-    links = dict(near_duplicate_vectors(vectors(spark, enumerate(points.tolist()))).select("vec_id", "n_links").collect())
+    found = near_duplicate_vectors(vectors(spark, enumerate(points.tolist())))
+    links = dict(found.select("vec_id", "n_links").collect())
     assert sum(links[n] for n in range(1000)) >= 970
     assert sum(links[n] for n in range(1000, 2000)) == 0
 
 
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [1.0, math.inf]]
-    usable = [(20, [1e300, 0.0]), (21, [1e-320, -0.0]), (None, [1.0, 0.0]), (22, [1.0, 0.0, 0.0]), *[(23, [0.0, 1.0])] * 2]
+    usable = [(20, [1e300, 0.0]), (21, [1e-320, -0.0]), (None, [1.0, 0.0]), (22, [1.0, 0.0, 0.0])]
+    usable += [(23, [0.0, 1.0])] * 2
     found = near_duplicate_vectors(with_clashing_columns(vectors(spark, [*enumerate(unusable), *usable])))
     linked = [(20, 2, 20, True), (21, 2, 20, False), (None, 2, 20, False), *[(23, 1, 23, True)] * 2]
     assert_same_rows(found, [*((n, 0, n, True) for n in (*range(len(unusable)), 22)), *linked])

@@ -22,7 +22,7 @@ def plain_ids(texts, path=None):
 
 def plain_pieces(rows, capacity, path=None):
     return [
-        (row[0], start // capacity, start, len(piece := ids[start : start + capacity]), np.array(piece, "<u4").tobytes())
+        (row[0], start // capacity, start, len(part := ids[start : start + capacity]), np.array(part, "<u4").tobytes())
         for row, ids in zip(rows, plain_ids([row[1] for row in rows], path))
         for start in range(0, len(ids), capacity)
     ]

@@ -22,7 +22,8 @@ PLANTED = [
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
-    with_clashing_columns(documents(spark, [*CLEAN, *PLANTED, *odd_rows()])).write.parquet(f"{folder}/documents.parquet")
+    docs = with_clashing_columns(documents(spark, [*CLEAN, *PLANTED, *odd_rows()]))
+    docs.write.parquet(f"{folder}/documents.parquet")
     return folder
 
 

@@ -23,7 +23,8 @@ def plain_quality(rows):
         failed = len(found) < 20 or 100 * repeated > 30 * len(found)
         lost = [len(line) for line in normalised_lines(text) if counts[source, line] > 10]
         depleted = bool(lost) and len(found) - sum(lost) < max(20, 0.3 * len(found))
-        measures = len("".join(found)), len(re.findall("[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), repeated
+        symbols = len(re.findall("[#*$%&|<>]", text or ""))
+        measures = len("".join(found)), symbols, len(lines) - len(set(lines)), repeated
         yield doc_id, len(found), *measures, failed, not (failed or depleted), len(lost), sum(lost), depleted
 
 

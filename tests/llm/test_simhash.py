@@ -71,7 +71,7 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert_same_rows(kept.select("doc_id"), [(n,) for n in (5, 900, 903, 904, 905, 906, 907, 908, 908, 909, None, None)])
+    assert_same_rows(kept.select("doc_id"), zip((5, 900, 903, 904, 905, 906, 907, 908, 908, 909, None, None)))
 
 
 def test_no_rows(spark):

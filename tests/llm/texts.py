@@ -40,7 +40,7 @@ def odd_rows() -> list[tuple]:
         (902, " \t\r\n\v\f ", "aa", None),
         (903, "one", "aa", "books"),
         (904, "123 !!! \N{GRINNING FACE}", "aa", "web"),
-        (905, "no\N{NO-BREAK SPACE}break\x1fhere \x00 \N{LATIN CAPITAL LETTER E WITH ACUTE}A ~ <|endoftext|>", None, None),
+        (905, "no\N{NO-BREAK SPACE}break\x1fhere \x00 ÉA ~ <|endoftext|>", None, None),
         (906, prose("long", 30_000), "aa", "books"),
         (907, "x" * 20_000, None, "web"),
         (None, prose("first without id", 60), "aa", "web"),
