@@ -26,7 +26,7 @@ from skyledger.llm.arrays import GOLDEN, count_up, scramble, slide, split_words,
 from skyledger.llm.corpus import DOCUMENT_KEY, set_aside, with_document_key
 from skyledger.llm.expressions import SPACE, WORD, let, range_of, total, words_of
 from skyledger.llm.relative_lz import ReferenceBlock
-from skyledger.operators.joins import lookup_join
+from skyledger.operators.joins import lookup_join, union_all
 from skyledger.operators.sizing import shuffle_partitions
 from skyledger.workspace import materialize, materialize_compactly
 
@@ -57,9 +57,12 @@ def remove_repeated_passages(
     rows, restore = set_aside(docs, "doc_id", "text")
     keyed = with_document_key(rows)
     texts = keyed.select(*DOCUMENT_KEY, "text")
-    ranges = _assign_blocks(_shared_ranges(_anchors(texts, window_words)), window_words, block_words)
+    shared = _shared_ranges(_anchors(texts, window_words))
+    ranges = _assign_blocks(shared.where("NOT repeated_row"), window_words, block_words)
     found = materialize_compactly(_parse_blocks(_passages(texts, ranges, window_words), window_words))
-    spanned = keyed.join(_merge(_spans(found)), DOCUMENT_KEY, "left")
+    # Rows with the same id and text could not be dealt out over blocks, and need no parsing to be known as copies.
+    repeated_rows = shared.where("repeated_row").withColumn("stop", F.col("stop") + window_words - 1)
+    spanned = keyed.join(_merge(union_all([_spans(found), repeated_rows])), DOCUMENT_KEY, "left")
     spanned = spanned.withColumn("spans", F.coalesce("spans", F.array()))
     n_removed = total(F.transform("spans", lambda span: span["stop"] - span["first"]))
     return restore(_cut_spans(spanned).withColumn("n_removed", n_removed), "spans", "n_removed")
@@ -105,8 +108,10 @@ def _shared_ranges(anchors: DataFrame) -> DataFrame:
     homed = lookup_join(anchors.drop("hits"), shared, ["anchor"], [*DOCUMENT_KEY, "first"], counted_in="occurrences")
     firsts, stops = F.collect_set("first"), F.collect_set("stop")
     outer_bounds = (F.sort_array(F.array_except(these, those)) for these, those in ((firsts, stops), (stops, firsts)))
-    joined = homed.groupBy(*DOCUMENT_KEY, "segment", "home").agg(F.zip_with(*outer_bounds, range_of).alias("ranges"))
-    return materialize_compactly(joined.select(*DOCUMENT_KEY, "home", F.inline("ranges")))
+    joined = homed.groupBy(*DOCUMENT_KEY, "segment", "home").agg(
+        F.zip_with(*outer_bounds, range_of).alias("ranges"), (F.count("*") > F.size(firsts)).alias("repeated_row")
+    )
+    return materialize_compactly(joined.select(*DOCUMENT_KEY, "home", "repeated_row", F.inline("ranges")))
 
 
 def _assign_blocks(ranges: DataFrame, width: int, block_words: int) -> DataFrame:
