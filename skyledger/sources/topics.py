@@ -52,7 +52,6 @@ _MESSAGES_PER_CORE = 1_000_000
 # monotonically_increasing_id counts a task's rows in its lower 33 bits.
 _ROWS_PER_TASK = 1 << 33
 
-
 # The start position has a row for each partition, and is broadcast up to this many.
 _MAX_BROADCAST_PARTITIONS = 100_000
 
@@ -85,7 +84,7 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connector: str = "kafka"
 
-    def source_options(self, start: Start = "earliest") -> dict[str, str]:
+    def source_options(self, start: Start | str = "earliest") -> dict[str, str]:
         offsets = start if isinstance(start, str) else json.dumps({self.name: dict(start)})
         return {
             "kafka.bootstrap.servers": self.servers,
@@ -136,7 +135,11 @@ class KafkaTopic:
         return json.dumps(json.loads(query.lastProgress.json)["sources"][0]["endOffset"])
 
     def _load(
-        self, spark: SparkSession, reader: DataFrameReader | DataStreamReader, start: Start = "earliest", **more: object
+        self,
+        spark: SparkSession,
+        reader: DataFrameReader | DataStreamReader,
+        start: Start | str = "earliest",
+        **more: object,
     ) -> DataFrame:
         """``minPartitions`` has Spark split a busy partition over several tasks."""
         options = {"minPartitions": spark.sparkContext.defaultParallelism, **more, **self.source_options(start)}
