@@ -49,9 +49,9 @@ def parse_json(
     marked = StructType([*schema, StructField(_END_MARKER, StringType())])
     parsed = with_json_object(rows, as_column(text), marked).withColumn("_judged", F.get("_frame.items", 0))
     overflows = [f"abs(_judged{path}) <=> double('inf')" for path in _double_paths(schema)]
-    refused = F.expr(" OR ".join(["_frame.flawed IS NOT NULL", *overflows]))
-    checked = parsed.withColumns({"_object": F.expr(_accepted(schema)), "_refused": refused})
-    return _expanded(checked, rows.columns, schema, status, incidental)
+    checked = parsed.withColumn("_refused", F.expr(" OR ".join(["_frame.flawed IS NOT NULL", *overflows])))
+    accepted = checked.withColumn("_object", F.expr(f"if(_refused, {_accepted(marked)}, _object)"))
+    return _expanded(accepted, rows.columns, schema, status, incidental)
 
 
 def parse_json_leniently(
@@ -92,19 +92,19 @@ def with_json_object(rows: DataFrame, text: Column, object_type: DataType) -> Da
 
     # The option that lets a bare NaN through takes a quoted one too. So a text is judged strictly, with zeros for
     # its bare ones, and that option serves only to fetch the values of the few texts that have any.
-    unusual = F.col("_text").contains("NaN") | F.col("_text").contains("Infinity")
-    standard = F.when(unusual, F.regexp_replace("_text", _BARE_NON_FINITE, "$1 0.0 ")).otherwise(F.col("_text"))
-    items = F.col("_frame.items")
-    values = F.when(unusual, parse("_text", object_type, non_finite=True)["items"]).otherwise(items)
+    flawed, items = F.col("_frame.flawed").isNotNull(), F.col("_frame.items")
+    zeroed = F.when(flawed, F.nullif(F.regexp_replace("_text", _BARE_NON_FINITE, "$1 0.0 "), "_text"))
+    values = F.nvl2("_zeroed", parse("_text", object_type, non_finite=True)["items"], items)
     reached_end = (F.size(items) == 2) & F.get(items, 1)[_END_MARKER].isNotNull()
     # Spark carries on after a refused value, and may do so after broken syntax too. A second look at those few
     # rows, for no field at all, tells the two apart.
-    syntax_only = parse(standard, StructType().add(_END_MARKER, StringType()))
-    sound = F.col("_frame.flawed").isNull() | syntax_only["flawed"].isNull()
+    syntax_only = parse(F.coalesce("_zeroed", "_text"), StructType().add(_END_MARKER, StringType()))
     return (
         rows.withColumn("_text", text)
-        .withColumn("_frame", parse(standard, object_type))
-        .withColumn("_object", F.when(reached_end & sound, F.get(values, 0)))
+        .withColumn("_frame", parse("_text", object_type))
+        .withColumn("_zeroed", zeroed)
+        .withColumn("_frame", F.nvl2("_zeroed", parse("_zeroed", object_type), "_frame"))
+        .withColumn("_object", F.when(reached_end & (~flawed | syntax_only["flawed"].isNull()), F.get(values, 0)))
     )
 
 
@@ -133,7 +133,7 @@ def _expanded(
         outcome.append(_status([name for name in schema.names if name not in incidental]).alias(status))
     # Filters are not pushed through a generator, so no later filter makes Spark parse the text again.
     generated = checked.select(*map(quoted, kept), F.inline(F.array(F.struct(*outcome))))
-    return generated.select("*", "_object.*").drop("_object")
+    return generated.select("*", "_object.*").drop("_object", _END_MARKER)
 
 
 def _status(telling_fields: Collection[str]) -> Column:

@@ -47,8 +47,8 @@ def test_parsing_is_not_repeated_by_filters_and_needs_no_shuffle_or_python(spark
         flatten_known_schema(spark, awkward_dir).where(f"{TEMP} > 0"),
     ):
         plan = plan_of(rows)
-        # One parse for all rows, one for those with a bare NaN, and a syntax check for those with a refused value.
-        assert (plan.count("(allowNonNumericNumbers,false)"), plan.count("(allowNonNumericNumbers,true)")) == (2, 1)
+        # One parse for all rows, two for those with a bare NaN, and a syntax check for those with a refused value.
+        assert (plan.count("(allowNonNumericNumbers,false)"), plan.count("(allowNonNumericNumbers,true)")) == (3, 1)
         assert not re.search(r"Condition : .*from_json", plan)
         assert "Exchange" not in plan and "Python" not in plan
 
