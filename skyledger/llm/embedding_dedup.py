@@ -166,16 +166,17 @@ def _compare_tiles(members: pa.StructArray, table: int, hashing: HashTables, min
         members.field(name).to_numpy(zero_copy_only=False) for name in ("node", "copies", "in_low", "in_high")
     )
     units, low, high = _units(members.field("embedding")), np.flatnonzero(in_low), np.flatnonzero(in_high)
-    rows, columns = np.divmod(np.flatnonzero(units[low] @ units[high].T >= min_cosine), max(len(high), 1))
-    ends = np.stack([low[rows], high[columns]])
-    ends = ends[:, (ends[0] < ends[1]) | ~in_high[ends[0]]]
-    if not ends.size:
+    close = units[low] @ units[high].T >= min_cosine
+    if in_low.all() and in_high.all():
+        close = np.triu(close, 1)
+    rows, columns = close.any(axis=1), close.any(axis=0)
+    if not rows.any():
         return np.empty((3, 0), np.int64)
+    low, high, close = low[rows], high[columns], close[rows].compress(columns, axis=1)
     # A pair counts only in the first table that has it in one bucket.
-    linked = np.flatnonzero(np.bincount(ends.ravel()))
-    earlier = np.zeros((table, len(nodes)), np.int64)
-    earlier[:, linked] = hashing.buckets(units[linked], table).T
-    for buckets in earlier:
-        ends = ends[:, buckets[ends[0]] != buckets[ends[1]]]
-    links = np.bincount(ends.ravel(), copies[ends[::-1].ravel()], len(nodes)).astype(np.int64)
-    return np.stack([nodes, links, nodes[lowest_connected(*ends, len(nodes))]])[:, links > 0]
+    for low_buckets, high_buckets in zip(*(hashing.buckets(units[side], table).T.copy() for side in (low, high))):
+        close &= low_buckets[:, None] != high_buckets
+    rows, columns = np.divmod(np.flatnonzero(close), len(high))
+    a, b = low[rows], high[columns]
+    links = (np.bincount(a, copies[b], len(nodes)) + np.bincount(b, copies[a], len(nodes))).astype(np.int64)
+    return np.stack([nodes, links, nodes[lowest_connected(a, b, len(nodes))]])[:, links > 0]
