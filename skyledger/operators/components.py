@@ -1,7 +1,6 @@
 """Connected components of a graph of any size and diameter."""
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +12,9 @@ from skyledger.workspace import materialize
 
 EDGES_PER_CHUNK = 1_000_000
 
+# Once no more edges than this are left, further steps would be all overhead, and they are contracted as one chunk.
+_LAST_EDGES = 100_000
+
 
 def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
     """For every ``node`` of the undirected bigint edges (``a``, ``b``), the id of its ``component``.
@@ -25,15 +27,14 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     """
     steps = []
     # Contracting each task's own edges first keeps dense neighbourhoods out of the shuffle.
-    edges = _contract(_ranked(edges, seed=0), edges_per_chunk).toDF("a", "b")
-    for seed in count(1):
-        rooted = _contract(_ranked(edges, seed).hint("rebalance", "higher"), edges_per_chunk)
+    edges = materialize(_contract(_ranked(edges, seed=0), edges_per_chunk).toDF("a", "b"))
+    while edges.count() > min(edges_per_chunk, _LAST_EDGES):
+        rooted = _contract(_ranked(edges, seed=len(steps) + 1).hint("rebalance", "higher"), edges_per_chunk)
         step = materialize(rooted.withColumn("parent", F.min("root").over(Window.partitionBy("node"))))
         steps.append(step.select("node", "parent").distinct())
         bridges = step.where(F.col("root") != F.col("parent"))
-        if bridges.isEmpty():
-            break
-        edges = bridges.select(F.col("root").alias("a"), F.col("parent").alias("b")).distinct()
+        edges = materialize(bridges.select(F.col("root").alias("a"), F.col("parent").alias("b")).distinct())
+    steps.append(materialize(_contract(_ranked(edges, seed=0).repartition(1), edges_per_chunk)))
     return _follow_parents(steps)
 
 
