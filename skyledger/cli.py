@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.errors import headline
 from skyledger.jobs import all_jobs
+from skyledger.observations import OBS_DATE
 from skyledger.plans.feed.flow import publish_and_ingest
 from skyledger.plans.feed.producer import publish_new_responses, publish_responses
 from skyledger.plans.maintenance import expiry
@@ -31,7 +32,7 @@ from skyledger.sources.models import LiveModel, RecordedModel
 from skyledger.sources.service import LiveService
 from skyledger.sources.tables import VersionedTable
 from skyledger.sources.topics import DEFAULT_TOPIC, Start, open_topic
-from skyledger.streaming.ingest import TRACED_SCHEMA, Table, start_ingest
+from skyledger.streaming.ingest import FILE_FORMATS, TRACED_SCHEMA, Table, start_ingest
 from skyledger.streaming.polling import LIVE_PAUSE_SECONDS, endless_polls, start_polling
 from skyledger.streaming.runner import CheckpointMismatchError, StreamRun
 
@@ -126,7 +127,10 @@ def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _table(spark: SparkSession, name: str, provider: str = "iceberg") -> Table:
-    return VersionedTable(spark, name) if "/" in name else CatalogTable(spark, name, provider)
+    if "/" in name:
+        return VersionedTable(spark, name)
+    # Spark's plain file sink guesses a partition's type from its values, and fails on a table of only failed polls.
+    return CatalogTable(spark, name, provider, partitioned_by=[] if provider in FILE_FORMATS else [OBS_DATE])
 
 
 def _read(spark: SparkSession, name: str, version: int | str | None = None) -> DataFrame:

@@ -35,7 +35,7 @@ TRACED_SCHEMA = StructType(
 )
 
 # Formats that Spark streams into with its plain file sink.
-_FILE_FORMATS = ("avro", "csv", "json", "orc", "parquet")
+FILE_FORMATS = ("avro", "csv", "json", "orc", "parquet")
 
 
 def start_ingest(
@@ -73,7 +73,7 @@ def start_append(rows: DataFrame, table: Table, run: StreamRun) -> StreamingQuer
     stored = table.read()
     _check_catalog_pairing(table, not stored.isEmpty(), run)
     writer = run.writer(conform(rows, stored.schema)).format(table.provider)
-    if table.provider in _FILE_FORMATS:
+    if table.provider in FILE_FORMATS:
         writer = writer.partitionBy(*table.partitioned_by)
     return writer.toTable(table.name)
 
@@ -82,11 +82,11 @@ def _check_catalog_pairing(table: CatalogTable, has_rows: bool, run: StreamRun)
     if run.take_over:
         return
     # A broker's first batch is empty when the stream starts at the end of the topic.
-    expects_rows = run.last_finished_batch(table.spark) >= (0 if table.provider in _FILE_FORMATS else 1)
+    expects_rows = run.last_finished_batch(table.spark) >= (0 if table.provider in FILE_FORMATS else 1)
     if expects_rows and not has_rows:
         raise CheckpointMismatchError(f"{run.checkpoint} has finished batches, but {table.name} is empty.")
     # The file sink would skip a new checkpoint's batches as written, or hide the rows it did not write.
-    if has_rows and table.provider in _FILE_FORMATS and run.stream_id(table.spark) is None:
+    if has_rows and table.provider in FILE_FORMATS and run.stream_id(table.spark) is None:
         raise CheckpointMismatchError(f"{table.name} holds rows that did not come from {run.checkpoint}.")
 
 

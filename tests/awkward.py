@@ -54,7 +54,8 @@ PLACES = [
     ]
 ]
 
-EXTREME_EPOCHS = (-(2**63), 1 - 2**63, 2**63 - 2, 2**63 - 1, DEFAULT_AS_OF * 10**6)
+_BIGINT_ENDS = (-(2**63), 1 - 2**63, 2**63 - 2, 2**63 - 1)
+_FAR_EPOCHS = (DEFAULT_AS_OF * 10**3, DEFAULT_AS_OF * 10**6, 10**14, -(10**14), -(10**11))
 
 _STEPS = (1, 899, 900, 900, 1800, 3600, 3600, 3601, 7200, 7201, 10800, 10801, 14400)
 _SKIES = ("Clear", "clear ", " CLEAR", "Freezing FOG", "Thundery snow", "Éclaircies", "", "  ", "Rain\t")
@@ -103,14 +104,14 @@ def awkward_tables() -> dict[str, list[dict]]:
 
 
 def with_extreme_epochs() -> dict[str, list[dict]]:
-    """The awkward tables, and readings at both ends of the bigint range and with an epoch in microseconds."""
+    """The awkward tables, and readings at both ends of the bigint range, in wrong units and in far ages."""
     chance, tables = random.Random(8), awkward_tables()
     readings = [
         _reading(chance, place, 0, 5.0) | {EPOCH: epoch, POLL_EPOCH: epoch, PRECIP: 14.0, PM25: 5.0, PRESSURE: 1000.0}
         for place in PLACES[:6]
-        for epoch in EXTREME_EPOCHS
+        for epoch in (*_BIGINT_ENDS, *_FAR_EPOCHS)
     ]
-    readings += [row | {PLACE[0]: "Only extreme"} for row in readings[: len(EXTREME_EPOCHS) - 1]]
+    readings += [row | {PLACE[0]: "Only extreme"} for row in readings[: len(_BIGINT_ENDS)]]
     messages = [message(number, _sendable(chance, row), partition=77) for number, row in enumerate(readings)]
     return tables | {"weather": tables["weather"] + readings, "weather_messages": tables["weather_messages"] + messages}
 

@@ -12,7 +12,9 @@ from skyledger.workspace import materialize
 from tests.awkward import with_extreme_epochs, write_archive
 from tests.comparison import assert_same_rows, run_duckdb
 
-# Jobs by the columns that identify a result row. The last one is a time.
+ORDINARY = 10**10
+
+# Jobs with the columns that identify a result row: a place or a part of one, and times.
 KEYS = {
     "hourly_temperature_series": (*PLACE, "hour_epoch"),
     "observation_gaps": (*PLACE, "gap_start", "gap_end"),
@@ -41,7 +43,7 @@ def test_keys_stay_unique_and_ordinary_times_keep_their_rows(results, awkward_di
     rows = results[name].result()
     assert rows.groupBy(*KEYS[name]).count().where("count > 1").isEmpty()
     for time in set(KEYS[name]) - set(PLACE):
-        rows = rows.where(F.col(time).between(-(10**12), 10**12))
+        rows = rows.where(F.col(time).between(-ORDINARY, ORDINARY))
     assert_same_rows(rows, run_duckdb(awkward_dir, crosscheck_sql(all_jobs()[name])))
 
 
@@ -50,3 +52,9 @@ def test_epochs_without_a_date_count_in_the_one_overall_row(results):
     identified = [row for row in with_extreme_epochs()["weather"] if None not in (row.get(PLACE[0]), row.get(EPOCH))]
     assert len(overall) == len({row[COUNTRY] for row in identified})
     assert sum(row.row_count for row in overall) == len(identified)
+
+
+@pytest.mark.parametrize("name", ["stream_ingest", "ingest_with_quarantine", "stream_dedupe_observations"])
+def test_tables_laid_out_by_day_keep_every_epoch(results, name):
+    sent = {row[EPOCH] for row in with_extreme_epochs()["weather"] if abs(row.get(EPOCH) or 0) > ORDINARY}
+    assert sent <= {row[0] for row in results[name].result().select(EPOCH).collect()}
