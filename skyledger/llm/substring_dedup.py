@@ -35,6 +35,11 @@ BLOCK_WORDS = 65_536
 
 # A passage holds no more windows than this, however long its document is.
 _SEGMENT_WINDOWS = 2048
+
+# Where the corpus is small for the cluster, blocks shrink so that every task gets several.
+_BLOCKS_PER_TASK = 4
+_SMALLEST_BLOCK_WORDS = 8192
+
 _SLICE_BYTES = 1024 * 1024
 _RANGE_SCHEMA = "key_id bigint, key_hash bigint, first int, stop int"
 _DIGEST = ["digest_a", "digest_b"]
@@ -119,7 +124,9 @@ def _assign_blocks(ranges: DataFrame, width: int, block_words: int) -> DataFrame
     words = F.sum(F.col("stop") - F.col("first") + width - 1)
     homes = materialize(ranges.groupBy("home").agg(words.alias("words"), F.count("*").alias("passages")))
     all_words = homes.agg(F.sum("words")).first()[0] or 0
-    blocks = max(math.ceil(all_words / block_words), shuffle_partitions(ranges.sparkSession))
+    fewest = _BLOCKS_PER_TASK * shuffle_partitions(ranges.sparkSession)
+    block_words = min(block_words, max(all_words // fewest, _SMALLEST_BLOCK_WORDS))
+    blocks = max(math.ceil(all_words / block_words), fewest)
     shares = F.ceil(F.col("words") / block_words)
     block = F.pmod(F.xxhash64("home", F.pmod(F.xxhash64(*DOCUMENT_KEY, "first"), shares)), F.lit(blocks))
     sized = lookup_join(ranges, homes, ["home"], [*DOCUMENT_KEY, "first"], counted_in="passages")
