@@ -77,15 +77,15 @@ def replay(table: VersionedTable, quarantine: VersionedTable, schema: StructType
     Recovered messages move to the table, and partial ones are replaced there. The table is written first. After an
     interruption the next replay passes over what it finds in both, so nothing is lost or doubled.
     """
-    version, rejected = table.newest_version(), quarantine.read()
-    stored, is_ok = table.read(version), F.col("status") == "ok"
+    version, quarantine_version = table.newest_version(), quarantine.newest_version()
+    stored, rejected = table.read(version), quarantine.read(quarantine_version)
+    is_ok, usable = F.col("status") == "ok", F.col("status").isin(*USABLE)
     moved = stored.where(~F.col("first_status").isin(*USABLE))
     doubtful = conform(stored.where(~is_ok), rejected.schema).unionByName(rejected.join(moved, list(POSITION), "anti"))
-    parsed = classify_messages(doubtful.drop("status"), schema, parse_json_leniently)
-    usable = materialize(_as_stored(parsed).where(F.col("status").isin(*USABLE)))
-    table.publish(table.stage(conform(stored.where(is_ok), usable.schema).union(usable), version, usable.schema))
-    recovered = usable.select(*POSITION).union(moved.select(*POSITION))
-    quarantine.replace(lambda rows: rows.join(recovered, list(POSITION), "anti"))
+    judged = materialize(_as_stored(classify_messages(doubtful.drop("status"), schema, parse_json_leniently)))
+    repaired = conform(stored.where(is_ok), judged.schema).union(judged.where(usable))
+    table.publish(table.stage(repaired, version, judged.schema))
+    quarantine.publish(quarantine.stage(judged.where(~usable), quarantine_version))
 
 
 def _as_stored(classified: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import epoch_date, epoch_hour, epoch_text, known_zone, local_epoch
 from skyledger.functions.geo import distance_km
-from skyledger.functions.numbers import finite, floor_div
+from skyledger.functions.numbers import finite, floor_div, floor_to, saturating_add, saturating_subtract
 from skyledger.functions.text import decode_utf8, fill_template, percent_encode, stripped
 from skyledger.operators.records import conform, encode_json, stamp
 from skyledger.schema import BIGINT, DOUBLE, STRING, struct_of
@@ -91,3 +91,13 @@ def test_rows_conform_to_a_schema_by_name(spark):
     rows = spark.createDataFrame([(1, "x", "dropped")], "COUNT int, `a.b` string, extra string")
     schema = struct_of(**{"a.b": STRING}, absent=DOUBLE, count=BIGINT)
     assert (conform(rows, schema).schema, conform(rows, schema).collect()) == (schema, [("x", None, 1)])
+
+
+def test_whole_number_arithmetic_at_the_ends_of_the_range(spark):
+    low, high = -(2**63), 2**63 - 1
+    ends = spark.createDataFrame([(low, 1), (high, -1)], "n bigint, other bigint")
+    sums = saturating_add("n", 5), saturating_add("n", -5), saturating_subtract("n", "other")
+    assert ends.select(floor_div("n", 10), floor_to("n", 10), *sums).collect() == [
+        (low // 10, None, low + 5, low, low),
+        (high // 10, high - 7, high, high - 5, high),
+    ]

@@ -72,8 +72,12 @@ def test_splitting_hot_keys_does_not_change_a_join(skewed, no_broadcasts, how):
     assert_same_rows(lookup_join(*skewed, ["key"], ["id"], how, rows_per_task=50), join_on(*skewed, ["key"], how))
 
 
-def test_a_hot_key_is_spread_over_many_tasks(skewed, no_broadcasts, no_coalescing):
-    joined = lookup_join(*skewed, ["key"], ["id"], rows_per_task=50).withColumn("task", F.spark_partition_id())
+@pytest.mark.parametrize("counted_in", [None, "known_rows"])
+def test_a_hot_key_is_spread_over_many_tasks(skewed, no_broadcasts, no_coalescing, counted_in):
+    facts, lookup = skewed
+    lookup = lookup.withColumn("known_rows", F.expr("if(label = 'hot', 1000, 1)"))
+    joined = lookup_join(facts, lookup, ["key"], ["id"], rows_per_task=50, counted_in=counted_in)
+    joined = joined.withColumn("task", F.spark_partition_id())
     per_task = [row["count"] for row in joined.where("label = 'hot'").groupBy("task").count().collect()]
     assert sum(per_task) == 1000
     assert max(per_task) < 400

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from skyledger.session import side_session
-from skyledger.workspace import materialize, scratch_scope, shared_folder
+from skyledger.workspace import materialize, materialize_compactly, scratch_scope, shared_folder
 
 
 def test_scratch_tables_of_a_scope_go_and_others_stay(spark):
@@ -31,3 +31,10 @@ def test_a_side_session_inherits_settings_and_changes_none(spark, no_broadcasts)
     side = side_session(spark, changed)
     assert side.conf.getAll.items() >= (changed | {"spark.sql.autoBroadcastJoinThreshold": "-1"}).items()
     assert spark.conf.getAll == before
+
+
+def test_a_compact_step_leaves_the_caller_s_session_as_it_was(spark):
+    settings, views = spark.conf.getAll, spark.catalog.listTables("global_temp")
+    stored = materialize_compactly(spark.range(5).repartition(2))
+    assert stored.count() == 5 and all("zstd" in name for name in stored.inputFiles())
+    assert (spark.conf.getAll, spark.catalog.listTables("global_temp")) == (settings, views)
