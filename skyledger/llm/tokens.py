@@ -18,12 +18,14 @@ DEFAULT_VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 
 _PIECE_SCHEMA = "piece int, start bigint, length bigint, ids binary"
-_SLICE_BYTES = 2 * 1024 * 1024
-_REMEMBERED_WORDS = 600_000
-_REMEMBERED_WORD_LENGTH = 32
+_SLICE_BYTES = 4 * 1024 * 1024
 _WORDS_PER_TEXT = 256
 _TEXTS_PER_CALL = 16
 
+# A worker remembers the ids of so many words, in about 200 MB. Others are encoded again when they recur.
+_REMEMBERED_WORDS = 1_200_000
+_REMEMBERED_WORD_LENGTH = 32
+
 # Put between words that are encoded as one text. Any short, rare word of one token will do.
 _DIVIDER = "~"
 
