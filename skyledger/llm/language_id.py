@@ -3,6 +3,8 @@
 Every letter has a random vector of signs. An n-gram is the product of its letters' vectors, each rotated by its
 place. A text's profile is the sum of its n-grams, and a language's prototype the sum of its texts' profiles. The
 prototype with the highest cosine wins. The model is one vector per language however much it has learned from.
+
+An n-gram weighs as the square root of its count in the text, so that one repeated phrase cannot outvote the rest.
 """
 
 from collections.abc import Iterator
@@ -21,10 +23,16 @@ MIN_SCORE = 0.08
 MAX_LANGUAGES = 2000
 
 _GAP = ord(" ")
+_NGRAMS_PER_PRODUCT = 512
+
+# Texts that share a slice are counted in one go. A longer one is counted alone, stretch by stretch, so no profile
+# depends on the texts around it.
 _TEXTS_PER_SLICE = 64
-_SLICE_BYTES = 1024 * 1024
+_SLICE_BYTES = 250_000
 _LETTERS_PER_COUNT = 256 * 1024
-_NGRAMS_PER_PRODUCT = 512
+
+# Weights are multiples of this, which makes their sums exact in any order.
+_WEIGHT_STEP = 1 / 16
 
 
 @dataclass(frozen=True)
@@ -35,34 +43,34 @@ class ProfileSpace:
     ngram: int = 3
     seed: int = 0
 
-    def bundle(self, texts: list[str], targets: np.ndarray) -> np.ndarray:
-        """For each target numbered from 0, the sum of the n-gram vectors of the texts that name it."""
+    def bundle(self, texts: list[str]) -> np.ndarray:
+        """The profile of each text."""
         letters, text_of = _letters(texts, self.ngram)
-        profiles = np.zeros((targets.max() + 1, self.dimensions))
+        profiles = np.zeros((len(texts), self.dimensions))
         for start in range(0, len(letters) - self.ngram + 1, _LETTERS_PER_COUNT):
             part = slice(start, start + _LETTERS_PER_COUNT + self.ngram - 1)
-            ngrams, counts = self._count(letters[part], text_of[part], targets)
-            bits = self._bind(ngrams)
+            ngrams, counts = self._count(letters[part], text_of[part], len(texts))
+            bits, weights = self._bind(ngrams), np.rint(np.sqrt(counts) / _WEIGHT_STEP) * _WEIGHT_STEP
             for first in range(0, len(bits), _NGRAMS_PER_PRODUCT):
                 some = slice(first, first + _NGRAMS_PER_PRODUCT)
-                profiles -= 2 * (counts[:, some] @ np.unpackbits(bits[some], axis=1).astype(np.float32))
-            profiles += counts.sum(axis=1, keepdims=True)
+                profiles -= 2 * (weights[:, some] @ np.unpackbits(bits[some], axis=1).astype(np.float32))
+            profiles += weights.sum(axis=1, keepdims=True)
         return profiles
 
-    def _count(self, letters: np.ndarray, text_of: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct n-grams, and how often each target has each. One that spans two texts counts for none."""
+    def _count(self, letters: np.ndarray, text_of: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct n-grams, and how often each text has each. One that spans two texts counts for neither."""
         ngrams = np.lib.stride_tricks.sliding_window_view(letters, self.ngram)
         keys = np.zeros(len(ngrams), np.uint64)
         for place in range(self.ngram):
             keys = keys * GOLDEN + ngrams[:, place]
         numbered = pa.array(keys).dictionary_encode()
-        numbers, distinct, nobody = numbered.indices.to_numpy(), len(numbered.dictionary), targets.max() + 1
+        numbers, distinct = numbered.indices.to_numpy(), len(numbered.dictionary)
         example = np.empty(distinct, np.int64)
         example[numbers] = np.arange(len(numbers))
         first_text = text_of[: len(ngrams)]
-        target = np.where(first_text == text_of[self.ngram - 1 :], targets[first_text], nobody)
-        counts = np.bincount(target * distinct + numbers, minlength=(nobody + 1) * distinct)
-        return ngrams[example], counts.reshape(-1, distinct)[:nobody].astype(np.float32)
+        owner = np.where(first_text == text_of[self.ngram - 1 :], first_text, texts)
+        counts = np.bincount(owner * distinct + numbers, minlength=(texts + 1) * distinct)
+        return ngrams[example], counts.reshape(-1, distinct)[:texts].astype(np.float32)
 
     def _bind(self, ngrams: np.ndarray) -> np.ndarray:
         """The n-grams' vectors as packed bits, set for a minus sign, so that a product is an exclusive-or."""
@@ -88,7 +96,7 @@ class LanguageModel:
         """Each text's language and its cosine with that prototype, or 0 if that is negative."""
         if not self.languages:
             return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
-        profiles = self.space.bundle(texts, np.arange(len(texts)))
+        profiles = self.space.bundle(texts)
         lengths = np.linalg.norm(profiles, axis=1)
         cosines = profiles @ self.prototypes.T / np.maximum(lengths, 1)[:, None]
         closest = np.array(self.languages, object)[cosines.argmax(axis=1)]
@@ -106,9 +114,8 @@ def learn_languages(docs: DataFrame, space: ProfileSpace = ProfileSpace()) -> La
         for batch in batches:
             labels = batch["lang"].dictionary_encode()
             sums = np.zeros((len(labels.dictionary), space.dimensions))
-            for part in text_slices(batch["text"], _SLICE_BYTES):
-                present, targets = np.unique(labels.indices[part].to_numpy(), return_inverse=True)
-                sums[present] += space.bundle(batch["text"][part].to_pylist(), targets)
+            for part in text_slices(batch["text"], _SLICE_BYTES, _TEXTS_PER_SLICE):
+                np.add.at(sums, labels.indices[part].to_numpy(), space.bundle(batch["text"][part].to_pylist()))
             yield pa.record_batch({"lang": labels.dictionary, "profile": list(sums)})
 
     profiles = docs.select("lang", "text").dropna().mapInArrow(bundle_by_language, "lang string, profile array<double>")

@@ -1,4 +1,3 @@
-import re
 import zlib
 
 import numpy as np
@@ -31,17 +30,23 @@ def test_held_out_labels_have_no_influence(spark, recorded_dir, tmp_path):
     assert_same_rows(predicted_languages(spark, tmp_path), predicted_languages(spark, recorded_dir))
 
 
-def test_a_profile_is_the_sum_of_nearly_orthogonal_ngram_vectors():
-    space, text = ProfileSpace(), "Ab, c! Да " * 30_000
-    spaced = f" {' '.join(re.findall(r'\w+', text.lower()))} "
-    ngrams, counts = np.unique([[*map(ord, spaced[at : at + 3])] for at in range(len(spaced) - 2)], axis=0, return_counts=True)
+def test_a_profile_is_the_damped_sum_of_nearly_orthogonal_ngram_vectors():
+    space, spaced = ProfileSpace(), " " + "ab c да " * 50
+    spelled = [[*map(ord, spaced[at : at + 3])] for at in range(len(spaced) - 2)]
+    ngrams, counts = np.unique(spelled, axis=0, return_counts=True)
     signs = 1 - 2 * np.unpackbits(space._bind(ngrams), axis=1).astype(int)
-    assert np.array_equal(space.bundle(["x", "", text, "!"], np.array([0, 1, 1, 1]))[1], counts @ signs)
+    profile = space.bundle(["x", "", "Ab, c! Да " * 50, "!"])[2]
+    assert np.array_equal(profile, np.rint(16 * np.sqrt(counts)) / 16 @ signs)
     assert np.abs(signs @ signs.T / space.dimensions - np.eye(len(signs))).max() < 0.15
 
 
 def test_a_text_shorter_than_an_ngram_has_a_profile():
-    assert ProfileSpace(ngram=5).bundle(["a", "", "7"], np.arange(3)).any(axis=1).tolist() == [True, False, False]
+    assert ProfileSpace(ngram=5).bundle(["a", "", "7"]).any(axis=1).tolist() == [True, False, False]
+
+
+def test_the_whole_text_counts_and_a_repeated_phrase_does_not_outvote_it(model):
+    texts = [prose(1, 50_000) + " " + prose(2, 200_000, "cc"), prose(1, 100, "bb") + " kalo mina" * 300]
+    assert [model.predict([text])[0][0] for text in texts] == ["cc", "bb"]
 
 
 def test_odd_rows(spark, model):
