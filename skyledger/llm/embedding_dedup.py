@@ -8,6 +8,7 @@ cosines of each pair of tiles. No list of pairs leaves a task, only link counts
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.arrays import GOLDEN, scramble
 from skyledger.llm.grouping import deal_into_tiles, with_group_leader
 from skyledger.operators.components import lowest_connected
-from skyledger.operators.joins import lookup_join
+from skyledger.operators.joins import lookup_join, union_all
 from skyledger.operators.sizing import spread_for_growth
 from skyledger.workspace import materialize, materialize_compactly
 
@@ -26,6 +27,9 @@ RECALL = 0.99
 BUCKET_SIZE = 512
 TILE_SIZE = 1024
 
+# Each table shuffles every vector once, so they are searched a few at a time to bound the disk in use.
+_TABLES_PER_PASS = 4
+
 _CELL_RADII = 4
 _UNRELATED_DISTANCE = math.sqrt(2)
 _VECTOR_GRID = 2.0**22
@@ -95,7 +99,9 @@ def near_duplicate_vectors(
     counted = rows.where(has_direction).groupBy("embedding").agg(F.count("*").alias("copies"))
     distinct = materialize(counted.withColumn("node", F.monotonically_increasing_id()))
     hashing = HashTables.sized_for(distinct.count(), min_cosine, recall, bucket_size, seed)
-    found = materialize_compactly(_compare(_tile_pairs(distinct, hashing, tile_size), hashing, min_cosine))
+    hashed = materialize(spread_for_growth(distinct, "node").withColumn("buckets", _buckets(hashing)))
+    passes = (_tile_pairs(hashed, tables, tile_size) for tables in batched(range(hashing.tables), _TABLES_PER_PASS))
+    found = union_all(materialize_compactly(_compare(pairs, hashing, min_cosine)) for pairs in passes)
 
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     nodes = distinct.join(degrees, "node", "left").withColumn("n_links", F.expr("nvl(links, 0) + copies - 1"))
@@ -124,9 +130,7 @@ def _units(vectors: pa.ListArray) -> np.ndarray:
     return parts / np.sqrt((parts * parts).sum(axis=1, keepdims=True))
 
 
-def _tile_pairs(distinct: DataFrame, hashing: HashTables, tile_size: int) -> DataFrame:
-    """One row for each pair of tiles in a bucket, with its ``table`` and the ``members`` of both tiles."""
-
+def _buckets(hashing: HashTables) -> Column:
     @F.arrow_udf("array<bigint>")
     def buckets(vectors: pa.Array) -> pa.Array:
         lengths = vectors.value_lengths().to_numpy()
@@ -135,10 +139,14 @@ def _tile_pairs(distinct: DataFrame, hashing: HashTables, tile_size: int) -> Dat
             keys[lengths == length] = hashing.buckets(_units(vectors.filter(lengths == length)), hashing.tables)
         return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * hashing.tables, keys.ravel())
 
-    hashed = materialize(spread_for_growth(distinct, "node").withColumn("buckets", buckets("embedding")))
+    return buckets("embedding")
+
+
+def _tile_pairs(hashed: DataFrame, tables: tuple[int, ...], tile_size: int) -> DataFrame:
+    """One row for each pair of tiles in a bucket, with its ``table`` and the ``members`` of both tiles."""
     placed = hashed.select("node", "copies", "embedding", F.posexplode("buckets").alias("table", "bucket"))
     paired = (
-        deal_into_tiles(placed, ["table", "bucket"], tile_size)
+        deal_into_tiles(placed.where(F.col("table").isin(*tables)), ["table", "bucket"], tile_size)
         .where("bucket_size > 1")
         .withColumn("partner", F.explode(F.expr("sequence(0, tiles - 1)")))
         .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
