@@ -19,7 +19,7 @@ from skyledger.llm.arrays import GOLDEN, scramble
 from skyledger.llm.grouping import deal_into_tiles, with_group_leader
 from skyledger.operators.components import lowest_connected
 from skyledger.operators.joins import lookup_join, union_all
-from skyledger.operators.sizing import spread_for_growth
+from skyledger.operators.sizing import shuffle_partitions, spread_for_growth
 from skyledger.workspace import materialize, materialize_compactly
 
 MIN_COSINE = 0.9
@@ -27,8 +27,10 @@ RECALL = 0.99
 BUCKET_SIZE = 512
 TILE_SIZE = 1024
 
-# Each table shuffles every vector once, so they are searched a few at a time to bound the disk in use.
+# Each table shuffles every vector once, so they are searched a few at a time to bound the disk in use. A pass takes
+# more only where tasks would otherwise get too few tiles to be evenly loaded.
 _TABLES_PER_PASS = 4
+_TILES_PER_TASK = 40
 
 _CELL_RADII = 4
 _UNRELATED_DISTANCE = math.sqrt(2)
@@ -51,7 +53,7 @@ class HashTables:
         """Enough projections for a vector to meet ``bucket_size`` unrelated ones, and enough tables for ``recall``."""
         radius = math.sqrt(2 - 2 * min_cosine)
         unrelated = _collision_chance(_CELL_RADII * radius / _UNRELATED_DISTANCE)
-        projections = max(1, math.ceil(math.log(bucket_size / max(count, 1), unrelated)))
+        projections = max(1, math.ceil(math.log(bucket_size / count, unrelated)))
         tables = math.ceil(math.log1p(-recall) / math.log1p(-(_collision_chance(_CELL_RADII) ** projections)))
         return cls(tables, projections, _CELL_RADII * radius, seed)
 
@@ -98,9 +100,11 @@ def near_duplicate_vectors(
     has_direction = _has_direction(F.col("embedding"))
     counted = rows.where(has_direction).groupBy("embedding").agg(F.count("*").alias("copies"))
     distinct = materialize(counted.withColumn("node", F.monotonically_increasing_id()))
-    hashing = HashTables.sized_for(distinct.count(), min_cosine, recall, bucket_size, seed)
+    count = max(distinct.count(), 1)
+    hashing = HashTables.sized_for(count, min_cosine, recall, bucket_size, seed)
     hashed = materialize(spread_for_growth(distinct, "node").withColumn("buckets", _buckets(hashing)))
-    passes = (_tile_pairs(hashed, tables, tile_size) for tables in batched(range(hashing.tables), _TABLES_PER_PASS))
+    per_pass = max(_TABLES_PER_PASS, shuffle_partitions(rows.sparkSession) * _TILES_PER_TASK * tile_size // count)
+    passes = (_tile_pairs(hashed, tables, tile_size) for tables in batched(range(hashing.tables), per_pass))
     found = union_all(materialize_compactly(_compare(pairs, hashing, min_cosine)) for pairs in passes)
 
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
