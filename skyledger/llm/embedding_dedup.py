@@ -148,9 +148,10 @@ def _buckets(hashing: HashTables) -> Column:
 
 def _tile_pairs(hashed: DataFrame, tables: tuple[int, ...], tile_size: int) -> DataFrame:
     """One row for each pair of tiles in a bucket, with its ``table`` and the ``members`` of both tiles."""
-    placed = hashed.select("node", "copies", "embedding", F.posexplode("buckets").alias("table", "bucket"))
+    chosen = F.posexplode(F.slice("buckets", tables[0] + 1, len(tables))).alias("table", "bucket")
+    placed = hashed.select("node", "copies", "embedding", chosen).withColumn("table", F.col("table") + tables[0])
     paired = (
-        deal_into_tiles(placed.where(F.col("table").isin(*tables)), ["table", "bucket"], tile_size)
+        deal_into_tiles(placed, ["table", "bucket"], tile_size)
         .where("bucket_size > 1")
         .withColumn("partner", F.explode(F.expr("sequence(0, tiles - 1)")))
         .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
