@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.sizing import is_broadcastable
+from skyledger.workspace import materialize
 
 ROWS_PER_TASK = 500_000
 
@@ -47,21 +48,19 @@ def lookup_join(
         return join_on(facts, lookup, keys, how)
     key_hash = F.xxhash64(*[F.col(key).cast(facts.schema[key].dataType) for key in keys])
     counts = lookup.select(key_hash, counted_in) if counted_in else facts.groupBy(key_hash).count()
-    busiest = (
+    busiest = materialize(
         counts.toDF("_key_hash", "_rows")
         .where(F.col("_rows") > rows_per_task)
         .groupBy("_key_hash")
         .agg(F.ceil(F.max("_rows") / rows_per_task).alias("_shares"))
         .orderBy(F.desc("_shares"), "_key_hash")
         .limit(_HOT_KEYS)
-        .toArrow()
     )
-    if not busiest.num_rows:
+    if busiest.isEmpty():
         return join_on(facts, lookup, keys, how)
-    hot_keys = F.broadcast(facts.sparkSession.createDataFrame(busiest))
 
     def with_shares(side: DataFrame) -> DataFrame:
-        return side.withColumn("_key_hash", key_hash).join(hot_keys, "_key_hash", "left")
+        return side.withColumn("_key_hash", key_hash).join(F.broadcast(busiest), "_key_hash", "left")
 
     shares = F.coalesce("_shares", F.lit(1))
     dealt = with_shares(facts).withColumn("_share", F.pmod(F.xxhash64(*spread_by), shares))
