@@ -5,13 +5,13 @@ differ by more than it in that count, so only such tile pairs are formed, and ea
 exclusive-or and bit counts.
 
 The counts alone leave about half of all pairs. To keep the work in proportion to the corpus, tiles are formed
-within shards that agree on a few bits. There is one way of sharding more than the radius, on separate bits, so
-two fingerprints within the radius always meet in a shard.
+within shards that agree on some bits. There are several ways of sharding, chosen so that two fingerprints within
+the radius always meet in a shard.
 """
 
 import math
 from collections.abc import Iterator
-from itertools import batched, repeat
+from itertools import batched, combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -90,7 +90,7 @@ def link_fingerprints(
     if not 0 <= radius < _BITS:
         raise ValueError(f"The radius must be from 0 to {_BITS - 1} bits.")
     distinct = materialize(nodes.select("node").distinct())
-    masks = F.array(*[F.lit(mask).cast("bigint") for mask in _shard_masks(distinct.count(), radius, shard_size)])
+    masks = F.array(*[F.lit(mask).cast("bigint") for mask in shard_masks(distinct.count(), radius, shard_size)])
     placed = distinct.withColumn("mask", F.explode(masks)).select(
         "node", F.xxhash64("mask", F.expr("node & mask")).alias("shard"), F.bit_count("node").alias("ones")
     )
@@ -112,19 +112,34 @@ def link_fingerprints(
     return materialize(spread.select("nodes", "other_nodes").mapInArrow(compare_pairs, "a bigint, b bigint"))
 
 
-def _groups(keyed: DataFrame, shingle_words: int, radius: int) -> DataFrame:
-    members = materialize(keyed.select("doc_id", *DOCUMENT_KEY, fingerprint("text", shingle_words).alias("node")))
-    return with_group_leader(members, link_fingerprints(members, radius), "doc_id", *DOCUMENT_KEY)
-
+def shard_masks(count: int, radius: int = RADIUS, shard_size: int = SHARD_SIZE) -> list[int]:
+    """Masks that shard ``count`` fingerprints, of which any ``radius`` differing bits must leave one untouched.
 
-def _shard_masks(count: int, radius: int, shard_size: int) -> list[int]:
-    """Masks on separate bits, of which any ``radius`` differing bits must leave one untouched."""
+    Of ``radius + agreeing`` fields of bits, each choice of ``agreeing`` is a mask (Manku, Jain and Das Sarma, 2007).
+    More fields allow smaller shards but take more masks, so the number that needs the fewest comparisons is used.
+    With the defaults that is four masks up to a billion fingerprints, and ten up to 250 billion.
+    """
     wanted = math.ceil(math.log2(max(count / shard_size, 1)))
-    width = min(wanted, _BITS // (radius + 1))
-    masks = {((1 << width) - 1) << (way * width) for way in range(radius + 1)}
+
+    def field_width(agreeing: int) -> int:
+        return min(math.ceil(wanted / agreeing), _BITS // (radius + agreeing))
+
+    def comparisons(agreeing: int) -> float:
+        shards = 2 ** (agreeing * field_width(agreeing))
+        return math.comb(radius + agreeing, agreeing) * max(count / shards, shard_size)
+
+    agreeing = min(range(1, _BITS - radius + 1), key=comparisons)
+    width = field_width(agreeing)
+    fields = [((1 << width) - 1) << (place * width) for place in range(radius + agreeing)]
+    masks = set(map(sum, combinations(fields, agreeing)))
     return np.array(sorted(masks), np.uint64).view(np.int64).tolist()
 
 
+def _groups(keyed: DataFrame, shingle_words: int, radius: int) -> DataFrame:
+    members = materialize(keyed.select("doc_id", *DOCUMENT_KEY, fingerprint("text", shingle_words).alias("node")))
+    return with_group_leader(members, link_fingerprints(members, radius), "doc_id", *DOCUMENT_KEY)
+
+
 def _compare_tiles(left: np.ndarray, right: np.ndarray, radius: int) -> np.ndarray:
     """A spanning forest of the links between two tiles, so that a crowd gives fewer links than it has members."""
     close = np.bitwise_count(left.view(np.uint64)[:, None] ^ right.view(np.uint64)) <= radius

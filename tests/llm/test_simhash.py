@@ -4,8 +4,9 @@ from itertools import combinations
 import pytest
 from xxhash import xxh64_intdigest
 
+from skyledger.llm import simhash
 from skyledger.llm.queries import simhash_groups
-from skyledger.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
+from skyledger.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups, shard_masks
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.texts import documents, odd_rows, prose, with_clashing_columns, words
 
@@ -66,6 +67,25 @@ def test_small_tiles_and_shards_lose_no_link_and_a_crowd_gives_few(spark, radius
     assert radius < 7 or len(set(links)) < len(pairs) / 2
 
 
+@pytest.mark.parametrize(("count", "ways"), [(0, 1), (10**6, 4), (10**9, 4), (25 * 10**10, 10), (10**13, 20)])
+def test_shards_stay_small_at_any_size_and_three_bits_never_spoil_every_mask(count, ways):
+    masks = [mask % 2**64 for mask in shard_masks(count)]
+    assert len(masks) == ways
+    assert all(count / 2 ** mask.bit_count() <= 2 * simhash.SHARD_SIZE for mask in masks)
+    for flipped in map(sum, combinations([1 << bit for bit in range(64)], 3)):
+        assert not all(mask & flipped for mask in masks)
+
+
+def test_the_masks_of_a_huge_corpus_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "shard_masks", lambda _, *settings: shard_masks(10**11, *settings))
+    chance = random.Random(0)
+    originals = [chance.getrandbits(63) for _ in range(300)]
+    edits = [sum(1 << bit for bit in chance.sample(range(63), chance.randint(3, 4))) for _ in originals]
+    prints = originals + [bits ^ edit for bits, edit in zip(originals, edits)]
+    links = rows_of(link_fingerprints(spark.createDataFrame(zip(prints), "node bigint")))
+    assert groups_of(prints, links) == groups_of(prints, close_pairs(prints))
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     rows = [*odd_rows(), (7, prose(1, 90)), (5, prose(1, 90)), (None, prose(1, 90))]
     docs = with_clashing_columns(documents(spark, rows))
