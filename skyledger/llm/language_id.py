@@ -7,6 +7,7 @@ prototype with the highest cosine wins. The model is one vector per language how
 An n-gram weighs as the square root of its count in the text, so that one repeated phrase cannot outvote the rest.
 """
 
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -167,11 +168,15 @@ def keep_known_languages(docs: DataFrame, model: LanguageModel, min_score: float
 
 
 def _letters(texts: list[str], ngram: int) -> tuple[np.ndarray, np.ndarray]:
-    """The code points of the lower-cased words with a gap around each, and the number of the text each is from."""
-    lowered = [f" {text.lower()} " for text in texts]
+    """The code points of the lower-cased words with a gap around each, and the number of the text each is from.
+
+    Combining marks belong to their words, since many scripts write vowels so. A text without a letter has no words.
+    """
+    lowered = [f" {text.lower()} " if any(map(str.isalpha, text)) else " " for text in texts]
     codes = np.frombuffer("".join(lowered).encode("utf-32-le"), "<u4")
     folded = np.full(codes.max() + 1, _GAP, np.uint32)
-    alphabet = [code for code in np.flatnonzero(np.bincount(codes)).tolist() if chr(code).isalpha()]
+    present = np.flatnonzero(np.bincount(codes)).tolist()
+    alphabet = [code for code in present if unicodedata.category(chr(code)).startswith(("L", "M"))]
     folded[alphabet] = alphabet
     codes = folded[codes]
     lengths = np.fromiter(map(len, lowered), np.int64)

@@ -63,6 +63,13 @@ def test_texts_in_no_learned_language_are_rejected(spark, model):
     assert_same_rows(keep_known_languages(documents(spark, rows), model).select("doc_id"), [(1,)])
 
 
+def test_vowel_signs_tell_languages_apart_but_are_no_letters_themselves(spark):
+    # Two made-up languages with the same consonants.
+    model = learn_languages(documents(spark, [(1, "किमिलि मिकि लिमि", "ii"), (2, "कोमोलो मोको लोमो", "oo")]))
+    docs = documents(spark, [(1, "लिकिमि"), (2, "लोकोमो"), (3, "\N{DEVANAGARI VOWEL SIGN O} 7")])
+    assert_same_rows(identify_languages(docs, model).select("doc_id", "lang_pred"), [(1, "ii"), (2, "oo"), (3, "und")])
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     docs = documents(spark, [(1, "same words", "z"), (2, "same words", "y")])
     assert_same_rows(identify_languages(docs, learn_languages(docs)).select("lang_pred", "score"), [("y", 1.0)] * 2)
