@@ -15,13 +15,17 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.corpus import set_aside
 from skyledger.llm.tokens import END_ID, read_vocabulary, token_pieces
-from skyledger.workspace import materialize
+from skyledger.operators.joins import lookup_join
+from skyledger.workspace import materialize, materialize_compactly
 
 CAPACITY = 4096
 PIECES_PER_GROUP = 20_000
 
 _SEQUENCES_PER_GROUP = 2**32
 
+# Chance does not make a group this many times larger than intended, but repeated or null ids can.
+_CROWDING = 2
+
 
 def cut_documents(
     docs: DataFrame, capacity: int = CAPACITY, tokenizer_path: str | None = None, end_id: int = END_ID
@@ -39,12 +43,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, pieces_per_group: i
     """Add each piece's ``sequence_id`` and its ``offset`` there. A sequence has no gaps and at most ``capacity`` ids.
 
     Equal lengths are placed in the order of ``doc_id`` and ``piece``, nulls last, so the layout of the input does
-    not matter. Repeated pieces are each placed. Other columns stay, unless they have the name of a result.
+    not matter, except as ``deal_into_groups`` says. Repeated pieces are each placed. Other columns stay, unless they
+    have the name of a result.
     """
     rows, restore = set_aside(pieces, "doc_id", "piece", "length")
-    stored = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
-    groups = max(1, math.ceil(stored.count() / pieces_per_group))
-    group = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(groups))
+    stored = materialize_compactly(rows.withColumn("row", F.monotonically_increasing_id()))
 
     def pack_group(items: pa.Table) -> pa.Table:
         items = items.sort_by([("doc_id", "ascending"), ("piece", "ascending")])
@@ -52,11 +55,25 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, pieces_per_group: i
         sequences = sequences + items["group"][0].as_py() * _SEQUENCES_PER_GROUP
         return pa.table({"row": items["row"], "sequence_id": sequences, "offset": offsets.copy()})
 
-    lengths = stored.select("row", "doc_id", "piece", "length", group.alias("group"))
+    lengths = deal_into_groups(stored.select("row", "doc_id", "piece", "length"), pieces_per_group)
     places = lengths.groupBy("group").applyInArrow(pack_group, "row bigint, sequence_id bigint, offset bigint")
     return restore(stored.join(places, "row"), "sequence_id", "offset")
 
 
+def deal_into_groups(pieces: DataFrame, pieces_per_group: int = PIECES_PER_GROUP) -> DataFrame:
+    """Add a ``group`` of bounded size to pieces that each have a ``row`` number of their own.
+
+    It follows from ``doc_id``, ``piece`` and ``length``. Where so many pieces agree on those that they crowd a group,
+    its pieces are dealt out over all groups by ``row``, and so depend on the layout of the input.
+    """
+    groups = F.lit(max(1, math.ceil(pieces.count() / pieces_per_group)))
+    dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", "length"), groups))
+    sizes = dealt.groupBy("group").agg(F.count("*").alias("crowd"))
+    crowded = materialize(sizes.where(F.col("crowd") > _CROWDING * pieces_per_group))
+    marked = lookup_join(dealt, crowded, ["group"], ["row"], "left", counted_in="crowd")
+    return marked.withColumn("group", F.nvl2("crowd", F.pmod(F.xxhash64("row"), groups), "group")).drop("crowd")
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """From packed pieces, each sequence's ``ids`` and the ``offsets`` at which attention should start afresh."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "ids")))

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from skyledger.llm.packing import assemble_sequences, cut_documents, pack_pieces, place
+from skyledger.llm.packing import assemble_sequences, cut_documents, deal_into_groups, pack_pieces, place
 from skyledger.llm.queries import packed_pieces
 from skyledger.llm.tokens import read_vocabulary
 from tests.comparison import assert_same_rows, rows_of
@@ -75,5 +75,14 @@ def test_groups_pack_alike_however_the_input_is_laid_out(spark):
         assert row.offset in sequences[row.sequence_id].offsets
 
 
+def test_a_crowd_of_equal_pieces_without_ids_is_dealt_out_and_placed(spark, no_broadcasts):
+    crowd = "if(id % 3 = 0, NULL, id) AS doc_id", "0 AS piece", "if(id % 3 = 0, 1, id % 40 + 1) AS length"
+    pieces = spark.range(6000).selectExpr("id AS row", *crowd)
+    assert max(size for _, size in rows_of(deal_into_groups(pieces, 200).groupBy("group").count())) < 400
+    places = rows_of(pack_pieces(pieces, 64, pieces_per_group=200).select("sequence_id", "offset", "length"))
+    assert len(places) == 6000
+    assert count_sound_sequences(places, 64) < 1.03 * sum(length for *_, length in places) / 64
+
+
 def test_no_rows(spark):
     assert pack_pieces(cut_documents(documents(spark, []))).isEmpty()
