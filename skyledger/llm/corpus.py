@@ -5,12 +5,21 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.operators.ranking import with_running_total
+from skyledger.workspace import materialize
+
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 # Results find their way back to a document by its id together with its text, so a null or reused id mixes
 # nothing up. Neither part is ever null.
 DOCUMENT_KEY = ["key_id", "key_hash"]
 
+ROWS_PER_RANK = 1000
+
+# So many ranks are always small enough to broadcast, and any other holds less than one row in so many.
+_CROWDED_RANKS = 2**16
+_NUMBERING_BITS = 16
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``documents``, ``embeddings`` or ``pages`` of a data folder."""
@@ -23,6 +32,22 @@ def with_document_key(docs: DataFrame, *also: str) -> DataFrame:
     return docs.withColumns({"key_id": key_id, "key_hash": F.xxhash64("doc_id", "text", *also)})
 
 
+def spread_equal_ranks(rows: DataFrame) -> DataFrame:
+    """Where over ``ROWS_PER_RANK`` repeats of a row have the same hash as ``rank``, give each a rank of its own.
+
+    Whatever is dealt out by rank then gathers no crowd in one task. The repeats are numbered from 1 in bounded
+    runs, so the new ranks are the same for any layout of the input.
+    """
+    counted = rows.groupBy("rank").count().where(F.col("count") > ROWS_PER_RANK)
+    crowded = F.broadcast(materialize(counted.orderBy(F.desc("count"), "rank").limit(_CROWDED_RANKS)))
+    if crowded.isEmpty():
+        return rows
+    copies = materialize(rows.join(crowded, "rank", "semi").withColumn("row", F.monotonically_increasing_id()))
+    numbered = with_running_total(copies, ["rank"], "row", F.lit(1), F.shiftright("row", _NUMBERING_BITS), "copy")
+    spread = numbered.withColumn("rank", F.xxhash64("rank", "copy")).select(*rows.columns)
+    return spread.unionByName(rows.join(crowded, "rank", "anti"))
+
+
 def set_aside(rows: DataFrame, *needed: str) -> tuple[DataFrame, Callable[..., DataFrame]]:
     """Move all but the ``needed`` columns out of the way of any name that an operator uses.
 

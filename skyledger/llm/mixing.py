@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.corpus import set_aside
+from skyledger.llm.corpus import set_aside, spread_equal_ranks
 from skyledger.llm.expressions import word_count
 from skyledger.operators.joins import lookup_join
 from skyledger.workspace import materialize
@@ -87,8 +87,8 @@ def mix_sources(
     rank = F.xxhash64(F.lit(seed), "doc_id", "text")
     # In an array, a null source equals itself in a join.
     pool = F.array(F.col("source").cast("string"))
-    block, n_tokens = F.pmod(rank, F.lit(blocks)), F.greatest(counted, F.lit(0))
-    rows = rows.withColumns({"pool": pool, "block": block, "rank": rank, "n_tokens": n_tokens})
+    ranked = rows.withColumns({"pool": pool, "rank": rank, "n_tokens": F.greatest(counted, F.lit(0))})
+    rows = spread_equal_ranks(ranked).withColumn("block", F.pmod("rank", F.lit(blocks)))
     in_block = rows.withColumn("offset", _sum_before("n_tokens", ["pool", "block"], "rank", "doc_id", "n_tokens"))
     placed = in_block.join(_schedule(rows, target, seed), ["pool", "block"])
     middle = F.when(F.col("n_tokens") > 0, F.expr("block_start + offset + n_tokens / 2"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from skyledger.files import Folder
 from skyledger.llm.arrays import joined_bytes
+from skyledger.llm.corpus import spread_equal_ranks
 from skyledger.llm.permutation import FeistelPermutation
 from skyledger.llm.storage import claim_folder, new_file, open_file
 from skyledger.llm.tokens import END_ID, narrowest_id_type, read_vocabulary, token_pieces
@@ -97,9 +98,10 @@ def write_token_shards(
     vocabulary = read_vocabulary(tokenizer_path)
     id_type = narrowest_id_type(vocabulary, end_id, pad_id)
     rank = F.xxhash64(F.lit(str(key)), "doc_id", "text")
-    ranked = docs.select(rank.alias("rank"), "doc_id", F.monotonically_increasing_id().alias("row"), "text")
     with scratch_scope():
-        pieces, tokens = _end_to_end(token_pieces(ranked, sequence_length, vocabulary, end_id, id_type))
+        ranked = spread_equal_ranks(docs.select(rank.alias("rank"), "doc_id", "text"))
+        numbered = ranked.withColumn("row", F.monotonically_increasing_id())
+        pieces, tokens = _end_to_end(token_pieces(numbered, sequence_length, vocabulary, end_id, id_type))
         layout = ShardLayout(tokens, sequence_length, sequences_per_shard, id_type, pad_id, key)
         fragments = _fragments(pieces, layout)
         per_pass = max(1, -(-layout.shards // passes))
