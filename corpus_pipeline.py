@@ -11,7 +11,7 @@ from skyledger.llm.corpus import DOCUMENT_COLUMNS, read_corpus_table
 from skyledger.llm.expressions import WORD
 from skyledger.llm.language_id import keep_known_languages, learn_languages
 from skyledger.llm.mixing import MixTarget, mix_sources
-from skyledger.llm.queries import packing_plan
+from skyledger.llm.packing import cut_documents, pack_pieces
 from skyledger.llm.simhash import drop_near_duplicates
 from skyledger.llm.substring_dedup import remove_repeated_passages
 from skyledger.workspace import materialize_compactly
@@ -46,8 +46,11 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence. A null or empty text is its end id alone."""
-    return packing_plan(docs)
+    """Place every piece of every document in a sequence. A null or empty text is its end id alone.
+
+    Each piece carries its ``ids`` and their checksum, so ``assemble_sequences`` can join them for training.
+    """
+    return pack_pieces(cut_documents(docs)).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [

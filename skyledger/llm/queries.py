@@ -38,12 +38,8 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed sequences, with the checksum of its ids."""
-    return packing_plan(read_corpus_table(spark, data_dir, "documents"))
-
-
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """The documents' packed pieces with ``ids_crc32`` in place of their ids."""
-    return pack_pieces(cut_documents(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    pieces = cut_documents(read_corpus_table(spark, data_dir, "documents"))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def training_order(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

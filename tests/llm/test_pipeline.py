@@ -1,7 +1,10 @@
+import zlib
+
 import pytest
 
 import corpus_pipeline
 from skyledger.llm.corpus import DOCUMENT_COLUMNS
+from skyledger.llm.packing import assemble_sequences
 from skyledger.workspace import materialize
 from tests.comparison import assert_same_rows
 from tests.llm.test_packing import count_sound_sequences, plain_pieces
@@ -66,6 +69,14 @@ def test_the_whole_mix_is_packed_and_a_run_gives_the_same(spark, folder, after):
     assert_same_rows(corpus_pipeline.run(spark, folder), packed)
 
 
+def test_the_result_alone_gives_the_sequences_to_train_on(spark, after):
+    packed = after["best_fit_packing"]
+    sequences = {row.sequence_id: row.ids for row in assemble_sequences(spark.createDataFrame(packed)).collect()}
+    found = [(*row[:4], sequences[row.sequence_id][4 * row.offset :][: 4 * row.length]) for row in packed]
+    assert_same_rows(found, plain_pieces(after["source_mixing"], 4096))
+    assert [zlib.crc32(piece[-1]) for piece in found] == [row.ids_crc32 for row in packed]
+
+
 def test_no_rows(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, tmp_path).collect() == []
