@@ -56,12 +56,10 @@ def broken_rules() -> Column:
     )
 
 
-def split_by_plausibility(weather: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows that break no rule, and the others with their ``broken_rules``."""
-    # The generator keeps the rules out of the filters below, where their code grows too long for the JVM to compile.
-    checked = weather.withColumn("broken_rules", F.explode(F.array(broken_rules())))
-    plausible = F.col("broken_rules") == ""
-    return checked.where(plausible).drop("broken_rules"), checked.where(~plausible)
+def judge_plausibility(weather: DataFrame) -> DataFrame:
+    """Add each row's ``broken_rules`` and its ``outcome``: ``clean`` if it breaks none, or else ``quarantine``."""
+    outcome = F.when(F.col("broken_rules") == "", "clean").otherwise("quarantine")
+    return weather.withColumn("broken_rules", broken_rules()).withColumn("outcome", outcome)
 
 
 def compare_unit_twins(weather: DataFrame) -> DataFrame:
@@ -96,11 +94,13 @@ def compare_local_times(weather: DataFrame) -> DataFrame:
 
 @job
 def validate_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Split the table into a clean table and a quarantine, and list the quarantined rows with their faults."""
-    folder = output_folder(spark, output_dir)
-    plausible, implausible = split_by_plausibility(read_weather(spark, data_dir))
-    store(plausible, f"{folder}/clean")
-    return store(implausible, f"{folder}/quarantine").select(*PLACE, EPOCH, STAMP, "broken_rules")
+    """Split the table into a clean table and a quarantine, and list the quarantined rows with their faults.
+
+    The two are the ``outcome`` partitions of one load, so they come from one scan and appear together.
+    """
+    judged = judge_plausibility(read_weather(spark, data_dir))
+    stored = store(judged, f"{output_folder(spark, output_dir)}/table", "outcome")
+    return stored.where(F.col("outcome") == "quarantine").select(*PLACE, EPOCH, STAMP, "broken_rules")
 
 
 @job

@@ -60,8 +60,10 @@ def test_a_compaction_that_loses_rows_is_not_published(spark, awkward_dir, tmp_p
 
 def test_clean_table_and_quarantine_hold_every_row_once(spark, awkward_dir, tmp_path):
     validate_readings(spark, awkward_dir, tmp_path)
-    clean, quarantine = (VersionedTable(spark, tmp_path / name).read() for name in ("clean", "quarantine"))
-    assert_same_rows(clean.union(quarantine.drop("broken_rules")), read_weather(spark, awkward_dir))
+    stored = VersionedTable(spark, tmp_path / "table").read()
+    clean, quarantine = (stored.where(stored["outcome"] == name) for name in ("clean", "quarantine"))
+    assert_same_rows(clean.union(quarantine).drop("broken_rules", "outcome"), read_weather(spark, awkward_dir))
+    assert clean.where("broken_rules != ''").isEmpty() and quarantine.where("broken_rules = ''").isEmpty()
 
 
 def test_a_failed_hour_is_held_back_until_it_passes(spark, tmp_path):
