@@ -41,13 +41,16 @@ def remove_frequent_lines(docs: DataFrame, limits: LineLimits = LineLimits(), ho
     rows, restore = set_aside(docs, "doc_id", "text", host.lower())
     keyed = with_document_key(rows, host)
     lines = F.split("text", "\n")
-    described = F.filter(F.transform(lines, _describe), lambda line: line["words"] > 0)
+    described = F.transform(lines, _describe)
     outlines = keyed.select(*DOCUMENT_KEY, F.xxhash64(host).alias("host_hash"), described.alias("lines"))
     outlines = materialize_compactly(outlines.distinct().withColumn("all_words", total(F.col("lines.words"))))
     judged = keyed.join(_losses(outlines, limits), DOCUMENT_KEY, "left")
 
-    remaining = F.filter(lines, lambda line: ~F.array_contains("removed", _describe(line)["line_hash"]))
-    cleaned = judged.withColumn("text", F.nvl2("removed", F.concat_ws("\n", remaining), "text"))
+    def remaining(all_lines: Column) -> Column:
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), "removed")
+        return F.concat_ws("\n", F.transform(numbers, lambda number: all_lines[number]))
+
+    cleaned = judged.withColumn("text", F.nvl2("removed", let(lines, remaining), "text"))
     untouched = {"n_lines_removed": 0, "n_words_removed": 0, "depleted": False}
     return restore(cleaned.fillna(untouched), *untouched)
 
@@ -59,7 +62,8 @@ def _describe(line: Column) -> Column:
 
 def _frequent_lines(outlines: DataFrame, limits: LineLimits) -> DataFrame:
     """The lines above the limits, with their number of ``documents``."""
-    distinct = outlines.select("host_hash", F.explode(F.array_distinct("lines.line_hash")).alias("line_hash"))
+    worded = F.filter("lines", lambda line: line["words"] > 0)
+    distinct = outlines.select("host_hash", F.explode(F.array_distinct(worded["line_hash"])).alias("line_hash"))
     counted = distinct.groupBy(*_LINE_KEY).agg(F.count("*").alias("documents"))
     common = materialize_compactly(counted.where(F.col("documents") > limits.max_documents))
     hosts = materialize(outlines.groupBy("host_hash").agg(F.count("*").alias("host_documents")))
@@ -70,11 +74,12 @@ def _frequent_lines(outlines: DataFrame, limits: LineLimits) -> DataFrame:
 
 def _losses(outlines: DataFrame, limits: LineLimits) -> DataFrame:
     """What each document loses that loses anything. The verdict needs no second look at the text."""
-    lines = outlines.select(*DOCUMENT_KEY, "host_hash", "all_words", F.inline("lines"))
+    numbered = outlines.select(*DOCUMENT_KEY, "host_hash", "all_words", F.posexplode("lines").alias("number", "line"))
+    lines = numbered.select("*", "line.*").drop("line").where("words > 0")
     lost = lookup_join(lines, _frequent_lines(outlines, limits), _LINE_KEY, DOCUMENT_KEY, counted_in="documents")
     left = F.max("all_words") - F.sum("words")
     return lost.groupBy(*DOCUMENT_KEY).agg(
-        F.collect_set("line_hash").alias("removed"),
+        F.collect_list("number").alias("removed"),
         F.count("*").alias("n_lines_removed"),
         F.sum("words").alias("n_words_removed"),
         ((left < limits.min_words_left) | (left < limits.min_share_left * F.max("all_words"))).alias("depleted"),

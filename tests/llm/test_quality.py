@@ -1,5 +1,7 @@
 import re
 from collections import Counter
+from itertools import product
+from string import ascii_lowercase
 
 import pytest
 
@@ -59,3 +61,11 @@ def test_a_line_must_also_be_in_a_share_of_the_host_s_documents(spark):
     docs = documents(spark, [(n, "rare" if n < 4 else "usual") for n in range(10)])
     cleaned = remove_frequent_lines(docs, LineLimits(max_documents=2, max_share=0.4))
     assert_same_rows(cleaned.select("text"), [("rare",)] * 4 + [("",)] * 6)
+
+
+def test_a_long_copied_list_is_cut_and_all_other_lines_keep_their_order(spark):
+    entries = "\n".join(map("".join, product(ascii_lowercase, repeat=3)))
+    docs = documents(spark, [(n, f"{own} opens\n\n{entries}\n{own} closes\n") for n, own in enumerate("xyz")])
+    cleaned = remove_frequent_lines(docs, LineLimits(max_documents=2))
+    expected = [(f"{own} opens\n\n{own} closes\n", 26**3) for own in "xyz"]
+    assert_same_rows(cleaned.select("text", "n_lines_removed"), expected)
