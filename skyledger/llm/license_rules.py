@@ -17,7 +17,7 @@ CATEGORIES = ("reserved", "noncommercial", "no_derivatives", "copyleft", "unknow
 # Every sentence below has one of these in its lower-case text, so a text without any is not looked at further.
 CUES = (
     "licen", "right", "permission", "distribut", "warrant", "endorse", "acknowledg", "released", "published",
-    "available", "provided", "modify", "governed", "covered", "terms",
+    "available", "provided", "modify", "governed", "covered", "terms", "misrepresent",
 )
 
 _UNDER = (
@@ -41,9 +41,14 @@ SENTENCES = {
     "bsd_binary": r"redistributions in binary form must reproduce",
     "bsd_advertising": r"all advertising materials mentioning features .{0,80}acknowledge?ment",
     "bsd_endorsement": r"be used to endorse or promote products derived from this software",
+    "zlib_grant": r"permission is granted to anyone to use this software for any purpose including commercial",
+    "zlib_origin": r"the origin of this software must not be misrepresented",
+    "zlib_marking": r"altered source versions must be plainly marked as such and must not be misrepresented",
+    "boost_grant": r"permission is hereby granted free of charge to any person or organi[sz]ation obtaining a copy",
     "as_is": r"is provided .{0,60}as is .{0,60}warrant(?:y|ies)",
     "unlicense_grant": r"free and unencumbered software released into the public domain",
     "mpl_2_notice": rf"(?:{_NAMED}|subject to the terms of the )(?:mozilla public license|mpl){_VERSION}2",
+    "apache_2_header": rf"{_UNDER}apache license version 2 .{{0,40}}you may not use this file except in compliance",
     "apache_2_notice": rf"{_NAMED}apache(?: software)?(?: license)?{_VERSION}2",
     "agpl_3_notice": rf"{_NAMED}(?:gnu affero general public license|(?:gnu )?agpl){_VERSION}3",
     "lgpl_3_notice": rf"{_NAMED}{_LGPL}{_VERSION}3",
@@ -52,10 +57,20 @@ SENTENCES = {
     "gpl_3_notice": rf"{_NAMED}{_GPL}{_VERSION}3",
     "gpl_2_notice": rf"{_NAMED}{_GPL}{_VERSION}2",
     "gpl_notice": rf"{_NAMED}{_GPL}",
+    "gfdl_notice": rf"(?:{_NAMED}|this document under the terms of the )(?:gnu free documentation license|gfdl)",
+    "epl_notice": rf"{_NAMED}(?:eclipse public license|epl)",
+    "eupl_notice": rf"{_NAMED}(?:european union public license|eupl)",
+    "cddl_notice": rf"(?:{_NAMED}|subject to the terms of the )(?:common development and distribution license|cddl)",
+    "odbl_notice": rf"{_NAMED}(?:open database license|odbl)",
+    "boost_notice": rf"{_NAMED}(?:boost software license|bsl 1 0)",
+    "zlib_notice": rf"{_UNDER}zlib license|spdx license identifier zlib",
+    "unlicense_notice": rf"{_NAMED}unlicense",
+    "mit_0_notice": r"spdx license identifier mit 0",
     "mit_notice": rf"{_UNDER}mit(?: style)? license|(?:licensed under|released under|license identifier) mit",
     "isc_notice": rf"{_NAMED}isc",
     "bsd_3_notice": rf"{_NAMED}(?:bsd 3 clause|3 clause bsd|new bsd)",
     "bsd_2_notice": rf"{_NAMED}(?:bsd 2 clause|2 clause bsd|simplified bsd)",
+    "bsd_style_header": r"use of this source code is governed by a bsd style license",
     "cc_by_nc_nd_notice": rf"{_NAMED}{_CC_BY} {_NC} {_ND}",
     "cc_by_nc_sa_notice": rf"{_NAMED}{_CC_BY} {_NC} {_SA}",
     "cc_by_nc_notice": rf"{_NAMED}{_CC_BY} {_NC}",
@@ -80,6 +95,10 @@ RULES = (
     Rule("MIT", "permissive", "rights_reserved? mit_grant mit_condition as_is?"),
     Rule("MIT-0", "permissive", "rights_reserved? mit_grant as_is"),
     Rule("ISC", "permissive", "rights_reserved? isc_grant as_is?"),
+    Rule("Zlib", "permissive", "rights_reserved? as_is? zlib_grant zlib_origin zlib_marking"),
+    Rule("BSL-1.0", "permissive", "rights_reserved? boost_grant as_is?"),
+    Rule("Apache-2.0", "permissive", "rights_reserved? apache_2_header"),
+    Rule("BSD", "permissive", "rights_reserved? bsd_style_header"),
     Rule("Unlicense", "public_domain", "unlicense_grant as_is?"),
     Rule("MPL-2.0", "copyleft", "mpl_2_notice"),
     Rule("Apache-2.0", "permissive", "apache_2_notice"),
@@ -90,6 +109,15 @@ RULES = (
     Rule("GPL-3.0", "copyleft", "gpl_3_notice"),
     Rule("GPL-2.0", "copyleft", "gpl_2_notice"),
     Rule("GPL", "copyleft", "gpl_notice"),
+    Rule("GFDL", "copyleft", "gfdl_notice"),
+    Rule("EPL", "copyleft", "epl_notice"),
+    Rule("EUPL", "copyleft", "eupl_notice"),
+    Rule("CDDL", "copyleft", "cddl_notice"),
+    Rule("ODbL", "copyleft", "odbl_notice"),
+    Rule("BSL-1.0", "permissive", "boost_notice"),
+    Rule("Zlib", "permissive", "zlib_notice"),
+    Rule("Unlicense", "public_domain", "unlicense_notice"),
+    Rule("MIT-0", "permissive", "mit_0_notice"),
     Rule("MIT", "permissive", "mit_notice"),
     Rule("ISC", "permissive", "isc_notice"),
     Rule("BSD-3-Clause", "permissive", "bsd_3_notice"),

@@ -21,6 +21,10 @@ UNKNOWN = "Unknown"
 # break, as in a comment, but not over a line without letters or digits.
 _SENTENCE_END = r"[.!?:](?<!\bv\.|identifier:)\s|\n[^\p{L}\p{N}\n]*\n"
 
+# A tag may join several licences by AND and OR. Each is matched where the one before it ended, exception included.
+_TAG = "spdx-license-identifier:"
+_TAGGED_LICENSE = rf"(?:{_TAG}|\G(?!\A)[\h)]+(?:and|or)\b)[\h(]*([\w.+-]+)(?:\h+with\h+[\w.+-]+)?"
+
 
 def scan_licenses(
     docs: DataFrame,
@@ -32,7 +36,7 @@ def scan_licenses(
 
     Case, punctuation, line breaks and comment marks do not matter, nor does other text between the sentences. Licence
     sentences that complete no rule give the licence ``Unknown``. Of several licences the most restrictive sets the
-    category, and a licence that is stated twice is listed once.
+    category, even where an SPDX tag offers a choice, and a licence that is stated twice is listed once.
 
     Null and empty texts have no licences and the category ``none``. Every row stays, repeated ones too, and so do its
     columns unless named like a result.
@@ -63,13 +67,19 @@ def _sentence_identifiers(text: Column, sentences: Mapping[str, str], cues: Sequ
         return F.replace(F.regexp_replace(sentence, r"[^\p{L}\p{N}]+", " "), F.lit("licence"), F.lit("license"))
 
     def identifiers(lowered: Column) -> Column:
-        legal = F.filter(F.split(lowered, _SENTENCE_END), has_cue)
+        legal = F.filter(F.split(_tags_as_sentences(lowered), _SENTENCE_END), has_cue)
         found = F.array_compact(F.transform(legal, lambda sentence: let(normalise(sentence), identify)))
         return F.when(has_cue(lowered), found).otherwise(F.array())
 
     return let(F.lower(text), identifiers)
 
 
+def _tags_as_sentences(lowered: Column) -> Column:
+    """The text with a sentence of its own for each licence that an SPDX tag names."""
+    separated = F.regexp_replace(lowered, _TAGGED_LICENSE, f". {_TAG} $1. ")
+    return F.when(lowered.contains(_TAG), separated).otherwise(lowered)
+
+
 def _apply(rules: Sequence[Rule], identifiers: Column) -> Column:
     """Each rule in turn replaces the runs of ``<identifier>`` that it matches by its ``[licence]``."""
     run = F.concat(F.lit("<"), F.array_join(identifiers, "><"), F.lit(">"))

@@ -16,6 +16,13 @@ BSD_NAME = " * 3. The name Nobody may not be used to endorse or promote products
 MIT_GRANT = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software:\n\n"
 MIT_CONDITION = "The above copyright notice and this permission notice shall be included in all\ncopies of it. "
 AS_IS = 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.'
+RESERVED = "// Copyright 2020 Nobody. All rights reserved.\n// "
+APACHE = 'Licensed under the Apache License, Version 2.0 (the "License");\n// '
+ZLIB = """This software is provided 'as-is', without any express or implied warranty.
+Permission is granted to anyone to use this software for any purpose, including commercial applications:
+1. The origin of this software must not be misrepresented.
+2. Altered source versions must be plainly marked as such, and must not be misrepresented as being the original.
+"""
 
 CASES = {
     BSD_GRANT + BSD_SOURCE + BSD_BINARY + BSD_NAME + AS_IS: (["BSD-3-Clause"], "permissive"),
@@ -25,6 +32,19 @@ CASES = {
     MIT_GRANT + AS_IS: (["MIT-0"], "permissive"),
     MIT_CONDITION + MIT_GRANT: (["Unknown"], "unknown"),
     "// SPDX-License-Identifier: LGPL-2.1-or-later": (["LGPL-2.1"], "copyleft"),
+    "// SPDX-License-Identifier: MIT AND GPL-3.0-only": (["MIT", "GPL-3.0"], "copyleft"),
+    "/* SPDX-License-Identifier: (GPL-2.0+ WITH Made-Up-1.0 OR MIT-0) AND Zlib */": (
+        ["GPL-2.0", "MIT-0", "Zlib"],
+        "copyleft",
+    ),
+    " or isc\n# SPDX-License-Identifier: Unlicense\nif ready and gpl: pass": (["Unlicense"], "public_domain"),
+    "SPDX-License-Identifier: MIT OR LicenseRef-Made-Up": (["MIT", "Unknown"], "unknown"),
+    f"{RESERVED}{APACHE}you may not use this file except in compliance with it.": (["Apache-2.0"], "permissive"),
+    f"{RESERVED}Use of this source code is governed by a BSD-style\n// license.": (["BSD"], "permissive"),
+    ZLIB: (["Zlib"], "permissive"),
+    "Distributed under the Boost Software License, Version 1.0.": (["BSL-1.0"], "permissive"),
+    "It is made available under the terms of the Eclipse Public License 2.0.": (["EPL"], "copyleft"),
+    "Licensed under the EUPL. Its maps are available under the Open Database License.": (["EUPL", "ODbL"], "copyleft"),
     "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.": (["MPL-2.0"], "copyleft"),
     "You can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n"
     "# the Free Software Foundation; either version 2 of the License.": (["GPL-2.0"], "copyleft"),
