@@ -33,10 +33,12 @@ _TABLES_PER_PASS = 4
 _TILES_PER_TASK = 40
 
 _CELL_RADII = 4
-_UNRELATED_DISTANCE = math.sqrt(2)
 _VECTOR_GRID = 2.0**22
 _PROJECTION_GRID = 2.0**12
 
+# Telling apart vectors that are closer than so many radii takes more tables than comparing them costs.
+_CLOSEST_UNRELATED_RADII = 2
+
 
 @dataclass(frozen=True)
 class HashTables:
@@ -49,10 +51,16 @@ class HashTables:
     _drawn: dict = field(default_factory=dict, compare=False, repr=False)
 
     @classmethod
-    def sized_for(cls, count: int, min_cosine: float, recall: float, bucket_size: int, seed: int = 0) -> "HashTables":
-        """Enough projections for a vector to meet ``bucket_size`` unrelated ones, and enough tables for ``recall``."""
+    def sized_for(
+        cls, count: int, min_cosine: float, recall: float, bucket_size: int, seed: int = 0, usual_cosine: float = 0.0
+    ) -> "HashTables":
+        """Enough projections for a vector to meet ``bucket_size`` unrelated ones, and enough tables for ``recall``.
+
+        Unrelated vectors are taken to lie at ``usual_cosine`` to each other. That affects only the cost.
+        """
         radius = math.sqrt(2 - 2 * min_cosine)
-        unrelated = _collision_chance(_CELL_RADII * radius / _UNRELATED_DISTANCE)
+        distance = max(math.sqrt(2 - 2 * usual_cosine), _CLOSEST_UNRELATED_RADII * radius)
+        unrelated = _collision_chance(_CELL_RADII * radius / distance)
         projections = max(1, math.ceil(math.log(bucket_size / count, unrelated)))
         tables = math.ceil(math.log1p(-recall) / math.log1p(-(_collision_chance(_CELL_RADII) ** projections)))
         return cls(tables, projections, _CELL_RADII * radius, seed)
@@ -101,7 +109,7 @@ def near_duplicate_vectors(
     counted = rows.where(has_direction).groupBy("embedding").agg(F.count("*").alias("copies"))
     distinct = materialize(counted.withColumn("node", F.monotonically_increasing_id()))
     count = max(distinct.count(), 1)
-    hashing = HashTables.sized_for(count, min_cosine, recall, bucket_size, seed)
+    hashing = HashTables.sized_for(count, min_cosine, recall, bucket_size, seed, mean_cosine(distinct))
     hashed = materialize(spread_for_growth(distinct, "node").withColumn("buckets", _buckets(hashing)))
     per_pass = max(_TABLES_PER_PASS, shuffle_partitions(rows.sparkSession) * _TILES_PER_TASK * tile_size // count)
     passes = (_tile_pairs(hashed, tables, tile_size) for tables in batched(range(hashing.tables), per_pass))
@@ -117,6 +125,27 @@ def near_duplicate_vectors(
     return linkable.union(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
+def mean_cosine(vectors: DataFrame) -> float:
+    """The mean cosine, to two decimals, over all pairs of finite, non-zero ``embedding`` vectors.
+
+    Models often put all their vectors into a narrow cone, where buckets must be finer. No pair is formed: the
+    squared length of the sum of the unit vectors is the sum of all their cosines. Vectors of different lengths count
+    as at right angles, and fewer than two vectors give 0.
+    """
+
+    def sum_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums = [units.sum(axis=0) for _, units in _units_by_length(batch["embedding"])]
+            yield pa.record_batch({"parts": sums})
+
+    sums = vectors.select("embedding").mapInArrow(sum_units, "parts array<double>")
+    parts = sums.select(F.size("parts").alias("length"), F.posexplode("parts").alias("dimension", "part"))
+    squares = parts.groupBy("length", "dimension").agg((F.sum("part") ** 2).alias("square"))
+    if (count := vectors.count()) < 2:
+        return 0.0
+    return round((squares.agg(F.sum("square")).first()[0] - count) / (count * (count - 1)), 2)
+
+
 def _collision_chance(width: float) -> float:
     """The chance that one projection puts two points into the same cell, ``width`` times their distance wide."""
     return math.erf(width / math.sqrt(2)) + math.sqrt(2 / math.pi) * math.expm1(-(width**2) / 2) / width
@@ -134,13 +163,19 @@ def _units(vectors: pa.ListArray) -> np.ndarray:
     return parts / np.sqrt((parts * parts).sum(axis=1, keepdims=True))
 
 
+def _units_by_length(vectors: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length that occurs, a mask of the vectors that have it, and those vectors normalised."""
+    lengths = vectors.value_lengths().to_numpy()
+    for length in np.unique(lengths):
+        yield lengths == length, _units(vectors.filter(lengths == length))
+
+
 def _buckets(hashing: HashTables) -> Column:
     @F.arrow_udf("array<bigint>")
     def buckets(vectors: pa.Array) -> pa.Array:
-        lengths = vectors.value_lengths().to_numpy()
         keys = np.empty((len(vectors), hashing.tables), np.int64)
-        for length in np.unique(lengths):
-            keys[lengths == length] = hashing.buckets(_units(vectors.filter(lengths == length)), hashing.tables)
+        for chosen, units in _units_by_length(vectors):
+            keys[chosen] = hashing.buckets(units, hashing.tables)
         return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * hashing.tables, keys.ravel())
 
     return buckets("embedding")

@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from skyledger.llm.embedding_dedup import HashTables, near_duplicate_vectors
+from skyledger.llm.embedding_dedup import HashTables, mean_cosine, near_duplicate_vectors
 from tests.comparison import assert_same_rows
 from tests.llm.test_simhash import groups_of
 from tests.llm.texts import with_clashing_columns
@@ -45,6 +45,23 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     assert sum(links[n] for n in range(1000, 2000)) == 0
 
 
+def test_the_mean_cosine_is_that_of_all_pairs(spark):
+    rows = [[1.0, 0.0], [5.0, 0.0], [3.0, 4.0], [1.0, 0.0, 0.0]]
+    assert mean_cosine(vectors(spark, enumerate(rows))) == round((1 + 0.6 + 0.6) / 6, 2)
+    assert mean_cosine(vectors(spark, enumerate(rows[:1]))) == 0
+
+
+def test_vectors_in_a_narrow_cone_get_small_buckets_and_keep_their_recall(spark):
+    random = np.random.default_rng(3)
+    cone = at_cosine(random, np.ones((2000, 128)), math.sqrt(0.5))
+    points = np.vstack([cone, at_cosine(random, cone[:1000], 0.9001)])
+    rows = vectors(spark, enumerate(points.tolist()))
+    hashing = HashTables.sized_for(len(points), 0.9, 0.99, 100, usual_cosine=mean_cosine(rows))
+    sizes = [np.unique_counts(table).counts for table in hashing.buckets(points, hashing.tables).T]
+    assert np.mean([np.average(size, weights=size) for size in sizes]) < 150
+    assert near_duplicate_vectors(rows, bucket_size=100).where("vec_id < 1000 AND n_links = 1").count() >= 970
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [1.0, math.inf]]
     usable = [(20, [1e300, 0.0]), (21, [1e-320, -0.0]), (None, [1.0, 0.0]), (22, [1.0, 0.0, 0.0])]
