@@ -36,7 +36,8 @@ def parse_json(
     """Add one column per field of ``schema``, read from the JSON object in ``text``.
 
     Keys match exactly and other keys are ignored. A value that its field cannot take nulls that field
-    alone. Text that is not one JSON object gives nulls throughout.
+    alone. Text that is not one JSON object gives nulls throughout. Two limits of Spark's parser show in the
+    status: a key of over 50,000 characters is ``malformed``, and a string field refuses a value nested over 1,000 deep.
 
     ``status`` names an extra column that gets the first of these that applies:
 

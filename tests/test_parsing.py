@@ -38,6 +38,8 @@ CASES = {
     '{"a": 1, "d": ' + "7" * 1200 + "}": ("partial", 1, None, None),
     '{"a": 1, "other": ' + "[" * 1100 + "]" * 1100 + "}": ("ok", 1, None, None),
     '{"a": 1, "d": "2", "other": ' + "[" * 30_000 + "]" * 30_000 + "}": ("partial", 1, None, None),
+    '{"a": 1, "s": ' + "[" * 1100 + "]" * 1100 + ', "d": 2}': ("partial", 1, 2.0, None),
+    '{"a": 1, "' + "k" * 60_000 + '": 2}': ("malformed", *NOTHING),
     '{"s": "d"},{"_end_of_json_text": 1}]} junk': ("malformed", *NOTHING),
     '{"a": 1, "d": NaN.5}': ("malformed", *NOTHING),
     '{"error_code": 1006}': ("unmatched", *NOTHING),

@@ -119,6 +119,12 @@ def test_a_catalog_table_is_created_once_and_filled_by_name(spark, tmp_path, row
     assert table.create_if_absent(struct_of(other=DOUBLE, day=STRING)).read().collect() == [(1, None, "a")]
 
 
+def test_a_format_without_versions_refuses_to_read_an_earlier_one(spark, tmp_path):
+    table = CatalogTable(spark, "without_versions", "parquet", str(tmp_path)).create_if_absent(SCHEMA)
+    with pytest.raises(SPARK_ERRORS, match="TIME_TRAVEL"):
+        table.read(1).collect()
+
+
 def test_catalog_settings_name_the_branch_and_keep_secrets_out_of_logs():
     # These keys are made up for the test.
     storage = ObjectStore("http://store.invalid", access_key="made-up-id", secret_key="made-up-secret")
