@@ -63,9 +63,11 @@ def remove_repeated_passages(
     keyed = with_document_key(rows)
     texts = keyed.select(*DOCUMENT_KEY, "text")
     shared = _shared_ranges(_anchors(texts, window_words))
-    ranges = _assign_blocks(shared.where("NOT repeated_row"), window_words, block_words)
-    found = materialize_compactly(_parse_blocks(_passages(texts, ranges, window_words), window_words))
-    # Rows with the same id and text could not be dealt out over blocks, and need no parsing to be known as copies.
+    ranges = _assign_blocks(shared, window_words, block_words)
+    # Rows with the same id and text could not be dealt out over blocks, so one of them is there for others to match.
+    passages = _passages(texts.dropDuplicates(DOCUMENT_KEY), ranges, window_words)
+    found = materialize_compactly(_parse_blocks(passages, window_words))
+    # That one does not meet its own copies, which need no parsing to be known as such.
     repeated_rows = shared.where("repeated_row").withColumn("stop", F.col("stop") + window_words - 1)
     spanned = keyed.join(_merge(union_all([_spans(found), repeated_rows])), DOCUMENT_KEY, "left")
     spanned = spanned.withColumn("spans", F.coalesce("spans", F.array()))

@@ -63,6 +63,14 @@ def test_a_hot_passage_split_over_blocks_loses_nothing(spark, no_broadcasts, wid
     assert_agrees_with_brute_force(documents(spark, rows), rows, width, block_words=150)
 
 
+@pytest.mark.parametrize("block_words", [65_536, 40])
+def test_a_passage_shared_only_with_a_repeated_row_is_cut(spark, no_broadcasts, block_words):
+    copied, quoted = (" ".join(f"{letter}{n}" for n in range(70)) for letter in "cq")
+    quotes = [(3, f"a {' '.join(words(quoted)[:35])} b"), (4, f"c {' '.join(words(quoted)[36:])} d")]
+    rows = [(1, copied), (1, copied), (2, copied), *[(None, quoted)] * 50, *quotes]
+    assert_agrees_with_brute_force(documents(spark, rows), rows, 35, block_words=block_words)
+
+
 def test_what_stays_keeps_its_white_space(spark):
     rows = [(1, "  keep\n\nthis a b\tc\nand  this\n"), (2, "a  b c"), (3, " clean\r\n"), (4, None)]
     found = remove_repeated_passages(documents(spark, rows), 3).sort("doc_id").select("text", "spans").collect()
