@@ -20,12 +20,13 @@ _LINE_KEY = ["host_hash", "line_hash"]
 class LineLimits:
     """When a line is boilerplate, and when too little of a document is left without such lines.
 
-    A line goes if it is in more than ``max_documents`` documents of a host and in more than ``max_share`` of them.
+    A line goes if it is in more than ``max_documents`` documents of a host, however large the host is. Setting
+    ``max_share`` spares the lines that are in no more than that share of the host's documents.
     A document that loses lines is depleted below ``min_words_left`` words or ``min_share_left`` of its words.
     """
 
     max_documents: int = 10
-    max_share: float = 0.001
+    max_share: float = 0.0
     min_words_left: int = 20
     min_share_left: float = 0.3
 
@@ -66,6 +67,8 @@ def _frequent_lines(outlines: DataFrame, limits: LineLimits) -> DataFrame:
     distinct = outlines.select("host_hash", F.explode(F.array_distinct(worded["line_hash"])).alias("line_hash"))
     counted = distinct.groupBy(*_LINE_KEY).agg(F.count("*").alias("documents"))
     common = materialize_compactly(counted.where(F.col("documents") > limits.max_documents))
+    if not limits.max_share:
+        return common
     hosts = materialize(outlines.groupBy("host_hash").agg(F.count("*").alias("host_documents")))
     shared = lookup_join(common, hosts, ["host_hash"], ["line_hash"])
     frequent = shared.where(F.col("documents") > limits.max_share * F.col("host_documents"))

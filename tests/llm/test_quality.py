@@ -57,6 +57,16 @@ def test_lines_are_counted_per_host_and_by_distinct_documents(spark):
     assert_same_rows(cleaned.select("doc_id", "text", "n_lines_removed", "depleted"), [*expected, *untouched])
 
 
+def test_a_line_in_eleven_documents_goes_however_large_the_host(spark, tmp_path):
+    texts = [prose("template", 30)] * 11 + [prose("rarer", 30)] * 10
+    shared = [(n, text, "aa", host) for host in ("small", "large") for n, text in enumerate(texts)]
+    unrelated = [(n, prose(n, 6), "aa", "large") for n in range(100, 12_100)]
+    documents(spark, [*shared, *unrelated]).write.parquet(f"{tmp_path}/documents.parquet")
+    found = document_quality(spark, tmp_path).collect()
+    assert sorted(row.doc_id for row in found if row.depleted) == sorted([*range(11)] * 2)
+    assert_same_rows(found, plain_quality([*shared, *unrelated]))
+
+
 def test_a_line_must_also_be_in_a_share_of_the_host_s_documents(spark):
     docs = documents(spark, [(n, "rare" if n < 4 else "usual") for n in range(10)])
     cleaned = remove_frequent_lines(docs, LineLimits(max_documents=2, max_share=0.4))
