@@ -17,7 +17,9 @@ from skyledger.llm.substring_dedup import remove_repeated_passages
 from skyledger.workspace import materialize_compactly
 
 # Reading a source twice would bring back duplicates, so the mix is evened out by taking less of the large sources.
-MIX = MixTarget(max_epochs=1.0, budget=0.8)
+# No more is left out than that takes, so an even corpus passes whole. At least the budget stays, or one tiny source
+# would shrink all others to about its size.
+MIX = MixTarget(max_epochs=1.0, budget=0.8, grow_budget=True)
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

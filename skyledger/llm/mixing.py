@@ -32,12 +32,14 @@ class MixTarget:
 
     ``entropy`` is that of the weights, as a share of the most that so many sources can have. The mix is flattened
     no more than it takes to get there, and never so far that a source would be read over ``max_epochs`` times.
-    ``budget`` is the size of the mixture, as a multiple of the corpus's tokens.
+    ``budget`` is the size of the mixture, as a multiple of the corpus's tokens. With ``grow_budget`` it is only the
+    least size, and the mixture is the largest that has its weights within ``max_epochs``.
     """
 
     entropy: float = 0.98
     max_epochs: float = 4.0
     budget: float = 1.0
+    grow_budget: bool = False
 
     def __post_init__(self) -> None:
         if not (0 <= self.entropy <= 1 and 0 < self.budget <= self.max_epochs):
@@ -58,7 +60,8 @@ def source_weights(sources: DataFrame, target: MixTarget = MixTarget()) -> DataF
         low, high = trials[below].exponent, trials[above].exponent
     chosen = trials[above if trials[above].may_rise or trials[below].too_repetitive else below]
     weight = F.pow("tokens", chosen.exponent) / chosen.mass
-    quota = F.least(F.round(weight * chosen.tokens * target.budget), F.floor(F.col("tokens") * target.max_epochs))
+    budget = target.budget / chosen.epochs * target.max_epochs if target.grow_budget else target.budget
+    quota = F.least(F.round(weight * chosen.tokens * budget), F.floor(F.col("tokens") * target.max_epochs))
     return sources.withColumns({"exponent": F.lit(chosen.exponent), "weight": weight, "quota": quota.cast("bigint")})
 
 
@@ -107,6 +110,7 @@ def _try_exponents(sources: DataFrame, exponents: list[float], target: MixTarget
     outcomes = trials.agg(
         F.sum(power).alias("mass"),
         F.sum("tokens").alias("tokens"),
+        epochs.alias("epochs"),
         too_repetitive.alias("too_repetitive"),
         (flat_enough | too_repetitive).alias("may_rise"),
     )

@@ -1,4 +1,5 @@
 import zlib
+from collections import Counter
 
 import pytest
 
@@ -44,6 +45,12 @@ def ids(rows):
     return {row[0] for row in rows}
 
 
+def sources_of(spark, sizes):
+    """For each size, a source with so many documents of ten words."""
+    sources = [f"source {index}" for index, size in enumerate(sizes) for _ in range(size)]
+    return documents(spark, [(n, prose(n, 10), "aa", source) for n, source in enumerate(sources)])
+
+
 def test_each_filter_drops_what_it_should_and_leaves_clean_documents_alone(after):
     assert ids(after["language_id"]).isdisjoint({900, 901, 902, 904})
     assert ids(after["language_id"]) - ids(after["simhash_dedup"]) == {2, 3}
@@ -62,6 +69,23 @@ def test_the_mix_meets_its_budget_without_repeats(after):
     assert abs(sum(drawn_words) - 0.8 * sum(offered_words)) <= sum(sorted(offered_words)[-4:]) / 2
 
 
+@pytest.mark.parametrize("sizes", [[100], [100, 90, 80]])
+def test_sources_that_are_even_enough_pass_whole(spark, sizes):
+    docs = sources_of(spark, sizes)
+    assert_same_rows(corpus_pipeline.balance_sources(spark, docs, ""), docs)
+
+
+def test_a_large_source_loses_only_what_evens_out_the_mix(spark):
+    # 84 to 60 has an entropy of 0.98 bits.
+    drawn = corpus_pipeline.balance_sources(spark, sources_of(spark, [100, 60]), "").collect()
+    assert Counter(row.source for row in drawn) == {"source 0": 84, "source 1": 60}
+
+
+def test_a_tiny_source_does_not_shrink_the_mix_to_its_size(spark):
+    drawn = corpus_pipeline.balance_sources(spark, sources_of(spark, [100, 1]), "").collect()
+    assert Counter(row.source for row in drawn) == {"source 0": 80, "source 1": 1}
+
+
 def test_the_whole_mix_is_packed_and_a_run_gives_the_same(spark, folder, after):
     packed = after["best_fit_packing"]
     assert_same_rows([row[:4] for row in packed], [piece[:4] for piece in plain_pieces(after["source_mixing"], 4096)])
