@@ -8,7 +8,7 @@ from skyledger.observations import MESSAGE_ORDER, OBS_DATE, dated, identified_me
 from skyledger.operators.joins import join_on, rows_touched
 from skyledger.operators.ranking import first_rows
 from skyledger.schema import COUNTRY, EPOCH, NAME, OBSERVATION, POLL_EPOCH, REGION
-from skyledger.sources.datasets import read_messages, read_weather
+from skyledger.sources.datasets import in_small_splits, read_messages, read_weather
 from skyledger.sources.tables import LoadId, VersionedTable, seed_table, store
 from skyledger.workspace import materialize, output_folder
 
@@ -42,7 +42,8 @@ def insert_missing(table: VersionedTable, rows: DataFrame, load: LoadId | None =
 @job
 def dedupe_observations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a table with one row per place and observation time, keeping the latest revision."""
-    return store(latest_revisions(read_weather(spark, data_dir)), f"{output_folder(spark, output_dir)}/table")
+    weather = in_small_splits(read_weather, spark, data_dir)
+    return store(latest_revisions(weather), f"{output_folder(spark, output_dir)}/table")
 
 
 @job

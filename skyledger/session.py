@@ -2,9 +2,10 @@
 
 from collections.abc import Mapping
 from contextlib import suppress
+from uuid import uuid4
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Applied only where neither the caller nor spark-submit has chosen a value.
 _SQL_DEFAULTS = {
@@ -44,3 +45,17 @@ def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
             with suppress(AnalysisException):
                 session.conf.set(name, value)
     return session
+
+
+def moved_to(session: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same rows in another session on the cluster. Nothing is computed.
+
+    Its settings apply from here on, except that files are still split as the session that opened them says.
+    """
+    view = f"rows_{uuid4().hex}"
+    # Without the filter, dropping the view would also drop the rows from the cache.
+    rows.where("true").createGlobalTempView(view)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        session.catalog.dropGlobalTempView(view)

@@ -1,15 +1,20 @@
 """The archive of a feed: a folder that holds each table as ``NAME.parquet`` or as the versioned table ``NAME``."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, StructType, TimestampType
 
 from skyledger.files import Folder
 from skyledger.operators.records import conform
+from skyledger.operators.sizing import split_bytes
 from skyledger.schema import BIGINT, DOUBLE, ENVELOPE_SCHEMA, INT, STRING, WEATHER_SCHEMA, struct_of
+from skyledger.session import moved_to, side_session
 from skyledger.sources.tables import VersionedTable
 
 _INSTANT = TimestampType()
 _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
+_SMALL_SPLIT_BYTES = 16 * 1024 * 1024
 
 # Declared schemas spare Spark a job per read, and a stream needs one in any case.
 SCHEMAS = {
@@ -88,6 +93,16 @@ def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "api_responses")
 
 
+def in_small_splits(read: Callable[[SparkSession, str], DataFrame], spark: SparkSession, data_dir: str) -> DataFrame:
+    """All that ``read`` gives, over more tasks, for a step that sorts or groups whole rows before it shuffles them.
+
+    Such a task holds its split in memory, at some 15 times the size in Parquet. Spark cannot split a row group, so
+    a larger one still goes to one task.
+    """
+    settings = {"spark.sql.files.maxPartitionBytes": str(min(split_bytes(spark), _SMALL_SPLIT_BYTES))}
+    return moved_to(spark, read(side_session(spark, settings), data_dir))
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the archive's plain Parquet tables as a stream."""
     return stream_parquet(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name], **_OPTIONS.get(name, {}))
