@@ -11,7 +11,7 @@ from skyledger.operators.joins import union_all
 from skyledger.operators.ranking import with_running_total
 from skyledger.schema import POSITION, WEATHER_COLUMNS
 from skyledger.sources.datasets import read_messages
-from skyledger.sources.tables import VersionedTable
+from skyledger.sources.tables import VersionedTable, unsorted_writer
 from skyledger.workspace import materialize, output_folder, scratch_folder
 
 
@@ -30,7 +30,7 @@ def publish_sound_hours(
     new = parse_messages(messages.join(known, list(POSITION), "anti")).select(*WEATHER_COLUMNS, *POSITION, hour)
     staging = scratch_folder(messages.sparkSession)
     waiting = new.unionByName(held.join(published, list(POSITION), "anti"))
-    waiting.write.mode("append").parquet(staging, partitionBy="hour_epoch")
+    unsorted_writer(waiting).mode("append").parquet(staging, partitionBy="hour_epoch")
     staged = messages.sparkSession.read.schema(schema).parquet(staging)
 
     sound = F.col("bad_count") * 100 <= F.col("message_count") * max_bad_percent

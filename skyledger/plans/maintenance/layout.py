@@ -13,7 +13,7 @@ from skyledger.plans.maintenance.intake import take_new_messages
 from skyledger.schema import COUNTRY, DOUBLE, EPOCH, NAME, struct_of
 from skyledger.session import side_session
 from skyledger.sources.datasets import read_messages, read_weather
-from skyledger.sources.tables import LoadId, VersionedTable, seed_table
+from skyledger.sources.tables import LoadId, VersionedTable, keeping_order, seed_table
 from skyledger.workspace import output_folder
 
 SOLAR_COLUMNS = struct_of(current_solar_watts=DOUBLE, current_solar_estimated=BooleanType())
@@ -38,7 +38,8 @@ def compact_by_day(weather: DataFrame, table: VersionedTable) -> None:
     before = table.create_if_absent(rows.schema, OBS_DATE).marker()
     if before.partition_column != OBS_DATE:
         raise ValueError(f"{table.path} is a table with another layout.")
-    staged = table.stage(rows.hint("rebalance", OBS_DATE).sortWithinPartitions(OBS_DATE, EPOCH), before.version)
+    ordered = rows.hint("rebalance", OBS_DATE).sortWithinPartitions(OBS_DATE, EPOCH)
+    staged = table.stage(keeping_order(ordered), before.version)
     written, expected = table.read_staged(staged).count(), weather.count()
     if written != expected:
         raise RowCountError(f"Rewrote {expected} rows as {written}; {table.path} is unchanged.")

@@ -11,14 +11,18 @@ from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from skyledger.files import Folder
 from skyledger.operators.records import conform
+from skyledger.session import moved_to, side_session
 
 VERSION = "_version"
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_FILES = 32
+
 
 class LoadId(NamedTuple):
     """Identifies a load so that repeating it changes nothing. A writer numbers its loads upwards."""
@@ -120,7 +124,9 @@ class VersionedTable:
         marker, kind = self.marker(), "append" if replaces is None else "replace"
         staged = Staged(_hidden_name(), (schema or marker.schema).toNullable(), replaces)
         target = f"{self.path}/{staged.folder}/_kind={kind}"
-        conform(rows, staged.schema).write.parquet(target, partitionBy=marker.partition_column)
+        rows = conform(rows, staged.schema)
+        writer = unsorted_writer(rows) if marker.partition_column else rows.write
+        writer.parquet(target, partitionBy=marker.partition_column)
         return staged
 
     def read_staged(self, staged: Staged) -> DataFrame:
@@ -160,6 +166,23 @@ def _hidden_name() -> str:
     return f"_staging/{uuid4().hex}"
 
 
+def unsorted_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer whose tasks keep a file open per partition, where Spark would first sort all their rows in memory.
+
+    A task that reaches the limit of open files, which the session may set, sorts its remaining rows after all.
+    """
+    return _with_open_files(rows, rows.sparkSession.conf.get(_OPEN_FILES_SETTING, str(_OPEN_FILES))).write
+
+
+def keeping_order(rows: DataFrame) -> DataFrame:
+    """Have rows that are sorted by the partition column first written file after file, so that their order holds."""
+    return _with_open_files(rows, "0")
+
+
+def _with_open_files(rows: DataFrame, limit: str) -> DataFrame:
+    return moved_to(side_session(rows.sparkSession, {_OPEN_FILES_SETTING: limit}), rows)
+
+
 def store(rows: DataFrame, path: str, partition_column: str | None = None) -> DataFrame:
     """Make the rows the whole content of the table at ``path``, and read them back from it."""
     table = VersionedTable(rows.sparkSession, path).create_if_absent(rows.schema, partition_column)

@@ -1,11 +1,17 @@
 """What one task holds in memory does not grow with the table."""
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from skyledger.plans.maintenance import repeats
+from skyledger.functions.clock import DAY
+from skyledger.plans.maintenance import audit, layout, repeats
+from skyledger.plans.quality import readings
+from skyledger.schema import EPOCH
 from skyledger.session import moved_to, side_session
 from skyledger.sources.datasets import in_small_splits, read_messages, read_weather
+from skyledger.sources.tables import VersionedTable, store
 from skyledger.workspace import cached
 from tests.comparison import assert_same_rows
 
@@ -46,6 +52,24 @@ def files_per_task(monkeypatch):
     return watch
 
 
+@pytest.fixture
+def write_sorts(spark, monkeypatch):
+    """For each partitioned write, whether its session sorts rows in order to write them."""
+    spark.sql("CREATE TABLE sort_probe (id BIGINT, part BIGINT) USING parquet PARTITIONED BY (part)")
+    parquet, sorts = DataFrameWriter.parquet, []
+
+    def watched(writer, path, **options):
+        if options.get("partitionBy"):
+            plan = writer._spark.sql("EXPLAIN INSERT INTO sort_probe SELECT id, id % 2 FROM range(4)").first()[0]
+            assert "WriteFiles" in plan
+            sorts.append("Sort [" in plan)
+        parquet(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    yield sorts
+    spark.sql("DROP TABLE sort_probe")
+
+
 def test_repeats_are_sorted_a_few_files_at_a_time(spark, full_splits, awkward_dir, scattered_dir, files_per_task):
     expected = repeats.latest_revisions(read_weather(spark, awkward_dir))
     shares = files_per_task(repeats, "latest_revisions")
@@ -64,3 +88,22 @@ def test_moved_rows_stay_cached_and_leave_no_view(spark):
         assert_same_rows(moved_to(spark.newSession(), rows), rows)
         assert rows.storageLevel.useMemory
     assert spark.sql("SHOW VIEWS IN global_temp LIKE 'rows_*'").isEmpty()
+
+
+@pytest.mark.parametrize("job", [readings.validate_readings, audit.audit_then_publish])
+def test_rows_reach_their_partitions_without_a_sort(spark, awkward_dir, write_sorts, job):
+    job(spark, awkward_dir)
+    assert set(write_sorts) == {False}
+
+
+def test_more_partitions_than_open_files_lose_no_row(spark, tmp_path):
+    rows = spark.range(500, numPartitions=1).selectExpr("id", "nullif(id % 50, 7) AS day")
+    assert_same_rows(store(rows, tmp_path, "day"), rows)
+
+
+def test_compaction_of_many_days_keeps_the_time_order(spark, tmp_path, write_sorts):
+    rows = spark.range(500).select((F.col("id") % 50 * DAY + F.pmod(F.hash("id"), F.lit(DAY))).alias(EPOCH))
+    layout.compact_by_day(rows, VersionedTable(spark, tmp_path))
+    days = [pq.ParquetFile(file).read()[EPOCH].to_pylist() for file in tmp_path.rglob("*.parquet")]
+    assert len(days) == 50 and all(epochs == sorted(epochs) for epochs in days)
+    assert write_sorts == [True]
