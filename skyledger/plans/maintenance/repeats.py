@@ -51,5 +51,5 @@ def backfill_missing_observations(spark: SparkSession, data_dir: str, output_dir
     """Replay the topic into a copy of the table, and return the observations that it lacked."""
     table = seed_table(dated(read_weather(spark, data_dir)), f"{output_folder(spark, output_dir)}/table", OBS_DATE)
     before = table.newest_version()
-    insert_missing(table, identified_messages(read_messages(spark, data_dir)))
+    insert_missing(table, identified_messages(in_small_splits(read_messages, spark, data_dir)))
     return table.read(after=before).drop(OBS_DATE)

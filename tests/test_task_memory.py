@@ -107,3 +107,9 @@ def test_compaction_of_many_days_keeps_the_time_order(spark, tmp_path, write_sor
     days = [pq.ParquetFile(file).read()[EPOCH].to_pylist() for file in tmp_path.rglob("*.parquet")]
     assert len(days) == 50 and all(epochs == sorted(epochs) for epochs in days)
     assert write_sorts == [True]
+
+
+def test_a_backfill_sorts_only_a_few_files_of_messages(full_splits, scattered_dir, files_per_task, write_sorts):
+    shares = files_per_task(repeats, "identified_messages")
+    repeats.backfill_missing_observations(full_splits, scattered_dir)
+    assert shares == [4] and write_sorts == [False, False]
