@@ -113,3 +113,8 @@ def test_a_backfill_sorts_only_a_few_files_of_messages(full_splits, scattered_di
     shares = files_per_task(repeats, "identified_messages")
     repeats.backfill_missing_observations(full_splits, scattered_dir)
     assert shares == [4] and write_sorts == [False, False]
+
+
+def test_a_table_is_copied_widened_and_extended_without_a_sort(spark, awkward_dir, write_sorts):
+    layout.evolve_table_schema(spark, awkward_dir)
+    assert write_sorts == [False, False, False]
