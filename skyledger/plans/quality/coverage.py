@@ -9,7 +9,7 @@ from skyledger.jobs import job
 from skyledger.observations import DEFAULT_AS_OF, is_identified, parse_messages
 from skyledger.operators.joins import lookup_join, union_all
 from skyledger.schema import EPOCH, PLACE, STAMP, TEMP, WEATHER_COLUMNS
-from skyledger.sources.datasets import read_messages, read_table, read_weather
+from skyledger.sources.datasets import in_small_splits, read_messages, read_table, read_weather
 
 
 def assess_freshness(locations: DataFrame, weather: DataFrame, as_of: int, stale_after: int = 2 * HOUR) -> DataFrame:
@@ -76,7 +76,7 @@ def location_freshness(spark: SparkSession, data_dir: str, as_of: int = DEFAULT_
 @job
 def repeat_poll_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per place how many polls only repeat an observation, and how often one is revised."""
-    return measure_repeats(read_weather(spark, data_dir))
+    return measure_repeats(in_small_splits(read_weather, spark, data_dir))
 
 
 @job
@@ -87,4 +87,5 @@ def reconcile_topic_with_table(
     stamped_until: str = "2024-03-12 02:00:00",
 ) -> DataFrame:
     """Compare topic and table over the hours they share, to find lost and surplus rows."""
-    return reconcile(read_messages(spark, data_dir), read_weather(spark, data_dir), stamped_from, stamped_until)
+    messages, weather = (in_small_splits(read, spark, data_dir) for read in (read_messages, read_weather))
+    return reconcile(messages, weather, stamped_from, stamped_until)

@@ -5,15 +5,16 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from skyledger.crosscheck import crosscheck_sql
 from skyledger.functions.clock import DAY
 from skyledger.plans.maintenance import audit, layout, repeats
-from skyledger.plans.quality import readings
+from skyledger.plans.quality import coverage, readings
 from skyledger.schema import EPOCH
 from skyledger.session import moved_to, side_session
 from skyledger.sources.datasets import in_small_splits, read_messages, read_weather
 from skyledger.sources.tables import VersionedTable, store
 from skyledger.workspace import cached
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, run_duckdb
 
 FILES = 12
 
@@ -118,3 +119,14 @@ def test_a_backfill_sorts_only_a_few_files_of_messages(full_splits, scattered_di
 def test_a_table_is_copied_widened_and_extended_without_a_sort(spark, awkward_dir, write_sorts):
     layout.evolve_table_schema(spark, awkward_dir)
     assert write_sorts == [False, False, False]
+
+
+@pytest.mark.parametrize(
+    ("job", "step"),
+    [(coverage.repeat_poll_report, "measure_repeats"), (coverage.reconcile_topic_with_table, "reconcile")],
+)
+def test_rows_are_grouped_a_few_files_at_a_time(full_splits, awkward_dir, scattered_dir, files_per_task, job, step):
+    shares = files_per_task(coverage, step)
+    report = job(full_splits, scattered_dir)
+    assert set(shares) == {4} and report.sparkSession is full_splits
+    assert_same_rows(report, run_duckdb(awkward_dir, crosscheck_sql(job)))
