@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.crosscheck import crosscheck_sql
 from skyledger.functions.clock import DAY
-from skyledger.plans.maintenance import audit, layout, repeats
+from skyledger.plans.maintenance import audit, expiry, layout, repeats
 from skyledger.plans.quality import coverage, readings
 from skyledger.schema import EPOCH
 from skyledger.session import moved_to, side_session
@@ -130,3 +130,9 @@ def test_rows_are_grouped_a_few_files_at_a_time(full_splits, awkward_dir, scatte
     report = job(full_splits, scattered_dir)
     assert set(shares) == {4} and report.sparkSession is full_splits
     assert_same_rows(report, run_duckdb(awkward_dir, crosscheck_sql(job)))
+
+
+def test_the_rows_that_outlive_an_expiry_are_rewritten_without_a_sort(spark, awkward_dir, tmp_path, write_sorts):
+    expiry.expire_old_observations(spark, awkward_dir, tmp_path)
+    marker = VersionedTable(spark, tmp_path / "table").marker()
+    assert marker.first_live > 1 and write_sorts == [False] * marker.version
