@@ -30,7 +30,7 @@ _MERGE_BY = {
 
 def build_summary(weather: DataFrame, path: str) -> VersionedTable:
     """The summary table at ``path``, made from all of ``weather`` unless that has been done before."""
-    return seed_table(_summarize(weather, new=False), path, "week")
+    return seed_table(_summarize(weather, new=False), path, "week", shuffled=True)
 
 
 def merge_messages(summary: VersionedTable, messages: DataFrame, load: LoadId) -> None:

@@ -12,6 +12,7 @@ from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.files import Folder
@@ -171,7 +172,7 @@ def unsorted_writer(rows: DataFrame) -> DataFrameWriter:
 
     A task that reaches the limit of open files, which the session may set, sorts its remaining rows after all.
     """
-    return _with_open_files(rows, rows.sparkSession.conf.get(_OPEN_FILES_SETTING, str(_OPEN_FILES))).write
+    return _with_open_files(rows, _open_files(rows.sparkSession)).write
 
 
 def keeping_order(rows: DataFrame) -> DataFrame:
@@ -179,10 +180,21 @@ def keeping_order(rows: DataFrame) -> DataFrame:
     return _with_open_files(rows, "0")
 
 
+def _open_files(spark: SparkSession) -> str:
+    return spark.conf.get(_OPEN_FILES_SETTING, str(_OPEN_FILES))
+
+
 def _with_open_files(rows: DataFrame, limit: str) -> DataFrame:
     return moved_to(side_session(rows.sparkSession, {_OPEN_FILES_SETTING: limit}), rows)
 
 
+def _regrouped(rows: DataFrame, partition_column: str) -> DataFrame:
+    """Shuffle the rows into small pieces by partition if a task would run out of open files and sort its split."""
+    per_task = rows.select(F.spark_partition_id().alias("_task"), partition_column).distinct().groupBy("_task").count()
+    crowded = per_task.where(F.col("count") >= int(_open_files(rows.sparkSession)))
+    return rows if crowded.isEmpty() else rows.hint("rebalance", partition_column)
+
+
 def store(rows: DataFrame, path: str, partition_column: str | None = None) -> DataFrame:
     """Make the rows the whole content of the table at ``path``, and read them back from it."""
     table = VersionedTable(rows.sparkSession, path).create_if_absent(rows.schema, partition_column)
@@ -190,8 +202,15 @@ def store(rows: DataFrame, path: str, partition_column: str | None = None) -> Da
     return table.read()
 
 
-def seed_table(rows: DataFrame, path: str, partition_column: str | None = None) -> VersionedTable:
-    """The table at ``path`` that starts out with these rows. They are written on the first call only."""
+def seed_table(
+    rows: DataFrame, path: str, partition_column: str | None = None, shuffled: bool = False
+) -> VersionedTable:
+    """The table at ``path`` that starts out with these rows. They are written on the first call only.
+
+    Their partition column is read beforehand, to see whether they must be regrouped to be written in bounded memory.
+    Rows that come ``shuffled`` are in small pieces already, and are spared that pass.
+    """
     table = VersionedTable(rows.sparkSession, path).create_if_absent(rows.schema, partition_column)
-    table.append(rows, LoadId("seed"))
+    if not table.marker().includes(load := LoadId("seed")):
+        table.append(_regrouped(rows, partition_column) if partition_column and not shuffled else rows, load)
     return table

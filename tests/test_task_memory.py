@@ -7,16 +7,19 @@ from pyspark.sql import functions as F
 
 from skyledger.crosscheck import crosscheck_sql
 from skyledger.functions.clock import DAY
+from skyledger.observations import DEFAULT_AS_OF
 from skyledger.plans.maintenance import audit, expiry, layout, repeats
 from skyledger.plans.quality import coverage, readings
-from skyledger.schema import EPOCH
+from skyledger.schema import EPOCH, NAME, TEMP
 from skyledger.session import moved_to, side_session
 from skyledger.sources.datasets import in_small_splits, read_messages, read_weather
-from skyledger.sources.tables import VersionedTable, store
+from skyledger.sources.tables import VersionedTable, seed_table, store
 from skyledger.workspace import cached
+from tests.awkward import awkward_tables, write_archive
 from tests.comparison import assert_same_rows, run_duckdb
 
 FILES = 12
+DAYS = 40
 
 
 @pytest.fixture(scope="module")
@@ -28,6 +31,16 @@ def scattered_dir(spark, awkward_dir, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def long_history_dir(tmp_path_factory):
+    """Each of three files holds one place's whole past, and a row without a day."""
+    folder = tmp_path_factory.mktemp("long_history")
+    for name in "ABC":
+        past = [{NAME: name, EPOCH: DEFAULT_AS_OF - day * DAY, TEMP: float(day)} for day in range(DAYS)]
+        write_archive(folder, weather=[*past, {NAME: name}])
+    return write_archive(folder, weather_messages=awkward_tables()["weather_messages"])
+
+
 @pytest.fixture
 def full_splits(spark):
     """A session that fills every split, as Spark does once a table is large for its cluster."""
@@ -136,3 +149,22 @@ def test_the_rows_that_outlive_an_expiry_are_rewritten_without_a_sort(spark, awk
     expiry.expire_old_observations(spark, awkward_dir, tmp_path)
     marker = VersionedTable(spark, tmp_path / "table").marker()
     assert marker.first_live > 1 and write_sorts == [False] * marker.version
+
+
+@pytest.mark.parametrize(
+    "job", [layout.evolve_table_schema, expiry.expire_old_observations, repeats.backfill_missing_observations]
+)
+def test_a_long_history_is_regrouped_by_day_to_be_copied(spark, long_history_dir, tmp_path, job):
+    assert_same_rows(job(spark, long_history_dir, tmp_path), run_duckdb(long_history_dir, crosscheck_sql(job)))
+    copy = VersionedTable(spark, tmp_path / "table").read(1)
+    assert (copy.count(), len(copy.inputFiles())) == (3 * (DAYS + 1), DAYS + 1)
+
+
+@pytest.mark.parametrize(("day", "files"), [("id % 31", 62), ("nullif(id % 32, 0)", 32), ("(id + 1) div 4", 52)])
+def test_a_seed_is_shuffled_only_if_a_task_would_run_out_of_open_files(spark, tmp_path, day, files):
+    rows = spark.range(200, numPartitions=2).selectExpr("id", f"{day} AS day")
+    seed_table(rows, tmp_path, "day")
+    unreadable = rows.withColumn("day", F.raise_error("read again").cast("long"))
+    stored = seed_table(unreadable, tmp_path, "day").read()
+    assert_same_rows(stored, rows)
+    assert len(stored.inputFiles()) == files
