@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame
 from skyledger.schema import POSITION
 from skyledger.sources.tables import LoadId, VersionedTable
 
+# As a hash table these take about 10 MB, which is what Spark broadcasts by default.
+_FEW_POSITIONS = 100_000
+
 
 def take_new_messages(messages: DataFrame, ledger_path: str, load: Callable[[DataFrame, LoadId], None]) -> None:
     """Hand the messages that no earlier call with this ledger took to ``load``, which must count an id only once.
@@ -18,10 +21,17 @@ def take_new_messages(messages: DataFrame, ledger_path: str, load: Callable[[Dat
 
     def load_last_noted() -> None:
         if noted := ledger.newest_version():
-            load(messages.join(ledger.read(after=noted - 1), list(POSITION), "semi"), LoadId("messages", noted))
+            # In a hash join the payloads stream past a task's share of the positions unsorted.
+            taken = _shuffled_if_many(ledger.read(after=noted - 1), "shuffle_hash")
+            load(messages.join(taken, list(POSITION), "semi"), LoadId("messages", noted))
 
     load_last_noted()
-    new = ledger.stage(positions.join(ledger.read(), list(POSITION), "anti"))
+    new = ledger.stage(positions.join(_shuffled_if_many(ledger.read(), "merge"), list(POSITION), "anti"))
     if not ledger.read_staged(new).isEmpty():
         ledger.publish(new)
         load_last_noted()
+
+
+def _shuffled_if_many(positions: DataFrame, strategy: str) -> DataFrame:
+    """Positions pack so well in Parquet that Spark, going by file size, would broadcast millions to every task."""
+    return positions.hint(strategy) if positions.count() > _FEW_POSITIONS else positions

@@ -1,5 +1,7 @@
 """What one task holds in memory does not grow with the table."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from skyledger.crosscheck import crosscheck_sql
 from skyledger.functions.clock import DAY
 from skyledger.observations import DEFAULT_AS_OF
-from skyledger.plans.maintenance import audit, expiry, layout, repeats
+from skyledger.plans.maintenance import audit, expiry, intake, layout, repeats
 from skyledger.plans.quality import coverage, readings
 from skyledger.schema import EPOCH, NAME, TEMP
 from skyledger.session import moved_to, side_session
@@ -168,3 +170,21 @@ def test_a_seed_is_shuffled_only_if_a_task_would_run_out_of_open_files(spark, tm
     stored = seed_table(unreadable, tmp_path, "day").read()
     assert_same_rows(stored, rows)
     assert len(stored.inputFiles()) == files
+
+
+def test_many_noted_positions_are_not_broadcast_and_payloads_not_sorted(spark, tmp_path, monkeypatch, capsys):
+    stage, table = VersionedTable.stage, VersionedTable(spark, tmp_path / "table")
+
+    def explained(target, rows, **options):
+        rows.explain()
+        return stage(target, rows, **options)
+
+    def joins_to_take(count):
+        messages = spark.range(count).selectExpr("'weather' AS topic", "0 AS msg_partition", "id AS msg_offset")
+        intake.take_new_messages(messages, tmp_path / "ledger", table.create_if_absent(messages.schema).append)
+        assert_same_rows(table.read().agg(F.count("*"), F.count_distinct("msg_offset")), [(count, count)])
+        return re.findall(r"(\w+)Join .*Left(Anti|Semi)", capsys.readouterr().out)
+
+    monkeypatch.setattr(VersionedTable, "stage", explained)
+    assert joins_to_take(150_000) == [("BroadcastHash", "Anti"), ("ShuffledHash", "Semi")]
+    assert joins_to_take(150_005) == [("SortMerge", "Anti"), ("BroadcastHash", "Semi")]
