repeat_poll_report: shuffle a digest instead of whole rows

Symptom: The report shuffled 444 MB for 83 MB of input.
Evidence: Grouping by all 48 columns to find exact copies wrote 374 MB of it, and merged almost nothing before the shuffle.
Fix: Place, epoch and temperature stay as they are; the other 43 columns are compared by one SHA-256 digest that treats nulls, NaN, signed zeros and invalid UTF-8 as grouping does. The rows of a heavily polled observation still spread over all tasks, and nothing is broadcast.
Effect: at 1 GB of input CPU 553 -> 507 s, shuffle 4.68 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 236 -> 302 MB; at 6 GB of input CPU 2039 -> 1758 s, shuffle 29.23 -> 13.77 GB, spill 0.00 -> 0.00 GB, read 5.00 -> 5.00 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 403 -> 252 MB; with hot keys, at 1 GB of input CPU 564 -> 463 s, shuffle 4.68 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 239 -> 302 MB.

@@ -1,14 +1,17 @@
 """Whether the table holds what it should: nothing stale, nothing lost, and how much of it twice."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from skyledger.functions.clock import HOUR
 from skyledger.functions.numbers import finite
 from skyledger.jobs import job
 from skyledger.observations import DEFAULT_AS_OF, is_identified, parse_messages
 from skyledger.operators.joins import lookup_join, union_all
-from skyledger.schema import EPOCH, PLACE, STAMP, TEMP, WEATHER_COLUMNS
+from skyledger.schema import DOUBLE, EPOCH, OBSERVATION, PLACE, STAMP, STRING, TEMP, WEATHER_COLUMNS, weather_fields
 from skyledger.sources.datasets import in_small_splits, read_messages, read_table, read_weather
 
 
@@ -30,8 +33,13 @@ def assess_freshness(locations: DataFrame, weather: DataFrame, as_of: int, stale
 
 
 def measure_repeats(weather: DataFrame) -> DataFrame:
-    """Per place, how many rows repeat an observation, how many are exact copies, and how often one is revised."""
-    versions = weather.where(is_identified()).groupBy(*WEATHER_COLUMNS).agg(F.count("*").alias("rows"))
+    """Per place, how many rows repeat an observation, how many are exact copies, and how often one is revised.
+
+    The columns that serve only to tell an observation's rows apart are shuffled and compared as one SHA-256 digest.
+    """
+    needed = (*OBSERVATION, TEMP)
+    rest = _digest([name for name in WEATHER_COLUMNS if name not in needed])
+    versions = weather.where(is_identified()).groupBy(*needed, rest.alias("rest")).agg(F.count("*").alias("rows"))
     per_observation = versions.groupBy(*PLACE, EPOCH).agg(
         F.sum("rows").alias("rows"),
         F.count("*").alias("distinct_rows"),
@@ -47,6 +55,18 @@ def measure_repeats(weather: DataFrame) -> DataFrame:
     )
 
 
+def _digest(names: Sequence[str]) -> Column:
+    """The SHA-256 of a text that two rows share if and only if they are equal in these columns, nulls included."""
+
+    def comparable(column: StructField) -> Column:
+        value = F.col(column.name)
+        # Adding zero turns -0.0 into 0.0. Text goes in as bytes, since JSON would blur any that is not valid UTF-8.
+        return {DOUBLE: value + 0.0, STRING: value.cast("binary")}.get(column.dataType, value)
+
+    numbered = [comparable(column).alias(str(number)) for number, column in enumerate(weather_fields(*names))]
+    return F.unhex(F.sha2(F.to_json(F.struct(*numbered)), 256))
+
+
 def reconcile(messages: DataFrame, weather: DataFrame, stamped_from: str, stamped_until: str) -> DataFrame:
     """Per place, the rows of a period that are in both topic and table, and those in only one. Copies count.
 
